@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side, so that small ones leave no cores idle."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,17 +22,23 @@ class StepsFailed(RuntimeError):
         self.results = dict(results)
 
 
+@contextmanager
+def started(
+    spark: SparkSession, steps: Iterable[Callable[[], Result]]
+) -> Iterator[list[Future[Result]]]:
+    """Start all steps and give their futures. Leaving the block waits until they have ended."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+
+
 def run_concurrently(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
     """Run all steps to their end and return their results by name, or raise ``StepsFailed``."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        futures = {
-            name: pool.submit(inheritable_thread_target(spark)(step))
-            for name, step in steps.items()
-        }
-    errors = {name: done.exception() for name, done in futures.items() if done.exception()}
-    results = {name: done.result() for name, done in futures.items() if name not in errors}
+    with started(spark, steps.values()) as futures:
+        outcomes = dict(zip(steps, futures, strict=True))
+    errors = {name: done.exception() for name, done in outcomes.items() if done.exception()}
+    results = {name: done.result() for name, done in outcomes.items() if name not in errors}
     if errors:
         raise StepsFailed(errors, results) from next(iter(errors.values()))
     return results

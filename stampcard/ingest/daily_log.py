@@ -1,66 +1,55 @@
 """A request log stored by UTC date, into which redelivered requests are not added again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampcard.operators.duplicates import unseen_rows
 from stampcard.sources.schemas import HTTP_LOG
-from stampcard.sources.versioned import VersionedTable, distinct_labels
+from stampcard.sources.versioned import VersionedTable
 
-
-def _event_date() -> Column:
-    return F.to_date("event_time")
-
-
-def unseen_rows(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct incoming rows that are not stored. Two nulls are equal.
-
-    One aggregation does the work of a ``distinct`` and an anti join, and shrinks a flood of copies
-    on either side before the shuffle.
-    """
-    return (
-        incoming.withColumn("is_stored", F.lit(False))
-        .unionByName(stored.withColumn("is_stored", F.lit(True)))
-        .groupBy(*incoming.columns)
-        .agg(F.bool_or("is_stored").alias("is_stored"))
-        .where("NOT is_stored")
-        .drop("is_stored")
-    )
-
-
-def append_unseen(table: VersionedTable, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-    """Append and return the ``unseen_rows``, comparing only with the partitions they fall into."""
-    partitions = distinct_labels(rows, table.partition) if table.folders else ()
-    return table.append(unseen_rows(rows, table.read(partitions)), batch_id)
+# The partition that keeps rows without a time apart from the dates.
+TIMELESS = "timeless"
 
 
 class DailyLog:
-    """The table of ``requests``, and the ``timeless`` rows that have no date to go under."""
+    """The stored requests, each with the number of the update that it was ``loaded_by``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.requests = VersionedTable(spark, f"{root}/requests", HTTP_LOG.ddl, _event_date())
-        self.timeless = VersionedTable(spark, f"{root}/timeless", HTTP_LOG.ddl)
+        by_date = F.coalesce(F.to_date("event_time").cast("string"), F.lit(TIMELESS))
+        self.table = VersionedTable(spark, root, f"{HTTP_LOG.ddl}, loaded_by int", by_date)
+
+    def requests(self) -> DataFrame:
+        """The rows of all dates."""
+        return self.table.read(self.table.partitions - {TIMELESS})
+
+    def timeless(self) -> DataFrame:
+        """The rows that were quarantined for having no time."""
+        return self.table.read([TIMELESS])
 
     def start_from(self, log: DataFrame) -> None:
         """Fill the table with a log as it is, repeats included, unless it has been started."""
-        if not self.requests.version:
-            self.timeless.replace(log.where("event_time IS NULL"))
-            self.requests.replace(log.where("event_time IS NOT NULL"))
+        if not self.table.version:
+            self._append(log)
 
-    def merge(self, requests: DataFrame) -> DataFrame:
-        """Add each request that is not stored yet. Returns each date's rows before and after.
+    def merge(self, requests: DataFrame) -> None:
+        """Add each request that is not stored yet.
 
         No stored file is rewritten, and only the dates that the requests fall on are compared.
         """
-        before = self.requests.read()
-        added = append_unseen(self.requests, requests)
-        stages = {"rows_before": before, "rows_added": added, "rows_after": self.requests.read()}
-        before, added, after = (
-            rows.select(_event_date().alias("event_date"), F.lit(stage).alias("stage"))
-            for stage, rows in stages.items()
-        )
+        self._append(unseen_rows(requests, self.table.read(self.table.partitions_of(requests))))
+
+    def growth_by_date(self) -> DataFrame:
+        """Each date's rows before the latest update, added by it, and now."""
+        latest = self.table.version
         return (
-            before.unionByName(added)
-            .unionByName(after)
-            .groupBy("event_date")
-            .agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages])
+            self.requests()
+            .groupBy(F.to_date("event_time").alias("event_date"))
+            .agg(
+                F.count_if(F.col("loaded_by") < latest).alias("rows_before"),
+                F.count_if(F.col("loaded_by") == latest).alias("rows_added"),
+                F.count("*").alias("rows_after"),
+            )
         )
+
+    def _append(self, requests: DataFrame) -> None:
+        self.table.append(requests.withColumn("loaded_by", F.lit(self.table.version + 1)))

@@ -1,22 +1,22 @@
-"""Jobs that apply the raw lines waiting in the warehouse ``data_dir`` to stored tables.
+"""Jobs that bring stored tables up to date with a new delivery.
 
-The stored tables lie under ``output_dir``, or in a scratch folder if none is given. A first run
-starts each from the warehouse's own table, and later runs continue with what is stored.
+The delivery is the files in ``inbox`` if one is given, and otherwise the raw lines that were landed
+in the warehouse ``data_dir``. The stored tables lie under ``output_dir``, or in a scratch folder if
+none is given. A first run starts each from the warehouse's own table, and later runs continue with
+what is stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stampcard.ingest.admission import admitted_rows
 from stampcard.ingest.daily_log import DailyLog
 from stampcard.ingest.remote_copy import copy_to_remote
 from stampcard.ingest.session_table import SessionTable
 from stampcard.ingest.staging import StagingArea
-from stampcard.ingest.upserts import CurrentTransactions, refresh_rewards
+from stampcard.ingest.upserts import CurrentTransactions, RewardCatalog
 from stampcard.ingest.weekly_report import WeeklyReport
 from stampcard.plans.transactions import with_names
-from stampcard.sources.csv_records import parse_records, waiting_records
-from stampcard.sources.log_lines import parse_log_lines
-from stampcard.sources.parsed import accepted, rejected
-from stampcard.sources.schemas import HTTP_LOG, LOG_LINES, REWARD, TRANSACTION, Table
+from stampcard.sources.schemas import HTTP_LOG, REWARD, TRANSACTION, Table
 from stampcard.sources.warehouse import Warehouse, read_tables
 
 NAMED_TRANSACTION = Table(
@@ -31,72 +31,71 @@ NAMED_TRANSACTION = Table(
 )
 
 
-def _waiting_rows(source: Warehouse, output: Warehouse, table: Table, *extra: str) -> DataFrame:
-    """The valid rows that wait for ``table``. The other lines go to ``<table>_rejected``."""
-    if table == HTTP_LOG:
-        parsed = parse_log_lines(source.read(LOG_LINES.name))
-    else:
-        parsed = parse_records(waiting_records(source, table), table)
-    output.replace(f"{table.name}_rejected", rejected(parsed))
-    return accepted(parsed, table, *extra)
-
-
 def transaction_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Merge the waiting exports into the table of each transaction's current state.
+    """Merge CSV exports into the table of each transaction's current state.
 
     Merging the same exports again changes nothing.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     current = CurrentTransactions(spark, output.folder("current_transactions"))
     current.start_from(source.read(TRANSACTION.name))
-    return current.merge(_waiting_rows(source, output, TRANSACTION))
+    with admitted_rows(source, output, TRANSACTION, inbox) as transactions:
+        current.merge(transactions)
+    return current.read()
 
 
 def reward_catalog_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Apply the waiting full export to the rewards table, and list what changed.
-
-    ``output_dir`` may be ``data_dir`` itself, since the changes are stored first.
-    """
+    """Apply a full export to the rewards table, and list what changed."""
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    rewards = (output if output.exists(REWARD.name) else source).read(REWARD.name)
-    export = _waiting_rows(source, output, REWARD, "line_no")
-    changes = output.replace("reward_changes", refresh_rewards(rewards, export))
-    output.replace(REWARD.name, changes.drop("outcome"))
-    return changes
+    catalog = RewardCatalog(spark, output.folder("reward_catalog"))
+    with admitted_rows(source, output, REWARD, inbox, "line_no") as export:
+        catalog.refresh(export, initial=source.read(REWARD.name))
+    return catalog.read()
 
 
 def http_log_daily_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Merge the waiting log lines into a log stored by day, loading no request a second time."""
+    """Merge log lines into a log stored by day, loading no request a second time."""
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     log = DailyLog(spark, output.folder("daily_log"))
     log.start_from(source.read(HTTP_LOG.name))
-    return log.merge(_waiting_rows(source, output, HTTP_LOG))
+    with admitted_rows(source, output, HTTP_LOG, inbox) as requests:
+        log.merge(requests)
+    return log.growth_by_date()
 
 
 def session_table_incremental(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    delivery: int | None = None,
 ) -> DataFrame:
-    """Update the stored sessions with the waiting log lines, which may extend or bridge them.
+    """Update the stored sessions with log lines, which may extend or bridge them.
 
     Give each set of lines a rising ``delivery`` number, and a repeated run will not count it twice.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     sessions = SessionTable(spark, output.folder("sessions"))
     sessions.start_from(source.read(HTTP_LOG.name))
-    sessions.add(_waiting_rows(source, output, HTTP_LOG), delivery)
+    with admitted_rows(source, output, HTTP_LOG, inbox) as requests:
+        sessions.add(requests, delivery)
     return sessions.read()
 
 
 def weekly_report_restatement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    delivery: int | None = None,
 ) -> DataFrame:
-    """Update the stored weekly report with the waiting exports, and list the restated rows.
+    """Update the stored weekly report with late exports, and list the restated rows.
 
     Give each set of exports a rising ``delivery`` number, and a repeated run will not count it
     twice.
@@ -104,13 +103,17 @@ def weekly_report_restatement(
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     report = WeeklyReport(spark, output.folder("weekly_report"), source.read(REWARD.name))
     report.start_from(source.read(TRANSACTION.name))
-    return report.restate(_waiting_rows(source, output, TRANSACTION), delivery)
+    with admitted_rows(source, output, TRANSACTION, inbox) as transactions:
+        return report.restate(transactions, delivery)
 
 
 def csv_stage_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage transactions with their reward and campaign names as CSV, and load them back."""
+    """Stage transactions with their reward and campaign names as CSV, and load them back.
+
+    Each call replaces what an earlier one staged.
+    """
     star = read_tables(spark, data_dir, "reward_transaction", "reward_campaign", "campaign")
     staging = StagingArea(spark, Warehouse.for_output(spark, output_dir).folder("staging"))
     staging.write(NAMED_TRANSACTION, with_names(*star))

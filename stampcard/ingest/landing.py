@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stampcard.sources.schemas import LINE_TABLES, TABLES
-from stampcard.sources.text import number_lines, read_lines
+from stampcard.sources.text import numbered_lines, read_lines
 from stampcard.sources.warehouse import Warehouse
 
 
@@ -11,5 +11,5 @@ def land_files(spark: SparkSession, inbox: str, table: str, data_dir: str) -> Da
     """Make an inbox's files the content of http_log_lines, catalog_csv or transaction_csv."""
     if TABLES.get(table) not in LINE_TABLES:
         raise ValueError(f"{table!r} is not a table of raw lines")
-    lines = number_lines(read_lines(spark, inbox)).select(*TABLES[table].columns)
-    return Warehouse(spark, data_dir).replace(table, lines)
+    with numbered_lines(read_lines(spark, inbox), within="file_name") as lines:
+        return Warehouse(spark, data_dir).replace(table, lines.select(*TABLES[table].columns))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stampcard.concurrency import run_concurrently
 from stampcard.sources.avro import read_log_records, write_log_avro
 from stampcard.sources.filesystem import Location
 from stampcard.sources.log_lines import parse_log_lines
@@ -23,6 +24,9 @@ def convert_log_to_avro(
         if Location(spark, folder).exists():
             raise FileExistsError(f"{folder} exists already")
     parsed = parse_log_lines(read_lines(spark, log_dir))
-    write_log_avro(accepted(parsed, HTTP_LOG), avro_dir)
-    rejected(parsed).write.parquet(quarantine_dir)
+    writes = {
+        "records": lambda: write_log_avro(accepted(parsed, HTTP_LOG), avro_dir),
+        "quarantine": lambda: rejected(parsed).write.parquet(quarantine_dir),
+    }
+    run_concurrently(spark, writes)
     return read_log_records(spark, avro_dir)

@@ -9,19 +9,24 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stampcard.concurrency import StepsFailed, run_concurrently
 from stampcard.ingest.staging import StagingArea, staging_format
-from stampcard.sources.schemas import LOADED_TABLES, Table
-from stampcard.sources.warehouse import Warehouse, small_frame
+from stampcard.sources.schemas import FOREIGN_KEYS, KEYED_TABLES, LOADED_TABLES, Table
+from stampcard.sources.warehouse import Warehouse, count_while_writing, small_frame
 
 Execute = Callable[[str], object]
 
 # Avro fields go to the columns of their name. CSV fields go by position, after the header.
 FORMAT_CLAUSES = {"avro": "FORMAT AS AVRO 'auto'", "csv": "FORMAT AS CSV IGNOREHEADER 1"}
 
+# The warehouse's column types. Text gets the greatest length, because paths can be very long.
+REMOTE_TYPES = {"bigint": "BIGINT", "string": "VARCHAR(MAX)", "timestamp_ntz": "TIMESTAMP"}
+
+# Loading by name needs the log's time column to be called like its Avro field.
+REMOTE_NAMES = {"event_time": "timestamp"}
+
 REPORT_SCHEMA = "table_name string, file_format string, rows_staged bigint, status string"
 
 
@@ -29,6 +34,24 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "''") + "'"
 
 
+def create_statement(table: Table) -> str:
+    """The statement that creates a remote table with its declared keys, unless it exists."""
+    is_keyed = table in KEYED_TABLES
+    parts = [
+        f'"{REMOTE_NAMES.get(name, name)}" {REMOTE_TYPES[kind]}'
+        + (" NOT NULL" if is_keyed and name in table.required else "")
+        for name, kind in table.columns.items()
+    ]
+    if is_keyed:
+        parts.append("PRIMARY KEY (id)")
+    parts += [
+        f"FOREIGN KEY ({key.column}) REFERENCES {key.parent} (id)"
+        for key in FOREIGN_KEYS
+        if key.table == table.name
+    ]
+    return f"CREATE TABLE IF NOT EXISTS {table.name} ({', '.join(parts)})"
+
+
 def copy_statement(table: Table, folder: str, role: str | None = None) -> str:
     """The statement that loads a staging folder, under ``role`` or the warehouse's default one."""
     # The closing slash matters: ``campaign`` is also a prefix of ``campaign_reward_mapping``.
@@ -55,17 +78,16 @@ def stage_tables(source: Warehouse, staging: StagingArea) -> dict[str, int]:
     """Stage the five tables side by side, and return the rows of each."""
 
     def stage(table: Table) -> int:
-        staged = Observation()
-        staging.write(table, source.read(table.name).observe(staged, F.count("*").alias("rows")))
-        return staged.get["rows"]
+        return count_while_writing(source.read(table.name), partial(staging.write, table))
 
     return run_concurrently(source.spark, {t.name: partial(stage, t) for t in LOADED_TABLES})
 
 
 def copy_tables(staging: StagingArea, execute: Execute, role: str | None = None) -> None:
-    """Have the warehouse load each staged table. A failure is raised under its table's name."""
+    """Have the warehouse create and load each table. A failure is raised under the table's name."""
     for table in LOADED_TABLES:
         try:
+            execute(create_statement(table))
             execute(copy_statement(table, staging.folder(table), role))
         except Exception as error:
             raise StepsFailed({table.name: error}, {}) from error

@@ -6,13 +6,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.concurrency import run_concurrently
-from stampcard.sources.filesystem import Location
-from stampcard.sources.log_lines import parse_log_lines
-from stampcard.sources.parsed import QUARANTINE_SCHEMA, accepted, rejected
+from stampcard.sources.filesystem import REPLACE_ALL_PARTITIONS, Location
+from stampcard.sources.log_lines import IS_LOADED, IS_QUARANTINED, SORTED_OUT_SCHEMA, sorted_out
 from stampcard.sources.schemas import HTTP_LOG
 from stampcard.sources.text import read_lines
 from stampcard.sources.versioned import VersionedTable
+from stampcard.sources.warehouse import empty_frame
 
 MAX_FILES_PER_LOAD = 10_000
 
@@ -25,9 +24,9 @@ LEDGER_SCHEMA = (
 class LedgeredLog:
     """A log table, its quarantine, and a ledger of the files that are done.
 
-    Files are taken in numbered loads. A load first writes its rows into the partition of its
-    number, then records its files. Only the ledger advances the number, so the load after a stop
-    takes the same one and replaces whatever the stopped load left.
+    Files are taken in numbered loads. A load first writes its lines into the folder of its number,
+    then records its files. Only the ledger advances the number, so readers never see a stopped
+    load, and the load after it takes the same number and replaces whatever it left.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,23 +34,13 @@ class LedgeredLog:
         self.root = root
         self.ledger = VersionedTable(spark, f"{root}/ledger", LEDGER_SCHEMA)
 
-    @property
-    def _load(self) -> str:
-        return str(self.ledger.version + 1)
-
-    def _table(self, name: str, schema: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.root}/{name}", schema, partition=self._load)
-
-    @property
-    def requests(self) -> VersionedTable:
-        return self._table("requests", f"{HTTP_LOG.ddl}, file_name string")
+    def requests(self) -> DataFrame:
+        """The good lines of all recorded files, as ``http_log`` rows with their ``file_name``."""
+        return self._recorded_lines().where(IS_LOADED).select(*HTTP_LOG.columns, "file_name")
 
-    @property
-    def quarantine(self) -> VersionedTable:
-        return self._table("quarantine", QUARANTINE_SCHEMA)
-
-    def _file_names(self, names: Sequence[str]) -> DataFrame:
-        return self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    def quarantine(self) -> DataFrame:
+        """The bad lines of all recorded files."""
+        return self._recorded_lines().where(IS_QUARANTINED).select("file_name", "line", "reason")
 
     def pending_files(self, inbox: str) -> list[str]:
         """The inbox's files that the ledger does not list, in order of name."""
@@ -63,23 +52,18 @@ class LedgeredLog:
 
     def write_rows(self, inbox: str, names: Sequence[str]) -> None:
         """The first half of a load: store the good and the bad lines of the named files."""
-        parsed = parse_log_lines(read_lines(self.spark, inbox, names))
-        good, bad = accepted(parsed, HTTP_LOG, "file_name"), rejected(parsed)
-        writes = {
-            "requests": lambda: self.requests.replace(good, [self._load]),
-            "quarantine": lambda: self.quarantine.replace(bad, [self._load]),
-        }
-        run_concurrently(self.spark, writes)
+        lines = sorted_out(read_lines(self.spark, inbox, names))
+        writer = lines.write.mode("overwrite").options(**REPLACE_ALL_PARTITIONS)
+        writer.partitionBy("outcome").parquet(self._folder(self._next_load))
 
     def record(self, names: Sequence[str]) -> None:
         """The second half of a load: count what was stored, and mark the files as done."""
         entries = (
             self._file_names(names)
-            .unionByName(self.requests.read([self._load]), allowMissingColumns=True)
-            .unionByName(self.quarantine.read([self._load]), allowMissingColumns=True)
+            .unionByName(self._lines([self._next_load]), allowMissingColumns=True)
             .groupBy("file_name")
             .agg(
-                (F.count("event_time") + F.count("reason")).alias("lines_read"),
+                F.count("outcome").alias("lines_read"),
                 F.count("event_time").alias("rows_loaded"),
                 F.count("reason").alias("lines_rejected"),
                 F.min("event_time").alias("first_event"),
@@ -88,6 +72,25 @@ class LedgeredLog:
         )
         self.ledger.append(entries)
 
+    @property
+    def _next_load(self) -> int:
+        return self.ledger.version + 1
+
+    def _folder(self, load: int) -> str:
+        return f"{self.root}/lines/load={load}"
+
+    def _lines(self, loads: Sequence[int]) -> DataFrame:
+        if not loads:
+            return empty_frame(self.spark, SORTED_OUT_SCHEMA)
+        reader = self.spark.read.schema(SORTED_OUT_SCHEMA).option("basePath", f"{self.root}/lines")
+        return reader.parquet(*map(self._folder, loads))
+
+    def _recorded_lines(self) -> DataFrame:
+        return self._lines(range(1, self._next_load))
+
+    def _file_names(self, names: Sequence[str]) -> DataFrame:
+        return self.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+
 
 def load_new_log_files(
     spark: SparkSession, inbox: str, table_dir: str, files_per_load: int = MAX_FILES_PER_LOAD

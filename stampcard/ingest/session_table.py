@@ -43,7 +43,7 @@ class SessionStore:
         self.table = VersionedTable(spark, root, f"{SESSION_COLUMNS}, {measures}", partition)
 
     def _partitions_near(self, requests: DataFrame) -> set[str]:
-        if not self.table.folders:
+        if not self.table.partitions:
             return set()
         time, reach = F.col("event_time"), seconds(self.gap.seconds)
         periods = F.sequence(

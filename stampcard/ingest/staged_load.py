@@ -5,21 +5,22 @@ For loads that may be repeated, see ``resumable``, ``daily_log`` and ``upserts``
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampcard.concurrency import run_concurrently
 from stampcard.ingest.staging import StagingArea
 from stampcard.sources.avro import parse_log_avro
-from stampcard.sources.csv_records import parse_records
+from stampcard.sources.csv_records import parsed_exports
 from stampcard.sources.log_lines import parse_log_lines
 from stampcard.sources.parsed import accepted, quarantine_name, rejected
 from stampcard.sources.schemas import HTTP_LOG, LOADED_TABLES, TABLES, Table
-from stampcard.sources.text import read_lines, without_headers
-from stampcard.sources.warehouse import Warehouse, small_frame
+from stampcard.sources.text import read_lines
+from stampcard.sources.warehouse import Warehouse, count_while_writing, small_frame
 
 REPORT_SCHEMA = (
     "table_name string, rows_before bigint, rows_read bigint, rows_rejected bigint, "
@@ -53,13 +54,14 @@ class Load:
         return cls(folder, table, file_format)
 
 
-def _parse_files(spark: SparkSession, load: Load) -> DataFrame:
+def _parsed_files(spark: SparkSession, load: Load) -> AbstractContextManager[DataFrame]:
+    """The folder's parsed lines. The log is large and cheap to parse, so it is not cached."""
     if load.file_format == "avro":
-        return parse_log_avro(spark, load.folder)
+        return nullcontext(parse_log_avro(spark, load.folder))
     lines = read_lines(spark, load.folder)
     if load.file_format == "text":
-        return parse_log_lines(lines)
-    return parse_records(without_headers(lines), TABLES[load.table])
+        return nullcontext(parse_log_lines(lines))
+    return parsed_exports(lines, TABLES[load.table])
 
 
 def load_table(
@@ -68,18 +70,23 @@ def load_table(
     """Append a folder to its table, created if absent. Returns the lines read and rejected.
 
     Rejected lines are appended to the table's quarantine. The clean rows pass through ``staging``
-    if one is given, and go straight into the table otherwise.
+    if one is given, and go straight into the table otherwise. No line is shuffled.
     """
     table = TABLES[load.table]
-    parsed = _parse_files(warehouse.spark, load)
-    good, bad, counted = Observation(), Observation(), F.count("*").alias("lines")
-    warehouse.append(quarantine_name(table), rejected(parsed).observe(bad, counted))
-    rows = accepted(parsed, table).observe(good, counted)
-    if staging:
-        staging.write(table, rows)
-        rows = staging.read(table)
-    warehouse.append(table.name, rows)
-    return good.get["lines"] + bad.get["lines"], bad.get["lines"]
+
+    def append(rows: DataFrame) -> None:
+        if staging:
+            staging.write(table, rows)
+            rows = staging.read(table)
+        warehouse.append(table.name, rows)
+
+    warehouse.create(table)
+    quarantine = partial(warehouse.append, quarantine_name(table))
+    with _parsed_files(warehouse.spark, load) as parsed:
+        # The table comes last, so that a load that fails can be repeated.
+        bad = count_while_writing(rejected(parsed), quarantine)
+        good = count_while_writing(accepted(parsed, table), append)
+    return good + bad, bad
 
 
 def _size_and_latest_time(rows: DataFrame, table: Table) -> tuple[int, str | None]:
@@ -89,8 +96,7 @@ def _size_and_latest_time(rows: DataFrame, table: Table) -> tuple[int, str | Non
 
 def _load_and_report(warehouse: Warehouse, load: Load, staging: StagingArea) -> tuple:
     table = TABLES[load.table]
-    warehouse.create(table)
-    rows_before = warehouse.read(table.name).count()
+    rows_before = warehouse.read(table.name).count() if warehouse.exists(table.name) else 0
     lines_read, lines_rejected = load_table(warehouse, load, staging)
     rows_after, latest_time = _size_and_latest_time(warehouse.read(table.name), table)
     return table.name, rows_before, lines_read, lines_rejected, rows_after, latest_time

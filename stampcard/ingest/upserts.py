@@ -1,65 +1,83 @@
 """Tables with one row per id, updated from exports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampcard.functions.times import WEEK, period_number
 from stampcard.operators.ranking import greatest_row
-from stampcard.plans.transactions import current_state
-from stampcard.sources.schemas import REWARD, TRANSACTION, Table
+from stampcard.plans.transactions import VERSION_ORDER
+from stampcard.sources.schemas import REWARD, TRANSACTION
 from stampcard.sources.versioned import VersionedTable
 
+REWARD_VALUES = ("reward_name", "updated_at", "campaign_id")
 
-def _keyed(rows: DataFrame, table: Table, name: str) -> DataFrame:
-    """The ``id``, and the table's other columns as one struct."""
-    values = [column for column in table.columns if column != "id"]
-    return rows.select("id", F.struct(*values).alias(name))
 
-
-def _outcome() -> Column:
-    """How the struct ``new`` relates to the struct ``old``. Null fields are equal."""
-    return (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new"), "missing")
-        .when(F.col("old") == F.col("new"), "unchanged")
-        .otherwise("updated")
-        .alias("outcome")
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per id. Of equal versions the one stored first wins, so a copy changes nothing."""
+    ranked = rows.withColumn("seniority", -F.col("changed_by"))
+    first_stored = F.min("inserted_by").alias("inserted_by")
+    return greatest_row(ranked, ["id"], [*VERSION_ORDER, "seniority"], first_stored).selectExpr(
+        *TRANSACTION.columns, "inserted_by", "-seniority AS changed_by"
     )
 
 
 class CurrentTransactions:
     """The latest version of each transaction, partitioned by the period of that version.
 
-    Most changes concern recent transactions, so the older partitions are seldom rewritten.
+    Most changes concern recent transactions, so the older partitions are seldom rewritten. A row
+    carries the numbers of the updates that inserted it and last changed it, which tells what an
+    update did without comparing two versions of the table.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_seconds: int = WEEK):
+        schema = f"{TRANSACTION.ddl}, inserted_by int, changed_by int"
         partition = period_number("updated_at", partition_seconds)
-        self.table = VersionedTable(spark, root, TRANSACTION.ddl, partition)
+        self.table = VersionedTable(spark, root, schema, partition)
 
     def start_from(self, transactions: DataFrame) -> None:
         """Fill the table from piled-up transaction rows, unless it has been started."""
         if not self.table.version:
-            self.table.replace(current_state(transactions))
+            self.merge(transactions)
 
-    def merge(self, transactions: DataFrame) -> DataFrame:
-        """Merge rows in, never replacing a newer version. Returns the table with each outcome."""
-        before = _keyed(self.table.read(), TRANSACTION, "old")
-        self.table.upsert(current_state(transactions), ["id"], current_state)
-        after = _keyed(self.table.read(), TRANSACTION, "new")
-        return after.join(before.hint("merge"), "id", "left").select("id", "new.*", _outcome())
+    def merge(self, transactions: DataFrame) -> None:
+        """Merge rows in, never replacing a newer version."""
+        update = F.lit(self.table.version + 1)
+        changes = transactions.withColumns({"inserted_by": update, "changed_by": update})
+        self.table.upsert(changes, ["id"], _latest_versions)
 
+    def read(self) -> DataFrame:
+        """All transactions, each with the ``outcome`` that the latest update had for it."""
+        outcome = (
+            F.when(F.col("inserted_by") == self.table.version, "inserted")
+            .when(F.col("changed_by") == self.table.version, "updated")
+            .otherwise("unchanged")
+        )
+        return self.table.read().select(*TRANSACTION.columns, outcome.alias("outcome"))
 
-def refresh_rewards(rewards: DataFrame, export: DataFrame) -> DataFrame:
-    """The rewards after a full export has overridden them, each with its ``outcome``.
 
-    Of an id's records in ``export`` the latest wins, then the highest ``line_no``. A reward that
-    the export lacks is kept, and marked ``missing``.
-    """
-    winners = greatest_row(export, ["id"], ["updated_at", "line_no", "reward_name", "campaign_id"])
-    return (
-        _keyed(rewards, REWARD, "old")
-        .join(_keyed(winners, REWARD, "new"), "id", "full")
-        .withColumn("kept", F.coalesce("new", "old"))
-        .select("id", "kept.*", _outcome())
-    )
+class RewardCatalog:
+    """One row per reward, which full exports override."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = VersionedTable(spark, root, f"{REWARD.ddl}, outcome string")
+
+    def refresh(self, export: DataFrame, initial: DataFrame) -> None:
+        """Apply an export to the stored rewards, or to the ``initial`` ones the first time.
+
+        Of an id's records the latest wins, then the highest ``line_no``. A reward that the export
+        lacks is kept, and marked ``missing``.
+        """
+        stored = self.table.read() if self.table.version else initial
+        order = ["updated_at", "line_no", "reward_name", "campaign_id"]
+        winners = greatest_row(export, ["id"], order)
+        old = stored.select("id", F.struct(*REWARD_VALUES).alias("old"))
+        new = winners.select("id", F.struct(*REWARD_VALUES).alias("new"))
+        outcome = """
+            CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'missing'
+                 WHEN old = new THEN 'unchanged' ELSE 'updated' END AS outcome"""
+        both = old.join(new, "id", "full").withColumn("kept", F.coalesce("new", "old"))
+        self.table.replace(both.selectExpr("id", "kept.*", outcome))
+
+    def read(self) -> DataFrame:
+        """All rewards, each with the ``outcome`` that the latest export had for it."""
+        return self.table.read()

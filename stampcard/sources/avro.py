@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stampcard.functions.times import time_text
 from stampcard.sources.filesystem import NO_SUCCESS_MARKER
-from stampcard.sources.parsed import accepted, computed_once
+from stampcard.sources.parsed import accepted, with_verdict
 from stampcard.sources.schemas import HTTP_LOG
 
 # Spark ships this format in its SQL module. Only the short name "avro" needs an extra package.
@@ -45,14 +45,14 @@ def parse_log_avro(spark: SparkSession, folder: str) -> DataFrame:
     A record without a time is accepted with a null ``event_time``.
     """
     records = read_log_records(spark, folder)
-    parsed = records.select(
+    lines = records.select(
         "*",
         F.col("timestamp").try_cast("timestamp_ntz").alias("event_time"),
         F.col("_metadata.file_name").alias("file_name"),
-    ).withColumn("reason", F.when(F.isnotnull("timestamp") & F.isnull("event_time"), "bad_time"))
-    return computed_once(parsed, "event_time", "reason").withColumn(
-        "line", F.to_json(F.struct(*records.columns))
+        F.concat_ws(" ", *records.columns).alias("line"),
     )
+    reason = F.when(F.isnotnull("timestamp") & F.isnull("event_time"), "bad_time")
+    return with_verdict(lines, reason, event_time=F.col("event_time"))
 
 
 def read_log_avro(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,12 +45,15 @@ def read_inferred_csv(
 ) -> DataFrame:
     """Read CSV files without a declared schema, taking names from the header and guessing types.
 
-    The ``time_columns`` come back as UTC text in whole seconds. Guessing costs a pass over the
-    files, so regular loads go through ``stampcard.ingest.staged_load`` instead.
+    Whole numbers get 64 bits whatever their size, and the ``time_columns`` come back as UTC text in
+    whole seconds. Guessing costs a pass over the files, so regular loads go through
+    ``stampcard.ingest.staged_load`` instead.
     """
     rows = spark.read.options(header=True, inferSchema=True, escape='"', timeZone="UTC").csv(path)
     types = dict(rows.dtypes)
     for name in time_columns:
-        if types.get(name) != "timestamp":
+        if types.get(name) != "timestamp" and not rows.where(F.isnotnull(name)).isEmpty():
             raise ValueError(f"{name} is not a column of times in {path}")
-    return rows.withColumns({name: time_text(utc_of_instant(F.col(name))) for name in time_columns})
+    widened = {name: rows[name].cast("bigint") for name, kind in types.items() if kind == "int"}
+    times = {name: time_text(utc_of_instant(rows[name].cast("timestamp"))) for name in time_columns}
+    return rows.withColumns({**widened, **times})

@@ -6,6 +6,8 @@ is null, nothing is trimmed, and a backslash is an ordinary character.
 """
 
 import operator
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +15,15 @@ from pyspark.sql import functions as F
 
 from stampcard.functions.numbers import numeric_id
 from stampcard.functions.times import parse_export_time
-from stampcard.sources.parsed import accepted, computed_once
+from stampcard.sources.parsed import accepted, with_verdict
 from stampcard.sources.schemas import CATALOG_LINES, TRANSACTION, TRANSACTION_LINES, Table
+from stampcard.sources.text import numbered_lines
 from stampcard.sources.warehouse import Warehouse
 
 # A quoted or a bare field, followed by its comma.
 FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
-CONVERTERS = {"bigint": numeric_id, "timestamp_ntz": parse_export_time}
+CONVERTERS = {"bigint": numeric_id, "timestamp_ntz": parse_export_time, "string": lambda text: text}
 
 
 def split_fields(line: Column) -> Column:
@@ -52,22 +55,30 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     The reason is the first that applies of ``wrong_field_count``, ``missing_value`` (a required
     column is empty) and ``bad_value`` (a field does not fit its column's type).
     """
-    typed = {name: kind for name, kind in table.columns.items() if kind in CONVERTERS}
-    values = {name: F.col(f"typed_{name}") for name in typed}
+    conversions = {
+        f"typed_{name}": CONVERTERS[kind](F.col(name)) for name, kind in table.columns.items()
+    }
+    values = {name: F.col(f"typed_{name}") for name in table.columns}
     missing = [F.isnull(name) for name in table.required]
     misfits = [F.isnotnull(name) & F.isnull(value) for name, value in values.items()]
     reason = (
         F.when(F.col("field_count") != len(table.columns), "wrong_field_count")
         .when(reduce(operator.or_, missing, F.lit(False)), "missing_value")
-        .when(reduce(operator.or_, misfits, F.lit(False)), "bad_value")
+        .when(reduce(operator.or_, misfits), "bad_value")
     )
-    parsed = (
-        split_records(records, table)
-        .withColumns({f"typed_{name}": CONVERTERS[typed[name]](F.col(name)) for name in typed})
-        .withColumns({"reason": reason, **values})
-        .select(*records.columns, *table.columns, "reason")
-    )
-    return computed_once(parsed, *table.columns, "reason")
+    converted = split_records(records, table).withColumns(conversions)
+    return with_verdict(converted, reason, **values).drop("field_count", *conversions)
+
+
+@contextmanager
+def parsed_exports(lines: DataFrame, table: Table) -> Iterator[DataFrame]:
+    """``parse_records`` for the lines of whole files, done once for all actions inside the block.
+
+    The first line of each file is its header and is left out, whatever it holds.
+    """
+    parsed = parse_records(lines.drop("delivered_at"), table)
+    with numbered_lines(parsed, within="file_path") as numbered:
+        yield numbered.where("line_no > 1")
 
 
 def valid_rows(records: DataFrame, table: Table) -> DataFrame:

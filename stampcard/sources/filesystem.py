@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # A bulk loader takes every object under a staging prefix for data, so no marker may lie there.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Many clusters overwrite only the partitions that a write has rows for, which would leave old ones.
+REPLACE_ALL_PARTITIONS = {"partitionOverwriteMode": "static"}
+
 
 def escape_glob(path: str) -> str:
     """A pattern for Spark's readers that matches just this path."""

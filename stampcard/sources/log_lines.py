@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampcard.functions.times import parse_log_time
-from stampcard.sources.parsed import accepted, computed_once
+from stampcard.sources.parsed import accepted, with_verdict
 from stampcard.sources.schemas import HTTP_LOG
 
+# Lines stored as ``sorted_out`` gives them. Partitioning by ``outcome`` keeps the two kinds apart.
+SORTED_OUT_SCHEMA = f"{HTTP_LOG.ddl}, file_name string, line string, reason string, outcome string"
+IS_LOADED = "outcome = 'loaded'"
+IS_QUARANTINED = "outcome = 'quarantined'"
+
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add the columns of ``http_log`` to each ``line``, and a ``reason`` if it cannot be loaded.
@@ -17,23 +22,28 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     incomplete = (F.size(fields) < 4) | F.array_contains(fields, "")
-    bad_time = F.col("event_time").isNull()
-    parsed = (
-        lines.withColumn("fields", F.slice(F.split("line", " ", 5), 1, 4))
-        .withColumns(
-            {
-                "event_time": parse_log_time(F.get(fields, 0)),
-                "http_method": F.get(fields, 1),
-                "http_path": F.get(fields, 2),
-                "user_id": F.get(fields, 3),
-            }
-        )
-        .withColumn("reason", F.when(incomplete, "missing_field").when(bad_time, "bad_time"))
-        .drop("fields")
-    )
-    return computed_once(parsed, "event_time", "reason")
+    split = lines.withColumn("fields", F.slice(F.split("line", " ", 5), 1, 4))
+    return with_verdict(
+        split.withColumn("event_time", parse_log_time(F.get(fields, 0))),
+        reason=F.when(incomplete, "missing_field").when(F.isnull("event_time"), "bad_time"),
+        event_time=F.col("event_time"),
+        http_method=F.get(fields, 1),
+        http_path=F.get(fields, 2),
+        user_id=F.get(fields, 3),
+    ).drop("fields")
 
 
 def good_requests(lines: DataFrame, *extra: str) -> DataFrame:
     """The loadable lines as ``http_log`` rows, with any ``extra`` columns of ``lines``."""
     return accepted(parse_log_lines(lines), HTTP_LOG, *extra)
+
+
+def sorted_out(lines: DataFrame) -> DataFrame:
+    """Good and bad lines side by side with their ``outcome``, so that one pass can store both."""
+    return parse_log_lines(lines).selectExpr(
+        *[f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in HTTP_LOG.columns],
+        "file_name",
+        "line",
+        "reason",
+        "IF(reason IS NULL, 'loaded', 'quarantined') AS outcome",
+    )

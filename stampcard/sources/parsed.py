@@ -1,21 +1,25 @@
-"""Parsed lines: typed columns beside the raw ``line``, and a ``reason`` if it is rejected."""
+"""Parsed lines: typed columns, and for a rejected line a ``reason`` and the raw ``line``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampcard.sources.schemas import Table
 
-QUARANTINE_SCHEMA = "file_name string, line string, reason string"
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
 
 
-def computed_once(rows: DataFrame, *names: str) -> DataFrame:
-    """Make later filters use the values of these columns instead of computing them again.
+def with_verdict(rows: DataFrame, reason: Column, **values: Column) -> DataFrame:
+    """Add the parsed ``values`` and the ``reason``, and blank the ``line`` if there is no reason.
 
-    Pushing a filter down copies the expression behind every column it names, which would parse
-    each line many times over. Filters stop at a generator, even one that yields a single row.
+    The columns come out of a generator that yields a single row, because filters stop there. Pushed
+    further down, a filter on ``reason`` would copy its expression and parse each line many times.
     """
-    others = [name for name in rows.columns if name not in names]
-    return rows.select(*others, F.inline(F.array(F.struct(*names))))
+    parsed = rows.withColumns({"reason": reason, **values})
+    others = [name for name in parsed.columns if name != "reason" and name not in values]
+    verdict = F.inline(F.array(F.struct(*values, "reason")))
+    return parsed.select(*others, verdict).withColumn(
+        "line", F.expr("IF(reason IS NULL, NULL, line)")
+    )
 
 
 def accepted(parsed: DataFrame, table: Table, *extra: str) -> DataFrame:
@@ -25,8 +29,10 @@ def accepted(parsed: DataFrame, table: Table, *extra: str) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The faulty lines as they came, with their place and the reason."""
-    place = [name for name in ("file_name", "line_no") if name in parsed.columns]
-    return parsed.where("reason IS NOT NULL").select(*place, "line", "reason")
+    line_no = F.col("line_no") if "line_no" in parsed.columns else F.lit(None).cast("bigint")
+    return parsed.where("reason IS NOT NULL").select(
+        "file_name", line_no.alias("line_no"), "line", "reason"
+    )
 
 
 def quarantine_name(table: Table) -> str:

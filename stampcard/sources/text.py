@@ -1,17 +1,18 @@
 """Reading raw text files as lines that remember where they came from.
 
-An inbox is a folder into which files are moved once they are complete. A large log may also
+An inbox is a folder into which files are moved once they are complete. A large delivery may also
 arrive as a subfolder of parts, and then goes by the name of that subfolder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stampcard.functions.times import utc_of_instant
 from stampcard.sources.filesystem import Location, escape_glob
-from stampcard.sources.scratch import materialize
+from stampcard.sources.scratch import cached, materialize
 
 # A split is the stretch of one file that a single task reads, so it is bounded in size.
 SPLIT = ("file_path", "split_start")
@@ -43,34 +44,23 @@ def stream_lines(spark: SparkSession, inbox: str, max_bytes_per_batch: int) -> D
     return reader.text(inbox, recursiveFileLookup=True).select(_line_columns(spark, inbox))
 
 
-def without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file from freshly read lines.
+@contextmanager
+def numbered_lines(lines: DataFrame, within: str) -> Iterator[DataFrame]:
+    """Give lines that have not been shuffled yet a ``line_no``, for the actions inside the block.
 
-    Spark's CSV reader could skip headers too, but it also drops blank lines silently, and those
-    belong in the quarantine.
+    Numbers start from 1 for each value of ``within``: ``file_path`` for every file on its own, or
+    ``file_name`` to run on through the parts of a delivery. No line is shuffled or sorted for
+    this. Each task counts its own lines, and only the sizes of the splits are added up.
     """
-    in_split = Window.partitionBy(*SPLIT).orderBy("position")
-    return (
-        lines.withColumn("position", F.monotonically_increasing_id())
-        .withColumn("position", F.row_number().over(in_split))
-        .where("split_start > 0 OR position > 1")
-        .select("file_name", "line")
-    )
-
-
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give freshly read lines a ``line_no`` from 1 within their file, without sorting any file.
-
-    Lines are numbered within their split, then moved up by the lines of the earlier splits.
-    """
-    placed = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
-    through_split = Window.partitionBy("file_name").orderBy(*SPLIT)
-    shifts = (
-        placed.groupBy("file_name", *SPLIT)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .withColumn("shift", F.sum("lines").over(through_split) - F.col("last_position"))
-        .select(*SPLIT, "shift")
-    )
-    return placed.join(materialize(shifts), list(SPLIT)).selectExpr(
-        "file_name", "position + shift AS line_no", "line", "delivered_at"
-    )
+    through_split = Window.partitionBy("numbered_unit").orderBy(*SPLIT)
+    with cached(lines.withColumn("position", F.monotonically_increasing_id())) as placed:
+        shifts = (
+            placed.groupBy(F.col(within).alias("numbered_unit"), *SPLIT)
+            .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+            .select(*SPLIT, (F.sum("lines").over(through_split) - F.col("last")).alias("shift"))
+        )
+        yield (
+            placed.join(materialize(shifts), list(SPLIT))
+            .withColumn("line_no", F.col("position") + F.col("shift"))
+            .drop(*SPLIT, "position", "shift")
+        )

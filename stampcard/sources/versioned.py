@@ -1,4 +1,4 @@
-"""Parquet tables that jobs update in place without ever showing half an update."""
+"""Parquet tables that jobs update without ever showing half an update."""
 
 from collections.abc import Callable, Collection, Sequence
 
@@ -11,6 +11,9 @@ from stampcard.sources.warehouse import empty_frame
 
 PARTITION = "part"
 
+# The only partition of a table that is not divided.
+WHOLE = "all"
+
 
 def distinct_labels(rows: DataFrame, label: Column) -> set[str]:
     """The partitions that ``label`` names. They are calendar periods, so the set stays small."""
@@ -25,13 +28,13 @@ class VersionedTable:
     list. A DataFrame from ``read`` therefore keeps showing the table as it was at that moment.
     The object follows its own updates; open the table again to see another writer's.
 
-    ``partition`` is an expression for each row's partition, such as its date, or the one label
-    that all written rows go under. An update may carry a rising ``batch_id``, and is skipped if
-    the table has that batch already, which makes replays harmless.
+    ``partition`` is an expression for each row's partition, such as its date. An update may carry
+    a rising ``batch_id``, and is skipped if the table has that batch already, which makes replays
+    harmless.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, partition: Column | str = "all"
+        self, spark: SparkSession, root: str, schema: str, partition: Column | None = None
     ):
         self.spark = spark
         self.root = root
@@ -50,46 +53,46 @@ class VersionedTable:
         """The folders of each partition, relative to the root."""
         return self._release.content.get("folders", {})
 
+    @property
+    def partitions(self) -> set[str]:
+        return set(self.folders)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The stored partitions that ``rows`` fall into."""
+        if self.partition is None or not self.partitions:
+            return self.partitions
+        return self.partitions & distinct_labels(rows, self.partition)
+
     def has_batch(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self._last_batch
 
-    @property
-    def _last_batch(self) -> int:
-        return self._release.content.get("batch_id", -1)
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        wanted = self.folders if partitions is None else sorted(partitions)
-        return self._read([folder for name in wanted for folder in self.folders.get(name, [])])
+        wanted = sorted(self.partitions if partitions is None else partitions)
+        paths = [f"{self.root}/{path}" for name in wanted for path in self.folders.get(name, [])]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows`` and return them as written."""
-        return self.replace(rows, partitions=(), batch_id=batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        self.replace(rows, partitions=(), batch_id=batch_id)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         batch_id: int | None = None,
-    ) -> DataFrame:
-        """In one step, empty the given partitions (or all) and add ``rows``.
-
-        Returns the rows as written.
-        """
+    ) -> None:
+        """In one step, empty the given partitions (or all) and add ``rows``."""
         if self.has_batch(batch_id):
-            return self._read([])
-        written = self._write(rows)
-        folders = {
-            name: list(kept)
-            for name, kept in self.folders.items()
-            if partitions is not None and name not in partitions
-        }
-        for name, folder in written.items():
+            return
+        kept = set() if partitions is None else self.partitions - set(partitions)
+        folders = {name: list(self.folders[name]) for name in sorted(kept)}
+        for name, folder in self._write(rows).items():
             folders.setdefault(name, []).append(folder)
         last_batch = self._last_batch if batch_id is None else batch_id
         content = {"batch_id": last_batch, "folders": folders}
         self._release = self._releases.publish(content, after=self._release)
-        return self._read(list(written.values()))
 
     def upsert(
         self,
@@ -98,17 +101,14 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> None:
-        """Merge ``changes``, one row per key, into a partitioned table.
+        """Merge ``changes`` in, where ``combine`` reduces stored and changed rows to one per key.
 
-        ``combine`` reduces stored and changed rows to one per key. Only partitions that hold a
-        changed key are rewritten. Finding them scans just the key and partition columns.
+        Only partitions that hold a changed key are rewritten. Finding them scans just the key and
+        partition columns.
         """
-        touched: set[str] = set()
-        if self.folders:
-            outdated = self.read().join(changes, list(keys), "left_semi")
-            touched = distinct_labels(outdated, self.partition)
-        merged = combine(self.read(touched).unionByName(changes)) if touched else changes
-        self.replace(merged, touched, batch_id)
+        outdated = self.read().join(changes.select(*keys).distinct(), list(keys), "left_semi")
+        touched = self.partitions_of(outdated)
+        self.replace(combine(self.read(touched).unionByName(changes)), touched, batch_id)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier or stopped updates, for a retention job to expire."""
@@ -120,15 +120,13 @@ class VersionedTable:
             if folder not in used
         ]
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    @property
+    def _last_batch(self) -> int:
+        return self._release.content.get("batch_id", -1)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        if isinstance(self.partition, str):
-            rows = rows.withColumn(PARTITION, F.lit(self.partition))
+        if self.partition is None:
+            rows = rows.withColumn(PARTITION, F.lit(WHOLE))
         else:
             # Rebalancing gives small partitions one file each and splits large ones among tasks.
             rows = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)

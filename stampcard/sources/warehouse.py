@@ -1,12 +1,12 @@
 """A warehouse is a folder with one Parquet dataset per table, named ``<table>.parquet``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.sources.filesystem import Location
+from stampcard.sources.filesystem import REPLACE_ALL_PARTITIONS, Location
 from stampcard.sources.schemas import TABLES, Table
 from stampcard.sources.scratch import scratch_folder
 
@@ -30,6 +30,13 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
+def count_while_writing(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Have ``write`` store the rows, and return their number without a second pass."""
+    observation = Observation()
+    write(rows.observe(observation, F.count("*").alias("rows")))
+    return observation.get["rows"]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Reads and writes the tables under ``root``. Nothing else in that folder is touched."""
@@ -70,7 +77,8 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, created if absent, and read them back."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        writer = rows.write.mode("overwrite").options(**REPLACE_ALL_PARTITIONS)
+        writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
     def register_views(self) -> list[str]:
