@@ -54,6 +54,11 @@ def utc_of_instant(instant: Column) -> Column:
     return _epoch() + F.unix_seconds(instant).cast("interval second")
 
 
+def instant_of_utc(time: Column | str) -> Column:
+    """A stored time as one of Spark's zoned timestamps, which a watermark needs."""
+    return F.timestamp_seconds((_column(time) - _epoch()).cast("decimal(18,6)"))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """The seconds from ``start`` to ``end``, fraction included."""
     return (_column(end) - _column(start)).cast("decimal(18,6)").cast("double")

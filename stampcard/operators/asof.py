@@ -1,53 +1,54 @@
-"""Looking up what had happened by a given time, without a range join."""
+"""Looking up what had happened by a given time, without a range join.
+
+Rows are sorted together rather than paired, and the sort runs within blocks of time, so that a
+busy key is spread over as many tasks as it has blocks.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import HOUR, slot_start
+from stampcard.functions.times import HOUR, period_number, seconds
 
 
-def max_as_of(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    probe_time: str,
-    event_time: Column,
-    value: str,
-    block_seconds: int = HOUR,
+def latest_event_within(
+    rows: DataFrame, keys: Sequence[str], time: str, is_event: Column, lookback_seconds: int
 ) -> DataFrame:
-    """Give each probe the greatest ``value`` of the events with its keys, up to its own time.
-
-    With the event's time as the value, this is an as-of join. The new column is named ``value``
-    and is null if no event came at or before the probe. Rows without a time are left out.
+    """An as-of join within one table: each row that is no event, with ``latest_event``.
 
-    Probes and events are sorted together rather than paired. The sort runs within blocks of
-    time, and each block starts from the maximum of the blocks before it, so a busy key is spread
-    over as many tasks as it has blocks.
+    That is the time of the latest event with the same keys, from ``lookback_seconds`` before the
+    row up to the row itself, or null. An event also visits the next block if it reaches into it.
     """
-    distinct_events = events.groupBy(*keys, event_time.alias("_time")).agg(
-        F.max(value).alias(value)
-    )
-    timeline = (
-        probes.withColumns({"_time": F.col(probe_time), "_is_probe": F.lit(True)})
-        .unionByName(distinct_events, allowMissingColumns=True)
-        .withColumn("_block", slot_start("_time", block_seconds))
-    )
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    now, lookback = F.col(time), seconds(lookback_seconds)
+    width = max(HOUR, lookback_seconds)
+    reach = F.when(is_event, now + lookback).otherwise(now)
+    blocks = F.sequence(period_number(now, width), period_number(reach, width))
+    so_far = Window.partitionBy("_block", *keys).orderBy(time)
+    latest = F.col("latest_event")
+    return (
+        rows.withColumn("_block", F.explode(blocks))
+        .withColumn("latest_event", F.max(F.when(is_event, now)).over(so_far))
+        .where(~is_event)
+        .withColumn("latest_event", F.when(latest >= now - lookback, latest))
+        .drop("_block")
     )
+
+
+def max_before(rows: DataFrame, time: str, value: str) -> DataFrame:
+    """Each distinct ``time`` with the greatest ``value`` of all strictly earlier rows, or null.
+
+    Only the maxima of whole hours are carried from block to block.
+    """
+    hourly = rows.groupBy(time).agg(F.max(value).alias(value))
+    hourly = hourly.withColumn("_block", period_number(time, HOUR))
+    preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        timeline.groupBy(*keys, "_block")
-        .agg(F.max(value).alias(value), F.max("_is_probe").alias("_is_probed"))
-        .withColumn(value, F.max(value).over(earlier_blocks))
-        .where(F.col("_is_probed") & F.isnotnull(value))
-        .select(*keys, "_block", F.col("_block").alias("_time"), value)
+        hourly.groupBy("_block")
+        .agg(F.max(value).alias(value))
+        .select("_block", F.max(value).over(preceding.orderBy("_block")).alias("_carried"))
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy("_time")
-    return (
-        timeline.unionByName(carried, allowMissingColumns=True)
-        .withColumn(value, F.max(value).over(so_far))
-        .where("_is_probe")
-        .select(*probes.columns, value)
+    in_block = F.max(value).over(preceding.partitionBy("_block").orderBy(time))
+    return hourly.join(carried, "_block").select(
+        time, F.greatest(in_block, "_carried").alias(value)
     )

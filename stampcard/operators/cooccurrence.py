@@ -16,31 +16,30 @@ TILE_WIDTH = 256
 MASK_BITS = 63
 
 
-def _basket_sizes(holdings: DataFrame) -> DataFrame:
-    return holdings.groupBy("user_id").agg(F.count("*").alias("size"))
-
-
 def shared_user_counts(holdings: DataFrame, tile_width: int = TILE_WIDTH) -> DataFrame:
-    """``shared_users`` for each ``item_a < item_b`` that some user holds together.
+    """``shared_users`` for each ``item_a <= item_b`` that some user holds together.
 
-    This is a sparse matrix product in tiles. A user's items are cut into strips of about
-    ``tile_width``, and two strips make one unit of work, so a large basket is shared among tasks.
-    Counts are summed inside each task; only those sums are shuffled.
+    An item paired with itself has its number of holders. This is a sparse matrix product in tiles:
+    a user's items are cut into strips of ``tile_width``, and two strips make one unit of work, so a
+    large basket is shared among tasks. Counts are summed inside each task, and only those sums are
+    shuffled.
     """
-    strips = (
-        holdings.join(_basket_sizes(holdings).hint("merge"), "user_id")
-        .withColumn("strip", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_width)))
-        .groupBy("user_id", "strip")
-        .agg(F.collect_list("item").alias("items"))
-    )
-    tiles = strips.toDF("user_id", "strip_a", "items_a").join(
-        strips.toDF("user_id", "strip_b", "items_b").hint("merge"), "user_id"
+    tiles = (
+        holdings.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .selectExpr("*", f"explode(sequence(1, size(items), {tile_width})) AS start_b")
+        .selectExpr("*", f"explode(sequence(1, start_b, {tile_width})) AS start_a")
+        .selectExpr(
+            "xxhash64(user_id, start_a, start_b) AS tile",
+            f"slice(items, start_a, {tile_width}) AS items_a",
+            f"slice(items, start_b, {tile_width}) AS items_b",
+        )
     )
     return (
-        spread(tiles, "user_id", "strip_a", "strip_b")
+        spread(tiles, "tile")
         .selectExpr("explode(items_a) AS item_a", "items_b")
         .selectExpr("item_a", "explode(items_b) AS item_b")
-        .where("item_a < item_b")
+        .where("item_a <= item_b")
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("shared_users"))
     )
@@ -56,8 +55,8 @@ def top_partners(holdings: DataFrame, k: int, tile_width: int = TILE_WIDTH) -> D
     users gets one bit in a mask on the items they hold, and adds to a pair's count through the
     bits that the two masks share. The result is exact.
     """
-    largest = _basket_sizes(holdings).where(F.col("size") > tile_width)
-    largest = largest.orderBy(F.desc("size"), "user_id").limit(MASK_BITS)
+    largest = holdings.groupBy("user_id").count().where(F.col("count") > tile_width)
+    largest = largest.orderBy(F.desc("count"), "user_id").limit(MASK_BITS)
     bulk_users = [row.user_id for row in largest.collect()]
 
     bit = F.array_position(F.lit(bulk_users).cast("array<string>"), F.col("user_id")) - 1
@@ -66,8 +65,10 @@ def top_partners(holdings: DataFrame, k: int, tile_width: int = TILE_WIDTH) -> D
         F.count("*").alias("holders"),
         F.expr("bit_or(IF(bit >= 0, shiftleft(1L, bit), 0L)) AS mask"),
     )
-    counted = shared_user_counts(marked.where("bit < 0").drop("bit"), tile_width).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)", "shared_users"
+    counted = (
+        shared_user_counts(marked.where("bit < 0").drop("bit"), tile_width)
+        .where("item_a < item_b")
+        .selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (item, partner)", "shared_users")
     )
     order = [F.desc("shared_users"), "partner"]
     if bulk_users:

@@ -8,14 +8,17 @@ day, however many requests they send.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import seconds, slot_start
+from stampcard.functions.times import seconds, slot_start, utc_literal
+from stampcard.operators.skew import HEAVY_KEY_ROWS, heavy_keys
 
 SESSION = ("user_id", "session_start")
-SLOT = ("user_id", "slot")
+SLOT = ("slot", "user_id")
+INSTANT = ("user_id", "event_time")
 
 QUARTER_HOUR = 900
 
@@ -46,6 +49,22 @@ class Gap:
 DEFAULT_GAP = Gap()
 
 
+@dataclass(frozen=True)
+class TimeFrame:
+    """The sessions that begin from ``start`` to before ``end``, in UTC, each of them whole."""
+
+    start: str | datetime
+    end: str | datetime
+
+    def requests_needed(self, requests: DataFrame, gap: Gap) -> DataFrame:
+        """Skip the requests more than one gap before the frame, which cannot change it."""
+        return requests.where(F.col("event_time") >= utc_literal(self.start) - seconds(gap.seconds))
+
+    def holds_session(self) -> Column:
+        begins = F.col("session_start")
+        return (begins >= utc_literal(self.start)) & (begins < utc_literal(self.end))
+
+
 def identified(requests: DataFrame) -> DataFrame:
     """The requests that can belong to a session: those with a user and a time."""
     return requests.where("user_id IS NOT NULL AND event_time IS NOT NULL")
@@ -123,22 +142,34 @@ def tag_sessions(rows: DataFrame, requests: DataFrame, gap: Gap = DEFAULT_GAP) -
     return with_slot(rows, gap).join(slots.hint("merge"), list(SLOT))
 
 
-def sessionize(requests: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
-    """Every identified request with its session and the user's latest strictly earlier time.
-
-    The new columns are worked out per distinct user and time, so that simultaneous requests
-    agree and a flood of copies never enters a window.
-    """
-    instants = identified(requests).select("user_id", "event_time").distinct()
-    in_slot = Window.partitionBy(*SLOT).orderBy("event_time")
-    placed = tag_sessions(instants, requests, gap).select(
-        "user_id",
-        "event_time",
-        F.coalesce(F.lag("event_time").over(in_slot), "time_before_slot").alias("previous_time"),
+def _place_in_sessions(requests: DataFrame, gap: Gap) -> DataFrame:
+    strictly_earlier = """
+        max(event_time) OVER (
+            PARTITION BY slot, user_id ORDER BY event_time
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '0.000001' SECOND PRECEDING)"""
+    return tag_sessions(requests, requests, gap).select(
+        *requests.columns,
+        F.coalesce(F.expr(strictly_earlier), "time_before_slot").alias("previous_time"),
         "session_id",
         "session_start",
         "session_end",
     )
-    return requests.join(placed.hint("merge"), ["user_id", "event_time"]).select(
-        *requests.columns, "previous_time", "session_id", "session_start", "session_end"
+
+
+def sessionize(
+    requests: DataFrame, gap: Gap = DEFAULT_GAP, flood_rows: int = HEAVY_KEY_ROWS
+) -> DataFrame:
+    """Every identified request with its session and the user's latest strictly earlier time.
+
+    Requests are sorted only within their slot. If a user floods one slot with about ``flood_rows``
+    or more, just their distinct times are sorted, and their requests are joined to those.
+    """
+    floods = heavy_keys(with_slot(requests, gap), SLOT, flood_rows)
+    if not floods:
+        return _place_in_sessions(requests, gap)
+    is_flooding = F.col("user_id").isin({flood.user_id for flood in floods})
+    flooding = requests.where(is_flooding)
+    instants = _place_in_sessions(flooding.select(*INSTANT).distinct(), gap)
+    return _place_in_sessions(requests.where(~is_flooding), gap).unionByName(
+        flooding.join(instants, list(INSTANT))
     )

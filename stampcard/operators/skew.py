@@ -1,23 +1,25 @@
 """Finding keys too heavy for one task, and spreading work that is about to grow."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-HEAVY_KEY_ROWS = 20_000
+HEAVY_KEY_ROWS = 10_000
 MAX_HEAVY_KEYS = 10_000
 SAMPLED_ROWS_PER_HEAVY_KEY = 50
 
 
-def heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_KEY_ROWS) -> list:
-    """The values of ``key`` that have about ``min_rows`` rows or more, heaviest first.
+def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HEAVY_KEY_ROWS) -> list[Row]:
+    """The values of ``keys`` that have about ``min_rows`` rows or more, heaviest first.
 
     The answer comes from a sample and is cut off at ``MAX_HEAVY_KEYS``. Use it only to choose
     between plans that give the same result.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_HEAVY_KEY / min_rows)
-    counts = rows.select(key).sample(fraction, seed=1).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"), key)
-    return [row[key] for row in heavy.limit(MAX_HEAVY_KEYS).collect()]
+    counts = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).count()
+    heavy = counts.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count"), *keys)
+    return heavy.limit(MAX_HEAVY_KEYS).select(*keys).collect()
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -28,7 +30,7 @@ def shuffle_width(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows by ``keys`` ahead of a step that multiplies them.
 
-    Adaptive execution judges by input size and would merge such partitions, so their number is
+    Adaptive execution goes by input size and would merge such partitions, so their number is
     fixed here.
     """
     return rows.repartition(shuffle_width(rows), *keys)

@@ -1,16 +1,24 @@
 """Crediting issued rewards to the campaign views that led to them."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampcard.functions.numbers import numeric_id
-from stampcard.functions.times import WEEK, seconds, utc_literal
-from stampcard.operators.asof import max_as_of
-from stampcard.operators.sessions import DEFAULT_GAP, SESSION, Gap, identified, tag_sessions
-from stampcard.plans.requests import campaign_views, mapped_pairs, reward_issues, with_campaigns
+from stampcard.functions.requests import is_issue, is_view, issued_reward, viewed_campaign
+from stampcard.functions.times import WEEK, seconds_between
+from stampcard.operators.asof import latest_event_within
+from stampcard.operators.median import exact_median
+from stampcard.operators.sessions import (
+    DEFAULT_GAP,
+    SESSION,
+    Gap,
+    TimeFrame,
+    identified,
+    tag_sessions,
+)
+from stampcard.plans.requests import mapped_pairs, with_campaigns
 from stampcard.plans.session_reports import session_contents
+from stampcard.sources.scratch import materialize
 
 
 def latest_views(log: DataFrame, mapping: DataFrame, lookback_seconds: int) -> DataFrame:
@@ -19,22 +27,33 @@ def latest_views(log: DataFrame, mapping: DataFrame, lookback_seconds: int) -> D
     Views count from ``lookback_seconds`` before the issue up to the issue itself. The smallest
     campaign id wins a tie. ``campaign_id`` and ``viewed_at`` are null without such a view.
     """
-    log = identified(log)
-    issue = ["user_id", "issued_at", "reward_id"]
-    candidates = max_as_of(
-        reward_issues(log).toDF(*issue).distinct().join(mapped_pairs(mapping), "reward_id", "left"),
-        campaign_views(log).withColumnRenamed("event_time", "viewed_at"),
-        keys=["user_id", "campaign_id"],
-        probe_time="issued_at",
-        event_time=F.col("viewed_at"),
-        value="viewed_at",
+    touches = (
+        identified(log)
+        .where(is_view() | is_issue())
+        .withColumns({"viewed_id": viewed_campaign(), "reward_id": issued_reward()})
+        .select("user_id", "event_time", "viewed_id", "reward_id")
+        .distinct()
+        .join(mapped_pairs(mapping), "reward_id", "left")
+        .selectExpr(
+            "user_id", "event_time", "reward_id", "coalesce(viewed_id, campaign_id) AS campaign_id"
+        )
+    )
+    candidates = latest_event_within(
+        touches, ["user_id", "campaign_id"], "event_time", F.isnull("reward_id"), lookback_seconds
     )
-    age = F.col("issued_at") - F.col("viewed_at")
-    recent = F.when(age <= seconds(lookback_seconds), F.struct(age, "campaign_id", "viewed_at"))
+    winner = """
+        max(struct(latest_event, -campaign_id, campaign_id))
+            FILTER (WHERE latest_event IS NOT NULL AND campaign_id IS NOT NULL) AS winner"""
     return (
-        candidates.groupBy(*issue)
-        .agg(F.min(recent).alias("winner"))
-        .select(*issue, "winner.campaign_id", "winner.viewed_at")
+        candidates.groupBy("user_id", "event_time", "reward_id")
+        .agg(F.expr(winner))
+        .selectExpr(
+            "user_id",
+            "event_time AS issued_at",
+            "reward_id",
+            "winner.campaign_id",
+            "winner.latest_event AS viewed_at",
+        )
     )
 
 
@@ -48,6 +67,22 @@ def last_view_attribution(
     )
 
 
+def time_to_claim(log: DataFrame, mapping: DataFrame, lookback_seconds: int = WEEK) -> DataFrame:
+    """Per campaign, the issues that ``latest_views`` credits to it and how soon they followed."""
+    delays = materialize(
+        latest_views(log, mapping, lookback_seconds)
+        .where("campaign_id IS NOT NULL")
+        .select("campaign_id", seconds_between("viewed_at", "issued_at").alias("delay"))
+    )
+    medians = exact_median(delays, "campaign_id", "delay", bin_width=60)
+    return (
+        delays.groupBy("campaign_id")
+        .agg(F.count("*").alias("claims"), F.max("delay").alias("max_seconds"))
+        .join(medians, "campaign_id")
+        .selectExpr("campaign_id", "claims", "median AS median_seconds", "max_seconds")
+    )
+
+
 def shared_credit(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """Credit per campaign and reward.
 
@@ -79,22 +114,16 @@ def campaign_performance(
     log: DataFrame,
     mapping: DataFrame,
     campaigns: DataFrame,
-    start: str | datetime,
-    end: str | datetime,
+    frame: TimeFrame,
     gap: Gap = DEFAULT_GAP,
 ) -> DataFrame:
-    """Views, sessions, users and driven sessions per campaign.
-
-    Sessions count whole if they start at or after ``start`` and before ``end``, in UTC. Requests
-    more than one gap before ``start`` cannot change those sessions and are not read.
-    """
-    start_time, end_time = utc_literal(start), utc_literal(end)
-    log = log.where(F.col("event_time") >= start_time - seconds(gap.seconds))
+    """Views, sessions, users and driven sessions per campaign, over the sessions of a frame."""
+    log = frame.requests_needed(log, gap)
     touches = with_campaigns(log, mapping).where("campaign_id IS NOT NULL")
     names = campaigns.selectExpr("id AS campaign_id", "name AS campaign_name")
     return (
         tag_sessions(touches, log, gap)
-        .where((F.col("session_start") >= start_time) & (F.col("session_start") < end_time))
+        .where(frame.holds_session())
         .groupBy("campaign_id", *SESSION)
         .agg(F.count_if("viewed").alias("views"), F.bool_or("claimed").alias("driven"))
         .where("views > 0")

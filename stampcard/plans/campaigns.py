@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampcard.functions.requests import issued_reward, viewed_campaign
-from stampcard.operators.asof import max_as_of
 from stampcard.operators.components import connected_components
 from stampcard.operators.cooccurrence import shared_user_counts
 from stampcard.operators.markov import success_chance
@@ -32,22 +31,22 @@ def funnel(
     """
     log = identified(log)
     holding = ["user_id", "reward_id"]
-    issues = reward_issues(log)
-    redeemed_claims = max_as_of(
+    redemptions = (
         vouchers.select(*holding, "redeemed_at")
         .dropna()
         .groupBy(*holding)
-        .agg(F.max("redeemed_at").alias("redeemed_at")),
-        issues.withColumnRenamed("event_time", "redeemed_claim"),
-        keys=holding,
-        probe_time="redeemed_at",
-        event_time=F.col("redeemed_claim"),
-        value="redeemed_claim",
+        .agg(F.max("redeemed_at").alias("last_redeemed"))
     )
     claims = (
-        issues.withColumnRenamed("event_time", "claim")
-        .unionByName(redeemed_claims, allowMissingColumns=True)
+        reward_issues(log)
+        .join(materialize(redemptions), holding, "left")
         .join(mapped_pairs(mapping), "reward_id")
+        .selectExpr(
+            "user_id",
+            "campaign_id",
+            "event_time AS claim",
+            "IF(event_time <= last_redeemed, event_time, NULL) AS redeemed_claim",
+        )
     )
     steps = (
         campaign_views(log)
@@ -70,17 +69,19 @@ def funnel(
 
 def audience_overlap(log: DataFrame, campaigns: DataFrame) -> DataFrame:
     """For any two known campaigns with a viewer in common, their audiences and Jaccard index."""
-    audiences = materialize(
+    audiences = (
         campaign_views(log.where("user_id IS NOT NULL"))
         .selectExpr("user_id", "campaign_id AS item")
         .join(campaigns.selectExpr("id AS item"), "item", "left_semi")
         .distinct()
     )
-    sizes = audiences.groupBy("item").count()
+    # No campaign shares more viewers with another than with itself.
+    most_shared = F.max("shared_users")
     return (
         shared_user_counts(audiences)
-        .join(sizes.toDF("item_a", "users_a"), "item_a")
-        .join(sizes.toDF("item_b", "users_b"), "item_b")
+        .withColumn("users_a", most_shared.over(Window.partitionBy("item_a")))
+        .withColumn("users_b", most_shared.over(Window.partitionBy("item_b")))
+        .where("item_a < item_b")
         .selectExpr(
             "item_a AS campaign_a",
             "item_b AS campaign_b",

@@ -3,25 +3,26 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stampcard.concurrency import run_concurrently
 from stampcard.plans import campaigns, engagement, vouchers
 from stampcard.sources.releases import Releases
-from stampcard.sources.warehouse import Warehouse, small_frame
+from stampcard.sources.scratch import materialize
+from stampcard.sources.warehouse import Warehouse, count_while_writing, small_frame
 
 
 def dashboard_tables(source: Warehouse, report_time: str | datetime) -> dict[str, DataFrame]:
     """Everything the dashboard shows, by table name."""
     log, issued = source.read("http_log"), source.read("voucher")
     rewards, mapping = source.read("reward_campaign"), source.read("campaign_reward_mapping")
+    days = materialize(engagement.user_days(log))
     return {
         "campaign_funnel": campaigns.funnel(source.read("campaign"), log, mapping, issued),
-        "user_profiles": engagement.user_profiles(log, issued),
-        "daily_engagement": engagement.daily_engagement(log),
-        "active_users": engagement.rolling_active_users(log),
-        "retention_cohorts": engagement.retention_cohorts(log),
+        "user_profiles": engagement.user_profiles(days, log, issued),
+        "daily_engagement": engagement.daily_engagement(days),
+        "active_users": engagement.rolling_active_users(days),
+        "retention_cohorts": engagement.retention_cohorts(days),
         "reward_scorecard": vouchers.reward_scorecard(issued, rewards, report_time),
         "voucher_totals": vouchers.filter_totals(issued),
         "outstanding_vouchers": vouchers.outstanding_by_day(issued),
@@ -38,9 +39,7 @@ def publish_dashboard(spark: SparkSession, tables: dict[str, DataFrame], root: s
     draft = Warehouse(spark, f"{root}/{folder}")
 
     def write(name: str) -> int:
-        written = Observation()
-        draft.append(name, tables[name].observe(written, F.count("*").alias("rows")))
-        return written.get["rows"]
+        return count_while_writing(tables[name], partial(draft.append, name))
 
     rows = run_concurrently(spark, {name: partial(write, name) for name in tables})
     release = releases.publish({"folder": folder, "rows": rows}, after=previous)

@@ -206,6 +206,14 @@ FROM (SELECT * FROM reward_transaction
 WINDOW w AS (PARTITION BY id ORDER BY updated_at, status)
 """
 
+TRANSACTION_STATUS_TRANSITIONS = f"""
+WITH history AS ({TRANSACTION_STATUS_HISTORY})
+SELECT a.status AS from_status, b.status AS to_status, count(*) AS changes,
+       avg(epoch(b.valid_from - a.valid_from)) AS mean_seconds,
+       max(epoch(b.valid_from - a.valid_from)) AS max_seconds
+FROM history a JOIN history b ON b.id = a.id AND b.version = a.version + 1 GROUP BY ALL
+"""
+
 CLASSIFY_REQUESTS = f"""
 WITH {requests_of()}
 SELECT event_time, http_method, http_path, user_id,
@@ -226,6 +234,10 @@ WITH {sessions_of()} SELECT user_id, session_start, session_end, requests FROM s
 
 SESSION_REPORT = f"WITH {all_sessions_of()} {REPORTED}"
 
+SESSION_REPORT_TIME_FRAME = f"""
+SELECT * FROM ({SESSION_REPORT}) WHERE date_trunc('month', session_start) = '2019-08-01'
+"""
+
 SESSION_REPORT_ALL_SESSIONS = f"WITH {all_sessions_of()} SELECT * FROM report"
 
 SESSION_REPORT_VIEW_FIRST = f"""
@@ -292,6 +304,12 @@ LEFT JOIN candidates USING (user_id, issued_at, reward_id)
 
 LAST_VIEW_ATTRIBUTION = latest_views_within(7 * 86400)
 
+CAMPAIGN_TIME_TO_CLAIM = f"""
+SELECT campaign_id, count(*) AS claims, median(epoch(issued_at - viewed_at)) AS median_seconds,
+       max(epoch(issued_at - viewed_at)) AS max_seconds
+FROM ({LAST_VIEW_ATTRIBUTION}) WHERE campaign_id IS NOT NULL GROUP BY campaign_id
+"""
+
 SHARED_CREDIT_ATTRIBUTION = f"""
 WITH {sessions_of()}, shares AS (
     SELECT *, count(*) OVER (PARTITION BY user_id, session_id, reward_id) AS sharers

@@ -1,4 +1,8 @@
-"""How many users come, how often, and whether they come back. Dates are local dates."""
+"""How many users come, how often, and whether they come back. Dates are local dates.
+
+The reports draw on ``days``, a table with one row per user and active date, so that several of them
+can share one pass over the log.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +28,14 @@ def counted_slots(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     return assign_sessions(activity_slots(log, *counts, gap=gap), gap)
 
 
-def _user_days(log: DataFrame, gap: Gap, zone: str) -> DataFrame:
-    """One row per user and active date. A session counts on the date it starts."""
+def active_days(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each user's active dates: ``user_days`` for the reports that need no sessions."""
+    date = local_date("event_time", zone).alias("local_date")
+    return identified(log).select("user_id", date).distinct()
+
+
+def user_days(log: DataFrame, zone: str = LOCAL_ZONE, gap: Gap = DEFAULT_GAP) -> DataFrame:
+    """What each user did on each active date. A session counts on the date it starts."""
     return (
         counted_slots(log, gap)
         .groupBy("user_id", local_date("first_time", zone).alias("local_date"))
@@ -39,21 +49,17 @@ def _user_days(log: DataFrame, gap: Gap, zone: str) -> DataFrame:
     )
 
 
-def daily_engagement(log: DataFrame, gap: Gap = DEFAULT_GAP, zone: str = LOCAL_ZONE) -> DataFrame:
+def daily_engagement(days: DataFrame) -> DataFrame:
     """Requests, views, issues, active and new users and started sessions per date."""
-    return (
-        _user_days(log, gap, zone)
-        .groupBy("local_date")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("requests", "views", "issues")],
-            F.count("*").alias("active_users"),
-            F.count_if("is_new").alias("new_users"),
-            F.sum("sessions").alias("sessions"),
-        )
+    return days.groupBy("local_date").agg(
+        *[F.sum(name).alias(name) for name in ("requests", "views", "issues")],
+        F.count("*").alias("active_users"),
+        F.count_if("is_new").alias("new_users"),
+        F.sum("sessions").alias("sessions"),
     )
 
 
-def rolling_active_users(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def rolling_active_users(days: DataFrame) -> DataFrame:
     """Exact numbers of users active in the last 1, 7 and 28 days, for every date.
 
     On any date a user is counted through their latest visit alone, so visits can be added up
@@ -63,9 +69,7 @@ def rolling_active_users(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     longest = max(ROLLING_DAYS)
     next_visit = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     tally = (
-        identified(log)
-        .select("user_id", local_date("event_time", zone).alias("day"))
-        .distinct()
+        days.selectExpr("user_id", "local_date AS day")
         .withColumn("latest_for", F.least(F.datediff(next_visit, "day"), F.lit(longest)))
         .groupBy("day", "latest_for")
         .agg(F.count("*").alias("users"))
@@ -79,7 +83,7 @@ def rolling_active_users(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     aged = tally.selectExpr("*", "explode(sequence(0, latest_for - 1)) AS age").selectExpr(
         "date_add(day, age) AS local_date", "age", "users"
     )
-    totals = [F.expr(f"sum(IF(age < {days}, users, 0)) AS users_{days}d") for days in ROLLING_DAYS]
+    totals = [F.expr(f"sum(IF(age < {span}, users, 0)) AS users_{span}d") for span in ROLLING_DAYS]
     return (
         calendar.join(aged, "local_date", "left")
         .groupBy("local_date")
@@ -88,12 +92,12 @@ def rolling_active_users(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def retention_cohorts(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def retention_cohorts(days: DataFrame) -> DataFrame:
     """For the users first seen in each week, how many were active so many weeks later."""
     # Every member is active in the cohort's first week, so its largest count is its size.
     return (
-        identified(log)
-        .select("user_id", week_start(local_date("event_time", zone)).alias("week"))
+        days.select("user_id", week_start("local_date").alias("week"))
+        .repartition("user_id")
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS weeks_since"))
@@ -103,19 +107,13 @@ def retention_cohorts(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def user_profiles(
-    log: DataFrame, vouchers: DataFrame, gap: Gap = DEFAULT_GAP, zone: str = LOCAL_ZONE
-) -> DataFrame:
+def user_profiles(days: DataFrame, log: DataFrame, vouchers: DataFrame) -> DataFrame:
     """One row per user with a session or a voucher: visits, most viewed campaign and vouchers."""
-    visits = (
-        _user_days(log, gap, zone)
-        .groupBy("user_id")
-        .agg(
-            F.min("first_time").alias("first_seen"),
-            F.max("last_time").alias("last_seen"),
-            F.sum("sessions").alias("sessions"),
-            F.count("*").alias("active_days"),
-        )
+    visits = days.groupBy("user_id").agg(
+        F.min("first_time").alias("first_seen"),
+        F.max("last_time").alias("last_seen"),
+        F.sum("sessions").alias("sessions"),
+        F.count("*").alias("active_days"),
     )
     interests = (
         campaign_views(identified(log))

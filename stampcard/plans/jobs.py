@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stampcard.concurrency import run_concurrently
 from stampcard.functions.times import LOCAL_ZONE, WEEK
 from stampcard.operators import sessions
-from stampcard.operators.sessions import Gap
+from stampcard.operators.sessions import Gap, TimeFrame
 from stampcard.plans import (
     attribution,
     campaigns,
@@ -129,7 +129,14 @@ def transaction_status_history(
 ) -> DataFrame:
     """Store each transaction's statuses with the period in which each held."""
     history = transactions.status_history(Warehouse(spark, data_dir).read("reward_transaction"))
-    return Warehouse.for_output(spark, output_dir).replace("transaction_history", history)
+    output = Warehouse.for_output(spark, output_dir)
+    return output.replace("transaction_history", history.drop("next_status"))
+
+
+def transaction_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each status follows each other, and how long the change takes."""
+    history = transactions.status_history(Warehouse(spark, data_dir).read("reward_transaction"))
+    return transactions.status_transitions(history)
 
 
 def transaction_fact_table(
@@ -172,6 +179,18 @@ def session_report(spark: SparkSession, data_dir: str, gap_seconds: int = GAP_SE
     return session_reports.session_report(*_log_and_mapping(spark, data_dir), Gap(gap_seconds))
 
 
+def session_report_time_frame(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2019-08-01",
+    end: str = "2019-09-01",
+    gap_seconds: int = GAP_SECONDS,
+) -> DataFrame:
+    """Report in full the sessions that begin from ``start`` to before ``end`` (UTC)."""
+    tables = _log_and_mapping(spark, data_dir)
+    return session_reports.time_frame_report(*tables, TimeFrame(start, end), Gap(gap_seconds))
+
+
 def session_report_all_sessions(
     spark: SparkSession, data_dir: str, gap_seconds: int = GAP_SECONDS
 ) -> DataFrame:
@@ -213,7 +232,7 @@ def campaign_session_performance(
 ) -> DataFrame:
     """Measure each campaign by the sessions that begin from ``start`` to before ``end`` (UTC)."""
     tables = read_tables(spark, data_dir, "http_log", "campaign_reward_mapping", "campaign")
-    return attribution.campaign_performance(*tables, start, end, Gap(gap_seconds))
+    return attribution.campaign_performance(*tables, TimeFrame(start, end), Gap(gap_seconds))
 
 
 def last_view_attribution(
@@ -223,6 +242,13 @@ def last_view_attribution(
     return attribution.last_view_attribution(*_log_and_mapping(spark, data_dir), lookback_seconds)
 
 
+def campaign_time_to_claim(
+    spark: SparkSession, data_dir: str, lookback_seconds: int = WEEK
+) -> DataFrame:
+    """Show how soon after viewing each campaign users claim one of its rewards."""
+    return attribution.time_to_claim(*_log_and_mapping(spark, data_dir), lookback_seconds)
+
+
 def shared_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the credit for a reward among the campaigns viewed in its session that contain it."""
     return attribution.shared_credit(*_log_and_mapping(spark, data_dir))
@@ -230,26 +256,27 @@ def shared_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_engagement(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Count users, sessions, campaign views and issued rewards per local date."""
-    return engagement.daily_engagement(_log(spark, data_dir), zone=zone)
+    return engagement.daily_engagement(engagement.user_days(_log(spark, data_dir), zone))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Count exactly the users active on each date, in its last 7 days and in its last 28."""
-    return engagement.rolling_active_users(_log(spark, data_dir), zone)
+    return engagement.rolling_active_users(engagement.active_days(_log(spark, data_dir), zone))
 
 
 def weekly_retention_cohorts(
     spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Show how many users come back in each week after the one in which they first appeared."""
-    return engagement.retention_cohorts(_log(spark, data_dir), zone)
+    return engagement.retention_cohorts(engagement.active_days(_log(spark, data_dir), zone))
 
 
 def user_engagement_profile(
     spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE
 ) -> DataFrame:
     """Build one profile per user from their sessions, campaign views and vouchers."""
-    return engagement.user_profiles(*read_tables(spark, data_dir, "http_log", "voucher"), zone=zone)
+    log, issued = read_tables(spark, data_dir, "http_log", "voucher")
+    return engagement.user_profiles(engagement.user_days(log, zone), log, issued)
 
 
 def reward_scorecard(

@@ -13,9 +13,9 @@ from stampcard.operators.sessions import (
     SESSION,
     SLOT,
     Gap,
+    TimeFrame,
     activity_slots,
     assign_sessions,
-    tag_sessions,
     user_timeline,
     with_slot,
 )
@@ -64,21 +64,25 @@ def session_contents(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     return _gather(_session_ids(id_slots(log, gap), gap)).where(HAS_VIEW_AND_ISSUE)
 
 
-def attributed_sessions(spans: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
-    """Chain spans shaped like ``id_slots`` into sessions, each with its ids and ``driven``.
+def is_driven() -> Column:
+    """Whether a session viewed one of the campaigns that its issued rewards have ``claimed``.
 
-    A session is driven if a campaign viewed in it contains a reward issued in it. Campaigns are
-    not paired with rewards for that: the rewards name their campaigns, and two sets are compared.
+    Campaigns are not paired with rewards for this: the rewards name the campaigns that contain
+    them, and two sets are compared.
     """
+    return F.arrays_overlap(F.array_compact(F.transform("campaigns", numeric_id)), "claimed")
+
+
+def attributed_sessions(spans: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
+    """Chain spans shaped like ``id_slots`` into sessions, each with its ids and ``driven``."""
     session_ids = (
         _session_ids(spans, gap)
         .withColumn("reward_id", numeric_id(F.col("reward")))
         .join(mapped_pairs(mapping), "reward_id", "left")
     )
-    viewed = F.array_compact(F.transform("campaigns", numeric_id))
     return (
         _gather(session_ids, F.collect_set("campaign_id").alias("claimed"))
-        .withColumn("driven", F.arrays_overlap(viewed, "claimed"))
+        .withColumn("driven", is_driven())
         .drop("claimed", "session_id")
     )
 
@@ -105,34 +109,57 @@ def session_report(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -
     return format_report(sessions.where(HAS_VIEW_AND_ISSUE))
 
 
+def time_frame_report(
+    log: DataFrame, mapping: DataFrame, frame: TimeFrame, gap: Gap = DEFAULT_GAP
+) -> DataFrame:
+    """The session report for the sessions of a time frame, without reading the older log."""
+    return session_report(frame.requests_needed(log, gap), mapping, gap).where(
+        frame.holds_session()
+    )
+
+
 def all_sessions_report(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """The session report for every session, with its number of requests."""
     return format_report(attributed_sessions(id_slots(log, gap), mapping, gap), "requests")
 
 
+def _timed_id_slots(log: DataFrame, gap: Gap) -> DataFrame:
+    """Activity slots with ``ids``: each campaign's first view and each reward's last issue."""
+    timed_id = """
+        collect_list(struct(campaign, reward, IF(reward IS NULL, first_time, last_time) AS time))
+            FILTER (WHERE campaign IS NOT NULL OR reward IS NOT NULL) AS ids"""
+    return (
+        with_slot(log, gap)
+        .groupBy(*SLOT, campaign_text().alias("campaign"), reward_text().alias("reward"))
+        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+        .repartition(*SLOT)
+        .groupBy(*SLOT)
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.expr(timed_id),
+        )
+    )
+
+
 def view_first_report(log: DataFrame, mapping: DataFrame, gap: Gap) -> DataFrame:
     """The session report, where a reward is driven only by a strictly earlier view."""
-    touches = with_campaigns(log.where(is_view() | is_issue()), mapping).select(
-        "user_id",
-        "event_time",
-        "campaign_id",
-        campaign_text().alias("campaign"),
-        reward_text().alias("reward"),
-    )
+    of_campaign = Window.partitionBy(*SESSION, "campaign_id")
     sessions = (
-        tag_sessions(touches, log, gap)
-        .groupBy(*SESSION, "session_end", "campaign_id")
+        assign_sessions(_timed_id_slots(log, gap), gap)
+        .select(*SESSION, "last_time", F.inline_outer("ids"))
+        .withColumn("reward_id", numeric_id(F.col("reward")))
+        .join(mapped_pairs(mapping), "reward_id", "left")
+        .withColumn("campaign_id", F.coalesce("campaign_id", numeric_id(F.col("campaign"))))
+        .withColumn("first_view", F.expr("min(IF(campaign IS NULL, NULL, time))").over(of_campaign))
+        .groupBy(*SESSION)
         .agg(
-            F.expr("min(event_time) FILTER (WHERE campaign IS NOT NULL) AS first_view"),
-            F.expr("max(event_time) FILTER (WHERE reward IS NOT NULL) AS last_issue"),
+            F.max("last_time").alias("session_end"),
             F.collect_set("campaign").alias("campaigns"),
             F.collect_set("reward").alias("rewards"),
-        )
-        .groupBy(*SESSION, "session_end")
-        .agg(
-            F.expr("array_distinct(flatten(collect_list(campaigns))) AS campaigns"),
-            F.expr("array_distinct(flatten(collect_list(rewards))) AS rewards"),
-            F.expr("count_if(campaign_id IS NOT NULL AND first_view < last_issue) > 0 AS driven"),
+            F.expr(
+                "count_if(reward IS NOT NULL AND campaign_id IS NOT NULL AND time > first_view) > 0"
+            ).alias("driven"),
         )
     )
     return format_report(sessions.where(HAS_VIEW_AND_ISSUE))

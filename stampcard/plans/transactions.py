@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import HOUR, LOCAL_ZONE, local_time, slot_start, week_start
+from stampcard.functions.times import (
+    HOUR,
+    LOCAL_ZONE,
+    local_time,
+    seconds_between,
+    slot_start,
+    week_start,
+)
 from stampcard.operators.ranking import greatest_row
 from stampcard.operators.skew import HEAVY_KEY_ROWS, heavy_keys
 
@@ -26,9 +33,8 @@ def _status_changes(rows: DataFrame, *keys: str) -> DataFrame:
 
 def _number_changes(changes: DataFrame, *keys: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("updated_at", "status")
-    return changes.withColumns(
-        {"version": F.row_number().over(in_order), "valid_to": F.lead("updated_at").over(in_order)}
-    )
+    next_change = F.lead(F.struct("updated_at", "status")).over(in_order)
+    return changes.withColumns({"version": F.row_number().over(in_order), "next": next_change})
 
 
 def _versions_by_hour(rows: DataFrame) -> DataFrame:
@@ -46,36 +52,56 @@ def _versions_by_hour(rows: DataFrame) -> DataFrame:
     )
     neighbours = (
         changes.groupBy(*block)
-        .agg(F.count("*").alias("changes"), F.min("updated_at").alias("first_change"))
+        .agg(F.count("*").alias("changes"), F.expr("min(struct(updated_at, status)) AS first"))
         .select(
             *block,
             (F.sum("changes").over(hours) - F.col("changes")).cast("int").alias("versions_before"),
-            F.lead("first_change").over(hours).alias("next_change"),
+            F.lead("first").over(hours).alias("after_hour"),
         )
     )
     return (
         _number_changes(changes, *block)
         .join(neighbours, block)
         .withColumn("version", F.col("version") + F.col("versions_before"))
-        .withColumn("valid_to", F.coalesce("valid_to", "next_change"))
+        .withColumn("next", F.coalesce("next", "after_hour"))
     )
 
 
 def status_history(transactions: DataFrame, heavy_rows: int = HEAVY_KEY_ROWS) -> DataFrame:
-    """One row per id and run of equal statuses, with the period in which it held.
+    """One row per id and run of equal statuses, with its period and the ``next_status``.
 
     Rows are ordered by time, then status. Ids with about ``heavy_rows`` rows or more take a
     longer route that divides them by hour.
     """
-    columns = ["id", "version", "status", "updated_at AS valid_from", "valid_to"]
     rows = transactions.select("id", "status", "updated_at")
-    heavy_ids = heavy_keys(rows, "id", heavy_rows)
+    heavy_ids = [key.id for key in heavy_keys(rows, ["id"], heavy_rows)]
     is_heavy = F.col("id").isin(heavy_ids)
-    ordinary = _number_changes(_status_changes(rows.where(~is_heavy), "id"), "id")
-    history = ordinary.selectExpr(*columns)
+    versions = _number_changes(_status_changes(rows.where(~is_heavy), "id"), "id")
     if heavy_ids:
-        history = history.unionByName(_versions_by_hour(rows.where(is_heavy)).selectExpr(*columns))
-    return history.withColumn("is_current", F.isnull("valid_to"))
+        versions = versions.union(_versions_by_hour(rows.where(is_heavy)).select(versions.columns))
+    return versions.selectExpr(
+        "id",
+        "version",
+        "status",
+        "updated_at AS valid_from",
+        "next.updated_at AS valid_to",
+        "next IS NULL AS is_current",
+        "next.status AS next_status",
+    )
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """Per change from one status to another in a ``status_history``: how often, and how fast."""
+    waited = seconds_between("valid_from", "valid_to")
+    return (
+        history.where("NOT is_current")
+        .groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.avg(waited).alias("mean_seconds"),
+            F.max(waited).alias("max_seconds"),
+        )
+    )
 
 
 def with_names(transactions: DataFrame, rewards: DataFrame, campaigns: DataFrame) -> DataFrame:

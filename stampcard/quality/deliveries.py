@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampcard.functions.numbers import numeric_id
-from stampcard.functions.times import just_after, parse_export_time, seconds_between
-from stampcard.operators.asof import max_as_of
+from stampcard.functions.times import parse_export_time, seconds_between
+from stampcard.operators.asof import max_before
 from stampcard.sources.csv_records import field_value, split_fields
 from stampcard.sources.log_lines import good_requests
 from stampcard.sources.scratch import materialize
@@ -63,14 +63,7 @@ def delivery_lateness(lines: DataFrame, allowance_seconds: Sequence[int]) -> Dat
     deliveries = materialize(
         requests.groupBy("delivered_at").agg(F.max("event_time").alias("newest_event"))
     )
-    frontier = max_as_of(
-        deliveries.select("delivered_at"),
-        deliveries,
-        keys=[],
-        probe_time="delivered_at",
-        event_time=just_after("delivered_at"),
-        value="newest_event",
-    )
+    frontier = max_before(deliveries, "delivered_at", "newest_event")
     allowances = sorted(set(allowance_seconds))
     findings = [
         F.struct(

@@ -1,6 +1,6 @@
 """What each check returns, stated in the most direct DuckDB SQL. Tests compare the jobs with it."""
 
-from stampcard.plans.duckdb_sql import requests_of
+from stampcard.plans.duckdb_sql import USER_SESSIONS, requests_of
 from stampcard.sources.duckdb_sql import CSV_LINES, LOG_LINES
 
 CHECK_PRIMARY_KEYS = f"WITH {CSV_LINES} " + " UNION ALL ".join(
@@ -61,6 +61,26 @@ SELECT kind, id_text, IF(value IS NULL, 'not_numeric', 'unknown') AS problem, co
 FROM strays WHERE id_text IS NOT NULL GROUP BY ALL
 """
 
+CHECK_VOUCHER_TIMES = """
+SELECT voucher_id, 'redeemed_before_issue' AS problem, reward_id,
+       epoch(issued_at - redeemed_at) AS seconds_off
+FROM voucher WHERE redeemed_at < issued_at
+UNION
+SELECT voucher_id, 'expires_before_issue', reward_id, epoch(issued_at - expires_at)
+FROM voucher WHERE expires_at < issued_at
+UNION
+SELECT voucher_id, 'redeemed_after_expiry', reward_id, epoch(redeemed_at - expires_at)
+FROM voucher WHERE redeemed_at > expires_at
+"""
+
+CHECK_SHARED_ACCOUNTS = f"""
+SELECT user_id, count(*) AS sessions,
+       count(*) FILTER (length > 7200 OR requests > 200) AS odd_sessions,
+       sum(requests)::BIGINT AS requests, max(length) AS longest_seconds
+FROM (SELECT *, epoch(session_end - session_start) AS length FROM ({USER_SESSIONS}))
+GROUP BY user_id HAVING odd_sessions > 0
+"""
+
 MAPPING_RECONCILIATION = """
 SELECT p.*,
        (SELECT count(*) FROM campaign_reward_mapping m

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.quality import constraints, deliveries, reconciliation
+from stampcard.functions.times import HOUR
+from stampcard.quality import constraints, deliveries, plausibility, reconciliation
 from stampcard.quality.constraints import union_all
 from stampcard.sources.csv_records import valid_rows, waiting_records
 from stampcard.sources.log_lines import parse_log_lines
@@ -50,6 +51,19 @@ def check_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_voucher_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List vouchers that were redeemed or expired before their issue, or redeemed after expiry."""
+    return plausibility.impossible_vouchers(Warehouse(spark, data_dir).read("voucher"))
+
+
+def check_shared_accounts(
+    spark: SparkSession, data_dir: str, max_seconds: int = 2 * HOUR, max_requests: int = 200
+) -> DataFrame:
+    """List user ids whose sessions are too long or too busy to be one person's."""
+    log = Warehouse(spark, data_dir).read("http_log")
+    return plausibility.shared_accounts(log, max_seconds, max_requests)
+
+
 def mapping_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the campaign-reward mapping with reward ownership, weighed by transactions."""
     names = "campaign_reward_mapping", "reward_campaign", "reward_transaction"
