@@ -1,4 +1,8 @@
-"""How well recommending the most popular rewards would have done: the bar for any model."""
+"""How well recommendations made at a cutoff would have foreseen the vouchers issued after it.
+
+Test users hold a reward before the cutoff and get a new one after it. A hit is such a new reward
+among the first ``k`` entries of the user's list.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,24 +14,16 @@ from stampcard.operators.ranking import rank_all
 from stampcard.recommend.holdings import HOLDING, dated_vouchers
 
 
-def popularity_backtest(
-    vouchers: DataFrame, cutoff: str | date, lengths: Sequence[int]
-) -> DataFrame:
-    """Hits and recall of lists of ``k`` popular unheld rewards, against the vouchers after cutoff.
+def _held_and_new(vouchers: DataFrame, cutoff: str | date) -> DataFrame:
+    """Each user's distinct rewards, marked as ``held`` if they had them before the cutoff."""
+    dated = dated_vouchers(vouchers, cutoff)
+    return dated.groupBy(*HOLDING).agg(F.bool_or("is_training").alias("held"))
 
-    Test users hold a reward before the cutoff and get a new one after it. No list is built: a
-    reward's place in a user's list is its overall rank less the user's own rewards above it.
-    """
-    pairs = (
-        dated_vouchers(vouchers, cutoff)
-        .groupBy(*HOLDING)
-        .agg(F.bool_or("is_training").alias("held"))
-    )
-    popularity = pairs.where("held").groupBy("held", "reward_id").count()
-    ranks = rank_all(popularity, ["held"], [F.desc("count"), "reward_id"])
-    held_above = F.count_if("held").over(Window.partitionBy("user_id").orderBy("rank"))
+
+def _hit_figures(placed: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """One row per list length, from ``_held_and_new`` with each reward's ``place`` in the list."""
     lengths = sorted(set(lengths))
-    findings = [
+    figures = [
         F.struct(
             F.lit(k).alias("k"),
             F.count("*").alias("test_users"),
@@ -39,15 +35,36 @@ def popularity_backtest(
         for k in lengths
     ]
     return (
-        pairs.join(ranks.select("reward_id", "rank"), "reward_id", "left")
-        .withColumn("place", F.col("rank") - held_above)
-        .groupBy("user_id")
+        placed.groupBy("user_id")
         .agg(
             F.bool_or("held").alias("holds_any"),
             F.expr("count_if(NOT held) AS new_rewards"),
             *[F.expr(f"count_if(NOT held AND place <= {k}) AS hits_{k}") for k in lengths],
         )
         .where("holds_any AND new_rewards > 0")
-        .agg(F.array(*findings).alias("findings"))
-        .select(F.inline("findings"))
+        .agg(F.array(*figures).alias("figures"))
+        .select(F.inline("figures"))
     )
+
+
+def list_backtest(
+    lists: DataFrame, vouchers: DataFrame, cutoff: str | date, lengths: Sequence[int]
+) -> DataFrame:
+    """Hits and recall of any model's ``lists`` of ``user_id``, ``place`` and ``reward_id``."""
+    return _hit_figures(_held_and_new(vouchers, cutoff).join(lists, list(HOLDING), "left"), lengths)
+
+
+def popularity_backtest(
+    vouchers: DataFrame, cutoff: str | date, lengths: Sequence[int]
+) -> DataFrame:
+    """Hits and recall of listing the most popular unheld rewards: the bar for any model.
+
+    No list is built. A reward's place in a user's list is its overall rank less the user's own
+    rewards above it.
+    """
+    rewards = _held_and_new(vouchers, cutoff)
+    popularity = rewards.where("held").groupBy("held", "reward_id").count()
+    ranks = rank_all(popularity, ["held"], [F.desc("count"), "reward_id"])
+    held_above = F.count_if("held").over(Window.partitionBy("user_id").orderBy("rank"))
+    ranked = rewards.join(ranks.select("reward_id", "rank"), "reward_id", "left")
+    return _hit_figures(ranked.withColumn("place", F.col("rank") - held_above), lengths)

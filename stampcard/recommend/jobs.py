@@ -95,6 +95,15 @@ def recommend_rewards(
     return _store_lists(output, "recommendations", model.recommend(top), "user_id")
 
 
+def taste_model_backtest(
+    spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, lengths: Sequence[int] = (1, 5, 10)
+) -> DataFrame:
+    """Measure ``recommend_rewards`` like the popularity baseline, before its lists are sent out."""
+    lists = recommend_rewards(spark, data_dir, cutoff, top=max(lengths))
+    vouchers = Warehouse(spark, data_dir).read("voucher")
+    return backtest.list_backtest(lists, vouchers, cutoff, lengths)
+
+
 def recommendations_for_user(
     spark: SparkSession, output_dir: str, user_id: str, table: str = "recommendations"
 ) -> DataFrame:
@@ -139,11 +148,10 @@ def recommender_retrain_and_publish(
     Each new version is tested on the ratings from the last cutoff on. Finished ones are skipped.
     """
     ratings = Warehouse(spark, data_dir).read("reward_rating")
-    dates = sorted(map(date.fromisoformat, cutoffs))
-    test = ratings.where(F.col("rated_at") >= utc_literal(dates[-1]))
+    dates = [date.fromisoformat(cutoff) for cutoff in cutoffs]
+    test = ratings.where(F.col("rated_at") >= utc_literal(max(dates)))
     registry = ModelRegistry(spark, Warehouse.for_output(spark, output_dir).folder("recommender"))
-    for cutoff in dates:
-        registry.retrain(ratings, cutoff, test)
+    registry.retrain(ratings, dates, test)
     return registry.versions()
 
 

@@ -1,13 +1,15 @@
 """Retraining the rating model as ratings arrive, and switching readers to the new version."""
 
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.concurrency import run_concurrently
+from stampcard.concurrency import run_concurrently, started
 from stampcard.functions.times import utc_literal
-from stampcard.ingest.daily_log import unseen_rows
+from stampcard.operators.duplicates import unseen_rows
 from stampcard.recommend.ratings import RatingModel, latest_ratings
 from stampcard.sources.releases import Releases
 from stampcard.sources.schemas import RATING
@@ -21,6 +23,10 @@ REGISTER_SCHEMA = (
 )
 
 
+def _before(ratings: DataFrame, cutoff: date) -> DataFrame:
+    return ratings.where(F.col("rated_at") < utc_literal(cutoff))
+
+
 def _test_errors(model: RatingModel, test: DataFrame) -> tuple[int, float | None, float | None]:
     """The test rows, and the root mean squared errors of the mean rating and of the model."""
     errors = (F.col("rating") - guess for guess in (F.lit(model.mean), F.col("predicted")))
@@ -41,32 +47,22 @@ class ModelRegistry:
         self.training_data = VersionedTable(spark, f"{root}/ratings", RATING.ddl)
         self._register = VersionedTable(spark, f"{root}/register", REGISTER_SCHEMA)
 
-    def _store(self, model_folder: str) -> Warehouse:
-        return Warehouse(self.spark, f"{self.root}/models/{model_folder}")
+    def retrain(self, ratings: DataFrame, cutoffs: Collection[date], test: DataFrame) -> None:
+        """Per cutoff, train on the earlier ratings, measure on ``test``, and publish a version.
 
-    def retrain(self, ratings: DataFrame, cutoff: date, test: DataFrame) -> None:
-        """Train on the ratings before ``cutoff``, measure on ``test``, and publish the version.
-
-        Does nothing if a version with that cutoff or a later one is finished.
+        Cutoffs up to that of the version in use are skipped. The others are trained side by side
+        and published in order, each as soon as it is ready.
         """
-        if self._register.has_batch(cutoff.toordinal()):
+        due = [day for day in sorted(set(cutoffs)) if not self._register.has_batch(day.toordinal())]
+        if not due:
             return
-        before_cutoff = F.col("rated_at") < utc_literal(cutoff)
-        self.training_data.append(
-            unseen_rows(ratings.where(before_cutoff), self.training_data.read())
-        )
-        training = materialize(latest_ratings(self.training_data.read().where(before_cutoff)))
-        folder = Releases.new_data_folder()
-        model = RatingModel.train(training, self._store(folder))
-        measures = {
-            "train_rows": training.count,
-            "users": model.users.count,
-            "rewards": model.rewards.count,
-            "errors": lambda: _test_errors(model, test),
-        }
-        *sizes, errors = run_concurrently(self.spark, measures).values()
-        entry = (self._register.version + 1, cutoff, *sizes, *errors, folder)
-        self._register.append(small_frame(self.spark, [entry], REGISTER_SCHEMA), cutoff.toordinal())
+        arrived = unseen_rows(_before(ratings, due[-1]), self.training_data.read())
+        self.training_data.append(arrived)
+        with started(self.spark, [partial(self._train, day, test) for day in due]) as trainings:
+            for cutoff, training in zip(due, trainings, strict=True):
+                entry = (self._register.version + 1, cutoff, *training.result())
+                row = small_frame(self.spark, [entry], REGISTER_SCHEMA)
+                self._register.append(row, batch_id=cutoff.toordinal())
 
     def versions(self) -> DataFrame:
         """The register, with ``is_current`` on the version in use."""
@@ -78,3 +74,20 @@ class ModelRegistry:
         if entry is None:
             raise FileNotFoundError(f"no model has been published under {self.root}")
         return RatingModel.load(self._store(entry.model_folder))
+
+    def _store(self, model_folder: str) -> Warehouse:
+        return Warehouse(self.spark, f"{self.root}/models/{model_folder}")
+
+    def _train(self, cutoff: date, test: DataFrame) -> tuple:
+        """Save a model in a new folder, and return its register entry from ``train_rows`` on."""
+        training = materialize(latest_ratings(_before(self.training_data.read(), cutoff)))
+        folder = Releases.new_data_folder()
+        model = RatingModel.train(training, self._store(folder))
+        measures = {
+            "train_rows": training.count,
+            "users": model.users.count,
+            "rewards": model.rewards.count,
+            "errors": lambda: _test_errors(model, test),
+        }
+        rows, users, rewards, (test_rows, *errors) = run_concurrently(self.spark, measures).values()
+        return rows, users, rewards, test_rows, *(errors if rows else (None, None)), folder

@@ -141,7 +141,7 @@ class TasteModel:
     def audiences(self, mapping: DataFrame, size: int) -> DataFrame:
         """For each campaign with a held reward, the likeliest takers among those who hold none.
 
-        A campaign is judged by its main category. ``score`` is a user's recent activity times the
+        A campaign goes by its main category. ``score`` is a user's recent activity times the
         chance that their pick is one of the campaign's rewards in that category.
         """
         pairs = mapped_pairs(mapping)

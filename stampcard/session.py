@@ -1,6 +1,7 @@
 """The Spark session that the command line runs jobs in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -22,3 +23,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the default settings, overridden by ``settings``."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of Spark's settings inside the block, and then put them back."""
+    original = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in original.items():
+            spark.conf.set(key, value)

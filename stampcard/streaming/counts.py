@@ -9,20 +9,20 @@ from stampcard.operators.ranking import top_k
 from stampcard.plans.hotspots import campaign_transactions, hourly_counts
 from stampcard.plans.requests import campaign_views
 from stampcard.sources.scratch import cached
-from stampcard.sources.versioned import VersionedTable, distinct_labels
-from stampcard.streaming.live_table import LiveTable
+from stampcard.sources.versioned import VersionedTable
+from stampcard.streaming.live_table import MergedTable
 
 
 def _add_counts(table: VersionedTable, counts: DataFrame, batch_id: int) -> None:
     """Add the last column of ``counts`` to the stored rows that agree in all the others."""
     *keys, count = counts.columns
     with cached(counts):
-        touched = distinct_labels(counts, table.partition)
+        touched = table.partitions_of(counts)
         both = table.read(touched).unionByName(counts)
         table.replace(both.groupBy(*keys).agg(F.sum(count).alias(count)), touched, batch_id)
 
 
-class LiveHotspots(LiveTable):
+class LiveHotspots(MergedTable):
     """Follows transactions and counts them per campaign, local date and hour."""
 
     def __init__(
@@ -33,7 +33,7 @@ class LiveHotspots(LiveTable):
         campaigns: DataFrame,
         zone: str = LOCAL_ZONE,
     ):
-        super().__init__(root)
+        super().__init__(spark, root)
         schema = "campaign_id bigint, local_date date, local_hour int, no_of_transactions bigint"
         by_month = F.trunc("local_date", "month")
         self.counts = VersionedTable(spark, f"{root}/counts", schema, by_month)
@@ -49,11 +49,11 @@ class LiveHotspots(LiveTable):
         return self.counts.read()
 
 
-class LiveWeeklyReport(LiveTable):
+class LiveWeeklyReport(MergedTable):
     """Follows transactions and keeps weekly redemptions with their percentage change."""
 
     def __init__(self, spark: SparkSession, root: str, rewards: DataFrame):
-        super().__init__(root)
+        super().__init__(spark, root)
         self.report = WeeklyReport(spark, f"{root}/report", rewards)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +63,7 @@ class LiveWeeklyReport(LiveTable):
         return self.report.table.read()
 
 
-class TrendingCampaigns(LiveTable):
+class TrendingCampaigns(MergedTable):
     """Follows requests and keeps the most viewed campaigns of each sliding window.
 
     The counts of all campaigns are stored, because late views can lift any of them to the top.
@@ -78,7 +78,7 @@ class TrendingCampaigns(LiveTable):
         slide_seconds: int = 900,
         partition_seconds: int = WEEK,
     ):
-        super().__init__(root)
+        super().__init__(spark, root)
         if window_seconds % slide_seconds:
             raise ValueError("the window must be a whole number of slides")
         schema = "window_start timestamp_ntz, campaign_id bigint, views bigint"

@@ -8,10 +8,11 @@ such as ``1 minute``, it runs until it is stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stampcard.functions.times import WEEK
+from stampcard.functions.times import HOUR, WEEK
 from stampcard.sources.schemas import CAMPAIGN, HTTP_LOG, MAPPING, REWARD, TRANSACTION
 from stampcard.sources.text import stream_lines
 from stampcard.sources.warehouse import Warehouse, read_tables
+from stampcard.streaming.closed_sessions import ClosedSessions
 from stampcard.streaming.counts import LiveHotspots, LiveWeeklyReport, TrendingCampaigns
 from stampcard.streaming.live_table import MAX_BYTES_PER_BATCH, LiveTable, stream_table
 from stampcard.streaming.requests import DistinctRequests, IngestedLog
@@ -58,6 +59,23 @@ def stream_session_report(
     return _run(table, stream_table(spark, inbox, HTTP_LOG), every)
 
 
+def stream_closed_sessions(
+    spark: SparkSession,
+    inbox: str,
+    table_dir: str,
+    data_dir: str,
+    every: str | None = None,
+    lateness_seconds: int = HOUR,
+) -> DataFrame:
+    """Append each reported session once, as soon as no request within the allowance can extend it.
+
+    ``log_delivery_lateness`` shows how many requests each allowance would lose.
+    """
+    mapping = Warehouse(spark, data_dir).read(MAPPING.name)
+    table = ClosedSessions(spark, table_dir, mapping, lateness_seconds=lateness_seconds)
+    return _run(table, stream_table(spark, inbox, HTTP_LOG), every)
+
+
 def stream_reward_attribution(
     spark: SparkSession,
     inbox: str,

@@ -1,9 +1,11 @@
-"""What all streaming jobs share: sources, triggers, and tables that are their own state.
+"""What all streaming jobs share: their source, their trigger, and two ways to keep a result.
 
-Log lines can arrive days late, and a watermark would drop them, while a state store without one
-grows for ever. A live table therefore keeps its state in the stored result. Each micro-batch is
-reduced, merged with the partitions it touches, and published together with its batch id. Any
-lateness is handled exactly, and a batch replayed after a stop is skipped.
+An ``AppendedTable`` holds rows that are final when they are written, and uses Spark's file sink.
+
+A ``MergedTable`` holds rows that late input can still change. Log lines can arrive days late. A
+watermark would drop them, and a state store without one grows for ever, so here the stored result
+is the state: each micro-batch is reduced, merged with the partitions it touches, and published
+together with its batch id. Any lateness is handled exactly, and a replayed batch is skipped.
 """
 
 from abc import ABC, abstractmethod
@@ -25,27 +27,52 @@ def stream_table(
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def checkpointed(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs at intervals such as ``1 minute``, or else until it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
 class LiveTable(ABC):
     """A result under ``root`` that follows a stream, together with that stream's checkpoint."""
 
-    def __init__(self, root: str):
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root
 
     @abstractmethod
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch in. Giving the same batch again changes nothing."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """How the stream gets into the stored result."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result over all batches so far."""
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start updating from ``stream``, where an earlier run left off."""
-        writer = checkpointed(stream, f"{self.root}/checkpoint", every)
-        return writer.foreachBatch(self.update).start()
+        """Start where an earlier run left off, at intervals such as ``1 minute`` or to catch up."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
+        return writer.trigger(**trigger).start()
+
+
+class AppendedTable(LiveTable):
+    """Parquet files that a streaming query adds to, exactly once."""
+
+    schema: str
+    partition_by: tuple[str, ...] = ()
+
+    @abstractmethod
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The stream of rows to store."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self.transform(stream).writeStream.format("parquet")
+        return writer.partitionBy(*self.partition_by).option("path", f"{self.root}/rows")
+
+    def stored(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/rows")
+
+
+class MergedTable(LiveTable):
+    """Stored tables that each micro-batch is merged into."""
+
+    @abstractmethod
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch in. Giving the same batch again changes nothing."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self.update)

@@ -3,57 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.concurrency import run_concurrently
 from stampcard.functions.times import WEEK, period_number
-from stampcard.ingest.daily_log import append_unseen
-from stampcard.sources.log_lines import parse_log_lines
-from stampcard.sources.parsed import QUARANTINE_SCHEMA, accepted, rejected
+from stampcard.ingest.daily_log import TIMELESS
+from stampcard.operators.duplicates import unseen_rows
+from stampcard.sources.log_lines import IS_LOADED, IS_QUARANTINED, SORTED_OUT_SCHEMA, sorted_out
 from stampcard.sources.schemas import HTTP_LOG
 from stampcard.sources.versioned import VersionedTable
-from stampcard.streaming.live_table import LiveTable
+from stampcard.streaming.live_table import AppendedTable, MergedTable
 
 
-class IngestedLog(LiveTable):
+class IngestedLog(AppendedTable):
     """Follows raw log lines: good ones go to a table divided by date, the rest to quarantine."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(root)
-        by_date = F.to_date("event_time")
-        self.requests = VersionedTable(spark, f"{root}/requests", HTTP_LOG.ddl, by_date)
-        self.quarantine = VersionedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+    schema = f"{SORTED_OUT_SCHEMA}, event_date date"
+    partition_by = ("outcome", "event_date")
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_log_lines(batch)
-        writes = {
-            "requests": lambda: self.requests.append(accepted(parsed, HTTP_LOG), batch_id),
-            "quarantine": lambda: self.quarantine.append(rejected(parsed), batch_id),
-        }
-        run_concurrently(batch.sparkSession, writes)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return sorted_out(stream).withColumn("event_date", F.to_date("event_time"))
 
     def read(self) -> DataFrame:
-        return self.requests.read().withColumn("event_date", self.requests.partition)
+        return self.stored().where(IS_LOADED).select(*HTTP_LOG.columns, "event_date")
+
+    def quarantine(self) -> DataFrame:
+        return self.stored().where(IS_QUARANTINED).select("file_name", "line", "reason")
 
 
-class DistinctRequests(LiveTable):
+class DistinctRequests(MergedTable):
     """Follows requests and stores each once, however long after the first its copies arrive.
 
-    Copies share their time, so a batch is compared only with the periods it falls into. Requests
-    without a time are set aside in ``timeless``.
+    Copies share their time, so a batch is compared only with the periods it falls into.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_seconds: int = WEEK):
-        super().__init__(root)
-        by_period = period_number("event_time", partition_seconds)
+        super().__init__(spark, root)
+        period = period_number("event_time", partition_seconds).cast("string")
+        by_period = F.coalesce(period, F.lit(TIMELESS))
         self.requests = VersionedTable(spark, f"{root}/requests", HTTP_LOG.ddl, by_period)
-        self.timeless = VersionedTable(spark, f"{root}/timeless", HTTP_LOG.ddl)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        timed, timeless = batch.where("event_time IS NOT NULL"), batch.where("event_time IS NULL")
-        writes = {
-            "requests": lambda: append_unseen(self.requests, timed, batch_id),
-            "timeless": lambda: self.timeless.append(timeless, batch_id),
-        }
-        run_concurrently(batch.sparkSession, writes)
+        stored = self.requests.read(self.requests.partitions_of(batch))
+        self.requests.append(unseen_rows(batch, stored), batch_id)
 
     def read(self) -> DataFrame:
-        return self.requests.read()
+        return self.requests.read(self.requests.partitions - {TIMELESS})
+
+    def timeless(self) -> DataFrame:
+        """The requests that were set aside for having no time."""
+        return self.requests.read([TIMELESS])

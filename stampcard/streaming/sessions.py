@@ -16,7 +16,7 @@ from stampcard.plans.session_reports import (
 )
 from stampcard.sources.schemas import HTTP_LOG
 from stampcard.sources.versioned import VersionedTable, distinct_labels
-from stampcard.streaming.live_table import LiveTable
+from stampcard.streaming.live_table import MergedTable
 
 ATTRIBUTION_SCHEMA = (
     "user_id string, issued_at timestamp_ntz, reward_id bigint, campaign_id bigint, "
@@ -24,7 +24,7 @@ ATTRIBUTION_SCHEMA = (
 )
 
 
-class LiveSessionReport(LiveTable):
+class LiveSessionReport(MergedTable):
     """Follows requests and keeps the session report, sessions that are still open included.
 
     Every session is stored, since one that lacks a view or an issue today may get it from a late
@@ -39,7 +39,7 @@ class LiveSessionReport(LiveTable):
         gap: Gap = DEFAULT_GAP,
         partition_seconds: int = WEEK,
     ):
-        super().__init__(root)
+        super().__init__(spark, root)
         measures = "campaigns array<string>, rewards array<string>, driven boolean"
         self.sessions = SessionStore(spark, f"{root}/sessions", measures, gap, partition_seconds)
         self._mapping = mapping
@@ -57,7 +57,7 @@ class LiveSessionReport(LiveTable):
         return format_report(self.sessions.table.read().where(HAS_VIEW_AND_ISSUE))
 
 
-class LiveAttribution(LiveTable):
+class LiveAttribution(MergedTable):
     """Follows requests and credits each issue to the latest matching view shortly before it.
 
     A view may arrive after its issue. So views and issues are kept by period, and a batch has the
@@ -72,7 +72,7 @@ class LiveAttribution(LiveTable):
         lookback_seconds: int = 300,
         partition_seconds: int = WEEK,
     ):
-        super().__init__(root)
+        super().__init__(spark, root)
         if lookback_seconds >= partition_seconds:
             raise ValueError("a partition must be longer than the lookback")
         self._mapping = mapping

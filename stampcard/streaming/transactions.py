@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from stampcard.functions.times import WEEK, period_number
 from stampcard.plans.transactions import current_state
-from stampcard.sources.csv_records import parse_records
+from stampcard.sources.csv_records import parsed_exports
 from stampcard.sources.parsed import QUARANTINE_SCHEMA, accepted, rejected
 from stampcard.sources.schemas import TRANSACTION
-from stampcard.sources.scratch import cached
-from stampcard.sources.text import without_headers
 from stampcard.sources.versioned import VersionedTable
-from stampcard.streaming.live_table import LiveTable
+from stampcard.streaming.live_table import MergedTable
 
 
 def _combine(states: DataFrame) -> DataFrame:
@@ -22,7 +20,7 @@ def _combine(states: DataFrame) -> DataFrame:
     )
 
 
-class LiveTransactions(LiveTable):
+class LiveTransactions(MergedTable):
     """Follows the lines of CSV exports and keeps one row per transaction.
 
     The row holds the latest version, the earliest time seen, and the number of valid records.
@@ -30,19 +28,19 @@ class LiveTransactions(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_seconds: int = WEEK):
-        super().__init__(root)
+        super().__init__(spark, root)
         schema = f"{TRANSACTION.ddl}, first_updated_at timestamp_ntz, records bigint"
         by_period = period_number("updated_at", partition_seconds)
         self.states = VersionedTable(spark, f"{root}/states", schema, by_period)
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_records(without_headers(batch), TRANSACTION)) as parsed:
+        with parsed_exports(batch, TRANSACTION) as parsed:
             self.quarantine.append(rejected(parsed), batch_id)
             records = accepted(parsed, TRANSACTION).selectExpr(
                 "*", "updated_at AS first_updated_at", "1L AS records"
             )
-            self.states.upsert(_combine(records), ["id"], _combine, batch_id)
+            self.states.upsert(records, ["id"], _combine, batch_id)
 
     def read(self) -> DataFrame:
         return self.states.read()
