@@ -29,10 +29,18 @@ from stampcard.streaming import jobs as streaming_jobs
 Job = Callable[..., DataFrame]
 
 
-def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
-    """Run a Spark SQL query on the tables of a warehouse."""
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    """Options written as ``name=value``."""
+    return dict(text.split("=", 1) for text in texts)
+
+
+def sql(spark: SparkSession, data_dir: str, query: str, values: Sequence[str] = ()) -> DataFrame:
+    """Run a Spark SQL query on the tables of a warehouse.
+
+    Each ``name=value`` in ``values`` is bound to the marker ``:name``, never pasted into the text.
+    """
     Warehouse(spark, data_dir).register_views()
-    return spark.sql(query)
+    return spark.sql(query, args=_assignments(values))
 
 
 def all_jobs() -> dict[str, Job]:
@@ -84,13 +92,17 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+        command.add_argument(
+            "--conf", metavar="KEY=VALUE", nargs="+", default=(), help="Spark settings"
+        )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, folder, rows = options.pop("job"), options.pop("save"), options.pop("show")
-    result = job(build_session(), **options)
+    spark = build_session(_assignments(options.pop("conf")))
+    result = job(spark, **options)
     if folder:
         result.write.parquet(folder)
     else:
