@@ -1,6 +1,6 @@
 """What each check returns, stated in the most direct DuckDB SQL. Tests compare the jobs with it."""
 
-from stampcard.plans.duckdb_sql import USER_SESSIONS, requests_of
+from stampcard.plans.duckdb_sql import requests_of
 from stampcard.sources.duckdb_sql import CSV_LINES, LOG_LINES
 
 CHECK_PRIMARY_KEYS = f"WITH {CSV_LINES} " + " UNION ALL ".join(
@@ -74,11 +74,13 @@ FROM voucher WHERE redeemed_at > expires_at
 """
 
 CHECK_SHARED_ACCOUNTS = f"""
-SELECT user_id, count(*) AS sessions,
-       count(*) FILTER (length > 7200 OR requests > 200) AS odd_sessions,
-       sum(requests)::BIGINT AS requests, max(length) AS longest_seconds
-FROM (SELECT *, epoch(session_end - session_start) AS length FROM ({USER_SESSIONS}))
-GROUP BY user_id HAVING odd_sessions > 0
+WITH {requests_of()}, days AS (
+    SELECT user_id, count(DISTINCT hour(event_time)) AS active_hours, count(*) AS n
+    FROM identified GROUP BY user_id, local_date
+)
+SELECT user_id, count(*) AS active_days, count(*) FILTER (active_hours >= 8) AS long_days,
+       sum(n)::BIGINT AS requests
+FROM days GROUP BY user_id HAVING long_days >= 3
 """
 
 MAPPING_RECONCILIATION = """

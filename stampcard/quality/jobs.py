@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import HOUR
 from stampcard.quality import constraints, deliveries, plausibility, reconciliation
 from stampcard.quality.constraints import union_all
 from stampcard.sources.csv_records import valid_rows, waiting_records
@@ -57,11 +56,11 @@ def check_voucher_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_shared_accounts(
-    spark: SparkSession, data_dir: str, max_seconds: int = 2 * HOUR, max_requests: int = 200
+    spark: SparkSession, data_dir: str, min_hours: int = 8, min_days: int = 3
 ) -> DataFrame:
-    """List user ids whose sessions are too long or too busy to be one person's."""
+    """List user ids that are active in too many hours of too many days to be one person's."""
     log = Warehouse(spark, data_dir).read("http_log")
-    return plausibility.shared_accounts(log, max_seconds, max_requests)
+    return plausibility.shared_accounts(log, min_hours, min_days)
 
 
 def mapping_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,28 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import seconds_between
-from stampcard.operators.sessions import sessions
+from stampcard.functions.times import LOCAL_ZONE, local_time, seconds_between
+from stampcard.operators.sessions import identified
 
 
-def shared_accounts(log: DataFrame, max_seconds: int, max_requests: int) -> DataFrame:
-    """The users with a session longer or busier than one person's, such as kiosks and crawlers.
+def shared_accounts(
+    log: DataFrame, min_hours: int, min_days: int, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The user ids that are active all day, day after day, such as kiosks and crawlers.
 
     Their sessions mix the views of one visitor with the rewards of another, so attribution credits
-    campaigns wrongly there. ``odd_sessions`` counts the sessions beyond either limit.
+    campaigns wrongly there. A long day has requests in at least ``min_hours`` different hours.
     """
-    length = seconds_between("session_start", "session_end")
-    is_odd = (length > max_seconds) | (F.col("requests") > max_requests)
     return (
-        sessions(log)
+        identified(log)
+        .withColumn("local", local_time("event_time", zone))
+        .groupBy("user_id", F.to_date("local"))
+        .agg(
+            F.expr("bit_count(bit_or(shiftleft(1, hour(local)))) AS hours"),
+            F.count("*").alias("requests"),
+        )
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("sessions"),
-            F.count_if(is_odd).alias("odd_sessions"),
+            F.count("*").alias("active_days"),
+            F.count_if(F.col("hours") >= min_hours).alias("long_days"),
             F.sum("requests").alias("requests"),
-            F.max(length).alias("longest_seconds"),
         )
-        .where("odd_sessions > 0")
+        .where(F.col("long_days") >= min_days)
     )
 
 

@@ -1,7 +1,5 @@
 """The Spark session and the warehouses that the tests share."""
 
-from collections.abc import Iterator
-
 import pytest
 from pyspark.sql import SparkSession
 
@@ -26,20 +24,6 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture
-def settings(spark: SparkSession) -> Iterator:
-    """A function that changes a Spark setting until the end of the test."""
-    original = {}
-
-    def change(key: str, value: object) -> None:
-        original.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in original.items():
-        spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_warehouse("sf0.01")

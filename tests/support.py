@@ -48,16 +48,19 @@ def other(user: str | None, seconds: float) -> tuple:
     return at(seconds), "GET", "/wallet", user
 
 
+def _ddl(schema: Table | str) -> str:
+    return schema.ddl if isinstance(schema, Table) else schema
+
+
 def arrow_table(rows: Iterable[tuple], schema: Table | str) -> pa.Table:
-    ddl = schema.ddl if isinstance(schema, Table) else schema
-    fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(","))]
+    fields = [(name, ARROW_TYPES[kind]) for name, kind in map(str.split, _ddl(schema).split(","))]
     names = [name for name, _ in fields]
     records = [dict(zip(names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, pa.schema(fields))
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: Table | str) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, schema))
+    return spark.createDataFrame(arrow_table(rows, schema), _ddl(schema))
 
 
 def write_warehouse(folder: Path, **tables: Sequence[tuple]) -> str:
@@ -75,6 +78,16 @@ def write_lines(path: Path, *lines: str) -> str:
     return str(path.parent)
 
 
+def visible_files(folder: Path | str) -> list[Path]:
+    """The files under a folder, without the checksums that the local file system adds."""
+    return sorted(p for p in Path(folder).rglob("*") if p.is_file() and not p.name.startswith("."))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Rows that stop the job which computes them."""
+    return rows.where("raise_error('stopped for the test') IS NULL")
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, whatever nulls they hold. Floats decide last."""
 

@@ -22,17 +22,20 @@ SQL_OF_JOB = {
     reports.weekly_reward_performance_filled: report_sql.WEEKLY_REWARD_PERFORMANCE_FILLED,
     reports.weekly_reward_leaderboard: report_sql.WEEKLY_REWARD_LEADERBOARD,
     reports.transaction_status_history: report_sql.TRANSACTION_STATUS_HISTORY,
+    reports.transaction_status_transitions: report_sql.TRANSACTION_STATUS_TRANSITIONS,
     reports.transaction_fact_table: report_sql.TRANSACTION_FACT_TABLE,
     reports.classify_requests: report_sql.CLASSIFY_REQUESTS,
     reports.sessionize_requests: report_sql.SESSIONIZE_REQUESTS,
     reports.user_sessions: report_sql.USER_SESSIONS,
     reports.session_report: report_sql.SESSION_REPORT,
+    reports.session_report_time_frame: report_sql.SESSION_REPORT_TIME_FRAME,
     reports.session_report_all_sessions: report_sql.SESSION_REPORT_ALL_SESSIONS,
     reports.session_report_view_first: report_sql.SESSION_REPORT_VIEW_FIRST,
     reports.session_campaign_reward_pairs: report_sql.SESSION_CAMPAIGN_REWARD_PAIRS,
     reports.session_gap_sensitivity: report_sql.SESSION_GAP_SENSITIVITY,
     reports.campaign_session_performance: report_sql.CAMPAIGN_SESSION_PERFORMANCE,
     reports.last_view_attribution: report_sql.LAST_VIEW_ATTRIBUTION,
+    reports.campaign_time_to_claim: report_sql.CAMPAIGN_TIME_TO_CLAIM,
     reports.shared_credit_attribution: report_sql.SHARED_CREDIT_ATTRIBUTION,
     reports.daily_engagement: report_sql.DAILY_ENGAGEMENT,
     reports.rolling_active_users: report_sql.ROLLING_ACTIVE_USERS,
@@ -48,6 +51,8 @@ SQL_OF_JOB = {
     quality.check_required_fields: quality_sql.CHECK_REQUIRED_FIELDS,
     quality.check_foreign_keys: quality_sql.CHECK_FOREIGN_KEYS,
     quality.check_log_ids: quality_sql.CHECK_LOG_IDS,
+    quality.check_voucher_times: quality_sql.CHECK_VOUCHER_TIMES,
+    quality.check_shared_accounts: quality_sql.CHECK_SHARED_ACCOUNTS,
     quality.mapping_reconciliation: quality_sql.MAPPING_RECONCILIATION,
     quality.voucher_log_reconciliation: quality_sql.VOUCHER_LOG_RECONCILIATION,
     quality.http_log_quarantine: quality_sql.HTTP_LOG_QUARANTINE,
