@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from stampcard.operators.duplicates import unseen_rows
 from stampcard.sources.schemas import HTTP_LOG
-from stampcard.sources.versioned import VersionedTable
+from stampcard.sources.versioned import Layout, VersionedTable
 
-# The partition that keeps rows without a time apart from the dates.
 TIMELESS = "timeless"
 
 
+def with_timeless(layout: Layout) -> Layout:
+    """A layout by time, with one more partition for the rows that have none."""
+    return Layout(layout.description, F.coalesce(layout.label.cast("string"), F.lit(TIMELESS)))
+
+
 class DailyLog:
     """The stored requests, each with the number of the update that it was ``loaded_by``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        by_date = F.coalesce(F.to_date("event_time").cast("string"), F.lit(TIMELESS))
+        by_date = with_timeless(Layout("UTC dates", F.to_date("event_time")))
         self.table = VersionedTable(spark, root, f"{HTTP_LOG.ddl}, loaded_by int", by_date)
 
     def requests(self) -> DataFrame:

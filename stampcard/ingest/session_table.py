@@ -18,29 +18,37 @@ from stampcard.operators.sessions import (
     assign_sessions,
     identified,
 )
-from stampcard.sources.versioned import VersionedTable, distinct_labels
+from stampcard.sources.versioned import Layout, VersionedTable, distinct_labels
 
+SESSION_BOUNDS = ("session_start", "session_end")
 SESSION_COLUMNS = (
     "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint"
 )
 
-# The partition of the few sessions that cross from one period into another.
-CROSSING = "crossing"
+
+def _periods_of(partition: str) -> range:
+    first, last = map(int, partition.split("_"))
+    return range(first, last + 1)
 
 
 class SessionStore:
-    """Sessions partitioned by period, of which an update rewrites only those near new requests."""
+    """Stored sessions, of which an update rewrites only those near its requests.
+
+    A partition is named after the periods in which its sessions begin and end, as in ``7_7`` or,
+    for the few that cross into the next period, ``7_8``.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, measures: str, gap: Gap, partition_seconds: int
     ):
         self.gap = gap
         self._partition_seconds = partition_seconds
-        first, last = (
-            period_number(time, partition_seconds) for time in ("session_start", "session_end")
+        periods = (period_number(time, partition_seconds) for time in SESSION_BOUNDS)
+        layout = Layout(
+            f"periods of {partition_seconds} seconds of sessions cut at {gap}",
+            F.concat_ws("_", *periods),
         )
-        partition = F.when(first == last, first.cast("string")).otherwise(CROSSING)
-        self.table = VersionedTable(spark, root, f"{SESSION_COLUMNS}, {measures}", partition)
+        self.table = VersionedTable(spark, root, f"{SESSION_COLUMNS}, {measures}", layout)
 
     def _partitions_near(self, requests: DataFrame) -> set[str]:
         if not self.table.partitions:
@@ -50,7 +58,8 @@ class SessionStore:
             period_number(time - reach, self._partition_seconds),
             period_number(time + reach, self._partition_seconds),
         )
-        return {CROSSING, *distinct_labels(identified(requests), F.explode(periods))}
+        near = set(map(int, distinct_labels(identified(requests), F.explode(periods))))
+        return {name for name in self.table.partitions if not near.isdisjoint(_periods_of(name))}
 
     def update(
         self,

@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stampcard.concurrency import run_concurrently
@@ -20,7 +20,7 @@ from stampcard.sources.log_lines import parse_log_lines
 from stampcard.sources.parsed import accepted, quarantine_name, rejected
 from stampcard.sources.schemas import HTTP_LOG, LOADED_TABLES, TABLES, Table
 from stampcard.sources.text import read_lines
-from stampcard.sources.warehouse import Warehouse, count_while_writing, small_frame
+from stampcard.sources.warehouse import Warehouse, small_frame
 
 REPORT_SCHEMA = (
     "table_name string, rows_before bigint, rows_read bigint, rows_rejected bigint, "
@@ -69,24 +69,24 @@ def load_table(
 ) -> tuple[int, int]:
     """Append a folder to its table, created if absent. Returns the lines read and rejected.
 
-    Rejected lines are appended to the table's quarantine. The clean rows pass through ``staging``
-    if one is given, and go straight into the table otherwise. No line is shuffled.
+    The clean rows pass through ``staging`` if one is given, and go straight into the table
+    otherwise. Only if some lines are rejected does a second pass append them to the table's
+    quarantine. No line is shuffled.
     """
-    table = TABLES[load.table]
-
-    def append(rows: DataFrame) -> None:
-        if staging:
-            staging.write(table, rows)
-            rows = staging.read(table)
-        warehouse.append(table.name, rows)
-
+    table, lines = TABLES[load.table], Observation()
     warehouse.create(table)
-    quarantine = partial(warehouse.append, quarantine_name(table))
     with _parsed_files(warehouse.spark, load) as parsed:
-        # The table comes last, so that a load that fails can be repeated.
-        bad = count_while_writing(rejected(parsed), quarantine)
-        good = count_while_writing(accepted(parsed, table), append)
-    return good + bad, bad
+        counts = F.count("*").alias("read"), F.count("reason").alias("rejected")
+        rows = accepted(parsed.observe(lines, *counts), table)
+        if staging:
+            staging.write(table, rows)
+        else:
+            warehouse.append(table.name, rows)
+        if lines.get["rejected"]:
+            warehouse.append(quarantine_name(table), rejected(parsed))
+    if staging:
+        warehouse.append(table.name, staging.read(table))
+    return lines.get["read"], lines.get["rejected"]
 
 
 def _size_and_latest_time(rows: DataFrame, table: Table) -> tuple[int, str | None]:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import WEEK, period_number
+from stampcard.functions.times import WEEK
 from stampcard.operators.ranking import greatest_row
 from stampcard.plans.transactions import VERSION_ORDER
 from stampcard.sources.schemas import REWARD, TRANSACTION
-from stampcard.sources.versioned import VersionedTable
+from stampcard.sources.versioned import Layout, VersionedTable
 
 REWARD_VALUES = ("reward_name", "updated_at", "campaign_id")
 
@@ -31,8 +31,8 @@ class CurrentTransactions:
 
     def __init__(self, spark: SparkSession, root: str, partition_seconds: int = WEEK):
         schema = f"{TRANSACTION.ddl}, inserted_by int, changed_by int"
-        partition = period_number("updated_at", partition_seconds)
-        self.table = VersionedTable(spark, root, schema, partition)
+        layout = Layout.by_period("updated_at", partition_seconds)
+        self.table = VersionedTable(spark, root, schema, layout)
 
     def start_from(self, transactions: DataFrame) -> None:
         """Fill the table from piled-up transaction rows, unless it has been started."""

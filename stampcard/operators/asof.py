@@ -21,10 +21,10 @@ def latest_event_within(
     row up to the row itself, or null. An event also visits the next block if it reaches into it.
     """
     now, lookback = F.col(time), seconds(lookback_seconds)
-    width = max(HOUR, lookback_seconds)
+    width = max(HOUR, 2 * lookback_seconds)
     reach = F.when(is_event, now + lookback).otherwise(now)
     blocks = F.sequence(period_number(now, width), period_number(reach, width))
-    so_far = Window.partitionBy("_block", *keys).orderBy(time)
+    so_far = Window.partitionBy(*keys, "_block").orderBy(time)
     latest = F.col("latest_event")
     return (
         rows.withColumn("_block", F.explode(blocks))
@@ -40,15 +40,18 @@ def max_before(rows: DataFrame, time: str, value: str) -> DataFrame:
 
     Only the maxima of whole hours are carried from block to block.
     """
-    hourly = rows.groupBy(time).agg(F.max(value).alias(value))
-    hourly = hourly.withColumn("_block", period_number(time, HOUR))
+    instants = (
+        rows.groupBy(time)
+        .agg(F.max(value).alias(value))
+        .withColumn("_block", period_number(time, HOUR))
+    )
     preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        hourly.groupBy("_block")
+        instants.groupBy("_block")
         .agg(F.max(value).alias(value))
         .select("_block", F.max(value).over(preceding.orderBy("_block")).alias("_carried"))
     )
     in_block = F.max(value).over(preceding.partitionBy("_block").orderBy(time))
-    return hourly.join(carried, "_block").select(
+    return instants.join(carried, "_block").select(
         time, F.greatest(in_block, "_carried").alias(value)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stampcard.functions.times import utc_of_instant
 from stampcard.sources.filesystem import Location, escape_glob
-from stampcard.sources.scratch import cached, materialize
+from stampcard.sources.scratch import cached
 
 # A split is the stretch of one file that a single task reads, so it is bounded in size.
 SPLIT = ("file_path", "split_start")
@@ -59,8 +59,11 @@ def numbered_lines(lines: DataFrame, within: str) -> Iterator[DataFrame]:
             .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
             .select(*SPLIT, (F.sum("lines").over(through_split) - F.col("last")).alias("shift"))
         )
-        yield (
-            placed.join(materialize(shifts), list(SPLIT))
-            .withColumn("line_no", F.col("position") + F.col("shift"))
-            .drop(*SPLIT, "position", "shift")
-        )
+        with cached(shifts):
+            # Counting fills the cache, so that the join is planned on the measured size.
+            shifts.count()
+            yield (
+                placed.join(shifts, list(SPLIT))
+                .withColumn("line_no", F.col("position") + F.col("shift"))
+                .drop(*SPLIT, "position", "shift")
+            )

@@ -1,18 +1,32 @@
 """Parquet tables that jobs update without ever showing half an update."""
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampcard.functions.times import period_number
 from stampcard.sources.filesystem import NO_SUCCESS_MARKER, Location
 from stampcard.sources.releases import Releases
 from stampcard.sources.warehouse import empty_frame
 
 PARTITION = "part"
 
-# The only partition of a table that is not divided.
-WHOLE = "all"
+
+@dataclass(frozen=True, eq=False)
+class Layout:
+    """How a table is divided: the ``label`` of each row's partition, and that rule in words.
+
+    A table remembers the words, and refuses to open under a layout with others.
+    """
+
+    description: str
+    label: Column
+
+    @classmethod
+    def by_period(cls, time: str, seconds: int) -> "Layout":
+        return cls(f"periods of {seconds} seconds of {time}", period_number(time, seconds))
 
 
 def distinct_labels(rows: DataFrame, label: Column) -> set[str]:
@@ -28,20 +42,21 @@ class VersionedTable:
     list. A DataFrame from ``read`` therefore keeps showing the table as it was at that moment.
     The object follows its own updates; open the table again to see another writer's.
 
-    ``partition`` is an expression for each row's partition, such as its date. An update may carry
-    a rising ``batch_id``, and is skipped if the table has that batch already, which makes replays
-    harmless.
+    A table without a ``layout`` is a single partition. An update may carry a rising ``batch_id``,
+    and is skipped if the table has that batch already, which makes replays harmless.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: str, partition: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, schema: str, layout: Layout | None = None):
         self.spark = spark
         self.root = root
         self.schema = schema
-        self.partition = partition
+        self.layout = layout
         self._releases = Releases(spark, root)
         self._release = self._releases.current()
+        self._division = layout.description if layout else "one partition"
+        stored_division = self._release.content.get("layout", self._division)
+        if stored_division != self._division:
+            raise ValueError(f"{root} is stored in {stored_division}, not in {self._division}")
 
     @property
     def version(self) -> int:
@@ -59,9 +74,9 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The stored partitions that ``rows`` fall into."""
-        if self.partition is None or not self.partitions:
+        if not self.layout or not self.partitions:
             return self.partitions
-        return self.partitions & distinct_labels(rows, self.partition)
+        return self.partitions & distinct_labels(rows, self.layout.label)
 
     def has_batch(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self._last_batch
@@ -91,7 +106,7 @@ class VersionedTable:
         for name, folder in self._write(rows).items():
             folders.setdefault(name, []).append(folder)
         last_batch = self._last_batch if batch_id is None else batch_id
-        content = {"batch_id": last_batch, "folders": folders}
+        content = {"layout": self._division, "batch_id": last_batch, "folders": folders}
         self._release = self._releases.publish(content, after=self._release)
 
     def upsert(
@@ -125,11 +140,11 @@ class VersionedTable:
         return self._release.content.get("batch_id", -1)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        if self.partition is None:
-            rows = rows.withColumn(PARTITION, F.lit(WHOLE))
-        else:
+        if self.layout:
             # Rebalancing gives small partitions one file each and splits large ones among tasks.
-            rows = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
+            rows = rows.withColumn(PARTITION, self.layout.label).hint("rebalance", PARTITION)
+        else:
+            rows = rows.withColumn(PARTITION, F.lit("all"))
         update = self._releases.new_data_folder()
         writer = rows.write.options(**NO_SUCCESS_MARKER).partitionBy(PARTITION)
         writer.parquet(f"{self.root}/{update}")

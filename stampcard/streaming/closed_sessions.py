@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stampcard.functions.requests import campaign_text, issued_reward, reward_text
+from stampcard.functions.requests import (
+    campaign_text,
+    is_issue,
+    is_view,
+    issued_reward,
+    reward_text,
+)
 from stampcard.functions.times import HOUR, instant_of_utc
-from stampcard.operators.sessions import DEFAULT_GAP, identified
+from stampcard.operators.sessions import DEFAULT_GAP, SESSION, identified
 from stampcard.plans.requests import mapped_pairs
 from stampcard.plans.session_reports import HAS_VIEW_AND_ISSUE, format_report, is_driven
 from stampcard.session import temporary_settings
@@ -45,19 +51,25 @@ class ClosedSessions(AppendedTable):
         self._lateness = f"{lateness_seconds} seconds"
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        campaign, reward = campaign_text().alias("campaign"), reward_text().alias("reward")
+        ids = F.struct(campaign, reward, "campaign_id")
         sessions = (
             identified(stream)
             .withColumns({"instant": instant_of_utc("event_time"), "reward_id": issued_reward()})
             .withWatermark("instant", self._lateness)
             .join(mapped_pairs(self._mapping), "reward_id", "left")
-            .withColumns({"campaign": campaign_text(), "reward": reward_text()})
             .groupBy("user_id", F.session_window("instant", self._gap))
             .agg(
                 F.min("event_time").alias("session_start"),
                 F.max("event_time").alias("session_end"),
-                F.collect_set("campaign").alias("campaigns"),
-                F.collect_set("reward").alias("rewards"),
-                F.collect_set("campaign_id").alias("claimed"),
+                F.collect_set(F.when(is_view() | is_issue(), ids)).alias("ids"),
+            )
+            .selectExpr(
+                *SESSION,
+                "session_end",
+                "array_compact(ids.campaign) AS campaigns",
+                "array_compact(array_distinct(ids.reward)) AS rewards",
+                "array_compact(ids.campaign_id) AS claimed",
             )
         )
         return format_report(sessions.where(HAS_VIEW_AND_ISSUE).withColumn("driven", is_driven()))

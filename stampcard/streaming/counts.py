@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import LOCAL_ZONE, WEEK, period_number, slot_start
+from stampcard.functions.times import DAY, LOCAL_ZONE, slot_start
 from stampcard.ingest.weekly_report import WeeklyReport
 from stampcard.operators.ranking import top_k
 from stampcard.plans.hotspots import campaign_transactions, hourly_counts
 from stampcard.plans.requests import campaign_views
 from stampcard.sources.scratch import cached
-from stampcard.sources.versioned import VersionedTable
+from stampcard.sources.versioned import Layout, VersionedTable
 from stampcard.streaming.live_table import MergedTable
 
 
@@ -35,7 +35,7 @@ class LiveHotspots(MergedTable):
     ):
         super().__init__(spark, root)
         schema = "campaign_id bigint, local_date date, local_hour int, no_of_transactions bigint"
-        by_month = F.trunc("local_date", "month")
+        by_month = Layout(f"months of {zone}", F.trunc("local_date", "month"))
         self.counts = VersionedTable(spark, f"{root}/counts", schema, by_month)
         self._rewards = rewards
         self._campaigns = campaigns
@@ -76,13 +76,13 @@ class TrendingCampaigns(MergedTable):
         top: int = 5,
         window_seconds: int = 3600,
         slide_seconds: int = 900,
-        partition_seconds: int = WEEK,
+        partition_seconds: int = DAY,
     ):
         super().__init__(spark, root)
         if window_seconds % slide_seconds:
             raise ValueError("the window must be a whole number of slides")
         schema = "window_start timestamp_ntz, campaign_id bigint, views bigint"
-        by_period = period_number("window_start", partition_seconds)
+        by_period = Layout.by_period("window_start", partition_seconds)
         self.counts = VersionedTable(spark, f"{root}/counts", schema, by_period)
         self._top = top
         self._window_seconds = window_seconds

@@ -4,11 +4,15 @@ Each reads the files that arrive in ``inbox`` and keeps its result and checkpoin
 Campaigns, rewards and their mapping come from the warehouse in ``data_dir``. Without ``every``, a
 job catches up and returns the result, and the next run continues from there. With an interval
 such as ``1 minute``, it runs until it is stopped.
+
+A batch reads or rewrites the stored periods that it touches, each ``partition_seconds`` long. The
+busier the stream and the more frequent its batches, the shorter they should be. A table keeps the
+length that it was started with.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stampcard.functions.times import HOUR, WEEK
+from stampcard.functions.times import DAY, HOUR
 from stampcard.sources.schemas import CAMPAIGN, HTTP_LOG, MAPPING, REWARD, TRANSACTION
 from stampcard.sources.text import stream_lines
 from stampcard.sources.warehouse import Warehouse, read_tables
@@ -38,7 +42,7 @@ def stream_log_dedup(
     inbox: str,
     table_dir: str,
     every: str | None = None,
-    partition_seconds: int = WEEK,
+    partition_seconds: int = DAY,
 ) -> DataFrame:
     """Remove redelivered requests from the request stream."""
     table = DistinctRequests(spark, table_dir, partition_seconds)
@@ -51,7 +55,7 @@ def stream_session_report(
     table_dir: str,
     data_dir: str,
     every: str | None = None,
-    partition_seconds: int = WEEK,
+    partition_seconds: int = DAY,
 ) -> DataFrame:
     """Keep the session report with reward attribution up to date from the request stream."""
     mapping = Warehouse(spark, data_dir).read(MAPPING.name)
@@ -83,7 +87,7 @@ def stream_reward_attribution(
     data_dir: str,
     every: str | None = None,
     lookback_seconds: int = 300,
-    partition_seconds: int = WEEK,
+    partition_seconds: int = DAY,
 ) -> DataFrame:
     """Match the stream's issued rewards with its campaign views from shortly before."""
     mapping = Warehouse(spark, data_dir).read(MAPPING.name)
@@ -92,10 +96,15 @@ def stream_reward_attribution(
 
 
 def stream_trending_campaigns(
-    spark: SparkSession, inbox: str, table_dir: str, every: str | None = None, top: int = 5
+    spark: SparkSession,
+    inbox: str,
+    table_dir: str,
+    every: str | None = None,
+    top: int = 5,
+    partition_seconds: int = DAY,
 ) -> DataFrame:
     """Keep the most viewed campaigns of the last hour, for every quarter of an hour."""
-    table = TrendingCampaigns(spark, table_dir, top)
+    table = TrendingCampaigns(spark, table_dir, top, partition_seconds=partition_seconds)
     return _run(table, stream_table(spark, inbox, HTTP_LOG), every)
 
 
@@ -121,7 +130,7 @@ def stream_transaction_upsert(
     inbox: str,
     table_dir: str,
     every: str | None = None,
-    partition_seconds: int = WEEK,
+    partition_seconds: int = DAY,
 ) -> DataFrame:
     """Keep a table of each transaction's current state from CSV exports as they arrive."""
     lines = stream_lines(spark, inbox, MAX_BYTES_PER_BATCH)

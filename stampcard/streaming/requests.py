@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import WEEK, period_number
-from stampcard.ingest.daily_log import TIMELESS
+from stampcard.functions.times import DAY
+from stampcard.ingest.daily_log import TIMELESS, with_timeless
 from stampcard.operators.duplicates import unseen_rows
 from stampcard.sources.log_lines import IS_LOADED, IS_QUARANTINED, SORTED_OUT_SCHEMA, sorted_out
 from stampcard.sources.schemas import HTTP_LOG
-from stampcard.sources.versioned import VersionedTable
+from stampcard.sources.versioned import Layout, VersionedTable
 from stampcard.streaming.live_table import AppendedTable, MergedTable
 
 
@@ -34,10 +34,9 @@ class DistinctRequests(MergedTable):
     Copies share their time, so a batch is compared only with the periods it falls into.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_seconds: int = WEEK):
+    def __init__(self, spark: SparkSession, root: str, partition_seconds: int = DAY):
         super().__init__(spark, root)
-        period = period_number("event_time", partition_seconds).cast("string")
-        by_period = F.coalesce(period, F.lit(TIMELESS))
+        by_period = with_timeless(Layout.by_period("event_time", partition_seconds))
         self.requests = VersionedTable(spark, f"{root}/requests", HTTP_LOG.ddl, by_period)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:

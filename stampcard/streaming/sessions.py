@@ -1,10 +1,11 @@
 """Sessions and reward attribution from the request stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampcard.concurrency import run_concurrently
 from stampcard.functions.requests import is_issue, is_view
-from stampcard.functions.times import WEEK, period_number, seconds
+from stampcard.functions.times import DAY, period_number, seconds
 from stampcard.ingest.session_table import SessionStore
 from stampcard.operators.sessions import DEFAULT_GAP, Gap, identified
 from stampcard.plans.attribution import latest_views
@@ -15,7 +16,7 @@ from stampcard.plans.session_reports import (
     id_slots,
 )
 from stampcard.sources.schemas import HTTP_LOG
-from stampcard.sources.versioned import VersionedTable, distinct_labels
+from stampcard.sources.versioned import Layout, VersionedTable, distinct_labels
 from stampcard.streaming.live_table import MergedTable
 
 ATTRIBUTION_SCHEMA = (
@@ -37,7 +38,7 @@ class LiveSessionReport(MergedTable):
         root: str,
         mapping: DataFrame,
         gap: Gap = DEFAULT_GAP,
-        partition_seconds: int = WEEK,
+        partition_seconds: int = DAY,
     ):
         super().__init__(spark, root)
         measures = "campaigns array<string>, rewards array<string>, driven boolean"
@@ -70,7 +71,7 @@ class LiveAttribution(MergedTable):
         root: str,
         mapping: DataFrame,
         lookback_seconds: int = 300,
-        partition_seconds: int = WEEK,
+        partition_seconds: int = DAY,
     ):
         super().__init__(spark, root)
         if lookback_seconds >= partition_seconds:
@@ -79,21 +80,32 @@ class LiveAttribution(MergedTable):
         self._lookback_seconds = lookback_seconds
         self._partition_seconds = partition_seconds
         by_request, by_issue = (
-            period_number(time, partition_seconds) for time in ("event_time", "issued_at")
+            Layout.by_period(time, partition_seconds) for time in ("event_time", "issued_at")
         )
         self.requests = VersionedTable(spark, f"{root}/requests", HTTP_LOG.ddl, by_request)
         self.issues = VersionedTable(spark, f"{root}/issues", ATTRIBUTION_SCHEMA, by_issue)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = identified(batch).where(is_view() | is_issue())
-        self.requests.append(arrived, batch_id)
-        reach = F.col("event_time") + seconds(self._lookback_seconds)
-        periods = F.array(self.requests.partition, period_number(reach, self._partition_seconds))
-        affected = distinct_labels(arrived, F.explode(periods))
-        nearby = self.requests.read(affected | {str(int(period) - 1) for period in affected})
-        credited = latest_views(nearby, self._mapping, self._lookback_seconds)
-        in_affected = self.issues.partition.isin([int(period) for period in affected])
-        self.issues.replace(credited.where(in_affected), affected, batch_id)
+        steps = {
+            "store": lambda: self.requests.append(arrived, batch_id),
+            "affected": lambda: distinct_labels(arrived, F.explode(self._periods_in_reach())),
+        }
+        affected = run_concurrently(batch.sparkSession, steps)["affected"]
+        self.issues.replace(self._credit([int(name) for name in affected]), affected, batch_id)
 
     def read(self) -> DataFrame:
         return self.issues.read()
+
+    def _periods_in_reach(self) -> Column:
+        """A request's own period, and the one in which its lookback ends."""
+        reach = F.col("event_time") + seconds(self._lookback_seconds)
+        return F.sequence(self.requests.layout.label, period_number(reach, self._partition_seconds))
+
+    def _credit(self, periods: list[int]) -> DataFrame:
+        """The stored issues of these periods, credited from the stored views."""
+        partitions = {str(period - back) for period in periods for back in (0, 1)}
+        reaches_them = F.arrays_overlap(self._periods_in_reach(), F.lit(periods))
+        nearby = self.requests.read(partitions).where(reaches_them)
+        credited = latest_views(nearby, self._mapping, self._lookback_seconds)
+        return credited.where(self.issues.layout.label.isin(periods))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import WEEK, period_number
+from stampcard.functions.times import DAY
 from stampcard.plans.transactions import current_state
 from stampcard.sources.csv_records import parsed_exports
 from stampcard.sources.parsed import QUARANTINE_SCHEMA, accepted, rejected
 from stampcard.sources.schemas import TRANSACTION
-from stampcard.sources.versioned import VersionedTable
+from stampcard.sources.versioned import Layout, VersionedTable
 from stampcard.streaming.live_table import MergedTable
 
 
@@ -27,10 +27,10 @@ class LiveTransactions(MergedTable):
     Invalid records go to ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_seconds: int = WEEK):
+    def __init__(self, spark: SparkSession, root: str, partition_seconds: int = DAY):
         super().__init__(spark, root)
         schema = f"{TRANSACTION.ddl}, first_updated_at timestamp_ntz, records bigint"
-        by_period = period_number("updated_at", partition_seconds)
+        by_period = Layout.by_period("updated_at", partition_seconds)
         self.states = VersionedTable(spark, f"{root}/states", schema, by_period)
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 

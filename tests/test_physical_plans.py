@@ -86,4 +86,6 @@ def test_log_lines_are_split_once_and_never_shuffled(spark, plan_of, tmp_path):
 def test_csv_headers_are_dropped_without_shuffling_the_records(spark, plan_of, tmp_path):
     lines = read_lines(spark, write_lines(tmp_path / "a.csv", "header", "1,2"))
     with parsed_exports(lines, MAPPING) as parsed:
-        assert "hashpartitioning" not in plan_of(parsed)
+        above_the_records, *_ = plan_of(parsed).split("FileScan text")
+    assert "BroadcastHashJoin" in above_the_records
+    assert "Exchange" not in above_the_records

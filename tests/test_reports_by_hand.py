@@ -171,3 +171,7 @@ def test_dashboard_tables_switch_together_or_not_at_all(spark, awkward, tmp_path
         dashboard.publish_dashboard(spark, half_broken, root)
     for name, sql in sql_of_table.items():
         assert_matches_sql(dashboard.open_dashboard(spark, root).read(name), awkward, sql)
+
+
+def test_an_empty_warehouse_gives_an_empty_dashboard(spark, empty):
+    assert_rows(jobs.dashboard_refresh(spark, empty).select("row_count"), [(0,)] * 8)

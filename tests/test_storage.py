@@ -9,7 +9,7 @@ from stampcard.concurrency import StepsFailed, run_concurrently
 from stampcard.session import temporary_settings
 from stampcard.sources.schemas import CAMPAIGN
 from stampcard.sources.scratch import materialize
-from stampcard.sources.versioned import VersionedTable
+from stampcard.sources.versioned import Layout, VersionedTable
 from stampcard.sources.warehouse import Warehouse
 from tests.support import assert_rows, failing, frame
 
@@ -21,7 +21,7 @@ def open_table(spark, tmp_path):
     """Opens a table that starts with one row on each of two days."""
 
     def opened() -> VersionedTable:
-        return VersionedTable(spark, str(tmp_path), SCHEMA, F.col("day"))
+        return VersionedTable(spark, str(tmp_path), SCHEMA, Layout("days", F.col("day")))
 
     opened().append(frame(spark, [(1, 1), (2, 2)], SCHEMA), batch_id=0)
     return opened
@@ -55,6 +55,11 @@ def test_a_writer_that_missed_an_update_is_refused(spark, open_table):
         second.append(frame(spark, [(4, 4)], SCHEMA))
 
 
+def test_a_table_refuses_another_layout(spark, open_table):
+    with pytest.raises(ValueError, match="stored in days, not in weeks"):
+        VersionedTable(spark, open_table().root, SCHEMA, Layout("weeks", F.expr("day DIV 7")))
+
+
 def test_an_upsert_rewrites_only_partitions_with_a_changed_key(spark, open_table):
     table = open_table()
     first_day = table.folders["1"]

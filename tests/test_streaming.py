@@ -118,6 +118,8 @@ def test_every_arriving_line_is_stored_or_quarantined(spark, awkward, inbox, run
 def test_a_late_view_claims_an_issue_in_the_next_partition(inbox, run, tmp_path):
     data_dir = write_warehouse(tmp_path / "warehouse", campaign_reward_mapping=[(2, 51)])
     job = partial(jobs.stream_reward_attribution, data_dir=data_dir, partition_seconds=3600)
+    deliver(inbox, [other("ann", 0)])
+    assert_rows(run(job), [])
     deliver(inbox, [issue("ann", 100, 51)])
     assert_rows(run(job), [("ann", at(100), 51, None, None)])
     deliver(inbox, [view("ann", -200, 2)])
