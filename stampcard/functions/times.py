@@ -4,7 +4,7 @@ Stored times are ``timestamp_ntz`` values holding UTC. Nothing here casts them t
 zoned timestamp, so no result depends on the time zone of the session or the machine.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,9 +39,11 @@ def just_after(time: Column | str) -> Column:
 
 
 def utc_literal(value: str | date | datetime, zone: str = "UTC") -> Column:
-    """A wall-clock time of ``zone`` as a UTC constant, which scans can filter on."""
-    wall_clock = F.lit(str(value)).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), wall_clock)
+    """An ISO time as a UTC constant for scans to filter on. Without an offset it is in ``zone``."""
+    time = datetime.fromisoformat(str(value))
+    if time.tzinfo:
+        time, zone = time.astimezone(UTC).replace(tzinfo=None), "UTC"
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.expr(f"TIMESTAMP_NTZ '{time}'"))
 
 
 def epoch_seconds(time: Column | str) -> Column:

@@ -7,20 +7,23 @@ combine. Only those rows are put in order. With the default gap a user has at mo
 day, however many requests they send.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import seconds, slot_start, utc_literal
+from stampcard.functions.times import HOUR, seconds, slot_start, utc_literal
 from stampcard.operators.skew import HEAVY_KEY_ROWS, heavy_keys
+from stampcard.sources.scratch import materialize
 
 SESSION = ("user_id", "session_start")
 SLOT = ("slot", "user_id")
 INSTANT = ("user_id", "event_time")
 
 QUARTER_HOUR = 900
+RUN_BLOCK_SECONDS = 4 * HOUR
 
 
 @dataclass(frozen=True)
@@ -75,17 +78,39 @@ def with_slot(requests: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     return identified(requests).withColumn("slot", slot_start("event_time", gap.slot_seconds))
 
 
-def activity_slots(requests: DataFrame, *measures: Column, gap: Gap = DEFAULT_GAP) -> DataFrame:
-    """One row per user and slot: ``first_time``, ``last_time``, ``requests`` and the measures."""
+def _span_measures() -> list[Column]:
+    return [
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        F.count("*").alias("requests"),
+    ]
+
+
+def activity_slots(
+    requests: DataFrame, *measures: Column, gap: Gap = DEFAULT_GAP, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per user and slot: ``first_time``, ``last_time``, ``requests`` and the measures.
+
+    With ``by``, a slot has one row for each value of those columns.
+    """
+    return with_slot(requests, gap).groupBy(*SLOT, *by).agg(*_span_measures(), *measures)
+
+
+def activity_runs(requests: DataFrame, *measures: Column, gap: Gap = DEFAULT_GAP) -> DataFrame:
+    """Like ``activity_slots``, for measures as bulky as sets: a busy user gets a few rows a day.
+
+    Two neighbouring slots of half the gap always lie in one session, so a session window merges
+    them in the same shuffle. It works within blocks of a few hours, which spread a busy user over
+    many tasks.
+    """
+    half_gap = f"{500 * gap.seconds} milliseconds"
     return (
-        with_slot(requests, gap)
-        .groupBy(*SLOT)
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("requests"),
-            *measures,
-        )
+        identified(requests)
+        .withColumn("half_slot", F.window("event_time", half_gap)["start"])
+        .withColumn("block", slot_start("half_slot", RUN_BLOCK_SECONDS))
+        .groupBy("block", "user_id", F.session_window("half_slot", half_gap))
+        .agg(*_span_measures(), *measures)
+        .drop("block", "session_window")
     )
 
 
@@ -97,9 +122,9 @@ def user_timeline() -> WindowSpec:
 def assign_sessions(spans: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """Chain spans of unbroken activity, from ``first_time`` to ``last_time``, into sessions.
 
-    A span is a slot or an earlier session, and spans may overlap. Each gets ``previous_time``
-    (the end of the user's activity before it), ``opens_session``, ``session_id`` (from 1 per user)
-    and ``session_start``.
+    A span is a slot, a run or an earlier session, and spans may overlap. Each gets
+    ``previous_time`` (the end of the user's activity before it), ``opens_session``, ``session_id``
+    (from 1 per user) and ``session_start``.
     """
     timeline = user_timeline()
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
@@ -169,7 +194,7 @@ def sessionize(
         return _place_in_sessions(requests, gap)
     is_flooding = F.col("user_id").isin({flood.user_id for flood in floods})
     flooding = requests.where(is_flooding)
-    instants = _place_in_sessions(flooding.select(*INSTANT).distinct(), gap)
+    instants = materialize(_place_in_sessions(flooding.select(*INSTANT).distinct(), gap))
     return _place_in_sessions(requests.where(~is_flooding), gap).unionByName(
         flooding.join(instants, list(INSTANT))
     )

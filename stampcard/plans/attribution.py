@@ -13,6 +13,7 @@ from stampcard.operators.sessions import (
     SESSION,
     Gap,
     TimeFrame,
+    activity_slots,
     identified,
     tag_sessions,
 )
@@ -119,13 +120,14 @@ def campaign_performance(
 ) -> DataFrame:
     """Views, sessions, users and driven sessions per campaign, over the sessions of a frame."""
     log = frame.requests_needed(log, gap)
-    touches = with_campaigns(log, mapping).where("campaign_id IS NOT NULL")
+    touches = activity_slots(
+        log.where(is_view() | is_issue()), gap=gap, by=["http_method", "http_path"]
+    ).withColumnRenamed("first_time", "event_time")
     names = campaigns.selectExpr("id AS campaign_id", "name AS campaign_name")
     return (
-        tag_sessions(touches, log, gap)
-        .where(frame.holds_session())
+        with_campaigns(tag_sessions(touches, log, gap).where(frame.holds_session()), mapping)
         .groupBy("campaign_id", *SESSION)
-        .agg(F.count_if("viewed").alias("views"), F.bool_or("claimed").alias("driven"))
+        .agg(F.expr("sum(IF(viewed, requests, 0)) AS views"), F.bool_or("claimed").alias("driven"))
         .where("views > 0")
         .groupBy("campaign_id")
         .agg(

@@ -19,6 +19,7 @@ from stampcard.plans import (
     estimates,
     hotspots,
     requests,
+    session_gaps,
     session_reports,
     transactions,
     vouchers,
@@ -159,7 +160,8 @@ def transaction_fact_table(
 
 def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the viewed campaign or the issued reward from each request."""
-    return requests.classify_requests(_log(spark, data_dir))
+    classified = requests.with_id_texts(_log(spark, data_dir))
+    return classified.withColumnsRenamed({"campaign": "campaign_id", "reward": "reward_id"})
 
 
 def sessionize_requests(
@@ -220,7 +222,7 @@ def session_gap_sensitivity(
     gap_seconds: Sequence[int] = (60, 300, 900, 1800, 3600, 21600),
 ) -> DataFrame:
     """Show how session counts and attribution depend on the inactivity gap."""
-    return session_reports.gap_sensitivity(*_log_and_mapping(spark, data_dir), gap_seconds)
+    return session_gaps.gap_sensitivity(*_log_and_mapping(spark, data_dir), gap_seconds)
 
 
 def campaign_session_performance(

@@ -13,9 +13,9 @@ from stampcard.functions.requests import (
 )
 
 
-def classify_requests(log: DataFrame) -> DataFrame:
-    """Every request with the id text of the campaign it views or the reward it has issued."""
-    return log.withColumns({"campaign_id": campaign_text(), "reward_id": reward_text()})
+def with_id_texts(log: DataFrame) -> DataFrame:
+    """Every request with the id text of the ``campaign`` it views or the ``reward`` it claims."""
+    return log.withColumns({"campaign": campaign_text(), "reward": reward_text()})
 
 
 def campaign_views(log: DataFrame) -> DataFrame:

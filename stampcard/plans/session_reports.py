@@ -1,38 +1,33 @@
 """What happens inside sessions: campaigns viewed, rewards issued, and whether they match."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampcard.functions.numbers import numeric_id
-from stampcard.functions.requests import campaign_text, is_issue, is_view, reward_text
-from stampcard.functions.times import seconds_between
 from stampcard.operators.sessions import (
     DEFAULT_GAP,
     SESSION,
     SLOT,
     Gap,
     TimeFrame,
+    activity_runs,
     activity_slots,
     assign_sessions,
     user_timeline,
-    with_slot,
 )
 from stampcard.operators.skew import spread
-from stampcard.plans.requests import mapped_pairs, with_campaigns
+from stampcard.plans.requests import mapped_pairs, with_id_texts
 
 HAS_VIEW_AND_ISSUE = "size(campaigns) > 0 AND size(rewards) > 0"
 
 
-def id_slots(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
-    """Activity slots with the distinct id texts of their ``campaigns`` and ``rewards``."""
-    return activity_slots(
-        log.withColumns({"campaign": campaign_text(), "reward": reward_text()}),
-        F.collect_set("campaign").alias("campaigns"),
-        F.collect_set("reward").alias("rewards"),
-        gap=gap,
-    ).drop("slot")
+def _id_sets() -> list[Column]:
+    return [F.collect_set("campaign").alias("campaigns"), F.collect_set("reward").alias("rewards")]
+
+
+def id_runs(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
+    """Runs of activity with the distinct id texts of their ``campaigns`` and ``rewards``."""
+    return activity_runs(with_id_texts(log), *_id_sets(), gap=gap)
 
 
 def _session_ids(spans: DataFrame, gap: Gap) -> DataFrame:
@@ -53,15 +48,14 @@ def _gather(session_ids: DataFrame, *measures: Column) -> DataFrame:
     return session_ids.groupBy(*SESSION, "session_id").agg(
         F.max("last_time").alias("session_end"),
         F.expr("max(requests_so_far) - min(requests_so_far - requests) AS requests"),
-        F.collect_set("campaign").alias("campaigns"),
-        F.collect_set("reward").alias("rewards"),
+        *_id_sets(),
         *measures,
     )
 
 
 def session_contents(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """The sessions that have a view and an issue, with arrays of their distinct id texts."""
-    return _gather(_session_ids(id_slots(log, gap), gap)).where(HAS_VIEW_AND_ISSUE)
+    return _gather(_session_ids(id_runs(log, gap), gap)).where(HAS_VIEW_AND_ISSUE)
 
 
 def is_driven() -> Column:
@@ -74,7 +68,7 @@ def is_driven() -> Column:
 
 
 def attributed_sessions(spans: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
-    """Chain spans shaped like ``id_slots`` into sessions, each with its ids and ``driven``."""
+    """Chain spans shaped like ``id_runs`` into sessions, each with its ids and ``driven``."""
     session_ids = (
         _session_ids(spans, gap)
         .withColumn("reward_id", numeric_id(F.col("reward")))
@@ -105,7 +99,7 @@ def format_report(sessions: DataFrame, *extra: str) -> DataFrame:
 
 def session_report(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """The sessions with a view and an issue, and whether any two match, whichever came first."""
-    sessions = attributed_sessions(id_slots(log, gap), mapping, gap)
+    sessions = attributed_sessions(id_runs(log, gap), mapping, gap)
     return format_report(sessions.where(HAS_VIEW_AND_ISSUE))
 
 
@@ -120,7 +114,7 @@ def time_frame_report(
 
 def all_sessions_report(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """The session report for every session, with its number of requests."""
-    return format_report(attributed_sessions(id_slots(log, gap), mapping, gap), "requests")
+    return format_report(attributed_sessions(id_runs(log, gap), mapping, gap), "requests")
 
 
 def _timed_id_slots(log: DataFrame, gap: Gap) -> DataFrame:
@@ -129,9 +123,7 @@ def _timed_id_slots(log: DataFrame, gap: Gap) -> DataFrame:
         collect_list(struct(campaign, reward, IF(reward IS NULL, first_time, last_time) AS time))
             FILTER (WHERE campaign IS NOT NULL OR reward IS NOT NULL) AS ids"""
     return (
-        with_slot(log, gap)
-        .groupBy(*SLOT, campaign_text().alias("campaign"), reward_text().alias("reward"))
-        .agg(F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"))
+        activity_slots(with_id_texts(log), gap=gap, by=["campaign", "reward"])
         .repartition(*SLOT)
         .groupBy(*SLOT)
         .agg(
@@ -155,8 +147,7 @@ def view_first_report(log: DataFrame, mapping: DataFrame, gap: Gap) -> DataFrame
         .groupBy(*SESSION)
         .agg(
             F.max("last_time").alias("session_end"),
-            F.collect_set("campaign").alias("campaigns"),
-            F.collect_set("reward").alias("rewards"),
+            *_id_sets(),
             F.expr(
                 "count_if(reward IS NOT NULL AND campaign_id IS NOT NULL AND time > first_view) > 0"
             ).alias("driven"),
@@ -186,82 +177,3 @@ def campaign_reward_pairs(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT
         .join(known, is_known, "left")
         .selectExpr(*session, "campaign_id", "reward_id", "mapped_reward IS NOT NULL AS is_mapped")
     )
-
-
-def _slots_with_lookback(log: DataFrame, mapping: DataFrame, gap: Gap) -> DataFrame:
-    """Slots that know how far back a session must reach to be reported, or to be driven.
-
-    ``reported_from`` is the latest time from which a view and an issue have occurred by the end of
-    the slot, and ``driven_from`` the same for a view and an issue of one campaign. Neither
-    depends on where sessions are cut.
-    """
-
-    def latest(condition: Column) -> Column:
-        return F.max(F.when(condition, F.col("event_time")))
-
-    def earlier_of_both(one: Column, other: Column) -> Column:
-        return F.when(one <= other, one).when(other < one, other)
-
-    of_campaign = Window.partitionBy("user_id", "campaign_id").orderBy("slot")
-    timeline = user_timeline()
-    return (
-        with_slot(with_campaigns(log, mapping), gap)
-        .groupBy(*SLOT, "campaign_id")
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            latest(is_view()).alias("view"),
-            latest(is_issue()).alias("issue"),
-        )
-        .withColumn(
-            "match",
-            earlier_of_both(F.max("view").over(of_campaign), F.max("issue").over(of_campaign)),
-        )
-        .groupBy(*SLOT)
-        .agg(
-            F.min("first_time").alias("first_time"),
-            *[F.max(name).alias(name) for name in ("last_time", "view", "issue")],
-            F.expr("max(match) FILTER (WHERE campaign_id IS NOT NULL) AS match"),
-        )
-        .withColumns(
-            {
-                "previous_time": F.lag("last_time").over(timeline),
-                "next_time": F.lead("first_time").over(timeline),
-                "view": F.max("view").over(timeline),
-                "issue": F.max("issue").over(timeline),
-                "driven_from": F.max("match").over(timeline),
-            }
-        )
-        .withColumn("reported_from", earlier_of_both(F.col("view"), F.col("issue")))
-    )
-
-
-def gap_sensitivity(log: DataFrame, mapping: DataFrame, gap_seconds: Sequence[int]) -> DataFrame:
-    """Per gap, the number of all, reported and driven sessions, and their mean length.
-
-    All gaps share one pass over the log. Each session is counted at its last slot.
-    """
-    gaps = [Gap(length) for length in sorted(set(gap_seconds))]
-    first_time, last_time = F.col("first_time"), F.col("last_time")
-
-    def start_if_closing(gap: Gap) -> Column:
-        opening = F.when(gap.separates(F.col("previous_time"), first_time), first_time)
-        closes = gap.separates(last_time, F.col("next_time"))
-        return F.when(closes, F.max(opening).over(user_timeline()))
-
-    def figures(gap: Gap) -> Column:
-        start = F.col(f"start_{gap.seconds}")
-        return F.struct(
-            F.lit(gap.seconds).alias("gap_seconds"),
-            F.count(start).alias("sessions"),
-            F.count_if(F.col("reported_from") >= start).alias("reported_sessions"),
-            F.count_if(F.col("driven_from") >= start).alias("driven_sessions"),
-            F.avg(seconds_between(start, last_time)).alias("mean_seconds"),
-        )
-
-    return (
-        _slots_with_lookback(log, mapping, gaps[0])
-        .withColumns({f"start_{gap.seconds}": start_if_closing(gap) for gap in gaps})
-        .agg(F.array(*map(figures, gaps)).alias("figures"))
-        .select(F.inline("figures"))
-    )

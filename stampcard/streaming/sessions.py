@@ -13,7 +13,7 @@ from stampcard.plans.session_reports import (
     HAS_VIEW_AND_ISSUE,
     attributed_sessions,
     format_report,
-    id_slots,
+    id_runs,
 )
 from stampcard.sources.schemas import HTTP_LOG
 from stampcard.sources.versioned import Layout, VersionedTable, distinct_labels
@@ -49,7 +49,7 @@ class LiveSessionReport(MergedTable):
         gap = self.sessions.gap
 
         def merge(stored: DataFrame) -> DataFrame:
-            spans = stored.drop("driven").unionByName(id_slots(batch, gap))
+            spans = stored.drop("driven").unionByName(id_runs(batch, gap))
             return attributed_sessions(spans, self._mapping, gap)
 
         self.sessions.update(batch, merge, batch_id)

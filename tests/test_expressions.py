@@ -89,6 +89,14 @@ def test_weeks_start_on_monday(spark):
     assert_maps(spark, "timestamp_ntz", times.week_start, cases)
 
 
+def test_time_arguments_follow_their_offset_or_else_the_given_zone(spark):
+    texts = ["2019-08-01", "2019-08-01 00:00:00", "2019-07-31T18:00:00+02:00"]
+    constants = spark.range(1).select([times.utc_literal(text, "Asia/Singapore") for text in texts])
+    assert_rows(constants.toDF("a", "b", "c"), [[datetime(2019, 7, 31, 16)] * 3])
+    with pytest.raises(ValueError, match="first of May"):
+        times.utc_literal("first of May")
+
+
 @pytest.mark.parametrize("zone", ["Asia/Singapore", "Asia/Kathmandu", "Europe/Berlin"])
 def test_local_time_agrees_with_convert_timezone_all_year(spark, zone):
     year = spark.range(365 * 48).selectExpr(

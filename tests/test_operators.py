@@ -17,7 +17,15 @@ from stampcard.operators.duplicates import unseen_rows
 from stampcard.operators.markov import success_chance
 from stampcard.operators.median import exact_median
 from stampcard.operators.ranking import rank_all
-from stampcard.operators.sessions import Gap, sessionize, sessions
+from stampcard.operators.sessions import (
+    SESSION,
+    Gap,
+    activity_runs,
+    activity_slots,
+    assign_sessions,
+    sessionize,
+    sessions,
+)
 from stampcard.operators.skew import heavy_keys
 from stampcard.plans import duckdb_sql
 from stampcard.plans.transactions import status_history
@@ -42,7 +50,18 @@ def test_sessions_split_where_a_sorted_scan_would(spark, gap, pauses):
         (rows[0][3], rows[0][0], rows[-1][0], len(rows))
         for rows in brute_force.sessions(requests, gap.seconds, gap.inclusive)
     ]
-    assert_rows(sessions(frame(spark, requests, HTTP_LOG), gap), expected)
+    log = frame(spark, requests, HTTP_LOG)
+    assert_rows(sessions(log, gap), expected)
+    chained_runs = assign_sessions(activity_runs(log, gap=gap), gap).groupBy(*SESSION)
+    assert_rows(chained_runs.agg(F.max("last_time"), F.sum("requests")), expected)
+
+
+def test_a_user_who_never_pauses_shrinks_to_few_rows_a_day(spark):
+    every_second = spark.range(86_400).selectExpr(
+        "'kiosk' AS user_id", "TIMESTAMP_NTZ '2019-08-05' + id * INTERVAL 1 SECOND AS event_time"
+    )
+    assert activity_slots(every_second).count() == 288
+    assert activity_runs(every_second).count() == 6
 
 
 def test_a_gap_must_be_positive():
