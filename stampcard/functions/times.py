@@ -97,6 +97,11 @@ def period_number(time: Column | str, width_seconds: int) -> Column:
     return F.floor(epoch_seconds(time) / width_seconds)
 
 
+def period_start(number: Column, width_seconds: int) -> Column:
+    """The time at which a ``period_number`` begins."""
+    return _epoch() + (number * width_seconds).cast("interval second")
+
+
 def time_text(time: Column | str) -> Column:
     """A time as ``yyyy-MM-dd HH:mm:ss``, the fraction dropped."""
     return F.substring_index(_column(time).cast("string"), ".", 1)

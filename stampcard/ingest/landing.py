@@ -11,5 +11,6 @@ def land_files(spark: SparkSession, inbox: str, table: str, data_dir: str) -> Da
     """Make an inbox's files the content of http_log_lines, catalog_csv or transaction_csv."""
     if TABLES.get(table) not in LINE_TABLES:
         raise ValueError(f"{table!r} is not a table of raw lines")
-    with numbered_lines(read_lines(spark, inbox), within="file_name") as lines:
-        return Warehouse(spark, data_dir).replace(table, lines.select(*TABLES[table].columns))
+    lines = read_lines(spark, inbox)
+    with numbered_lines(lines, "file_name", split=["file_path", "split_start"]) as numbered:
+        return Warehouse(spark, data_dir).replace(table, numbered.select(*TABLES[table].columns))

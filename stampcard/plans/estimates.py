@@ -7,6 +7,7 @@ from stampcard.functions.times import LOCAL_ZONE, local_date, seconds_between
 from stampcard.operators.sessions import DEFAULT_GAP, Gap, identified, sessions
 from stampcard.operators.skew import shuffle_width
 from stampcard.plans.requests import campaign_views
+from stampcard.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
 REACH_PRECISION = 14
@@ -80,21 +81,25 @@ def heavy_paths(log: DataFrame, min_share: float) -> DataFrame:
     """
     if min_share <= PATH_COUNT_ERROR:
         raise ValueError(f"min_share must exceed the sketch's error of {PATH_COUNT_ERROR}")
-    requests = log.where("http_method IS NOT NULL AND http_path IS NOT NULL")
-    route = "http_method string, http_path string"
-    return (
-        requests.select(
+    shards = materialize(
+        log.where("http_method IS NOT NULL AND http_path IS NOT NULL")
+        .select(
             F.pmod(F.spark_partition_id(), F.lit(shuffle_width(log))).alias("shard"),
             F.to_json(F.struct("http_method", "http_path")).alias("route"),
         )
         .groupBy("shard")
-        .agg(F.expr(f"approx_top_k(route, {PATHS_REPORTED}, {PATHS_TRACKED}) AS frequent"))
-        .select(F.inline("frequent"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.expr(f"approx_top_k(route, {PATHS_REPORTED}, {PATHS_TRACKED}) AS frequent"),
+        )
+    )
+    return (
+        shards.select(F.inline("frequent"))
         .groupBy("item")
         .agg(F.sum("count").alias("requests"))
-        .withColumn("total_requests", requests.select(F.count("*")).scalar())
+        .withColumn("total_requests", shards.select(F.sum("requests")).scalar())
         .where(F.col("requests") >= F.col("total_requests") * (min_share - PATH_COUNT_ERROR))
-        .withColumn("route", F.from_json("item", route))
+        .withColumn("route", F.from_json("item", "http_method string, http_path string"))
         .select("route.*", "requests", "total_requests")
     )
 

@@ -6,20 +6,11 @@ provided that campaign exists.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import (
-    HOUR,
-    LOCAL_ZONE,
-    just_after,
-    local_time,
-    slot_start,
-    utc_literal,
-)
+from stampcard.functions.times import LOCAL_ZONE, local_time, utc_literal
 from stampcard.operators.ranking import top_k
-from stampcard.operators.skew import spread
-from stampcard.sources.scratch import materialize
 
 HOURS_PER_WEEK = 7 * 24
 
@@ -108,77 +99,3 @@ def weekday_hour_heatmap(activity: DataFrame, zone: str = LOCAL_ZONE) -> DataFra
             }
         )
     )
-
-
-def _rows_earlier_in_hour(activity: DataFrame, bounds: DataFrame) -> DataFrame:
-    """For each campaign and ``time`` in ``bounds``, its rows ``earlier`` in that same hour."""
-    before = (
-        Window.partitionBy("campaign_id", "hour")
-        .orderBy("time")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        activity.selectExpr("campaign_id", "updated_at AS time", "false AS is_bound")
-        .unionByName(bounds.selectExpr("*", "true AS is_bound"))
-        .groupBy("campaign_id", "time")
-        .agg(F.expr("count_if(NOT is_bound) AS rows"), F.bool_or("is_bound").alias("is_bound"))
-        .withColumn("hour", slot_start("time", HOUR))
-        .withColumn("earlier", F.sum("rows").over(before))
-        .where("is_bound AND earlier > 0")
-        .select("campaign_id", "time", "earlier")
-    )
-
-
-def _day(time: str) -> Column:
-    return F.col(time).cast("date")
-
-
-def answer_calls(calls: DataFrame, activity: DataFrame) -> DataFrame:
-    """Total, active slots and busiest slot for many calls, each with its campaign and UTC range.
-
-    Calls never meet single transactions. A call takes the hourly counts of the days it covers,
-    and corrects the two hours that its bounds cut by a running count within the hour. Hours are
-    UTC hours, which are the hours of ``LOCAL_ZONE`` too.
-    """
-    hours = materialize(
-        activity.groupBy("campaign_id", slot_start("updated_at", HOUR).alias("hour")).count()
-    ).withColumn("day", _day("hour"))
-    active_days = hours.groupBy("campaign_id").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day")
-    )
-    ranges = calls.where("start_time <= end_time").withColumn("stop_time", just_after("end_time"))
-    bounds = ranges.selectExpr("campaign_id", "explode(array(start_time, stop_time)) AS time")
-    cuts = materialize(_rows_earlier_in_hour(activity, bounds))
-    for bound in ("start", "stop"):
-        key = ["campaign_id", f"{bound}_time"]
-        ranges = ranges.join(cuts.toDF(*key, f"before_{bound}"), key, "left").withColumn(
-            f"{bound}_hour", slot_start(f"{bound}_time", HOUR)
-        )
-    answers = (
-        spread(ranges.fillna(0, ["before_start", "before_stop"]), "call_id")
-        .join(active_days, "campaign_id")
-        .withColumn("first_day", F.greatest("first_day", _day("start_time")))
-        .withColumn("last_day", F.least("last_day", _day("stop_time")))
-        .where("first_day <= last_day")
-        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-        .join(hours, ["campaign_id", "day"])
-        .where("hour BETWEEN start_hour AND stop_hour")
-        .withColumn("n", F.expr("IF(hour = stop_hour, before_stop, count)"))
-        .withColumn("n", F.expr("IF(hour = start_hour, n - before_start, n)"))
-        .where("n > 0")
-        .groupBy("call_id")
-        .agg(
-            F.sum("n").alias("total"),
-            F.count("*").alias("slots"),
-            F.expr("min(struct(-n, hour, n)) AS peak"),
-        )
-        .withColumn("peak_time", local_time("peak.hour"))
-    )
-    return calls.select("call_id").join(answers, "call_id", "left").selectExpr(
-        "call_id",
-        "coalesce(total, 0) AS total_transactions",
-        "coalesce(slots, 0) AS active_slots",
-        "date(peak_time) AS peak_date",
-        "hour(peak_time) AS peak_hour",
-        "coalesce(peak.n, 0) AS peak_transactions",
-    )

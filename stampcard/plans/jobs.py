@@ -17,6 +17,7 @@ from stampcard.plans import (
     dashboard,
     engagement,
     estimates,
+    hotspot_calls,
     hotspots,
     requests,
     session_gaps,
@@ -94,7 +95,7 @@ def top_hotspots_per_campaign(
 def hotspot_calls_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all calls in ``hotspot_call`` at once, each with its own campaign and range."""
     calls = Warehouse(spark, data_dir).read("hotspot_call")
-    return hotspots.answer_calls(calls, _campaign_activity(spark, data_dir))
+    return hotspot_calls.answer_calls(calls, _campaign_activity(spark, data_dir))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -23,7 +23,7 @@ REGULARIZATION = 0.12
 
 # ALS keeps a block in memory and all ratings of an item in one block. A reward with more ratings
 # than a block should hold is trained as several items, each with a part of its raters.
-RATINGS_PER_BLOCK = 250_000
+RATINGS_PER_BLOCK = 100_000
 MAX_BLOCKS = 2_000
 
 FACTOR_SCHEMA = "id int, features array<float>"

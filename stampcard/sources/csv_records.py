@@ -76,8 +76,12 @@ def parsed_exports(lines: DataFrame, table: Table) -> Iterator[DataFrame]:
 
     The first line of each file is its header and is left out, whatever it holds.
     """
-    parsed = parse_records(lines.drop("delivered_at"), table)
-    with numbered_lines(parsed, within="file_path") as numbered:
+    placed = lines.selectExpr("file_name", "line", "xxhash64(file_path) AS file", "split_start")
+    # Only rejected records keep their file's name, which would double the size of the others.
+    parsed = parse_records(placed, table).withColumn(
+        "file_name", F.expr("IF(reason IS NULL, NULL, file_name)")
+    )
+    with numbered_lines(parsed, "file", split=["split_start"]) as numbered:
         yield numbered.where("line_no > 1")
 
 

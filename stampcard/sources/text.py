@@ -14,16 +14,14 @@ from stampcard.functions.times import utc_of_instant
 from stampcard.sources.filesystem import Location, escape_glob
 from stampcard.sources.scratch import cached
 
-# A split is the stretch of one file that a single task reads, so it is bounded in size.
-SPLIT = ("file_path", "split_start")
-
 
 def _line_columns(spark: SparkSession, inbox: str) -> list[Column]:
     path = F.col("_metadata.file_path")
     entry = F.substring_index(path, "/", Location(spark, inbox).depth() + 2)
-    escaped_name = F.replace(F.substring_index(entry, "/", -1), F.lit("+"), F.lit("%2B"))
+    name = F.substring_index(entry, "/", -1)
+    unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return [
-        F.url_decode(escaped_name).alias("file_name"),
+        F.when(path.contains("%"), unescaped).otherwise(name).alias("file_name"),
         F.col("value").alias("line"),
         utc_of_instant(F.col("_metadata.file_modification_time")).alias("delivered_at"),
         path.alias("file_path"),
@@ -45,25 +43,23 @@ def stream_lines(spark: SparkSession, inbox: str, max_bytes_per_batch: int) -> D
 
 
 @contextmanager
-def numbered_lines(lines: DataFrame, within: str) -> Iterator[DataFrame]:
+def numbered_lines(lines: DataFrame, file: str, split: Sequence[str]) -> Iterator[DataFrame]:
     """Give lines that have not been shuffled yet a ``line_no``, for the actions inside the block.
 
-    Numbers start from 1 for each value of ``within``: ``file_path`` for every file on its own, or
-    ``file_name`` to run on through the parts of a delivery. No line is shuffled or sorted for
-    this. Each task counts its own lines, and only the sizes of the splits are added up.
+    Numbers start from 1 for each value of ``file``. A split is the stretch of a file that one task
+    reads, and the ``split`` columns put those in order. No line is shuffled or sorted: each task
+    counts its own lines, and only the sizes of the splits are added up.
     """
-    through_split = Window.partitionBy("numbered_unit").orderBy(*SPLIT)
+    keys = [file, *split]
+    lines_so_far = F.sum("lines").over(Window.partitionBy(file).orderBy(*split))
     with cached(lines.withColumn("position", F.monotonically_increasing_id())) as placed:
         shifts = (
-            placed.groupBy(F.col(within).alias("numbered_unit"), *SPLIT)
-            .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-            .select(*SPLIT, (F.sum("lines").over(through_split) - F.col("last")).alias("shift"))
+            placed.groupBy(keys)
+            .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+            .select(*keys, (lines_so_far - F.col("last_position")).alias("shift"))
         )
         with cached(shifts):
             # Counting fills the cache, so that the join is planned on the measured size.
             shifts.count()
-            yield (
-                placed.join(shifts, list(SPLIT))
-                .withColumn("line_no", F.col("position") + F.col("shift"))
-                .drop(*SPLIT, "position", "shift")
-            )
+            numbered = placed.join(shifts, keys)
+            yield numbered.selectExpr(*lines.columns, "position + shift AS line_no")
