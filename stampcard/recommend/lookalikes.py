@@ -52,14 +52,15 @@ def _subset_buckets(baskets: DataFrame) -> DataFrame:
 
 
 def _minhash_buckets(baskets: DataFrame) -> DataFrame:
-    minima = (
-        f"array_min(transform(rewards, reward -> xxhash64(reward, band, {row})))"
-        for row in range(HASHES_PER_BAND)
-    )
+    """One bucket per basket and band. Baskets that are partitioned by handle need no shuffle."""
+    minima = [F.min(F.xxhash64("reward", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
     return (
         baskets.where(F.col("size") >= (SMALL_BASKET + 1) * MIN_SIMILARITY)
-        .selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
-        .selectExpr("handle", f"xxhash64({', '.join(minima)}) AS bucket")
+        .selectExpr("handle", "rewards", f"explode(sequence(1, {BANDS})) AS band")
+        .selectExpr("handle", "band", "explode(rewards) AS reward")
+        .groupBy("handle", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from stampcard.concurrency import run_concurrently
 from stampcard.functions.times import DAY, seconds_between, utc_literal
-from stampcard.operators.ranking import rank_all, top_k
+from stampcard.operators.ranking import greatest_row, rank_all, top_k
 from stampcard.operators.skew import spread
 from stampcard.plans.requests import mapped_pairs
+from stampcard.plans.vouchers import distinct_vouchers
 from stampcard.recommend.holdings import HOLDING, dated_vouchers
 from stampcard.sources.scratch import materialize
 from stampcard.sources.warehouse import Warehouse
@@ -32,11 +33,22 @@ PRIOR_REWARDS = 3
 ACTIVITY_HALF_LIFE = 14 * DAY
 
 
+def _category_shelves(vouchers: DataFrame) -> DataFrame:
+    """Each reward's own ``shelf``: the category that most of its vouchers name, if any does."""
+    named = vouchers.groupBy("reward_id", "reward_category").agg(
+        F.count("reward_category").alias("vouchers")
+    )
+    return greatest_row(named, ["reward_id"], ["vouchers", "reward_category"]).selectExpr(
+        "reward_id", "concat_ws(':', 'category', reward_category) AS shelf"
+    )
+
+
 def _with_general_shelf(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shelf", F.explode(F.array("shelf", F.lit(GENERAL))))
 
 
 def _reward_shelves(rewards: DataFrame) -> DataFrame:
+    """Each reward on its own and on the general shelf, with its ``rank`` and ``share`` there."""
     shelved = _with_general_shelf(rewards)
     totals = shelved.groupBy("shelf").agg(F.sum("holders").alias("on_shelf"))
     shares = shelved.join(totals, "shelf").select(
@@ -49,6 +61,7 @@ def _reward_shelves(rewards: DataFrame) -> DataFrame:
 
 
 def _user_shelves(holdings: DataFrame, rewards: DataFrame) -> DataFrame:
+    """Each user's shelves with their weights. The general shelf's row holds the user's totals."""
     user = Window.partitionBy("user_id")
     evidence = F.max("held").over(user) + PRIOR_REWARDS
     return (
@@ -76,10 +89,13 @@ def _shelf_fronts(wishes: DataFrame, shelves: DataFrame, page_size: int) -> Data
 def _best_new(
     offers: DataFrame, score: Column, known: DataFrame, seeker: str, match: str, k: int
 ) -> DataFrame:
-    """Each seeker's ``k`` best matches among the offers, leaving out the ``known`` pairs."""
+    """Each seeker's ``k`` best matches among the offers, leaving out the ``known`` pairs.
+
+    The offers come spread by user. Spreading the known pairs alike spares shuffling all offers.
+    """
     candidates = (
         offers.select(seeker, match, score.alias("score"))
-        .unionByName(known.select(seeker, match), allowMissingColumns=True)
+        .unionByName(spread(known.select(seeker, match), "user_id"), allowMissingColumns=True)
         .groupBy(seeker, match)
         .agg(F.max("score").alias("score"), F.expr("bool_or(score IS NULL) AS is_known"))
         .where("NOT is_known")
@@ -100,24 +116,15 @@ class TasteModel:
     def train(cls, vouchers: DataFrame, cutoff: str | date, store: Warehouse) -> "TasteModel":
         """Learn from the vouchers issued before ``cutoff``, and save the model in ``store``."""
         age = seconds_between("issued_at", utc_literal(cutoff))
+        training = dated_vouchers(vouchers, cutoff).where("is_training")
         holdings = store.replace(
             "holdings",
-            dated_vouchers(vouchers, cutoff)
-            .where("is_training")
-            .select("voucher_id", *HOLDING, "reward_category", "issued_at")
-            .distinct()
+            distinct_vouchers(training, *HOLDING, "issued_at")
             .groupBy(*HOLDING)
-            .agg(
-                F.max("reward_category").alias("category"),
-                F.sum(F.pow(0.5, age / ACTIVITY_HALF_LIFE)).alias("activity"),
-            ),
-        )
-        rewards = materialize(
-            holdings.groupBy("reward_id").agg(
-                F.count("*").alias("holders"),
-                F.concat_ws(":", F.lit("category"), F.max("category")).alias("shelf"),
-            )
+            .agg(F.sum(F.pow(0.5, age / ACTIVITY_HALF_LIFE)).alias("activity")),
         )
+        holders = holdings.groupBy("reward_id").agg(F.count("*").alias("holders"))
+        rewards = materialize(holders.join(_category_shelves(training), "reward_id"))
         saves = {
             "users": lambda: store.replace("users", _user_shelves(holdings, rewards)),
             "rewards": lambda: store.replace("rewards", _reward_shelves(rewards)),

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
+    # Most plans run on several warehouses, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     # No result may depend on the session's zone, so the tests run in one with summer time.
     "spark.sql.session.timeZone": "America/New_York",
 }
