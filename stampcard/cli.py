@@ -6,6 +6,7 @@ docstring the help, and its further parameters are the options.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from types import NoneType
 from typing import get_args, get_origin
@@ -64,6 +65,11 @@ def all_jobs() -> dict[str, Job]:
     return {job.__name__: job for job in jobs}
 
 
+def _job_parameters(job: Job) -> list[inspect.Parameter]:
+    """A job's parameters after the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     if kind is bool:
@@ -81,29 +87,38 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     )
 
 
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    common = command.add_argument_group("options of every job")
+    common.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
+    common.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+    common.add_argument("--expect-empty", action="store_true", help="fail if the result has rows")
+    common.add_argument("--conf", metavar="KEY=VALUE", nargs="+", default=(), help="Spark settings")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stampcard", description="Run a stampcard job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in _job_parameters(job):
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
-        command.add_argument(
-            "--conf", metavar="KEY=VALUE", nargs="+", default=(), help="Spark settings"
-        )
+        _add_common_options(command)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, folder, rows = options.pop("job"), options.pop("save"), options.pop("show")
-    spark = build_session(_assignments(options.pop("conf")))
-    result = job(spark, **options)
-    if folder:
-        result.write.parquet(folder)
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("stampcard").setLevel(logging.INFO)
+    spark = build_session(_assignments(options.conf))
+    values = [getattr(options, parameter.name) for parameter in _job_parameters(options.job)]
+    result = options.job(spark, *values)
+    if options.save:
+        result.write.parquet(options.save)
+        result = spark.read.parquet(options.save)
     else:
-        result.show(rows, truncate=False)
+        result.show(options.show, truncate=False)
+    if options.expect_empty and not result.isEmpty():
+        raise SystemExit(f"{options.job.__name__} found rows")

@@ -4,9 +4,10 @@ Spark writes the files in parallel, and the warehouse pulls them in with one ``C
 so no row passes through a database connection.
 """
 
+import logging
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from stampcard.ingest.staging import StagingArea, staging_format
 from stampcard.sources.schemas import FOREIGN_KEYS, KEYED_TABLES, LOADED_TABLES, Table
 from stampcard.sources.warehouse import Warehouse, count_while_writing, small_frame
 
+logger = logging.getLogger(__name__)
+
 Execute = Callable[[str], object]
 
 # Avro fields go to the columns of their name. CSV fields go by position, after the header.
@@ -96,11 +99,13 @@ def copy_tables(staging: StagingArea, execute: Execute, role: str | None = None)
 def copy_to_remote(
     source: Warehouse, staging: StagingArea, submit: bool, role: str | None = None
 ) -> DataFrame:
-    """Stage the tables and, if ``submit``, load all of them remotely or none."""
+    """Stage the tables, then load all of them remotely or none.
+
+    Without ``submit``, the statements are only logged.
+    """
     rows = stage_tables(source, staging)
-    if submit:
-        with remote_transaction() as execute:
-            copy_tables(staging, execute, role)
+    with remote_transaction() if submit else nullcontext(logger.info) as execute:
+        copy_tables(staging, execute, role)
     status = "loaded" if submit else "staged"
     report = [(t.name, staging_format(t), rows[t.name], status) for t in LOADED_TABLES]
     return small_frame(source.spark, report, REPORT_SCHEMA)

@@ -4,6 +4,7 @@ Keys are not enforced and nothing is deduplicated, so loading a folder twice app
 For loads that may be repeated, see ``resumable``, ``daily_log`` and ``upserts``.
 """
 
+import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from stampcard.sources.schemas import HTTP_LOG, LOADED_TABLES, TABLES, Table
 from stampcard.sources.text import read_lines
 from stampcard.sources.warehouse import Warehouse, small_frame
 
+logger = logging.getLogger(__name__)
+
 REPORT_SCHEMA = (
     "table_name string, rows_before bigint, rows_read bigint, rows_rejected bigint, "
     "rows_after bigint, latest_time timestamp_ntz"
@@ -82,11 +85,13 @@ def load_table(
             staging.write(table, rows)
         else:
             warehouse.append(table.name, rows)
-        if lines.get["rejected"]:
+        lines_read, lines_rejected = lines.get["read"], lines.get["rejected"]
+        if lines_rejected:
             warehouse.append(quarantine_name(table), rejected(parsed))
     if staging:
         warehouse.append(table.name, staging.read(table))
-    return lines.get["read"], lines.get["rejected"]
+    logger.info("%s: read %d lines, rejected %d", table.name, lines_read, lines_rejected)
+    return lines_read, lines_rejected
 
 
 def _size_and_latest_time(rows: DataFrame, table: Table) -> tuple[int, str | None]:

@@ -6,6 +6,7 @@ Each folder takes one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from dataclasses import dataclass, field
 from typing import Any
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 
 from stampcard.sources.filesystem import Location
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Release:
@@ -49,4 +52,5 @@ class Releases:
         """Publish the successor of ``after``. Raises ``FileExistsError`` if it already has one."""
         release = Release(after.number + 1, content)
         self._file(release.number).create_text(json.dumps(content, indent=1))
+        logger.info("published release %d of %s", release.number, self.root)
         return release

@@ -1,5 +1,6 @@
 """Parquet tables that jobs update without ever showing half an update."""
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from stampcard.sources.filesystem import NO_SUCCESS_MARKER, Location
 from stampcard.sources.releases import Releases
 from stampcard.sources.warehouse import empty_frame
 
+logger = logging.getLogger(__name__)
+
 PARTITION = "part"
 
 
@@ -100,6 +103,7 @@ class VersionedTable:
     ) -> None:
         """In one step, empty the given partitions (or all) and add ``rows``."""
         if self.has_batch(batch_id):
+            logger.info("%s has batch %d already", self.root, batch_id)
             return
         kept = set() if partitions is None else self.partitions - set(partitions)
         folders = {name: list(self.folders[name]) for name in sorted(kept)}

@@ -39,6 +39,12 @@ def test_a_result_can_be_saved(spark, awkward, tmp_path):
     assert_matches_sql(spark.read.parquet(folder), awkward, WEEKLY_REWARD_PERFORMANCE)
 
 
+def test_a_check_can_fail_the_command(spark, awkward, empty):
+    cli.main(["check_voucher_times", "--data-dir", empty, "--expect-empty"])
+    with pytest.raises(SystemExit, match="check_voucher_times found rows"):
+        cli.main(["check_voucher_times", "--data-dir", awkward, "--expect-empty"])
+
+
 def test_sql_binds_values_instead_of_pasting_them(spark, awkward, capsys):
     query = "SELECT :note AS note FROM campaign WHERE id = :id"
     cli.main(["sql", "--data-dir", awkward, "--query", query, "--values", "id=2", "note=it's a=b"])
