@@ -164,6 +164,7 @@ def tag_sessions(rows: DataFrame, requests: DataFrame, gap: Gap = DEFAULT_GAP) -
         "session_start",
         F.max("last_time").over(Window.partitionBy(*SESSION)).alias("session_end"),
     )
+    # Slots grow with the log, so they are never broadcast on the strength of an estimate.
     return with_slot(rows, gap).join(slots.hint("merge"), list(SLOT))
 
 

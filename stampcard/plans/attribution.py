@@ -13,12 +13,11 @@ from stampcard.operators.sessions import (
     SESSION,
     Gap,
     TimeFrame,
-    activity_slots,
     identified,
     tag_sessions,
 )
 from stampcard.plans.requests import mapped_pairs, with_campaigns
-from stampcard.plans.session_reports import session_contents
+from stampcard.plans.session_reports import session_contents, session_touches
 from stampcard.sources.scratch import materialize
 
 
@@ -119,16 +118,16 @@ def campaign_performance(
     gap: Gap = DEFAULT_GAP,
 ) -> DataFrame:
     """Views, sessions, users and driven sessions per campaign, over the sessions of a frame."""
-    log = frame.requests_needed(log, gap)
-    touches = activity_slots(
-        log.where(is_view() | is_issue()), gap=gap, by=["http_method", "http_path"]
-    ).withColumnRenamed("first_time", "event_time")
+    touches = session_touches(frame.requests_needed(log, gap), gap).where(frame.holds_session())
     names = campaigns.selectExpr("id AS campaign_id", "name AS campaign_name")
     return (
-        with_campaigns(tag_sessions(touches, log, gap).where(frame.holds_session()), mapping)
+        with_campaigns(touches, mapping)
         .groupBy("campaign_id", *SESSION)
-        .agg(F.expr("sum(IF(viewed, requests, 0)) AS views"), F.bool_or("claimed").alias("driven"))
-        .where("views > 0")
+        .agg(
+            F.expr("sum(IF(campaign IS NULL, 0, requests)) AS views"),
+            F.expr("bool_or(reward IS NOT NULL) AS driven"),
+        )
+        .where("campaign_id IS NOT NULL AND views > 0")
         .groupBy("campaign_id")
         .agg(
             F.sum("views").alias("views"),

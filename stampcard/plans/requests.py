@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stampcard.functions.numbers import numeric_id
 from stampcard.functions.requests import (
     campaign_text,
     is_issue,
@@ -41,19 +42,13 @@ def mapped_pairs(mapping: DataFrame) -> DataFrame:
     return mapping.select("campaign_id", "reward_id").dropna().distinct()
 
 
-def with_campaigns(log: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Each request once for every campaign it concerns, or once with a null ``campaign_id``.
+def with_campaigns(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Rows with id texts, once for each ``campaign_id`` they concern, or once with a null.
 
-    A view concerns the viewed campaign and has ``viewed`` set. An issue concerns each campaign
-    that contains its reward and has ``claimed`` set.
+    A view concerns the viewed campaign. An issue concerns every campaign that contains its reward.
     """
     return (
-        log.withColumns({"viewed_id": viewed_campaign(), "reward_id": issued_reward()})
+        rows.withColumn("reward_id", numeric_id(F.col("reward")))
         .join(mapped_pairs(mapping), "reward_id", "left")
-        .select(
-            *log.columns,
-            F.coalesce("viewed_id", "campaign_id").alias("campaign_id"),
-            F.isnotnull("viewed_id").alias("viewed"),
-            F.isnotnull("campaign_id").alias("claimed"),
-        )
+        .withColumn("campaign_id", F.coalesce("campaign_id", numeric_id(F.col("campaign"))))
     )

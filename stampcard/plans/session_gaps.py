@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stampcard.functions.requests import is_issue, is_view
 from stampcard.functions.times import seconds_between
 from stampcard.operators.sessions import SLOT, Gap, activity_slots, user_timeline
-from stampcard.plans.requests import with_campaigns
+from stampcard.plans.requests import with_campaigns, with_id_texts
 
 
 def _slots_with_lookback(log: DataFrame, mapping: DataFrame, gap: Gap) -> DataFrame:
@@ -27,9 +27,10 @@ def _slots_with_lookback(log: DataFrame, mapping: DataFrame, gap: Gap) -> DataFr
 
     of_campaign = Window.partitionBy("user_id", "campaign_id").orderBy("slot")
     timeline = user_timeline()
+    requests = with_campaigns(with_id_texts(log), mapping)
     times = latest(is_view()).alias("view"), latest(is_issue()).alias("issue")
     return (
-        activity_slots(with_campaigns(log, mapping), *times, gap=gap, by=["campaign_id"])
+        activity_slots(requests, *times, gap=gap, by=["campaign_id"])
         .withColumn(
             "match",
             earlier_of_both(F.max("view").over(of_campaign), F.max("issue").over(of_campaign)),

@@ -4,19 +4,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampcard.functions.numbers import numeric_id
+from stampcard.functions.requests import is_issue, is_view
 from stampcard.operators.sessions import (
     DEFAULT_GAP,
     SESSION,
-    SLOT,
     Gap,
     TimeFrame,
     activity_runs,
     activity_slots,
     assign_sessions,
-    user_timeline,
+    tag_sessions,
 )
 from stampcard.operators.skew import spread
-from stampcard.plans.requests import mapped_pairs, with_id_texts
+from stampcard.plans.requests import mapped_pairs, with_campaigns, with_id_texts
 
 HAS_VIEW_AND_ISSUE = "size(campaigns) > 0 AND size(rewards) > 0"
 
@@ -30,32 +30,25 @@ def id_runs(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     return activity_runs(with_id_texts(log), *_id_sets(), gap=gap)
 
 
-def _session_ids(spans: DataFrame, gap: Gap) -> DataFrame:
-    """Assign spans to sessions and unpack their two id lists side by side, not against each other.
+def _union_of(sets: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(sets))).alias(sets)
 
-    Gathering the ids again as sets keeps a long session's memory at its distinct ids.
-    """
-    so_far = user_timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        assign_sessions(spans, gap)
-        .withColumn("requests_so_far", F.sum("requests").over(so_far))
-        .selectExpr("*", "inline_outer(arrays_zip(campaigns, rewards)) AS (campaign, reward)")
-    )
 
-
-def _gather(session_ids: DataFrame, *measures: Column) -> DataFrame:
-    # Unpacking repeats a span, so the session's requests are read off the running total.
-    return session_ids.groupBy(*SESSION, "session_id").agg(
-        F.max("last_time").alias("session_end"),
-        F.expr("max(requests_so_far) - min(requests_so_far - requests) AS requests"),
-        *_id_sets(),
-        *measures,
+def session_contents(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
+    """The sessions that have a view and an issue, with arrays of their distinct id texts."""
+    return (
+        assign_sessions(id_runs(log, gap), gap)
+        .groupBy(*SESSION, "session_id")
+        .agg(F.max("last_time").alias("session_end"), _union_of("campaigns"), _union_of("rewards"))
+        .where(HAS_VIEW_AND_ISSUE)
     )
 
 
-def session_contents(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
-    """The sessions that have a view and an issue, with arrays of their distinct id texts."""
-    return _gather(_session_ids(id_runs(log, gap), gap)).where(HAS_VIEW_AND_ISSUE)
+def session_touches(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
+    """Views and issues with their session, shrunk to one row per user, slot and id text."""
+    touches = with_id_texts(log.where(is_view() | is_issue()))
+    slots = activity_slots(touches, gap=gap, by=["campaign", "reward"])
+    return tag_sessions(slots.withColumn("event_time", F.col("first_time")), log, gap)
 
 
 def is_driven() -> Column:
@@ -69,15 +62,29 @@ def is_driven() -> Column:
 
 def attributed_sessions(spans: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """Chain spans shaped like ``id_runs`` into sessions, each with its ids and ``driven``."""
-    session_ids = (
-        _session_ids(spans, gap)
-        .withColumn("reward_id", numeric_id(F.col("reward")))
-        .join(mapped_pairs(mapping), "reward_id", "left")
-    )
+    containing = mapping.groupBy("reward_id").agg(F.collect_set("campaign_id").alias("claimed"))
+    # Each reward of a span gets a row to meet the mapping, and the first takes the rest along.
     return (
-        _gather(session_ids, F.collect_set("campaign_id").alias("claimed"))
+        assign_sessions(spans, gap)
+        .selectExpr("*", "posexplode_outer(rewards) AS (place, reward)")
+        .selectExpr(
+            *SESSION,
+            "last_time",
+            "reward",
+            "IF(place > 0, 0, requests) AS requests",
+            "IF(place > 0, NULL, campaigns) AS campaigns",
+        )
+        .join(containing, numeric_id(F.col("reward")) == F.col("reward_id"), "left")
+        .groupBy(*SESSION)
+        .agg(
+            F.max("last_time").alias("session_end"),
+            F.sum("requests").alias("requests"),
+            _union_of("campaigns"),
+            F.collect_set("reward").alias("rewards"),
+            F.flatten(F.collect_set("claimed")).alias("claimed"),
+        )
         .withColumn("driven", is_driven())
-        .drop("claimed", "session_id")
+        .drop("claimed")
     )
 
 
@@ -117,41 +124,25 @@ def all_sessions_report(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_G
     return format_report(attributed_sessions(id_runs(log, gap), mapping, gap), "requests")
 
 
-def _timed_id_slots(log: DataFrame, gap: Gap) -> DataFrame:
-    """Activity slots with ``ids``: each campaign's first view and each reward's last issue."""
-    timed_id = """
-        collect_list(struct(campaign, reward, IF(reward IS NULL, first_time, last_time) AS time))
-            FILTER (WHERE campaign IS NOT NULL OR reward IS NOT NULL) AS ids"""
-    return (
-        activity_slots(with_id_texts(log), gap=gap, by=["campaign", "reward"])
-        .repartition(*SLOT)
-        .groupBy(*SLOT)
+def view_first_report(log: DataFrame, mapping: DataFrame, gap: Gap) -> DataFrame:
+    """The session report, where a reward is driven only by a strictly earlier view."""
+    session = [*SESSION, "session_end"]
+    distinct_ids = (
+        session_touches(log, gap)
+        .groupBy(*session, "campaign", "reward")
         .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.expr(timed_id),
+            F.expr("min(IF(campaign IS NULL, NULL, first_time)) AS first_view"),
+            F.expr("max(IF(reward IS NULL, NULL, last_time)) AS last_issue"),
         )
+        .repartition(*SESSION)
     )
-
-
-def view_first_report(log: DataFrame, mapping: DataFrame, gap: Gap) -> DataFrame:
-    """The session report, where a reward is driven only by a strictly earlier view."""
     of_campaign = Window.partitionBy(*SESSION, "campaign_id")
+    driven = "count_if(campaign_id IS NOT NULL AND first_view < last_issue) > 0 AS driven"
     sessions = (
-        assign_sessions(_timed_id_slots(log, gap), gap)
-        .select(*SESSION, "last_time", F.inline_outer("ids"))
-        .withColumn("reward_id", numeric_id(F.col("reward")))
-        .join(mapped_pairs(mapping), "reward_id", "left")
-        .withColumn("campaign_id", F.coalesce("campaign_id", numeric_id(F.col("campaign"))))
-        .withColumn("first_view", F.expr("min(IF(campaign IS NULL, NULL, time))").over(of_campaign))
-        .groupBy(*SESSION)
-        .agg(
-            F.max("last_time").alias("session_end"),
-            *_id_sets(),
-            F.expr(
-                "count_if(reward IS NOT NULL AND campaign_id IS NOT NULL AND time > first_view) > 0"
-            ).alias("driven"),
-        )
+        with_campaigns(distinct_ids, mapping)
+        .withColumn("first_view", F.min("first_view").over(of_campaign))
+        .groupBy(session)
+        .agg(*_id_sets(), F.expr(driven))
     )
     return format_report(sessions.where(HAS_VIEW_AND_ISSUE))
 
