@@ -33,7 +33,7 @@ csv_lines AS (
 ), csv_texts AS (
     SELECT *,
            [nullif(IF(x LIKE '"%', replace(x[2:-2], '""', '"'), x), '')
-            FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)] AS f
+            FOR x IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS f
     FROM csv_lines
 ), csv_fields AS (
     SELECT *,

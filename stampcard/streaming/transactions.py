@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stampcard.concurrency import run_concurrently
 from stampcard.functions.times import DAY
 from stampcard.plans.transactions import current_state
 from stampcard.sources.csv_records import parsed_exports
@@ -36,11 +37,14 @@ class LiveTransactions(MergedTable):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         with parsed_exports(batch, TRANSACTION) as parsed:
-            self.quarantine.append(rejected(parsed), batch_id)
             records = accepted(parsed, TRANSACTION).selectExpr(
                 "*", "updated_at AS first_updated_at", "1L AS records"
             )
-            self.states.upsert(records, ["id"], _combine, batch_id)
+            writes = {
+                "states": lambda: self.states.upsert(records, ["id"], _combine, batch_id),
+                "quarantine": lambda: self.quarantine.append(rejected(parsed), batch_id),
+            }
+            run_concurrently(batch.sparkSession, writes)
 
     def read(self) -> DataFrame:
         return self.states.read()

@@ -51,6 +51,7 @@ def test_each_csv_record_is_accepted_or_rejected_with_a_reason(spark):
         '"",a,b': "missing_value",
         "-5,a,b": "bad_value",
         "n/a,a,b": "bad_value",
+        '7"8",a,b': "bad_value",
     }
     parsed = parse_records(lines_of(spark, [*good, *bad]), CAMPAIGN)
     assert_rows(accepted(parsed, CAMPAIGN), good.values())
