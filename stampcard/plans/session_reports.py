@@ -21,13 +21,19 @@ from stampcard.plans.requests import mapped_pairs, with_campaigns, with_id_texts
 HAS_VIEW_AND_ISSUE = "size(campaigns) > 0 AND size(rewards) > 0"
 
 
-def _id_sets() -> list[Column]:
-    return [F.collect_set("campaign").alias("campaigns"), F.collect_set("reward").alias("rewards")]
+def _ids_marked(mark: str) -> Column:
+    return F.expr(f"transform(filter(ids, id -> startswith(id, '{mark}')), id -> substr(id, 2))")
 
 
 def id_runs(log: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """Runs of activity with the distinct id texts of their ``campaigns`` and ``rewards``."""
-    return activity_runs(with_id_texts(log), *_id_sets(), gap=gap)
+    # One set of marked texts is cheaper to shuffle and merge than two sets.
+    marked = with_id_texts(log).withColumn("id", F.expr("coalesce('c' || campaign, 'r' || reward)"))
+    return (
+        activity_runs(marked, F.collect_set("id").alias("ids"), gap=gap)
+        .withColumns({"campaigns": _ids_marked("c"), "rewards": _ids_marked("r")})
+        .drop("ids")
+    )
 
 
 def _union_of(sets: str) -> Column:
@@ -142,7 +148,11 @@ def view_first_report(log: DataFrame, mapping: DataFrame, gap: Gap) -> DataFrame
         with_campaigns(distinct_ids, mapping)
         .withColumn("first_view", F.min("first_view").over(of_campaign))
         .groupBy(session)
-        .agg(*_id_sets(), F.expr(driven))
+        .agg(
+            F.collect_set("campaign").alias("campaigns"),
+            F.collect_set("reward").alias("rewards"),
+            F.expr(driven),
+        )
     )
     return format_report(sessions.where(HAS_VIEW_AND_ISSUE))
 
