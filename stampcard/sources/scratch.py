@@ -1,6 +1,5 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -9,20 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stampcard.sources.filesystem import NO_SUCCESS_MARKER, Location
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stampcard-"))
-    return context.getCheckpointDir()
-
-
 def scratch_folder(spark: SparkSession) -> str:
-    """A new empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).new_temporary_folder("stampcard")
+    """A new empty folder that all executors can reach, and that lasts as long as the application.
+
+    It lies under ``spark.checkpoint.dir``, or under Spark's warehouse folder if that is not set.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return Location(spark, root).new_temporary_folder("stampcard")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
