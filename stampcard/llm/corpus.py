@@ -36,17 +36,24 @@ def texts(docs: DataFrame) -> DataFrame:
     return documents(docs).select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
-def spare_name() -> str:
+def _spare_name() -> str:
     """A column name that no input has."""
     return f"spare_{uuid.uuid4().hex}"
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``rejected``."""
+    name = _spare_name()
+    rejected = rejected.select(F.col("doc_id").alias(name))
+    return documents(docs).join(rejected, F.col("doc_id") == F.col(name), "anti")
+
+
 def rewrite(docs: DataFrame, edits: DataFrame, edited: Callable[[Column], Column]) -> DataFrame:
     """The documents, where those with a row in ``edits`` get the text ``edited(that row)``.
 
     An edited document goes if no word is left. Its ``n_chars``, if there is one, is counted again.
     """
-    name = spare_name()
+    name = _spare_name()
     edit = F.col(name)
     edits = edits.select(F.struct("*").alias(name))
     rows = documents(docs).join(edits, F.col("doc_id") == edit["doc_id"], "left")

@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.llm import packing, quality_rules, token_files
+from stampcard.llm import (
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    quality_rules,
+    sentence_pieces,
+    suffix_dedup,
+    token_files,
+)
 from stampcard.llm.tokenizing import tokenizer_file
 from stampcard.sources.warehouse import Warehouse
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_LENGTH = 2048
 
 
@@ -25,7 +35,8 @@ def sequence_packing(
 ) -> DataFrame:
     """Plan which piece of which document goes where in training sequences with little padding."""
     tokenizer = tokenizer or tokenizer_file(WORD_TOKENIZER)
-    return packing.packing_plan(_documents(spark, data_dir), tokenizer, end_id, sequence_length)
+    pieces = packing.cut_documents(_documents(spark, data_dir), tokenizer, end_id, sequence_length)
+    return packing.place_pieces(pieces.drop("ids"), sequence_length)
 
 
 def bit_packed_tokens(
@@ -47,3 +58,47 @@ def bit_packed_tokens(
 def quality_verdicts(spark: SparkSession, data_dir: str, host: str = "source") -> DataFrame:
     """Measure every document, and say whether enough is left without its host's boilerplate."""
     return quality_rules.judge_documents(_documents(spark, data_dir), host).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 100) -> DataFrame:
+    """Show how much of each document repeats earlier passages, with a digest of what is left."""
+    return suffix_dedup.repeat_report(_documents(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 4, percent: int = 85
+) -> DataFrame:
+    """Group the documents that are connected by chains of near copies."""
+    similarity = jaccard_join.Similarity(shingle_words, percent)
+    return jaccard_join.similar_groups(_documents(spark, data_dir), similarity)
+
+
+def language_mixtures(
+    spark: SparkSession, data_dir: str, folds: int = 4, held_out_fold: int = 2
+) -> DataFrame:
+    """Predict every document's languages from a model that has not seen one fold of them."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % folds == held_out_fold
+    model = language_id.fit_languages(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages"
+    )
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
+    """Give every document without the lines that nearly repeat an earlier line of the corpus."""
+    return line_dedup.line_report(_documents(spark, data_dir), line_dedup.LineSimilarity(percent))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, and check that it decodes to its text."""
+    model = model or tokenizer_file(PIECE_MODEL)
+    return sentence_pieces.encode_documents(_documents(spark, data_dir), model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "lossless", "ids"
+    )

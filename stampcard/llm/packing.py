@@ -29,8 +29,9 @@ def cut_documents(
     """Tokenize each document, append ``end_id``, and cut it only where it outgrows a sequence.
 
     A piece has the ``length`` ids from ``start`` of its document's ``doc_tokens``. ``ids`` holds
-    them as little-endian 32-bit integers. A null or empty text is one piece of just the end id.
-    Null and repeated ids, extra columns and empty tables are treated as ``corpus`` describes.
+    them as little-endian 32-bit integers, and ``ids_crc32`` is their checksum. A null or empty text
+    is one piece of just the end id. Null and repeated ids, extra columns and empty tables are
+    treated as ``corpus`` describes.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
@@ -52,19 +53,21 @@ def cut_documents(
                 }
             )
 
-    return texts(docs).mapInArrow(cut, PIECES)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces = texts(docs).mapInArrow(cut, PIECES)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _ranked(sized: DataFrame) -> DataFrame:
     """Number the pieces of each size from 0. Salting spreads a common size over all tasks."""
     salts = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = sized.withColumn("salt", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), salts))
+    salted = sized.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), salts))
     counts = salted.groupBy("size", "salt").count()
     before = F.sum("count").over(Window.partitionBy("size").orderBy("salt")) - F.col("count")
-    in_salt = Window.partitionBy("size", "salt").orderBy("piece.doc_id", "piece.start")
-    return salted.join(
-        counts.select("size", "salt", before.alias("before")), ["size", "salt"]
-    ).select("piece", "size", (F.col("before") + F.row_number().over(in_salt) - 1).alias("rank"))
+    in_salt = Window.partitionBy("size", "salt").orderBy("doc_id", "start")
+    return salted.join(counts.withColumn("before", before), ["size", "salt"]).withColumn(
+        "rank", F.col("before") + F.row_number().over(in_salt) - 1
+    )
 
 
 def _slots(spark: SparkSession, plan: list[tuple[dict[int, int], int]]) -> DataFrame:
@@ -91,7 +94,7 @@ def place_pieces(pieces: DataFrame, sequence_length: int, size_classes: int = 51
     capacity = sequence_length // unit
     size = F.least(F.ceil(F.col("length") / unit), F.lit(capacity))
     pieces = stored(pieces.drop("sequence_id", "offset"))
-    sized = pieces.select(F.struct("*").alias("piece"), size.alias("size"))
+    sized = pieces.select("doc_id", "start", "length", size.alias("size"))
     histogram = dict(sized.groupBy("size").count().collect())
     slots = _slots(pieces.sparkSession, plan_bins(histogram, capacity))
     placed = (
@@ -101,18 +104,9 @@ def place_pieces(pieces: DataFrame, sequence_length: int, size_classes: int = 51
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
     )
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("piece.length").over(in_sequence) - F.col("piece.length")
-    return placed.select("piece.*", "sequence_id", offset.alias("offset"))
-
-
-def packing_plan(
-    docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
-) -> DataFrame:
-    """Cut and place all documents, carrying a checksum ``ids_crc32`` instead of each piece's ids."""
-    pieces = cut_documents(docs, tokenizer_path, end_id, sequence_length).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return place_pieces(pieces, sequence_length)
+    offset = F.sum("length").over(in_sequence) - F.col("length")
+    places = placed.select("doc_id", "start", "sequence_id", offset.alias("offset"))
+    return pieces.join(places, ["doc_id", "start"])
 
 
 def assemble_sequences(placed: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
