@@ -1,11 +1,14 @@
 """Taking in a delivery: parse its lines, quarantine the faulty ones, and hand on the rest."""
 
+import hashlib
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stampcard.sources.csv_records import parse_records, parsed_exports, waiting_records
+from stampcard.sources.filesystem import Location
 from stampcard.sources.log_lines import parse_log_lines
 from stampcard.sources.parsed import accepted, quarantine_name, rejected
 from stampcard.sources.schemas import HTTP_LOG, LOG_LINES, Table
@@ -43,3 +46,12 @@ def admitted_rows(
     with _parsed_once(source, table, inbox) as parsed:
         _quarantine_once(output, table, rejected(parsed))
         yield accepted(parsed, table, *extra)
+
+
+def delivery_name(rows: DataFrame, inbox: str | None, given: str | None) -> str:
+    """The ``given`` name, or else one that stands for just these rows in files of these names."""
+    if given is not None:
+        return str(given)
+    content = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first()
+    files = Location(rows.sparkSession, inbox).names() if inbox else []
+    return hashlib.sha256(repr((*content, *files)).encode()).hexdigest()[:32]

@@ -22,9 +22,13 @@ class DailyLog:
         by_date = with_timeless(Layout("UTC dates", F.to_date("event_time")))
         self.table = VersionedTable(spark, root, f"{HTTP_LOG.ddl}, loaded_by int", by_date)
 
+    @property
+    def dates(self) -> set[str]:
+        return self.table.partitions - {TIMELESS}
+
     def requests(self) -> DataFrame:
         """The rows of all dates."""
-        return self.table.read(self.table.partitions - {TIMELESS})
+        return self.table.read(self.dates)
 
     def timeless(self) -> DataFrame:
         """The rows that were quarantined for having no time."""

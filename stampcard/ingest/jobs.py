@@ -8,7 +8,8 @@ what is stored.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stampcard.ingest.admission import admitted_rows
+from stampcard.ingest.admission import admitted_rows, delivery_name
+from stampcard.ingest.compaction import MAX_FILE_BYTES, SMALL_FILE_BYTES, compact_log
 from stampcard.ingest.daily_log import DailyLog
 from stampcard.ingest.remote_copy import copy_to_remote
 from stampcard.ingest.session_table import SessionTable
@@ -69,22 +70,34 @@ def http_log_daily_merge(
     return log.growth_by_date()
 
 
+def log_table_compaction(
+    spark: SparkSession,
+    output_dir: str,
+    small_bytes: int = SMALL_FILE_BYTES,
+    max_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
+    """Merge the small files that many runs of ``http_log_daily_merge`` left in ``output_dir``."""
+    log = DailyLog(spark, Warehouse(spark, output_dir).folder("daily_log"))
+    return compact_log(log, small_bytes, max_bytes)
+
+
 def session_table_incremental(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     inbox: str | None = None,
-    delivery: int | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Update the stored sessions with log lines, which may extend or bridge them.
 
-    Give each set of lines a rising ``delivery`` number, and a repeated run will not count it twice.
+    Deliveries may come in any order, and each counts once. Without a ``delivery`` name, one is
+    recognised by its content.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     sessions = SessionTable(spark, output.folder("sessions"))
     sessions.start_from(source.read(HTTP_LOG.name))
-    with admitted_rows(source, output, HTTP_LOG, inbox) as requests:
-        sessions.add(requests, delivery)
+    with admitted_rows(source, output, HTTP_LOG, inbox, "file_name") as requests:
+        sessions.add(requests, delivery_name(requests, inbox, delivery))
     return sessions.read()
 
 
@@ -93,18 +106,18 @@ def weekly_report_restatement(
     data_dir: str,
     output_dir: str | None = None,
     inbox: str | None = None,
-    delivery: int | None = None,
+    delivery: str | None = None,
 ) -> DataFrame:
     """Update the stored weekly report with late exports, and list the restated rows.
 
-    Give each set of exports a rising ``delivery`` number, and a repeated run will not count it
-    twice.
+    Deliveries may come in any order, and each counts once. Without a ``delivery`` name, one is
+    recognised by its content.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     report = WeeklyReport(spark, output.folder("weekly_report"), source.read(REWARD.name))
     report.start_from(source.read(TRANSACTION.name))
-    with admitted_rows(source, output, TRANSACTION, inbox) as transactions:
-        return report.restate(transactions, delivery)
+    with admitted_rows(source, output, TRANSACTION, inbox, "file_name") as transactions:
+        return report.restate(transactions, delivery_name(transactions, inbox, delivery))
 
 
 def csv_stage_round_trip(

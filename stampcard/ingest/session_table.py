@@ -5,8 +5,9 @@ by the same rule that made the sessions in the first place.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampcard.functions.times import WEEK, period_number, seconds
@@ -18,7 +19,8 @@ from stampcard.operators.sessions import (
     assign_sessions,
     identified,
 )
-from stampcard.sources.versioned import Layout, VersionedTable, distinct_labels
+from stampcard.sources.scratch import measured
+from stampcard.sources.versioned import BatchId, Layout, RevisedTable, distinct_labels
 
 SESSION_BOUNDS = ("session_start", "session_end")
 SESSION_COLUMNS = (
@@ -26,13 +28,17 @@ SESSION_COLUMNS = (
 )
 
 
+def as_spans(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumnsRenamed({"session_start": "first_time", "session_end": "last_time"})
+
+
 def _periods_of(partition: str) -> range:
     first, last = map(int, partition.split("_"))
     return range(first, last + 1)
 
 
 class SessionStore:
-    """Stored sessions, of which an update rewrites only those near its requests.
+    """Stored sessions, of which an update touches only those near its users' requests.
 
     A partition is named after the periods in which its sessions begin and end, as in ``7_7`` or,
     for the few that cross into the next period, ``7_8``.
@@ -43,39 +49,48 @@ class SessionStore:
     ):
         self.gap = gap
         self._partition_seconds = partition_seconds
-        periods = (period_number(time, partition_seconds) for time in SESSION_BOUNDS)
+        periods = map(self._period_of, SESSION_BOUNDS)
         layout = Layout(
             f"periods of {partition_seconds} seconds of sessions cut at {gap}",
             F.concat_ws("_", *periods),
         )
-        self.table = VersionedTable(spark, root, f"{SESSION_COLUMNS}, {measures}", layout)
-
-    def _partitions_near(self, requests: DataFrame) -> set[str]:
-        if not self.table.partitions:
-            return set()
-        time, reach = F.col("event_time"), seconds(self.gap.seconds)
-        periods = F.sequence(
-            period_number(time - reach, self._partition_seconds),
-            period_number(time + reach, self._partition_seconds),
+        self.table = RevisedTable(spark, root, f"{SESSION_COLUMNS}, {measures}", layout)
+
+    def _stretches(self, requests: DataFrame) -> DataFrame:
+        """Per user and period, the times ``since`` and ``until`` which their requests reach."""
+        reach = seconds(self.gap.seconds)
+        return (
+            identified(requests)
+            .groupBy(F.col("user_id").alias("user"), self._period_of("event_time").alias("period"))
+            .agg(
+                (F.min("event_time") - reach).alias("since"),
+                (F.max("event_time") + reach).alias("until"),
+            )
         )
-        near = set(map(int, distinct_labels(identified(requests), F.explode(periods))))
-        return {name for name in self.table.partitions if not near.isdisjoint(_periods_of(name))}
+
+    def _period_of(self, time: str) -> Column:
+        return period_number(time, self._partition_seconds)
+
+    def _sessions_in(self, stretches: DataFrame) -> DataFrame:
+        periods = F.explode(F.sequence(self._period_of("since"), self._period_of("until")))
+        near = set(map(int, distinct_labels(stretches, periods)))
+        partitions = [name for name in self.table.partitions if near & set(_periods_of(name))]
+        meets = F.expr("user_id = user AND session_start <= until AND session_end >= since")
+        return self.table.pick(partitions, lambda rows: rows.join(stretches, meets, "left_semi"))
 
     def update(
-        self,
-        requests: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, requests: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: BatchId = None
     ) -> None:
         """Replace the sessions that ``requests`` may touch with what ``merge`` makes of them.
 
         ``merge`` gets those sessions as spans from ``first_time`` to ``last_time``.
         """
-        touched = self._partitions_near(requests)
-        spans = self.table.read(touched).withColumnsRenamed(
-            {"session_start": "first_time", "session_end": "last_time"}
-        )
-        self.table.replace(merge(spans), touched, batch_id)
+        with ExitStack() as held:
+            touched = self.table.pick((), lambda rows: rows)
+            if self.table.partitions:
+                stretches = held.enter_context(measured(self._stretches(requests)))
+                touched = held.enter_context(measured(self._sessions_in(stretches)))
+            self.table.revise(touched, merge(as_spans(touched)), batch_id)
 
 
 class SessionTable:
@@ -93,8 +108,8 @@ class SessionTable:
         if not self.table.version:
             self.add(log)
 
-    def add(self, requests: DataFrame, batch_id: int | None = None) -> None:
-        """Bring the sessions up to date with further requests. Repeated requests all count."""
+    def add(self, requests: DataFrame, delivery: str | None = None) -> None:
+        """Count a delivery's requests in, repeats included, unless one of that name was added."""
         gap, update = self._store.gap, self.table.version + 1
         slots = activity_slots(requests, gap=gap).drop("slot").withColumn("is_new", F.lit(True))
 
@@ -112,12 +127,12 @@ class SessionTable:
                 )
             )
 
-        self._store.update(requests, merge, batch_id)
+        self._store.update(requests, merge, None if delivery is None else str(delivery))
 
     def read(self) -> DataFrame:
         """All sessions, with the ``new_requests`` and ``old_sessions`` of the latest update."""
         latest = f"written_by = {self.table.version}"
-        return self.table.read().selectExpr(
+        return self.table.current().selectExpr(
             *SESSION,
             "session_end",
             "requests",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stampcard.plans.weekly import REWARD_WEEK, sum_weeks, weekly_counts, with_weekly_change
-from stampcard.sources.versioned import VersionedTable
+from stampcard.sources.versioned import BatchId, VersionedTable
 
 REPORT_SCHEMA = (
     "reward_name string, reward_redeemed_count bigint, percentage_difference double, "
@@ -26,13 +26,13 @@ class WeeklyReport:
         if not self.table.version:
             self.add(transactions)
 
-    def add(self, transactions: DataFrame, batch_id: int | None = None) -> None:
+    def add(self, transactions: DataFrame, batch_id: BatchId = None) -> None:
         """Count further rows in. A changed week also changes the percentage of the next."""
         added = weekly_counts(transactions, self._rewards)
         counts = sum_weeks(self.table.read().select(added.columns).union(added))
         self.table.replace(with_weekly_change(counts), batch_id=batch_id)
 
-    def restate(self, transactions: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def restate(self, transactions: DataFrame, batch_id: BatchId = None) -> DataFrame:
         """Count further rows in, and return the report's new or changed rows with both values."""
         old = self._read_as("old")
         self.add(transactions, batch_id)

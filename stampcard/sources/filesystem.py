@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +32,16 @@ class Location:
         """How many slashes the full address has, as Spark reports it for the files it reads."""
         return self._storage.makeQualified(self._path).toString().rstrip("/").count("/")
 
-    def names(self) -> list[str]:
+    def names(self, limit: int | None = None) -> list[str]:
         """The folder's entries in order, without those Spark hides. Empty if there is no folder."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._storage.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(islice((name for name in names if not name.startswith((".", "_"))), limit))
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._storage.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         stream = self._storage.open(self._path)
@@ -57,6 +62,16 @@ class Location:
         if self.exists() or not self._storage.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def move_to(self, target: "Location") -> None:
+        """Give the file or folder a name that nothing has yet."""
+        self._storage.mkdirs(target._path.getParent())
+        if target.exists() or not self._storage.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
+
+    def remove(self) -> None:
+        """Delete a file or folder. This is only for one that the caller made in the same run."""
+        self._storage.delete(self._path, True)
+
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named folder in this one. It alone is removed when Spark exits."""
         folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")

@@ -34,7 +34,12 @@ class Releases:
     root: str
 
     def _file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.root}/releases/{number:010d}.json")
+        return Location(self.spark, f"{self.root}/{self.file_name(number)}")
+
+    @staticmethod
+    def file_name(number: int) -> str:
+        """Where a release lies, relative to the root."""
+        return f"releases/{number:010d}.json"
 
     @staticmethod
     def new_data_folder() -> str:

@@ -37,3 +37,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``cached``, but filled at once, so that joins are planned on the true size."""
+    with cached(rows):
+        rows.count()
+        yield rows

@@ -9,10 +9,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stampcard.functions.times import utc_of_instant
 from stampcard.sources.filesystem import Location, escape_glob
-from stampcard.sources.scratch import cached
+from stampcard.sources.scratch import cached, measured
 
 
 def _line_columns(spark: SparkSession, inbox: str) -> list[Column]:
@@ -36,10 +37,20 @@ def read_lines(spark: SparkSession, inbox: str, names: Sequence[str] | None = No
     return files.select(_line_columns(spark, inbox))
 
 
+def inbox_reader(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file of an inbox, however old it is.
+
+    A moved file keeps its time of modification, and by default Spark would pass over any file
+    that is a week older than the newest one.
+    """
+    return spark.readStream.options(
+        maxFileAge="1000000d", maxBytesPerTrigger=max_bytes_per_batch, recursiveFileLookup=True
+    )
+
+
 def stream_lines(spark: SparkSession, inbox: str, max_bytes_per_batch: int) -> DataFrame:
     """The lines of files as they arrive in an inbox, with the columns of ``read_lines``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.text(inbox, recursiveFileLookup=True).select(_line_columns(spark, inbox))
+    return inbox_reader(spark, max_bytes_per_batch).text(inbox).select(_line_columns(spark, inbox))
 
 
 @contextmanager
@@ -58,8 +69,6 @@ def numbered_lines(lines: DataFrame, file: str, split: Sequence[str]) -> Iterato
             .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
             .select(*keys, (lines_so_far - F.col("last_position")).alias("shift"))
         )
-        with cached(shifts):
-            # Counting fills the cache, so that the join is planned on the measured size.
-            shifts.count()
+        with measured(shifts):
             numbered = placed.join(shifts, keys)
             yield numbered.selectExpr(*lines.columns, "position + shift AS line_no")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ from stampcard.sources.warehouse import empty_frame
 logger = logging.getLogger(__name__)
 
 PARTITION = "part"
+COPIES = "_copies"
+
+# A partition with more folders than this has its small ones merged.
+MAX_FOLDERS = 8
+
+# So many releases stay readable before a writer removes what it has itself superseded.
+KEPT_RELEASES = 100
+
+# A stream numbers its batches in order. Deliveries have names, and come in any order.
+BatchId = int | str | None
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,8 +56,8 @@ class VersionedTable:
     list. A DataFrame from ``read`` therefore keeps showing the table as it was at that moment.
     The object follows its own updates; open the table again to see another writer's.
 
-    A table without a ``layout`` is a single partition. An update may carry a rising ``batch_id``,
-    and is skipped if the table has that batch already, which makes replays harmless.
+    A table without a ``layout`` is a single partition. An update may carry a ``batch_id``, and is
+    skipped if the table has that batch already, which makes replays harmless.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, layout: Layout | None = None):
@@ -56,6 +67,7 @@ class VersionedTable:
         self.layout = layout
         self._releases = Releases(spark, root)
         self._release = self._releases.current()
+        self._own_paths: dict[str, int] = {}
         self._division = layout.description if layout else "one partition"
         stored_division = self._release.content.get("layout", self._division)
         if stored_division != self._division:
@@ -81,44 +93,47 @@ class VersionedTable:
             return self.partitions
         return self.partitions & distinct_labels(rows, self.layout.label)
 
-    def has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self._last_batch
+    def has_batch(self, batch_id: BatchId) -> bool:
+        if isinstance(batch_id, int):
+            return batch_id <= self._release.content.get("batch_id", -1)
+        return batch_id in self._release.content.get("deliveries", [])
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         wanted = sorted(self.partitions if partitions is None else partitions)
-        paths = [f"{self.root}/{path}" for name in wanted for path in self.folders.get(name, [])]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._read([folder for name in wanted for folder in self.folders.get(name, [])])
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId = None) -> None:
         self.replace(rows, partitions=(), batch_id=batch_id)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
-        batch_id: int | None = None,
+        batch_id: BatchId = None,
+        rebalance: bool = True,
     ) -> None:
-        """In one step, empty the given partitions (or all) and add ``rows``."""
+        """In one step, empty the given partitions (or all) and add ``rows``.
+
+        Rebalancing gives small partitions one file each and splits large ones among tasks. Without
+        it, each task writes a file for every partition that it has rows of.
+        """
         if self.has_batch(batch_id):
-            logger.info("%s has batch %d already", self.root, batch_id)
+            logger.warning("%s has batch %s already", self.root, batch_id)
             return
         kept = set() if partitions is None else self.partitions - set(partitions)
-        folders = {name: list(self.folders[name]) for name in sorted(kept)}
-        for name, folder in self._write(rows).items():
-            folders.setdefault(name, []).append(folder)
-        last_batch = self._last_batch if batch_id is None else batch_id
-        content = {"layout": self._division, "batch_id": last_batch, "folders": folders}
-        self._release = self._releases.publish(content, after=self._release)
+        folders = self._with_rows({name: self.folders[name] for name in kept}, rows, rebalance)
+        if small := {folder for own in folders.values() for folder in self._small_folders(own)}:
+            large = {name: [f for f in own if f not in small] for name, own in folders.items()}
+            folders = self._with_rows(large, self._fold(self._read(sorted(small))), rebalance=True)
+        self._publish(folders, batch_id)
 
     def upsert(
         self,
         changes: DataFrame,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        batch_id: BatchId = None,
     ) -> None:
         """Merge ``changes`` in, where ``combine`` reduces stored and changed rows to one per key.
 
@@ -139,21 +154,98 @@ class VersionedTable:
             if folder not in used
         ]
 
-    @property
-    def _last_batch(self) -> int:
-        return self._release.content.get("batch_id", -1)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        if self.layout:
-            # Rebalancing gives small partitions one file each and splits large ones among tasks.
-            rows = rows.withColumn(PARTITION, self.layout.label).hint("rebalance", PARTITION)
-        else:
-            rows = rows.withColumn(PARTITION, F.lit("all"))
+    def expire(self, kept_releases: int = KEPT_RELEASES) -> None:
+        """Remove what this object wrote and none of the latest releases needs."""
+        for path, last_needed_by in list(self._own_paths.items()):
+            if last_needed_by <= self.version - max(1, kept_releases):
+                Location(self.spark, f"{self.root}/{path}").remove()
+                del self._own_paths[path]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """What to keep of the rows of folders that are merged."""
+        return rows
+
+    def _small_folders(self, folders: list[str]) -> list[str]:
+        """The most folders of which none outweighs the others.
+
+        Merging them at least doubles the folder that a row is in, so rows are seldom rewritten.
+        """
+        if len(folders) <= MAX_FOLDERS:
+            return []
+        size = {folder: Location(self.spark, f"{self.root}/{folder}").size() for folder in folders}
+        small = sorted(folders, key=size.get)
+        while small and size[small[-1]] > sum(map(size.get, small[:-1])):
+            small.pop()
+        return small
+
+    def _publish(self, folders: dict[str, list[str]], batch_id: BatchId) -> None:
+        content = {**self._release.content, "layout": self._division, "folders": folders}
+        if isinstance(batch_id, int):
+            content["batch_id"] = batch_id
+        elif batch_id is not None:
+            content["deliveries"] = [*content.get("deliveries", []), batch_id]
+        self._release = self._releases.publish(content, after=self._release)
+        needed = {path for own in folders.values() for f in own for path in (f, dirname(f))}
+        for path in [Releases.file_name(self.version), *(needed & self._own_paths.keys())]:
+            self._own_paths[path] = self.version
+        self.expire()
+
+    def _with_rows(
+        self, folders: dict[str, list[str]], rows: DataFrame, rebalance: bool
+    ) -> dict[str, list[str]]:
+        """Write ``rows``, and return the folders with the new ones added."""
+        rows = rows.withColumn(PARTITION, self.layout.label if self.layout else F.lit("all"))
+        if self.layout and rebalance:
+            rows = rows.hint("rebalance", PARTITION)
         update = self._releases.new_data_folder()
         writer = rows.write.options(**NO_SUCCESS_MARKER).partitionBy(PARTITION)
         writer.parquet(f"{self.root}/{update}")
-        return self._partition_folders(update)
+        written = self._partition_folders(update)
+        self._own_paths |= dict.fromkeys([*written.values(), update], self.version)
+        folders = {name: list(own) for name, own in sorted(folders.items()) if own}
+        for name, folder in written.items():
+            folders.setdefault(name, []).append(folder)
+        return folders
 
     def _partition_folders(self, update: str) -> dict[str, str]:
         names = Location(self.spark, f"{self.root}/{update}").names()
         return {name.removeprefix(f"{PARTITION}="): f"{update}/{name}" for name in names}
+
+
+class RevisedTable(VersionedTable):
+    """A table of distinct rows in which an update writes only the rows that it changes.
+
+    A row is withdrawn by storing it again with minus one copy. The two cancel when they are read,
+    and vanish when their folders are merged.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, layout: Layout):
+        layout = Layout(f"revisions by {layout.description}", layout.label)
+        super().__init__(spark, root, f"{schema}, {COPIES} bigint", layout)
+
+    def current(self) -> DataFrame:
+        """All rows that are not withdrawn. A partition with a single folder has no others."""
+        revised = {name for name, own in self.folders.items() if len(own) > 1}
+        settled = self.read(self.partitions - revised)
+        return settled.union(self._fold(self.read(revised))).drop(COPIES)
+
+    def pick(
+        self, partitions: Collection[str], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The current rows that the filter ``narrow`` leaves. It is applied before any shuffle."""
+        return self._fold(narrow(self.read(partitions))).drop(COPIES)
+
+    def revise(self, old: DataFrame, new: DataFrame, batch_id: BatchId = None) -> None:
+        """Put ``new`` in the place of the current rows ``old``. Rows in both are not written."""
+        changes = new.withColumn(COPIES, F.lit(1)).unionByName(old.withColumn(COPIES, F.lit(-1)))
+        self.append(self._fold(changes), batch_id)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        values = rows.drop(COPIES).columns
+        return rows.groupBy(values).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)

@@ -1,82 +1,71 @@
 """A feed of sessions as they end, for consumers that cannot take a row back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from stampcard.functions.requests import (
-    campaign_text,
-    is_issue,
-    is_view,
-    issued_reward,
-    reward_text,
+from stampcard.functions.times import DAY, HOUR, period_number, seconds
+from stampcard.ingest.session_table import SESSION_COLUMNS, as_spans
+from stampcard.operators.sessions import DEFAULT_GAP, Gap, identified
+from stampcard.plans.session_reports import (
+    HAS_VIEW_AND_ISSUE,
+    attributed_sessions,
+    format_report,
+    id_runs,
 )
-from stampcard.functions.times import HOUR, instant_of_utc
-from stampcard.operators.sessions import DEFAULT_GAP, SESSION, identified
-from stampcard.plans.requests import mapped_pairs
-from stampcard.plans.session_reports import HAS_VIEW_AND_ISSUE, format_report, is_driven
-from stampcard.session import temporary_settings
-from stampcard.streaming.live_table import AppendedTable
+from stampcard.sources.schemas import HTTP_LOG
+from stampcard.sources.scratch import cached
+from stampcard.sources.versioned import Layout, VersionedTable
+from stampcard.streaming.live_table import MergedTable
+from stampcard.streaming.sessions import REPORT_MEASURES
 
-# With this, tasks merge their own requests into sessions, and a busy user's are never shuffled.
-MERGE_BEFORE_SHUFFLE = {
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-}
+OPEN = "open"
 
 
-class ClosedSessions(AppendedTable):
+class ClosedSessions(MergedTable):
     """Follows requests and appends each row of the session report once, when it is final.
 
-    Open sessions are kept in Spark's state store. One is final when the stream has moved on by the
-    gap and ``lateness_seconds`` past its last request. Requests that come later than that are lost;
-    ``LiveSessionReport`` takes those too, at the price of restating rows.
+    The watermark trails the latest request by ``lateness_seconds``. A session is final when the
+    watermark has passed its end by more than the gap. A request from before the watermark goes to
+    ``quarantine``. Spark's own watermark would drop it without a trace, so the open sessions are
+    kept in a partition of the table instead of the state store.
     """
 
-    schema = (
-        "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, campaigns string, "
-        "rewards_issued string, reward_driven_by_campaign_view boolean"
-    )
-
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         mapping: DataFrame,
-        gap_seconds: int = DEFAULT_GAP.seconds,
+        gap: Gap = DEFAULT_GAP,
         lateness_seconds: int = HOUR,
+        partition_seconds: int = DAY,
     ):
         super().__init__(spark, root)
-        self._mapping = mapping
-        self._gap = f"{gap_seconds} seconds"
-        self._lateness = f"{lateness_seconds} seconds"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        campaign, reward = campaign_text().alias("campaign"), reward_text().alias("reward")
-        ids = F.struct(campaign, reward, "campaign_id")
-        sessions = (
-            identified(stream)
-            .withColumns({"instant": instant_of_utc("event_time"), "reward_id": issued_reward()})
-            .withWatermark("instant", self._lateness)
-            .join(mapped_pairs(self._mapping), "reward_id", "left")
-            .groupBy("user_id", F.session_window("instant", self._gap))
-            .agg(
-                F.min("event_time").alias("session_start"),
-                F.max("event_time").alias("session_end"),
-                F.collect_set(F.when(is_view() | is_issue(), ids)).alias("ids"),
-            )
-            .selectExpr(
-                *SESSION,
-                "session_end",
-                "array_compact(ids.campaign) AS campaigns",
-                "array_compact(array_distinct(ids.reward)) AS rewards",
-                "array_compact(ids.campaign_id) AS claimed",
-            )
+        period = period_number("session_end", partition_seconds).cast("string")
+        layout = Layout(
+            f"open sessions, and periods of {partition_seconds} seconds, cut at {gap}",
+            F.when(F.col("is_open"), OPEN).otherwise(period),
         )
-        return format_report(sessions.where(HAS_VIEW_AND_ISSUE).withColumn("driven", is_driven()))
+        schema = f"{SESSION_COLUMNS}, {REPORT_MEASURES}, is_open boolean"
+        self.sessions = VersionedTable(spark, f"{root}/sessions", schema, layout)
+        self.quarantine = VersionedTable(spark, f"{root}/quarantine", HTTP_LOG.ddl)
+        self._mapping = mapping
+        self._gap = gap
+        self._lateness_seconds = lateness_seconds
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with temporary_settings(stream.sparkSession, MERGE_BEFORE_SHUFFLE):
-            return super().follow(stream, every)
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        still_open, requests = self.sessions.read([OPEN]), identified(batch)
+        is_late = F.coalesce(F.col("event_time") < self._watermark(still_open), F.lit(False))
+        self.quarantine.append(requests.where(is_late), batch_id)
+        spans = as_spans(still_open).drop("driven", "is_open")
+        spans = spans.unionByName(id_runs(requests.where(~is_late), self._gap))
+        with cached(attributed_sessions(spans, self._mapping, self._gap)) as sessions:
+            is_open = ~self._gap.separates(F.col("session_end"), self._watermark(sessions))
+            kept = sessions.withColumn("is_open", is_open).where(f"is_open OR {HAS_VIEW_AND_ISSUE}")
+            self.sessions.replace(kept, [OPEN], batch_id)
 
     def read(self) -> DataFrame:
-        return self.stored()
+        return format_report(self.sessions.read(self.sessions.partitions - {OPEN}))
+
+    def _watermark(self, sessions: DataFrame) -> Column:
+        (latest,) = sessions.agg(F.max("session_end").cast("string")).first()
+        return F.lit(latest).cast("timestamp_ntz") - seconds(self._lateness_seconds)

@@ -5,9 +5,9 @@ Campaigns, rewards and their mapping come from the warehouse in ``data_dir``. Wi
 job catches up and returns the result, and the next run continues from there. With an interval
 such as ``1 minute``, it runs until it is stopped.
 
-A batch reads or rewrites the stored periods that it touches, each ``partition_seconds`` long. The
-busier the stream and the more frequent its batches, the shorter they should be. A table keeps the
-length that it was started with.
+A batch scans the stored periods that it touches, each ``partition_seconds`` long, for the rows that
+it changes. The busier the stream and the more frequent its batches, the shorter they should be. A
+table keeps the length that it was started with.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +73,7 @@ def stream_closed_sessions(
 ) -> DataFrame:
     """Append each reported session once, as soon as no request within the allowance can extend it.
 
-    ``log_delivery_lateness`` shows how many requests each allowance would lose.
+    Later requests go to a quarantine. ``log_delivery_lateness`` shows how many to expect.
     """
     mapping = Warehouse(spark, data_dir).read(MAPPING.name)
     table = ClosedSessions(spark, table_dir, mapping, lateness_seconds=lateness_seconds)
@@ -126,12 +126,8 @@ def stream_weekly_reward_performance(
 
 
 def stream_transaction_upsert(
-    spark: SparkSession,
-    inbox: str,
-    table_dir: str,
-    every: str | None = None,
-    partition_seconds: int = DAY,
+    spark: SparkSession, inbox: str, table_dir: str, every: str | None = None
 ) -> DataFrame:
     """Keep a table of each transaction's current state from CSV exports as they arrive."""
     lines = stream_lines(spark, inbox, MAX_BYTES_PER_BATCH)
-    return _run(LiveTransactions(spark, table_dir, partition_seconds), lines, every)
+    return _run(LiveTransactions(spark, table_dir), lines, every)

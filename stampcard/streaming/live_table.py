@@ -4,7 +4,7 @@ An ``AppendedTable`` holds rows that are final when they are written, and uses S
 
 A ``MergedTable`` holds rows that late input can still change. Log lines can arrive days late. A
 watermark would drop them, and a state store without one grows for ever, so here the stored result
-is the state: each micro-batch is reduced, merged with the partitions it touches, and published
+is the state: each micro-batch is reduced, merged with the stored rows it touches, and published
 together with its batch id. Any lateness is handled exactly, and a replayed batch is skipped.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stampcard.sources.schemas import Table
+from stampcard.sources.text import inbox_reader
 
 # A backlog is worked off in batches of about this size.
 MAX_BYTES_PER_BATCH = 256 * 2**30
@@ -23,8 +24,7 @@ def stream_table(
     spark: SparkSession, inbox: str, table: Table, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """The rows of Parquet files as they arrive in an inbox, with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    return inbox_reader(spark, max_bytes_per_batch).schema(table.ddl).parquet(inbox)
 
 
 class LiveTable(ABC):

@@ -8,6 +8,7 @@ from stampcard.ingest.daily_log import TIMELESS, with_timeless
 from stampcard.operators.duplicates import unseen_rows
 from stampcard.sources.log_lines import IS_LOADED, IS_QUARANTINED, SORTED_OUT_SCHEMA, sorted_out
 from stampcard.sources.schemas import HTTP_LOG
+from stampcard.sources.scratch import measured
 from stampcard.sources.versioned import Layout, VersionedTable
 from stampcard.streaming.live_table import AppendedTable, MergedTable
 
@@ -31,7 +32,7 @@ class IngestedLog(AppendedTable):
 class DistinctRequests(MergedTable):
     """Follows requests and stores each once, however long after the first its copies arrive.
 
-    Copies share their time, so a batch is compared only with the periods it falls into.
+    Copies share their time, so a batch is compared only with the stored rows of its own times.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_seconds: int = DAY):
@@ -40,8 +41,11 @@ class DistinctRequests(MergedTable):
         self.requests = VersionedTable(spark, f"{root}/requests", HTTP_LOG.ddl, by_period)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.requests.read(self.requests.partitions_of(batch))
-        self.requests.append(unseen_rows(batch, stored), batch_id)
+        with measured(batch.select("event_time").distinct()) as times:
+            same_time = F.col("event_time").eqNullSafe(F.col("arrived"))
+            stored = self.requests.read(self.requests.partitions_of(times))
+            rivals = stored.join(times.toDF("arrived"), same_time, "left_semi")
+            self.requests.append(unseen_rows(batch, rivals), batch_id)
 
     def read(self) -> DataFrame:
         return self.requests.read(self.requests.partitions - {TIMELESS})

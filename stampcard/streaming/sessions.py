@@ -1,11 +1,12 @@
 """Sessions and reward attribution from the request stream."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.concurrency import run_concurrently
 from stampcard.functions.requests import is_issue, is_view
-from stampcard.functions.times import DAY, period_number, seconds
+from stampcard.functions.times import DAY, period_number, period_start
 from stampcard.ingest.session_table import SessionStore
 from stampcard.operators.sessions import DEFAULT_GAP, Gap, identified
 from stampcard.plans.attribution import latest_views
@@ -16,9 +17,11 @@ from stampcard.plans.session_reports import (
     id_runs,
 )
 from stampcard.sources.schemas import HTTP_LOG
-from stampcard.sources.versioned import Layout, VersionedTable, distinct_labels
+from stampcard.sources.scratch import measured
+from stampcard.sources.versioned import Layout, RevisedTable, VersionedTable, distinct_labels
 from stampcard.streaming.live_table import MergedTable
 
+REPORT_MEASURES = "campaigns array<string>, rewards array<string>, driven boolean"
 ATTRIBUTION_SCHEMA = (
     "user_id string, issued_at timestamp_ntz, reward_id bigint, campaign_id bigint, "
     "viewed_at timestamp_ntz"
@@ -41,8 +44,9 @@ class LiveSessionReport(MergedTable):
         partition_seconds: int = DAY,
     ):
         super().__init__(spark, root)
-        measures = "campaigns array<string>, rewards array<string>, driven boolean"
-        self.sessions = SessionStore(spark, f"{root}/sessions", measures, gap, partition_seconds)
+        self.sessions = SessionStore(
+            spark, f"{root}/sessions", REPORT_MEASURES, gap, partition_seconds
+        )
         self._mapping = mapping
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -55,14 +59,14 @@ class LiveSessionReport(MergedTable):
         self.sessions.update(batch, merge, batch_id)
 
     def read(self) -> DataFrame:
-        return format_report(self.sessions.table.read().where(HAS_VIEW_AND_ISSUE))
+        return format_report(self.sessions.table.current().where(HAS_VIEW_AND_ISSUE))
 
 
 class LiveAttribution(MergedTable):
     """Follows requests and credits each issue to the latest matching view shortly before it.
 
-    A view may arrive after its issue. So views and issues are kept by period, and a batch has the
-    issues of every period it can affect credited again.
+    A view may arrive after its issue. So views and issues are kept, and a user's issues are
+    credited again in those slots of time that one of their new requests can reach.
     """
 
     def __init__(
@@ -78,34 +82,42 @@ class LiveAttribution(MergedTable):
             raise ValueError("a partition must be longer than the lookback")
         self._mapping = mapping
         self._lookback_seconds = lookback_seconds
+        self._slot_seconds = lookback_seconds + 1
         self._partition_seconds = partition_seconds
         by_request, by_issue = (
             Layout.by_period(time, partition_seconds) for time in ("event_time", "issued_at")
         )
         self.requests = VersionedTable(spark, f"{root}/requests", HTTP_LOG.ddl, by_request)
-        self.issues = VersionedTable(spark, f"{root}/issues", ATTRIBUTION_SCHEMA, by_issue)
+        self.issues = RevisedTable(spark, f"{root}/issues", ATTRIBUTION_SCHEMA, by_issue)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         arrived = identified(batch).where(is_view() | is_issue())
-        steps = {
-            "store": lambda: self.requests.append(arrived, batch_id),
-            "affected": lambda: distinct_labels(arrived, F.explode(self._periods_in_reach())),
-        }
-        affected = run_concurrently(batch.sparkSession, steps)["affected"]
-        self.issues.replace(self._credit([int(name) for name in affected]), affected, batch_id)
+        self.requests.append(arrived, batch_id)
+        slots = arrived.select("user_id", self._slot_of("event_time").alias("slot"))
+        with measured(self._around(slots, (0, 1))) as affected:
+            with measured(self._around(affected, (-1, 0))) as relevant:
+                partitions = self._partitions_of(relevant)
+                nearby = self._within(self.requests.read(partitions), "event_time", relevant)
+                credited = latest_views(nearby, self._mapping, self._lookback_seconds)
+                narrow = partial(self._within, time="issued_at", slots=affected)
+                self.issues.revise(self.issues.pick(partitions, narrow), narrow(credited), batch_id)
 
     def read(self) -> DataFrame:
-        return self.issues.read()
-
-    def _periods_in_reach(self) -> Column:
-        """A request's own period, and the one in which its lookback ends."""
-        reach = F.col("event_time") + seconds(self._lookback_seconds)
-        return F.sequence(self.requests.layout.label, period_number(reach, self._partition_seconds))
-
-    def _credit(self, periods: list[int]) -> DataFrame:
-        """The stored issues of these periods, credited from the stored views."""
-        partitions = {str(period - back) for period in periods for back in (0, 1)}
-        reaches_them = F.arrays_overlap(self._periods_in_reach(), F.lit(periods))
-        nearby = self.requests.read(partitions).where(reaches_them)
-        credited = latest_views(nearby, self._mapping, self._lookback_seconds)
-        return credited.where(self.issues.layout.label.isin(periods))
+        return self.issues.current()
+
+    def _slot_of(self, time: str) -> Column:
+        return period_number(time, self._slot_seconds)
+
+    @staticmethod
+    def _around(slots: DataFrame, steps: tuple[int, int]) -> DataFrame:
+        shifted = F.array(*(F.col("slot") + step for step in steps))
+        return slots.withColumn("slot", F.explode(shifted)).distinct()
+
+    def _within(self, rows: DataFrame, time: str, slots: DataFrame) -> DataFrame:
+        same = (F.col("user_id") == F.col("user")) & (self._slot_of(time) == F.col("slot"))
+        return rows.join(slots.withColumnRenamed("user_id", "user"), same, "left_semi")
+
+    def _partitions_of(self, slots: DataFrame) -> set[str]:
+        edges = (period_start(F.col("slot") + step, self._slot_seconds) for step in (0, 1))
+        periods = (period_number(edge, self._partition_seconds) for edge in edges)
+        return distinct_labels(slots, F.explode(F.array(*periods)))

@@ -4,15 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampcard.concurrency import run_concurrently
-from stampcard.functions.times import DAY
 from stampcard.plans.transactions import current_state
 from stampcard.sources.csv_records import parsed_exports
 from stampcard.sources.parsed import QUARANTINE_SCHEMA, accepted, rejected
 from stampcard.sources.schemas import TRANSACTION
-from stampcard.sources.versioned import Layout, VersionedTable
+from stampcard.sources.scratch import measured
+from stampcard.sources.versioned import Layout, RevisedTable, VersionedTable
 from stampcard.streaming.live_table import MergedTable
 
 
+def _by_id_range() -> Layout:
+    """Ranges of 16 million ids or more, so that a batch reads only those that it has ids in.
+
+    A range is named by the ten leading bits of its ids, which bounds their number for any ids.
+    """
+    low_bits = "greatest(24, length(bin(id)) - 10)"
+    return Layout("ranges of id", F.expr(f"shiftleft(shiftright(id, {low_bits}), {low_bits})"))
+
+
 def _combine(states: DataFrame) -> DataFrame:
     return current_state(
         states,
@@ -28,11 +37,10 @@ class LiveTransactions(MergedTable):
     Invalid records go to ``quarantine``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_seconds: int = DAY):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         schema = f"{TRANSACTION.ddl}, first_updated_at timestamp_ntz, records bigint"
-        by_period = Layout.by_period("updated_at", partition_seconds)
-        self.states = VersionedTable(spark, f"{root}/states", schema, by_period)
+        self.states = RevisedTable(spark, f"{root}/states", schema, _by_id_range())
         self.quarantine = VersionedTable(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
@@ -41,10 +49,16 @@ class LiveTransactions(MergedTable):
                 "*", "updated_at AS first_updated_at", "1L AS records"
             )
             writes = {
-                "states": lambda: self.states.upsert(records, ["id"], _combine, batch_id),
+                "states": lambda: self._merge(records, batch_id),
                 "quarantine": lambda: self.quarantine.append(rejected(parsed), batch_id),
             }
             run_concurrently(batch.sparkSession, writes)
 
     def read(self) -> DataFrame:
-        return self.states.read()
+        return self.states.current()
+
+    def _merge(self, records: DataFrame, batch_id: int) -> None:
+        with measured(records.select("id").distinct()) as ids:
+            partitions = self.states.partitions_of(ids)
+            old = self.states.pick(partitions, lambda rows: rows.join(ids, "id", "left_semi"))
+            self.states.revise(old, _combine(old.unionByName(records)), batch_id)

@@ -21,8 +21,9 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    scratch = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch"))}
+    session = build_session(SETTINGS | scratch)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

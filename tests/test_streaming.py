@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, across restarts and replays."""
 
+import os
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from stampcard.plans import duckdb_sql as report_sql
 from stampcard.sources.schemas import HTTP_LOG, TRANSACTION
 from stampcard.sources.warehouse import Warehouse
 from stampcard.streaming import duckdb_sql, jobs
+from stampcard.streaming.closed_sessions import ClosedSessions
 from stampcard.streaming.live_table import MergedTable
 from stampcard.streaming.requests import IngestedLog
 from tests.support import (
@@ -58,8 +60,16 @@ def run_and_stop(run, monkeypatch):
     return stopped
 
 
+def backdate(file, years):
+    """Each delivery looks a year older than the one before, as a moved file may."""
+    modified = file.stat().st_mtime - years * 365 * 86_400
+    os.utime(file, (modified, modified))
+
+
 def deliver(inbox, rows, table=HTTP_LOG):
-    pq.write_table(arrow_table(rows, table), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    number = len(list(inbox.iterdir()))
+    pq.write_table(arrow_table(rows, table), inbox / f"{number}.parquet")
+    backdate(inbox / f"{number}.parquet", years=number)
 
 
 def delivered_files(data_dir, table):
@@ -99,6 +109,7 @@ def test_late_rows_and_a_replayed_batch_give_the_batch_result(
 def test_transactions_count_each_record_once_after_a_replay(awkward, inbox, run, run_and_stop):
     for number, lines in enumerate(delivered_files(awkward, "transaction_csv")):
         write_lines(inbox / f"{number}.csv", *lines)
+        backdate(inbox / f"{number}.csv", years=number)
         if number == 1:
             run_and_stop(jobs.stream_transaction_upsert)
     assert_matches_sql(run(jobs.stream_transaction_upsert), awkward, duckdb_sql.TRANSACTION_STATES)
@@ -107,6 +118,7 @@ def test_transactions_count_each_record_once_after_a_replay(awkward, inbox, run,
 def test_every_arriving_line_is_stored_or_quarantined(spark, awkward, inbox, run, tmp_path):
     for number, lines in enumerate(delivered_files(awkward, "http_log_lines")):
         write_lines(inbox / f"{number}.log", *lines)
+        backdate(inbox / f"{number}.log", years=number)
         if number == 2:
             run(jobs.stream_log_ingest)
     stored = run(jobs.stream_log_ingest)
@@ -126,10 +138,41 @@ def test_a_late_view_claims_an_issue_in_the_next_partition(inbox, run, tmp_path)
     assert_rows(run(job), [("ann", at(100), 51, 2, at(-200))])
 
 
-def test_a_session_is_fed_once_when_the_allowance_has_passed(inbox, run, tmp_path):
+def test_a_session_is_fed_once_when_the_allowance_has_passed(spark, inbox, run, tmp_path):
     data_dir = write_warehouse(tmp_path / "warehouse", campaign_reward_mapping=[(2, 51)] * 2)
     job = partial(jobs.stream_closed_sessions, data_dir=data_dir, lateness_seconds=1000)
     deliver(inbox, [view("ann", 0.5, 2), issue("ann", 600.5, 51), other("bob", 1200)])
     assert_rows(run(job), [])
     deliver(inbox, [other("ann", 300.5), view("bob", 2000, 2), issue("bob", 2001, 51)])
     assert_rows(run(job), [("ann", at(0.5), at(600.5), "2", "51", True)])
+    too_late, just_in_time = issue("ann", 1000.5, 51), view("cy", 1001, 2)
+    deliver(inbox, [too_late, just_in_time, issue("cy", 1002, 9), other("cy", 2400)])
+    assert_rows(run(job).select("user_id", "session_end"), [("ann", at(600.5)), ("cy", at(1002))])
+    table = ClosedSessions(spark, str(tmp_path / "table"), mapping=None)
+    assert_rows(table.quarantine.read(), [too_late])
+
+
+def stored_rows(folder) -> int:
+    """The rows of all Parquet files under a folder, whether they are in use or not."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_session_report, jobs.stream_reward_attribution])
+def test_one_request_writes_only_the_rows_it_changes(inbox, run, tmp_path, job):
+    data_dir = write_warehouse(tmp_path / "warehouse", campaign_reward_mapping=[(2, 51)])
+    deliver(inbox, [issue(f"user {number}", number, 51) for number in range(20_000)])
+    run(job, data_dir=data_dir)
+    before = stored_rows(tmp_path / "table")
+    deliver(inbox, [view("user 7", 0, 2)])
+    assert "2" in map(str, run(job, data_dir=data_dir).where("user_id = 'user 7'").first())
+    assert stored_rows(tmp_path / "table") - before <= 3
+
+
+def test_one_record_writes_only_its_own_transaction(inbox, run, tmp_path):
+    records = [f"{n * n},issued,2019-08-05 10:00:00 UTC,5" for n in range(20_000)]
+    write_lines(inbox / "first.csv", "header", *records)
+    run(jobs.stream_transaction_upsert)
+    write_lines(inbox / "second.csv", "header", "49,redeemed,2019-08-05 10:00:09 UTC,5")
+    states = run(jobs.stream_transaction_upsert)
+    assert_rows(states.where("id = 49"), [(49, "redeemed", at(9), 5, at(0), 2)])
+    assert (states.count(), stored_rows(tmp_path / "table")) == (20_000, 20_002)

@@ -5,10 +5,12 @@ from datetime import date
 import pytest
 
 from stampcard.ingest import jobs
+from stampcard.ingest.compaction import compact_log
 from stampcard.ingest.daily_log import DailyLog
 from stampcard.ingest.session_table import SessionTable
 from stampcard.ingest.upserts import CurrentTransactions
 from stampcard.plans.duckdb_sql import USER_SESSIONS
+from stampcard.sources.releases import Releases
 from stampcard.sources.schemas import HTTP_LOG, TRANSACTION
 from stampcard.sources.warehouse import Warehouse
 from tests.support import (
@@ -19,6 +21,7 @@ from tests.support import (
     frame,
     other,
     sql_rows,
+    visible_files,
     write_lines,
     write_warehouse,
 )
@@ -78,7 +81,7 @@ def test_daily_merge_adds_each_request_once_and_leaves_other_days_alone(spark, t
 
 def test_sessions_built_from_shuffled_deliveries_equal_those_cut_at_once(spark, awkward, tmp_path):
     requests = sql_rows(awkward, "FROM http_log")
-    for delivery in (0, 1, 1, 2):
+    for delivery in (2, 1, 1, 0, 2):
         sessions = SessionTable(spark, str(tmp_path), partition_seconds=DAY)
         sessions.add(frame(spark, requests[delivery::3], HTTP_LOG), delivery)
     assert_matches_sql(sessions.read().drop("new_requests", "old_sessions"), awkward, USER_SESSIONS)
@@ -91,7 +94,15 @@ def test_a_late_request_bridges_two_stored_sessions(spark, tmp_path):
     sessions.add(frame(spark, [other("ann", 300)], HTTP_LOG))
     expected = [("ann", at(0), at(600), 3, 1, 2), ("ann", at(30 * DAY), at(30 * DAY), 1, 0, 1)]
     assert_rows(sessions.read(), expected)
-    assert len(sessions.table.unused_folders()) == 1
+    assert sorted(map(len, sessions.table.folders.values())) == [1, 2]
+
+
+def test_an_unnamed_delivery_is_recognised_when_it_is_retried(spark, tmp_path):
+    data_dir, line = write_warehouse(tmp_path / "in"), "2019-08-05T10:00:00Z GET /wallet ann"
+    first, second = (write_lines(tmp_path / name / f"{name}.log", line) for name in "ab")
+    for inbox, requests in ((second, 1), (first, 2), (first, 2), (second, 2)):
+        sessions = jobs.session_table_incremental(spark, data_dir, str(tmp_path / "out"), inbox)
+        assert_rows(sessions.select("requests"), [(requests,)])
 
 
 def test_a_late_record_restates_its_week_and_the_next_once(spark, tmp_path):
@@ -108,3 +119,37 @@ def test_a_late_record_restates_its_week_and_the_next_once(spark, tmp_path):
     for expected in (restated, []):
         changes = jobs.weekly_report_restatement(spark, data_dir, str(tmp_path), delivery=1)
         assert_rows(changes, expected)
+    earlier = jobs.weekly_report_restatement(spark, data_dir, str(tmp_path), delivery=0)
+    assert_rows(earlier.select("old_count", "new_count"), [(2, 3), (1, 1)])
+
+
+def test_compaction_rewrites_only_crowded_dates_and_keeps_every_row(spark, tmp_path):
+    log, quiet = DailyLog(spark, str(tmp_path / "daily_log")), [other(None, -DAY)] * 2
+    log.start_from(frame(spark, quiet, HTTP_LOG))
+    busy = [other(f"user {n * 7919 % 6007}", n) for n in range(6000)]
+    loads = frame(spark, busy, HTTP_LOG).selectExpr("*", "2 AS loaded_by").repartition(30)
+    log.table.replace(loads, partitions=(), rebalance=False)
+    untouched = log.table.folders["2019-08-04"]
+
+    sunday, monday = sorted(compact_log(log, 8000, 24_000).collect())
+    assert (sunday.row_count, sunday.users, sunday.files_after, sunday.rewritten) == (2, 0, 1, False)
+    assert (monday.row_count, monday.files_before, monday.rewritten) == (6000, 30, True)
+    assert 1 < monday.files_after <= monday.bytes_after / 8000
+    assert log.table.folders["2019-08-04"] == untouched
+    assert_rows(log.requests().drop("loaded_by"), quiet + busy)
+    sizes = [file.stat().st_size for file in visible_files(tmp_path / "daily_log" / "data")]
+    assert len(sizes) == 1 + monday.files_after and max(sizes) <= 24_000
+    again = jobs.log_table_compaction(spark, str(tmp_path), 8000, 24_000)
+    assert_rows(again.select("rewritten"), [(False,), (False,)])
+
+
+def test_a_stopped_compaction_changes_nothing_and_can_be_restarted(spark, tmp_path, monkeypatch):
+    requests = [other("ann", 0), other("bob", 1)]
+    for request in requests:
+        DailyLog(spark, str(tmp_path / "daily_log")).merge(frame(spark, [request], HTTP_LOG))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Releases, "publish", lambda *_, **__: 1 / 0)
+        jobs.log_table_compaction(spark, str(tmp_path))
+    report = jobs.log_table_compaction(spark, str(tmp_path))
+    assert_rows(report.select("row_count", "files_before", "files_after"), [(2, 2, 1)])
+    assert len(DailyLog(spark, str(tmp_path / "daily_log")).table.unused_folders()) == 3
