@@ -15,8 +15,10 @@ HOUR = 3600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-# How raw files write a time: ISO-8601 with an offset in the log, a trailing " UTC" in CSV exports.
+# How files write a time: ISO-8601 with an offset in the raw log, plain UTC in Avro records, and
+# with a trailing " UTC" in CSV exports.
 LOG_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
+RECORD_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z"
 EXPORT_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})? UTC\z"
 
 
@@ -112,6 +114,12 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(LOG_TIME), utc_of_instant(text.try_cast("timestamp_ltz")))
 
 
+def parse_record_time(text: Column) -> Column:
+    """An Avro record's time in whole UTC seconds, or null. It may also be written as in the log."""
+    plain = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    return F.when(text.rlike(RECORD_TIME), plain).otherwise(parse_log_time(text))
+
+
 def parse_export_time(text: Column) -> Column:
     """A CSV export's time in whole UTC seconds, or null if it is malformed or does not exist."""
     return F.when(text.rlike(EXPORT_TIME), F.substring(text, 1, 19).try_cast("timestamp_ntz"))

@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stampcard.concurrency import run_concurrently
-from stampcard.sources.avro import read_log_records, write_log_avro
+from stampcard.sources.avro import read_log_records, split_into_avro
 from stampcard.sources.filesystem import Location
 from stampcard.sources.log_lines import parse_log_lines
-from stampcard.sources.parsed import accepted, rejected
-from stampcard.sources.schemas import HTTP_LOG
 from stampcard.sources.text import read_lines
 
 
@@ -17,16 +14,14 @@ def convert_log_to_avro(
     """Convert the text files in ``log_dir`` to Avro records with UTC times, and read them back.
 
     Bad lines go to ``quarantine_dir``, by default a folder beside ``avro_dir``. Nothing is written
-    if either folder exists, so an earlier conversion is never lost. There is no shuffle.
+    if either folder exists, so an earlier conversion is never lost. The files are read once and
+    not shuffled, and ``avro_dir`` appears only when it is complete.
     """
     quarantine_dir = quarantine_dir or f"{avro_dir.rstrip('/')}_quarantine"
     for folder in (avro_dir, quarantine_dir):
         if Location(spark, folder).exists():
             raise FileExistsError(f"{folder} exists already")
-    parsed = parse_log_lines(read_lines(spark, log_dir))
-    writes = {
-        "records": lambda: write_log_avro(accepted(parsed, HTTP_LOG), avro_dir),
-        "quarantine": lambda: rejected(parsed).write.parquet(quarantine_dir),
-    }
-    run_concurrently(spark, writes)
+    records, faults = split_into_avro(parse_log_lines(read_lines(spark, log_dir)), avro_dir)
+    faults.write.parquet(quarantine_dir)
+    records.move_to(Location(spark, avro_dir))
     return read_log_records(spark, avro_dir)

@@ -73,21 +73,21 @@ def load_table(
     """Append a folder to its table, created if absent. Returns the lines read and rejected.
 
     The clean rows pass through ``staging`` if one is given, and go straight into the table
-    otherwise. Only if some lines are rejected does a second pass append them to the table's
-    quarantine. No line is shuffled.
+    otherwise. Rejected lines are appended to the table's quarantine.
     """
     table, lines = TABLES[load.table], Observation()
     warehouse.create(table)
     with _parsed_files(warehouse.spark, load) as parsed:
         counts = F.count("*").alias("read"), F.count("reason").alias("rejected")
-        rows = accepted(parsed.observe(lines, *counts), table)
+        counted = parsed.observe(lines, *counts)
         if staging:
-            staging.write(table, rows)
+            faults = staging.admit(table, counted)
         else:
-            warehouse.append(table.name, rows)
+            warehouse.append(table.name, accepted(counted, table))
+            faults = rejected(parsed)
         lines_read, lines_rejected = lines.get["read"], lines.get["rejected"]
         if lines_rejected:
-            warehouse.append(quarantine_name(table), rejected(parsed))
+            warehouse.append(quarantine_name(table), faults)
     if staging:
         warehouse.append(table.name, staging.read(table))
     logger.info("%s: read %d lines, rejected %d", table.name, lines_read, lines_rejected)

@@ -8,9 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stampcard.sources.avro import read_log_avro, write_log_avro
+from stampcard.sources.avro import read_log_avro, split_into_avro, write_log_avro
 from stampcard.sources.csv_files import read_staged_csv, write_staged_csv
+from stampcard.sources.filesystem import Location
+from stampcard.sources.parsed import accepted, rejected
 from stampcard.sources.schemas import HTTP_LOG, Table
+from stampcard.sources.warehouse import empty_frame
 
 
 def staging_format(table: Table) -> str:
@@ -35,6 +38,16 @@ class StagingArea:
         else:
             write_staged_csv(rows, self.folder(table))
 
+    def admit(self, table: Table, parsed: DataFrame) -> DataFrame:
+        """Make the accepted lines the only content of the table's folder. Returns the rejected."""
+        if staging_format(table) == "csv":
+            self.write(table, accepted(parsed, table))
+            return rejected(parsed)
+        records, faults = split_into_avro(parsed, self.folder(table))
+        self.write(table, empty_frame(self.spark, table.ddl))
+        records.move_to(Location(self.spark, f"{self.folder(table)}/records"))
+        return faults
+
     def read(self, table: Table) -> DataFrame:
         if staging_format(table) == "avro":
             return read_log_avro(self.spark, self.folder(table))

@@ -17,21 +17,26 @@ def latest_event_within(
 ) -> DataFrame:
     """An as-of join within one table: each row that is no event, with ``latest_event``.
 
-    That is the time of the latest event with the same keys, from ``lookback_seconds`` before the
-    row up to the row itself, or null. An event also visits the next block if it reaches into it.
+    That is the time of the latest event with the same non-null keys, from ``lookback_seconds``
+    before the row up to the row itself, or null. Only an hour's latest event leaves its block.
     """
-    now, lookback = F.col(time), seconds(lookback_seconds)
-    width = max(HOUR, 2 * lookback_seconds)
-    reach = F.when(is_event, now + lookback).otherwise(now)
-    blocks = F.sequence(period_number(now, width), period_number(reach, width))
-    so_far = Window.partitionBy(*keys, "_block").orderBy(time)
-    latest = F.col("latest_event")
+    now, block = F.col(time), [*keys, "_block"]
+    event_time, latest = F.when(is_event, now), F.coalesce("_in_block", "_carried")
+    rows = rows.withColumn("_block", period_number(now, HOUR))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(block)
+        .agg(F.max(event_time).alias("_last"), F.bool_or(~is_event).alias("_needed"))
+        .withColumn("_carried", F.max("_last").over(earlier))
+        .where("_needed AND _carried IS NOT NULL")
+        .select(*block, "_carried")
+    )
     return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumn("latest_event", F.max(F.when(is_event, now)).over(so_far))
+        rows.withColumn("_in_block", F.max(event_time).over(Window.partitionBy(block).orderBy(time)))
         .where(~is_event)
-        .withColumn("latest_event", F.when(latest >= now - lookback, latest))
-        .drop("_block")
+        .join(carried.hint("merge"), block, "left")
+        .withColumn("latest_event", F.when(latest >= now - seconds(lookback_seconds), latest))
+        .select(*rows.drop("_block").columns, "latest_event")
     )
 
 

@@ -7,14 +7,15 @@ combine. Only those rows are put in order. With the default gap a user has at mo
 day, however many requests they send.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import HOUR, seconds, slot_start, utc_literal
+from stampcard.functions.times import DAY, HOUR, just_after, seconds, slot_start, utc_literal
 from stampcard.operators.skew import HEAVY_KEY_ROWS, heavy_keys
 from stampcard.sources.scratch import materialize
 
@@ -59,9 +60,23 @@ class TimeFrame:
     start: str | datetime
     end: str | datetime
 
-    def requests_needed(self, requests: DataFrame, gap: Gap) -> DataFrame:
-        """Skip the requests more than one gap before the frame, which cannot change it."""
-        return requests.where(F.col("event_time") >= utc_literal(self.start) - seconds(gap.seconds))
+    def requests_needed(self, read_range: Callable[[Column, Column], DataFrame], gap: Gap) -> DataFrame:
+        """The requests that decide these sessions, from a reader of inclusive ranges of time.
+
+        They begin one gap before the frame. After it, only the users who were active at its end
+        are followed, and only until the last of their sessions has closed.
+        """
+        start, end, pause = utc_literal(self.start), utc_literal(self.end), seconds(gap.seconds)
+        active = read_range(end - pause, end).select("user_id")
+
+        def followed(since: Column, until: Column) -> DataFrame:
+            return read_range(since, until).join(active, "user_id", "left_semi")
+
+        for days in (4**step for step in count()):
+            horizon = end + seconds(days * DAY)
+            runs_on = (F.col("session_start") < end) & (F.col("session_end") + pause > horizon)
+            if sessions(followed(end - pause, horizon), gap).where(runs_on).isEmpty():
+                return read_range(start - pause, end).unionByName(followed(just_after(end), horizon))
 
     def holds_session(self) -> Column:
         begins = F.col("session_start")

@@ -93,13 +93,12 @@ def shared_credit(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) ->
         ids: F.array_distinct(F.array_compact(F.transform(ids, numeric_id)))
         for ids in ("campaigns", "rewards")
     }
+    contents = session_contents(log, gap).withColumns(numeric)
+    viewed = contents.select(*SESSION, F.explode("campaigns").alias("campaign_id"))
     return (
-        session_contents(log, gap)
-        .withColumns(numeric)
-        .select(*SESSION, "campaigns", F.explode("rewards").alias("reward_id"))
+        contents.select(*SESSION, F.explode("rewards").alias("reward_id"))
         .join(mapped_pairs(mapping), "reward_id")
-        .where("array_contains(campaigns, campaign_id)")
-        .drop("campaigns")
+        .join(viewed.hint("merge"), [*SESSION, "campaign_id"], "left_semi")
         .withColumn("sharers", F.count("*").over(Window.partitionBy(*SESSION, "reward_id")))
         .groupBy("campaign_id", "reward_id")
         .agg(
@@ -118,7 +117,7 @@ def campaign_performance(
     gap: Gap = DEFAULT_GAP,
 ) -> DataFrame:
     """Views, sessions, users and driven sessions per campaign, over the sessions of a frame."""
-    touches = session_touches(frame.requests_needed(log, gap), gap).where(frame.holds_session())
+    touches = session_touches(log, gap).where(frame.holds_session())
     names = campaigns.selectExpr("id AS campaign_id", "name AS campaign_name")
     return (
         with_campaigns(touches, mapping)

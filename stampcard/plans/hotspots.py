@@ -4,12 +4,10 @@ Every transaction row counts, whatever its status. A row belongs to the campaign
 provided that campaign exists.
 """
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import LOCAL_ZONE, local_time, utc_literal
+from stampcard.functions.times import LOCAL_ZONE, local_time
 from stampcard.operators.ranking import top_k
 
 HOURS_PER_WEEK = 7 * 24
@@ -38,22 +36,9 @@ def hourly_counts(activity: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def engagement_hotspots(
-    activity: DataFrame,
-    campaign_id: int,
-    start: str | datetime,
-    end: str | datetime,
-    range_zone: str = "UTC",
-    zone: str = LOCAL_ZONE,
-) -> DataFrame:
-    """One campaign's transactions per ``date`` and hour (``time``) of ``zone``, in no order.
-
-    ``start`` and ``end`` are wall-clock times of ``range_zone``, and both are included.
-    """
-    in_range = F.col("updated_at").between(
-        utc_literal(start, range_zone), utc_literal(end, range_zone)
-    )
-    chosen = activity.where((F.col("campaign_id") == campaign_id) & in_range)
+def engagement_hotspots(activity: DataFrame, campaign_id: int, zone: str = LOCAL_ZONE) -> DataFrame:
+    """One campaign's transactions per ``date`` and hour (``time``) of ``zone``, in no order."""
+    chosen = activity.where(F.col("campaign_id") == campaign_id)
     return hourly_counts(chosen, zone).selectExpr(
         "no_of_transactions", "local_date AS date", "local_hour AS time"
     )

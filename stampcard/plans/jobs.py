@@ -4,11 +4,12 @@ Jobs that store tables put them under ``output_dir``, or in a scratch folder if
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stampcard.concurrency import run_concurrently
-from stampcard.functions.times import LOCAL_ZONE, WEEK
+from stampcard.functions.times import LOCAL_ZONE, WEEK, utc_literal
 from stampcard.operators import sessions
 from stampcard.operators.sessions import Gap, TimeFrame
 from stampcard.plans import (
@@ -36,6 +37,10 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).read("http_log")
 
 
+def _mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Warehouse(spark, data_dir).read("campaign_reward_mapping")
+
+
 def _log_and_mapping(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "http_log", "campaign_reward_mapping")
 
@@ -44,6 +49,19 @@ def _transactions_and_rewards(spark: SparkSession, data_dir: str) -> list[DataFr
     return read_tables(spark, data_dir, "reward_transaction", "reward_campaign")
 
 
+def _log_for(spark: SparkSession, data_dir: str, frame: TimeFrame, gap: Gap) -> DataFrame:
+    return frame.requests_needed(partial(Warehouse(spark, data_dir).read_range, "http_log"), gap)
+
+
+def _activity_between(
+    spark: SparkSession, data_dir: str, start: str, end: str, zone: str = "UTC"
+) -> DataFrame:
+    bounds = utc_literal(start, zone), utc_literal(end, zone)
+    in_range = Warehouse(spark, data_dir).read_range("reward_transaction", *bounds)
+    catalog = read_tables(spark, data_dir, "reward_campaign", "campaign")
+    return hotspots.campaign_transactions(in_range, *catalog)
+
+
 def _campaign_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     star = read_tables(spark, data_dir, "reward_transaction", "reward_campaign", "campaign")
     return hotspots.campaign_transactions(*star)
@@ -62,9 +80,7 @@ def engagement_hotspots(
 
     Each call replaces the contents of the ``engagement_hotspots`` table.
     """
-    slots = hotspots.engagement_hotspots(
-        _campaign_activity(spark, data_dir), campaign_id, start, end
-    )
+    slots = hotspots.engagement_hotspots(_activity_between(spark, data_dir, start, end), campaign_id)
     stored = Warehouse.for_output(spark, output_dir).replace("engagement_hotspots", slots)
     return hotspots.busiest_first(stored, top)
 
@@ -79,10 +95,8 @@ def engagement_hotspots_local_range(
     top: int | None = None,
 ) -> DataFrame:
     """Find a campaign's busiest dates and hours within a range given in local time."""
-    slots = hotspots.engagement_hotspots(
-        _campaign_activity(spark, data_dir), campaign_id, start, end, range_zone=zone, zone=zone
-    )
-    return hotspots.busiest_first(slots, top)
+    activity = _activity_between(spark, data_dir, start, end, zone)
+    return hotspots.busiest_first(hotspots.engagement_hotspots(activity, campaign_id, zone), top)
 
 
 def top_hotspots_per_campaign(
@@ -150,7 +164,8 @@ def transaction_fact_table(
     """
     star = read_tables(spark, data_dir, "reward_transaction", "reward_campaign", "campaign")
     named = transactions.with_names(*star)
-    facts, orphans = transactions.facts(named, zone), transactions.orphans(named)
+    facts = transactions.facts(named, zone).hint("rebalance", "week_start")
+    orphans = transactions.orphans(named)
     output = Warehouse.for_output(spark, output_dir)
     writes = {
         "facts": lambda: output.replace("transaction_facts", facts, partition_by=["week_start"]),
@@ -190,8 +205,9 @@ def session_report_time_frame(
     gap_seconds: int = GAP_SECONDS,
 ) -> DataFrame:
     """Report in full the sessions that begin from ``start`` to before ``end`` (UTC)."""
-    tables = _log_and_mapping(spark, data_dir)
-    return session_reports.time_frame_report(*tables, TimeFrame(start, end), Gap(gap_seconds))
+    frame, gap = TimeFrame(start, end), Gap(gap_seconds)
+    log, mapping = _log_for(spark, data_dir, frame, gap), _mapping(spark, data_dir)
+    return session_reports.session_report(log, mapping, gap).where(frame.holds_session())
 
 
 def session_report_all_sessions(
@@ -202,11 +218,24 @@ def session_report_all_sessions(
 
 
 def session_report_view_first(
-    spark: SparkSession, data_dir: str, gap_seconds: int = GAP_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    start: str | None = None,
+    end: str | None = None,
+    gap_seconds: int = GAP_SECONDS,
 ) -> DataFrame:
-    """Report sessions strictly: pauses stay under the gap, and a view must precede its reward."""
+    """Report sessions strictly: pauses stay under the gap, and a view must precede its reward.
+
+    With ``start`` and ``end`` (UTC), only sessions that begin in that frame are reported, in full.
+    """
     gap = Gap(gap_seconds, inclusive=True)
-    return session_reports.view_first_report(*_log_and_mapping(spark, data_dir), gap)
+    if start is None and end is None:
+        return session_reports.view_first_report(*_log_and_mapping(spark, data_dir), gap)
+    if start is None or end is None:
+        raise ValueError("a time frame needs both its start and its end")
+    frame = TimeFrame(start, end)
+    log, mapping = _log_for(spark, data_dir, frame, gap), _mapping(spark, data_dir)
+    return session_reports.view_first_report(log, mapping, gap).where(frame.holds_session())
 
 
 def session_campaign_reward_pairs(
@@ -234,8 +263,10 @@ def campaign_session_performance(
     gap_seconds: int = GAP_SECONDS,
 ) -> DataFrame:
     """Measure each campaign by the sessions that begin from ``start`` to before ``end`` (UTC)."""
-    tables = read_tables(spark, data_dir, "http_log", "campaign_reward_mapping", "campaign")
-    return attribution.campaign_performance(*tables, TimeFrame(start, end), Gap(gap_seconds))
+    frame, gap = TimeFrame(start, end), Gap(gap_seconds)
+    log = _log_for(spark, data_dir, frame, gap)
+    catalog = read_tables(spark, data_dir, "campaign_reward_mapping", "campaign")
+    return attribution.campaign_performance(log, *catalog, frame, gap)
 
 
 def last_view_attribution(

@@ -9,7 +9,6 @@ from stampcard.operators.sessions import (
     DEFAULT_GAP,
     SESSION,
     Gap,
-    TimeFrame,
     activity_runs,
     activity_slots,
     assign_sessions,
@@ -116,15 +115,6 @@ def session_report(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -
     return format_report(sessions.where(HAS_VIEW_AND_ISSUE))
 
 
-def time_frame_report(
-    log: DataFrame, mapping: DataFrame, frame: TimeFrame, gap: Gap = DEFAULT_GAP
-) -> DataFrame:
-    """The session report for the sessions of a time frame, without reading the older log."""
-    return session_report(frame.requests_needed(log, gap), mapping, gap).where(
-        frame.holds_session()
-    )
-
-
 def all_sessions_report(log: DataFrame, mapping: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     """The session report for every session, with its number of requests."""
     return format_report(attributed_sessions(id_runs(log, gap), mapping, gap), "requests")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stampcard.functions.times import HOUR, LOCAL_ZONE, local_date, seconds_between, utc_literal
 from stampcard.operators.median import exact_median
+from stampcard.operators.ranking import greatest_row
 
 FILTER_DIMENSIONS = ("user_tier", "reward_category", "issue_month")
 
@@ -24,16 +25,15 @@ def reward_scorecard(
     A voucher has expired if it is not redeemed and ``expires_at`` is not after ``report_time``.
     Redemptions dated before their issue stay out of the median.
     """
-    vouchers = vouchers.where("reward_id IS NOT NULL")
+    columns = ["reward_id", "user_id", "issued_at", "expires_at", "redeemed_at"]
+    # No column can be pruned from this aggregate, so its three readers share one scan and shuffle.
+    vouchers = greatest_row(vouchers, ["voucher_id"], columns).where("reward_id IS NOT NULL")
     expired = F.isnull("redeemed_at") & (F.col("expires_at") <= utc_literal(report_time))
-    waits = (
-        distinct_vouchers(vouchers, "reward_id", "issued_at", "redeemed_at")
-        .where("redeemed_at >= issued_at")
-        .withColumn("wait", seconds_between("issued_at", "redeemed_at"))
+    waits = vouchers.where("redeemed_at >= issued_at").withColumn(
+        "wait", seconds_between("issued_at", "redeemed_at")
     )
     return (
-        distinct_vouchers(vouchers, "reward_id", "user_id", "expires_at", "redeemed_at")
-        .groupBy("reward_id")
+        vouchers.groupBy("reward_id")
         .agg(
             F.count("*").alias("vouchers"),
             F.count_distinct("user_id").alias("holders"),

@@ -5,10 +5,11 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stampcard.functions.times import time_text
-from stampcard.sources.filesystem import NO_SUCCESS_MARKER
-from stampcard.sources.parsed import accepted, with_verdict
+from stampcard.functions.times import parse_record_time, time_text
+from stampcard.sources.filesystem import NO_SUCCESS_MARKER, Location
+from stampcard.sources.parsed import QUARANTINE_SCHEMA, accepted, rejected, with_verdict
 from stampcard.sources.schemas import HTTP_LOG
+from stampcard.sources.warehouse import empty_frame
 
 # Spark ships this format in its SQL module. Only the short name "avro" needs an extra package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -39,15 +40,41 @@ def read_log_records(spark: SparkSession, folder: str) -> DataFrame:
     return reader.option("recursiveFileLookup", True).load(folder)
 
 
+def split_into_avro(parsed: DataFrame, beside: str) -> tuple[Location, DataFrame]:
+    """In one pass over parsed log lines, write the good ones as Avro and set the others aside.
+
+    Returns a temporary folder of records, ready to be renamed to the folder ``beside`` which it
+    lies, and the ``rejected`` lines. Those travel in the four text fields of a record.
+    """
+    spark, is_good = parsed.sparkSession, F.isnull("reason")
+    work = Location(spark, f"{beside}/..").new_temporary_folder("converting")
+    parsed.select(
+        F.when(is_good, time_text("event_time")).alias("timestamp"),
+        F.when(is_good, F.col("http_method")).otherwise(F.col("reason")).alias("http_method"),
+        F.when(is_good, F.col("http_path")).otherwise(F.col("line")).alias("http_path"),
+        F.when(is_good, F.col("user_id")).otherwise(F.col("file_name")).alias("user_id"),
+        is_good.alias("good"),
+    ).write.save(work, AVRO, "append", "good", avroSchema=RECORD_SCHEMA, **NO_SUCCESS_MARKER)
+    written = Location(spark, work).names()
+    if "good=true" not in written:
+        write_log_avro(empty_frame(spark, HTTP_LOG.ddl), f"{work}/good=true")
+    faults = empty_frame(spark, QUARANTINE_SCHEMA)
+    if "good=false" in written:
+        carried = read_log_records(spark, f"{work}/good=false")
+        faults = rejected(carried.toDF("timestamp", "reason", "line", "file_name"))
+    return Location(spark, f"{work}/good=true"), faults
+
+
 def parse_log_avro(spark: SparkSession, folder: str) -> DataFrame:
     """The records under a folder as parsed lines, rejecting those whose time is unreadable.
 
-    A record without a time is accepted with a null ``event_time``.
+    A time is ``yyyy-MM-dd HH:mm:ss`` in UTC or ISO-8601 with an offset, and loses its fraction. A
+    record without a time is accepted with a null ``event_time``.
     """
     records = read_log_records(spark, folder)
     lines = records.select(
         "*",
-        F.col("timestamp").try_cast("timestamp_ntz").alias("event_time"),
+        parse_record_time(F.col("timestamp")).alias("event_time"),
         F.col("_metadata.file_name").alias("file_name"),
         F.concat_ws(" ", *records.columns).alias("line"),
     )

@@ -8,11 +8,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns with their SQL types, in order, and those that must have a value."""
+    """A table's columns with their SQL types, in order, and those that must have a value.
+
+    A table that grows with time is stored in a folder per UTC date of the column it is ``dated_by``.
+    """
 
     name: str
     columns: dict[str, str]
     required: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -52,6 +56,7 @@ TRANSACTION = Table(
         "reward_campaign_id": "bigint",
     },
     ("id", "status", "updated_at"),
+    dated_by="updated_at",
 )
 MAPPING = Table("campaign_reward_mapping", {"campaign_id": "bigint", "reward_id": "bigint"})
 HTTP_LOG = Table(
@@ -63,6 +68,7 @@ HTTP_LOG = Table(
         "user_id": "string",
     },
     ("event_time", "http_method", "http_path", "user_id"),
+    dated_by="event_time",
 )
 VOUCHER = Table(
     "voucher",
@@ -94,6 +100,11 @@ HOTSPOT_CALL = Table(
     },
     ("call_id",),
 )
+REQUEST_DELAY = Table(
+    "http_log_delay",
+    {**HTTP_LOG.columns, "arrived_at": "timestamp_ntz"},
+    ("event_time", "arrived_at"),
+)
 
 # Raw files that wait to be loaded, one row per line.
 _LINE = {"file_name": "string", "line_no": "bigint", "line": "string"}
@@ -106,7 +117,8 @@ TRANSACTION_LINES = Table("transaction_csv", _LINE, tuple(_LINE))
 LOADED_TABLES = (CAMPAIGN, REWARD, TRANSACTION, MAPPING, HTTP_LOG)
 LINE_TABLES = (LOG_LINES, CATALOG_LINES, TRANSACTION_LINES)
 TABLES = {
-    table.name: table for table in (*LOADED_TABLES, *LINE_TABLES, VOUCHER, RATING, HOTSPOT_CALL)
+    table.name: table
+    for table in (*LOADED_TABLES, *LINE_TABLES, VOUCHER, RATING, HOTSPOT_CALL, REQUEST_DELAY)
 }
 
 # The tables whose primary key is ``id``.

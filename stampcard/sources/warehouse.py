@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stampcard.sources.filesystem import REPLACE_ALL_PARTITIONS, Location
@@ -11,6 +11,7 @@ from stampcard.sources.schemas import TABLES, Table
 from stampcard.sources.scratch import scratch_folder
 
 SUFFIX = ".parquet"
+DATE_PARTITION = "utc_date"
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -62,6 +63,17 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table, with its declared schema if it has one."""
+        rows = self._scan(name)
+        return rows.drop(DATE_PARTITION) if name in TABLES else rows
+
+    def read_range(self, name: str, start: Column, end: Column) -> DataFrame:
+        """A dated table's rows between two times, both included. Other dates are not opened."""
+        rows = self._scan(name).where(F.col(TABLES[name].dated_by).between(start, end))
+        if DATE_PARTITION in rows.columns:
+            rows = rows.where(F.col(DATE_PARTITION).between(start.cast("date"), end.cast("date")))
+        return rows.drop(DATE_PARTITION)
+
+    def _scan(self, name: str) -> DataFrame:
         reader = self.spark.read
         if name in TABLES:
             reader = reader.schema(TABLES[name].ddl)
@@ -70,10 +82,18 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Create a typed, empty table unless it exists."""
         if not self.exists(table.name):
-            empty_frame(self.spark, table.ddl).write.mode("ignore").parquet(self.path(table.name))
+            self.append(table.name, empty_frame(self.spark, table.ddl))
 
     def append(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(name))
+        """Add rows. A dated table is divided by date, unless it exists without that division."""
+        time = TABLES[name].dated_by if name in TABLES else None
+        entries = Location(self.spark, self.path(name)).names(limit=1) if time else []
+        if time and all(entry.startswith(f"{DATE_PARTITION}=") for entry in entries):
+            dated = rows.withColumn(DATE_PARTITION, F.to_date(time))
+            writer = dated.hint("rebalance", DATE_PARTITION).write.partitionBy(DATE_PARTITION)
+        else:
+            writer = rows.write
+        writer.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, created if absent, and read them back."""

@@ -144,6 +144,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "http_log": [tuple(make.maybe(value, 0.02) for value in row) for row in requests],
         "http_log_lines": [*log_lines, ("blank.log", 1, "", ANCHORS[0])],
+        "http_log_delay": [(*row, row[0] + timedelta(days=40)) for row in requests[::7]],
         "campaign": campaigns,
         "reward_campaign": rewards,
         "reward_transaction": transactions,

@@ -51,6 +51,12 @@ def test_conversion_keeps_every_line_as_a_record_or_in_quarantine(spark, log_dir
         convert_log_to_avro(spark, log_dir, str(tmp_path / "avro"))
 
 
+def test_a_log_without_a_good_line_becomes_an_empty_avro_folder(spark, tmp_path):
+    log_dir = write_lines(tmp_path / "logs" / "a.log", "garbage")
+    assert_rows(convert_log_to_avro(spark, log_dir, str(tmp_path / "new" / "avro")), [])
+    assert spark.read.parquet(str(tmp_path / "new" / "avro_quarantine")).count() == 1
+
+
 def test_staged_load_appends_and_reports_on_each_table(spark, log_dir, transaction_dir, tmp_path):
     avro_dir, data_dir = str(tmp_path / "avro"), str(tmp_path / "warehouse")
     convert_log_to_avro(spark, log_dir, avro_dir)

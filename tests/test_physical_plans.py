@@ -10,8 +10,9 @@ from stampcard.recommend import jobs as recommend
 from stampcard.session import temporary_settings
 from stampcard.sources.csv_records import parsed_exports
 from stampcard.sources.log_lines import good_requests
-from stampcard.sources.schemas import MAPPING
+from stampcard.sources.schemas import LOADED_TABLES, MAPPING
 from stampcard.sources.text import read_lines
+from stampcard.sources.warehouse import Warehouse
 from tests.support import write_lines
 
 NO_SMALL_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -59,6 +60,7 @@ def test_no_plan_needs_a_small_table_a_single_task_or_python(spark, awkward, pla
         (reports.engagement_hotspots_local_range, "EqualTo(campaign_id,1)"),
         (reports.weekly_reward_performance, "EqualTo(status,redeemed)"),
         (reports.session_report_time_frame, "GreaterThanOrEqual(event_time,2019-07-31T23:55)"),
+        (reports.session_report_time_frame, "LessThanOrEqual(event_time,2019-09-01T00:00)"),
         (reports.campaign_audience_overlap, "StringStartsWith(http_path,/campaigns/)"),
     ],
 )
@@ -67,6 +69,32 @@ def test_filters_reach_the_scan(spark, awkward, plan_of, job, pushed):
     assert pushed in ", ".join(filters)
 
 
+def test_ranges_open_only_their_own_dates(spark, awkward, plan_of, tmp_path):
+    for table in LOADED_TABLES:
+        Warehouse(spark, str(tmp_path)).append(table.name, Warehouse(spark, awkward).read(table.name))
+    for job, table in (
+        (reports.engagement_hotspots_local_range, "reward_transaction"),
+        (reports.session_report_time_frame, "http_log"),
+        (reports.campaign_session_performance, "http_log"),
+    ):
+        scans = rf"{table}.parquet\], PartitionFilters: \[(.*?)\]"
+        filters = re.findall(scans, plan_of(job(spark, str(tmp_path))))
+        assert filters and all(" >= 2019-0" in text and " <= 2019-0" in text for text in filters)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (reports.reward_scorecard, "voucher", 1),
+        (reports.shared_credit_attribution, "http_log", 1),
+        (reports.last_view_attribution, "http_log", 2),
+    ],
+)
+def test_branches_of_a_plan_share_their_scans(spark, awkward, plan_of, job, table, scans):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert plan_of(job(spark, awkward)).count(f"{table}.parquet") == scans
+
+
 def test_sessions_read_only_users_and_times(spark, awkward, plan_of):
     schemas = re.findall("ReadSchema: (.*)", plan_of(reports.user_sessions(spark, awkward)))
     assert schemas == ["struct<event_time:timestamp_ntz,user_id:string>"]

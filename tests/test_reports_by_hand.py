@@ -6,7 +6,7 @@ import pytest
 
 from stampcard.concurrency import StepsFailed
 from stampcard.plans import dashboard, duckdb_sql, jobs
-from stampcard.quality.jobs import check_shared_accounts
+from stampcard.quality.jobs import check_shared_accounts, voucher_log_reconciliation
 from stampcard.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.support import (
@@ -95,6 +95,97 @@ def test_a_time_frame_never_cuts_a_session(spark, tmp_path):
     assert_rows(report, [("ends after", at(59), at(300), "1", "1", False)])
 
 
+def test_a_session_that_runs_on_for_days_comes_back_whole(spark, tmp_path):
+    last = 299 * 2000
+    log = [view("bot", 0, 1), *(other("bot", 299 * n) for n in range(2000)), issue("bot", last, 7)]
+    log += [issue("bot", last + 300, 8), view("late", 60, 1), issue("late", 61, 7)]
+    data_dir = write_warehouse(tmp_path, http_log=log, campaign_reward_mapping=[(1, 7)])
+    report = jobs.session_report_view_first(spark, data_dir, str(at(0)), str(at(60)))
+    assert_rows(report, [("bot", at(0), at(last), "1", "7", True)])
+
+
+def voucher(number, user, reward, issued, expires=None, redeemed=None, cents=100):
+    times = (None if time is None else at(time) for time in (issued, expires, redeemed))
+    return number, user, "gold", reward, "food", cents, *times
+
+
+def test_funnel_steps_must_come_in_order(spark, tmp_path):
+    log = [view(user, 100, 1) for user in ("looks", "early", "claims", "claims", "redeems")]
+    log += [issue("early", 99, 7), issue("claims", 100, 7), issue("redeems", 9000, "07")]
+    data_dir = write_warehouse(
+        tmp_path,
+        campaign=[(1, "Viewed", None), (2, "Unviewed", None)],
+        campaign_reward_mapping=[(1, 7), (2, 7)],
+        http_log=[*log, issue("looks", 200, 8)],
+        voucher=[
+            voucher(1, "claims", 7, 0, redeemed=99),
+            voucher(2, "redeems", 7, 0, redeemed=9000),
+            voucher(3, "early", 7, 0, redeemed=500),
+        ],
+    )
+    assert_rows(jobs.campaign_funnel(spark, data_dir), [(1, 4, 2, 1), (2, 0, 0, 0)])
+
+
+def test_batched_calls_count_only_the_covered_part_of_an_hour(spark, tmp_path):
+    ranges = [(0, 7200), (1, 7200), (1800, 3599), (7200, 0)]
+    data_dir = write_warehouse(
+        tmp_path,
+        campaign=[(1, "Summer", None)],
+        reward_campaign=[(5, "Tea", at(0), 1)],
+        reward_transaction=[(1, "issued", at(time), 5) for time in (0, 1800, 3600, 3600, 7200)],
+        hotspot_call=[
+            *((n, 1, at(start), at(end)) for n, (start, end) in enumerate(ranges)),
+            (4, None, at(0), at(7200)),
+        ],
+    )
+    day, nothing = date(2019, 8, 5), (0, 0, None, None, 0)
+    expected = [(0, 5, 3, day, 18, 2), (1, 4, 3, day, 19, 2), (2, 1, 1, day, 18, 1)]
+    assert_rows(jobs.hotspot_calls_batch(spark, data_dir), [*expected, (3, *nothing), (4, *nothing)])
+
+
+def test_credit_is_split_among_the_viewed_campaigns_that_contain_a_reward(spark, tmp_path):
+    log = [view("ann", 0, 1), view("ann", 1, "01"), issue("ann", 2, 7), issue("ann", 3, 7)]
+    log += [view("ann", 4, 2), view("ann", 5, 9), view("bob", 0, 1), issue("bob", 1, 7)]
+    data_dir = write_warehouse(
+        tmp_path, http_log=log, campaign_reward_mapping=[(1, 7), (1, 7), (2, 7), (3, 7)]
+    )
+    credits = jobs.shared_credit_attribution(spark, data_dir)
+    assert_rows(credits, [(1, 7, 2, 1, 1.5), (2, 7, 1, 0, 0.5)])
+
+
+def test_longer_gaps_join_sessions_and_with_them_views_and_issues(spark, tmp_path):
+    log = [view("ann", 0, 9), issue("ann", 300, 7), view("ann", 1200, 1)]
+    data_dir = write_warehouse(tmp_path, http_log=log, campaign_reward_mapping=[(1, 7)])
+    expected = [(60, 3, 0, 0, 0.0), (300, 2, 1, 0, 150.0), (900, 1, 1, 1, 1200.0)]
+    assert_rows(jobs.session_gap_sensitivity(spark, data_dir, (60, 300, 900)), expected)
+
+
+def test_a_voucher_is_open_until_the_day_it_closes(spark, tmp_path):
+    day = 86_400
+    vouchers = [
+        *[voucher(1, "ann", 7, 0, expires=9 * day, redeemed=2 * day)] * 2,
+        voucher(2, "ann", 7, day, cents=None),
+        voucher(3, "ann", 8, 3 * day, redeemed=3 * day + 1),
+    ]
+    found = jobs.outstanding_vouchers_daily(spark, write_warehouse(tmp_path, voucher=vouchers))
+    expected = {5: (1, 100), 6: (2, 100), 7: (1, 0), 8: (1, 0)}
+    assert_rows(found, [(date(2019, 8, n), 7, *figures) for n, figures in expected.items()])
+
+
+def test_a_voucher_explains_the_issues_of_the_minute_before_it(spark, tmp_path):
+    data_dir = write_warehouse(
+        tmp_path,
+        http_log=[issue("ann", time, 7) for time in (-1, -1, 0, 60, 61)],
+        voucher=[voucher(1, "ann", 7, 60), *[voucher(2, "ann", 8, 60)] * 2],
+    )
+    expected = [
+        ("issue_without_voucher", "ann", 7, at(-1), 2),
+        ("issue_without_voucher", "ann", 7, at(61), 1),
+        ("voucher_without_issue", "ann", 8, at(60), 1),
+    ]
+    assert_rows(voucher_log_reconciliation(spark, data_dir), expected)
+
+
 def test_hotspots_come_busiest_first_in_local_time(spark, tea_shop):
     assert jobs.engagement_hotspots(spark, tea_shop).collect() == [
         (4, date(2019, 8, 5), 19),

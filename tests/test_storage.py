@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from stampcard.concurrency import StepsFailed, run_concurrently
 from stampcard.session import temporary_settings
-from stampcard.sources.schemas import CAMPAIGN
+from stampcard.sources.schemas import CAMPAIGN, HTTP_LOG
 from stampcard.sources.scratch import materialize
-from stampcard.sources.versioned import Layout, VersionedTable
+from stampcard.sources.versioned import MAX_FOLDERS, Layout, RevisedTable, VersionedTable
 from stampcard.sources.warehouse import Warehouse
-from tests.support import assert_rows, failing, frame
+from tests.support import assert_rows, failing, frame, other
 
 SCHEMA = "id bigint, day bigint"
 
@@ -70,6 +70,41 @@ def test_an_upsert_rewrites_only_partitions_with_a_changed_key(spark, open_table
     assert table.folders["1"] == first_day
 
 
+def test_folders_stay_few_over_many_revisions_and_the_large_one_stays(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), SCHEMA, Layout("signs", F.expr("id >= 0")))
+    table.revise(table.current(), spark.range(20_000).selectExpr("id", "0L AS day"))
+    (large,) = table.folders["true"]
+    for day in range(1, 2 * MAX_FOLDERS + 2):
+        old = table.pick(["true"], lambda rows: rows.where("id = 3"))
+        table.revise(old, frame(spark, [(3, day)], SCHEMA), batch_id=day)
+        assert len(table.folders["true"]) <= MAX_FOLDERS and large in table.folders["true"]
+    table.expire(kept_releases=1)
+    assert table.unused_folders() == []
+    assert len(list((tmp_path / "releases").glob("*.json"))) == 1
+    assert_rows(table.current().where("id BETWEEN 2 AND 3"), [(2, 0), (3, day)])
+
+
+def test_a_writer_removes_only_what_it_wrote_itself(spark, open_table):
+    table = open_table()
+    for day in (3, 4):
+        table.replace(frame(spark, [(day, day)], SCHEMA))
+    table.expire(kept_releases=1)
+    assert sorted(Path(folder).name for folder in table.unused_folders()) == ["part=1", "part=2"]
+
+
+@pytest.mark.parametrize("is_divided", [True, False])
+def test_appending_keeps_a_log_divided_by_date_or_undivided(spark, tmp_path, is_divided):
+    warehouse, requests = Warehouse(spark, str(tmp_path)), [other("ann", 0), (None,) * 4]
+    rows = frame(spark, requests, HTTP_LOG)
+    if is_divided:
+        warehouse.append("http_log", rows)
+    else:
+        rows.write.parquet(warehouse.path("http_log"))
+    warehouse.append("http_log", rows)
+    assert_rows(warehouse.read("http_log"), requests * 2)
+    assert (tmp_path / "http_log.parquet" / "utc_date=2019-08-05").exists() == is_divided
+
+
 def test_creating_a_table_again_keeps_its_rows(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.create(CAMPAIGN)
