@@ -1,65 +1,81 @@
-"""The chance that a walk on an absorbing Markov chain ends in success."""
+"""The chance that a walk on an absorbing Markov chain ends in success.
+
+Each pass does two things. It bypasses states with few successors, which shortens long thin paths
+by a constant factor. And it lengthens all walks by some steps, which settles the well-connected
+rest. So the number of passes follows the logarithm of the longest path.
+"""
+
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stampcard.sources.scratch import materialize
 
-# Up to these sizes the chain is one linear system of at most 130 MB, solved directly.
-MAX_DIRECT_STATES = 4_000
-MAX_DIRECT_MOVES = 2_000_000
-
 TOLERANCE = 1e-11
 STEPS_PER_PASS = 4
+FEW_SUCCESSORS = 3
 
 
-def success_chance(moves: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
-    """Each ``state`` with the ``chance`` that a walk from it ends in success.
+def _shares(moves: DataFrame, seed: int) -> DataFrame:
+    """The moves with their ``share`` of their state's, and whether to ``bypass`` that state.
 
-    ``moves`` is a materialized table of ``state``, ``next_state``, ``success`` and ``moves``, the
-    number of times that move was seen. A null ``next_state`` ends the walk, well if ``success``.
-    Every state must be able to reach an end. A chain that is measured to be small is solved
-    exactly, and any other by iteration across the cluster.
+    A state with several successors is bypassed only if it draws a lower lot than all of them, so
+    that two neighbours do not multiply each other's moves.
     """
-    size, states = moves.agg(F.count("*"), F.count_distinct("state")).first()
-    if states <= max_direct_states and size <= MAX_DIRECT_MOVES:
-        return _solve_directly(moves)
-    return _solve_by_iteration(moves)
+    onward = F.when(F.isnotnull("next_state"), F.xxhash64("next_state", F.lit(seed)))
+    wins = F.xxhash64("state", F.lit(seed)) < F.min(onward)
+    bypass = (F.count(onward) <= 1) | ((F.count(onward) <= FEW_SUCCESSORS) & wins)
+    states = moves.groupBy("state").agg(F.sum("moves").alias("total"), bypass.alias("bypass"))
+    return materialize(
+        moves.join(states, "state").selectExpr(
+            "state", "next_state", "success", "moves / total AS share", "bypass"
+        )
+    )
+
 
+def _bypassed(shares: DataFrame) -> DataFrame:
+    """Moves with the same outcomes, where those into a bypassed state go on to its successors."""
+    beyond = shares.where("bypass").selectExpr("state AS next_state", "struct(*) AS beyond")
+    return (
+        shares.join(beyond, "next_state", "left")
+        .selectExpr(
+            "state",
+            "IF(beyond IS NULL, next_state, beyond.next_state) AS next_state",
+            "coalesce(beyond.success, success) AS success",
+            "share * coalesce(beyond.share, 1) AS moves",
+        )
+        .where("next_state IS DISTINCT FROM state AND moves > 0")
+        .groupBy("state", "next_state", "success")
+        .agg(F.sum("moves").alias("moves"))
+    )
 
-def _solve_directly(moves: DataFrame) -> DataFrame:
-    table = moves.selectExpr(
-        "state",
-        "coalesce(next_state, state) AS next_state",
-        "moves",
-        "IF(next_state IS NULL, 0L, moves) AS onward",
-        "IF(success, moves, 0L) AS successes",
-    ).toArrow()
-    column = {name: table[name].to_numpy() for name in table.column_names}
-    states, source = np.unique(column["state"], return_inverse=True)
-    target = np.searchsorted(states, column["next_state"])
-    system = np.diag(np.bincount(source, column["moves"]).astype(float))
-    np.subtract.at(system, (source, target), column["onward"])
-    chance = np.linalg.solve(system, np.bincount(source, column["successes"])).clip(0, 1)
-    return moves.sparkSession.createDataFrame(pa.table({"state": states, "chance": chance}))
 
+def _one_step_longer(walks: DataFrame, shares: DataFrame) -> DataFrame:
+    return (
+        shares.join(walks.withColumnRenamed("state", "next_state"), "next_state", "left")
+        .groupBy("state")
+        .agg(
+            F.expr("sum(share * coalesce(chance, IF(success, 1D, 0D))) AS chance"),
+            F.expr("sum(share * coalesce(under_way, 0D)) AS under_way"),
+        )
+    )
 
-def _solve_by_iteration(moves: DataFrame) -> DataFrame:
-    """Lengthen the walks until the chance of still being under way, the error, is negligible."""
-    totals = moves.groupBy("state").agg(F.sum("moves").alias("total"))
-    shares = materialize(moves.join(totals, "state").selectExpr("*", "moves / total AS share"))
-    walks = totals.selectExpr("state", "0D AS chance", "1D AS under_way")
-    while not walks.where(F.col("under_way") > TOLERANCE).isEmpty():
+
+def success_chance(moves: DataFrame) -> DataFrame:
+    """Each ``state`` with the ``chance`` that a walk from it ends in success.
+
+    ``moves`` is a materialized table of ``state``, ``next_state``, ``success`` and ``moves``, the
+    number of times that move was seen. A null ``next_state`` ends the walk, well if ``success``.
+    Every state must be able to reach an end. The error is at most the chance of still being
+    ``under_way``, which is brought below ``TOLERANCE``.
+    """
+    walks = moves.selectExpr("state", "0D AS chance", "1D AS under_way").distinct()
+    for seed in count():
+        shares = _shares(moves, seed)
         for _ in range(STEPS_PER_PASS):
-            walks = (
-                shares.join(walks.withColumnRenamed("state", "next_state"), "next_state", "left")
-                .groupBy("state")
-                .agg(
-                    F.expr("sum(share * coalesce(chance, IF(success, 1D, 0D))) AS chance"),
-                    F.expr("sum(share * coalesce(under_way, 0D)) AS under_way"),
-                )
-            )
+            walks = _one_step_longer(walks, shares)
         walks = materialize(walks)
-    return walks.select("state", "chance")
+        if walks.where(F.col("under_way") > TOLERANCE).isEmpty():
+            return walks.select("state", F.least("chance", F.lit(1.0)).alias("chance"))
+        moves = _bypassed(shares)

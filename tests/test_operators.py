@@ -138,8 +138,7 @@ def test_components_join_long_chains_stars_and_loners(spark):
     assert_rows(connected_components(frame(spark, edges * 2, "a bigint, b bigint")), expected)
 
 
-@pytest.mark.parametrize("max_direct_states", [0, 100])
-def test_success_chance_is_the_same_solved_or_iterated(spark, max_direct_states):
+def test_success_chance_follows_walks_around_a_cycle(spark):
     success, away = brute_force.SUCCESS, brute_force.EXIT
     moves = Counter({(1, 2): 1, (2, 1): 2, (2, 3): 1})
     moves.update({(1, success): 30, (2, away): 40, (3, away): 1})
@@ -149,7 +148,20 @@ def test_success_chance_is_the_same_solved_or_iterated(spark, max_direct_states)
     ]
     table = frame(spark, rows, "state bigint, next_state bigint, success boolean, moves bigint")
     expected = brute_force.success_chances(moves).items()
-    assert_rows(success_chance(table, max_direct_states), expected)
+    assert_rows(success_chance(table), expected)
+
+
+def test_long_paths_take_few_passes(spark):
+    one_way = [(n, n + 1 if n < 4000 else None, n == 4000, 1) for n in range(4001)]
+    # A walk that steps left or right at random wins in proportion to where it starts.
+    to_and_fro = [
+        (-n, -step if 0 < step < 40 else None, step == 40, 1)
+        for n in range(1, 40)
+        for step in (n - 1, n + 1)
+    ]
+    schema = "state bigint, next_state bigint, success boolean, moves bigint"
+    expected = [(n, 1.0) for n in range(4001)] + [(-n, n / 40) for n in range(1, 40)]
+    assert_rows(success_chance(frame(spark, one_way + to_and_fro, schema)), expected)
 
 
 def random_baskets(users: int) -> dict[str, list[int]]:
