@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stampcard.functions.times import utc_literal
+from stampcard.operators.sessions import identified
 from stampcard.recommend import backtest, bundles, lookalikes, segments, similarity, walk
 from stampcard.recommend.holdings import holdings
 from stampcard.recommend.ratings import RatingModel, latest_ratings
 from stampcard.recommend.registry import ModelRegistry
+from stampcard.recommend.taste_versions import TasteVersions
 from stampcard.recommend.tastes import TasteModel
 from stampcard.sources.scratch import materialize
 from stampcard.sources.warehouse import Warehouse, read_tables
@@ -26,6 +28,10 @@ def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings(Warehouse(spark, data_dir).read("voucher"))
 
 
+def _taste_versions(spark: SparkSession, output_dir: str | None) -> TasteVersions:
+    return TasteVersions(spark, Warehouse.for_output(spark, output_dir).folder("taste_model"))
+
+
 def _store_lists(output: Warehouse, name: str, lists: DataFrame, owner: str) -> DataFrame:
     """Store ranked lists sorted by their owner, so that a lookup skips most of each file."""
     return output.replace(name, lists.sortWithinPartitions(owner, "place"))
@@ -88,11 +94,40 @@ def recommend_rewards(
     top: int = 10,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Learn users' tastes from their vouchers, and store new rewards to recommend to each."""
+    """Learn users' tastes from their vouchers, and publish new rewards to recommend to each."""
+    versions = _taste_versions(spark, output_dir)
+    versions.publish(Warehouse(spark, data_dir).read("voucher"), cutoff, top)
+    return versions.lists().drop("version")
+
+
+def taste_model_retrain(
+    spark: SparkSession, data_dir: str, output_dir: str, cutoff: str, top: int = 10
+) -> DataFrame:
+    """Add newer vouchers to the taste model's training data, and switch to the retrained lists.
+
+    Until the run has finished, lookups get the previous lists. A finished cutoff is skipped.
+    """
+    versions = _taste_versions(spark, output_dir)
+    versions.retrain(Warehouse(spark, data_dir).read("voucher"), date.fromisoformat(cutoff), top)
+    return versions.lists()
+
+
+def first_reward_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = CUTOFF,
+    top: int = 10,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store rewards for the users who hold none yet, going by the campaigns that they viewed."""
+    log, vouchers, mapping = read_tables(
+        spark, data_dir, "http_log", "voucher", "campaign_reward_mapping"
+    )
     output = Warehouse.for_output(spark, output_dir)
-    store = Warehouse(spark, output.folder("taste_model"))
-    model = TasteModel.train(Warehouse(spark, data_dir).read("voucher"), cutoff, store)
-    return _store_lists(output, "recommendations", model.recommend(top), "user_id")
+    model = TasteModel.train(vouchers, cutoff, Warehouse(spark, output.folder("newcomer_model")))
+    browsing = identified(log).where(F.col("event_time") < utc_literal(cutoff))
+    lists = model.recommend_to_newcomers(browsing, mapping, top)
+    return _store_lists(output, "first_reward_recommendations", lists, "user_id")
 
 
 def taste_model_backtest(
@@ -105,10 +140,16 @@ def taste_model_backtest(
 
 
 def recommendations_for_user(
-    spark: SparkSession, output_dir: str, user_id: str, table: str = "recommendations"
+    spark: SparkSession, output_dir: str, user_id: str, table: str | None = None
 ) -> DataFrame:
-    """Look up one user's list among the stored recommendations."""
-    lists = Warehouse(spark, output_dir).read(table)
+    """Look up one user's list from the taste model in use, or from the ``table`` of another job.
+
+    Those tables are ``item_based_recommendations`` and ``first_reward_recommendations``.
+    """
+    if table:
+        lists = Warehouse(spark, output_dir).read(table)
+    else:
+        lists = _taste_versions(spark, output_dir).lists().drop("version")
     return lists.where(F.col("user_id") == user_id).orderBy("place")
 
 

@@ -1,94 +1,90 @@
 """For each user, another who holds at least half of the rewards that the two have between them.
 
-Users are put into buckets whose members are likely to be alike. Members are not compared with
-each other, which would be quadratic in a bucket of popular rewards. Each is compared with the
-bucket's anchor alone: the member with the fewest rewards, who dilutes the overlap least.
-
-A small basket enters a bucket for each subset of at least half its rewards. Two lookalikes meet
-in the bucket of their common rewards, where the anchor is at least as good a partner, so among
-small baskets nobody is missed. Pairs with a larger basket meet in MinHash buckets, and can be
-missed by chance. Every returned pair is verified exactly.
+Users with the same basket are each other's lookalikes. The distinct baskets are then sorted in many
+ways, each by a class of sizes and then by a MinHash signature (an LSH forest: Bawa et al., 2005).
+A basket is compared only with its neighbours, which share the longest start of its signature. So the
+work is linear however crowded the popular rewards are. A partner can be missed by chance, but every
+returned pair is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampcard.operators.ranking import greatest_row
-from stampcard.operators.skew import spread
+from stampcard.operators.skew import shuffle_width, spread
 from stampcard.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.5
-SMALL_BASKET = 7
-
-# A pair at the threshold shares at least one of these buckets with a chance of 98.6%.
-BANDS = 32
-HASHES_PER_BAND = 3
 
-HANDLE_HASH_BITS = 40
+ORDERS = 80
+SIGNATURE_LENGTH = 8
+NEIGHBOURS = 2
 
+# In turn, an order's classes span so many doublings of size. Their edges shift from order to order.
+CLASS_WIDTHS = (2.0, 3.0, 2.0, 0.5)
 
-def _baskets(holdings: DataFrame, min_rewards: int) -> DataFrame:
-    """Each user's rewards, with a number that stands for the user and sorts by basket size."""
-    user_hash = f"shiftrightunsigned(xxhash64(user_id), {64 - HANDLE_HASH_BITS})"
-    return (
-        holdings.groupBy("user_id")
-        .agg(F.collect_list("reward_id").alias("rewards"), F.count("*").alias("size"))
-        .where(F.col("size") >= min_rewards)
-        .selectExpr("*", f"shiftleft(size, {HANDLE_HASH_BITS}) | {user_hash} AS handle")
-    )
+SORT_KEY = ("order", "size_class", "signature", "user_id")
 
 
-def _subset_buckets(baskets: DataFrame) -> DataFrame:
-    members = (
-        f"IF(getbit(subset, {place}) = 1, xxhash64(rewards[{place}]), 0L)"
-        for place in range(SMALL_BASKET)
-    )
+def _in_every_order(baskets: DataFrame) -> DataFrame:
+    """Each basket once per order, with its place there. Folding its rewards needs no shuffle."""
+    hashes = (F.hash(F.xxhash64("reward", "order", F.lit(row))) for row in range(SIGNATURE_LENGTH))
+    width = F.lit(list(CLASS_WIDTHS))[F.col("order") % len(CLASS_WIDTHS)]
+    size_class = F.floor(F.log2(F.count("*")) / width + F.col("order") / ORDERS)
     return (
-        baskets.where(F.col("size") <= SMALL_BASKET)
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, int(size)) - 1)) AS subset")
-        .where(F.bit_count("subset") >= F.col("size") * MIN_SIMILARITY)
-        .selectExpr("handle", f"{' ^ '.join(members)} AS bucket")
+        spread(baskets, "user_id")
+        .withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
+        .select("user_id", "order", F.explode("rewards").alias("reward"))
+        .groupBy("user_id", "order")
+        .agg(size_class.alias("size_class"), F.array(*map(F.min, hashes)).alias("signature"))
     )
 
 
-def _minhash_buckets(baskets: DataFrame) -> DataFrame:
-    """One bucket per basket and band. Baskets that are partitioned by handle need no shuffle."""
-    minima = [F.min(F.xxhash64("reward", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
+def _neighbours(baskets: DataFrame) -> DataFrame:
+    """Pairs that are close in some order. Range partitioning cuts a large bucket into pieces."""
+    in_piece = Window.partitionBy("piece", "order", F.col("signature")[0]).orderBy(*SORT_KEY)
+    following = [F.lead("user_id", step + 1).over(in_piece) for step in range(NEIGHBOURS)]
     return (
-        baskets.where(F.col("size") >= (SMALL_BASKET + 1) * MIN_SIMILARITY)
-        .selectExpr("handle", "rewards", f"explode(sequence(1, {BANDS})) AS band")
-        .selectExpr("handle", "band", "explode(rewards) AS reward")
-        .groupBy("handle", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        _in_every_order(baskets)
+        .repartitionByRange(shuffle_width(baskets), *SORT_KEY)
+        .withColumn("piece", F.spark_partition_id())
+        .select("user_id", F.array_compact(F.array(*following)).alias("others"))
+        .select("user_id", F.explode("others").alias("other"))
+        .selectExpr("least(user_id, other) AS user_id", "greatest(user_id, other) AS other")
+        .distinct()
     )
 
 
 def lookalike_users(holdings: DataFrame, min_rewards: int) -> DataFrame:
     """At most one lookalike per user, among the users who hold at least ``min_rewards``."""
-    baskets = materialize(_baskets(holdings, min_rewards))
-    spread_out = spread(baskets, "handle")
-    members = _subset_buckets(spread_out).union(_minhash_buckets(spread_out))
-    anchors = materialize(
-        members.groupBy("bucket")
-        .agg(F.min("handle").alias("anchor"), F.count("*").alias("members"))
-        .where("members > 1")
-        .drop("members")
+    baskets = materialize(
+        holdings.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("reward_id")).alias("rewards"))
+        .where(F.size("rewards") >= min_rewards)
     )
-    matches = (
-        members.join(anchors, "bucket")
-        .where("handle <> anchor")
-        .select("handle", "anchor")
-        .distinct()
-        .join(baskets, "handle")
-        .join(baskets.toDF("other_id", "other_rewards", "other_size", "anchor"), "anchor")
-        .selectExpr("*", "bigint(size(array_intersect(rewards, other_rewards))) AS shared_rewards")
+    owners = materialize(
+        baskets.groupBy("rewards").agg(
+            F.min("user_id").alias("first"), F.max("user_id").alias("last")
+        )
+    )
+    twins = baskets.join(owners.where("first <> last"), "rewards").selectExpr(
+        "user_id",
+        "IF(user_id = first, last, first) AS lookalike_user_id",
+        "bigint(size(rewards)) AS shared_rewards",
+        "1D AS similarity",
+    )
+    distinct = owners.selectExpr("first AS user_id", "rewards")
+    alike = (
+        _neighbours(distinct)
+        .join(distinct, "user_id")
+        .join(distinct.toDF("other", "theirs"), "other")
+        .selectExpr("*", "bigint(size(array_intersect(rewards, theirs))) AS shared_rewards")
         .selectExpr(
-            "stack(2, user_id, other_id, other_id, user_id) AS (user_id, lookalike_user_id)",
+            "stack(2, user_id, other, other, user_id) AS (user_id, lookalike_user_id)",
             "shared_rewards",
-            "shared_rewards / (size + other_size - shared_rewards) AS similarity",
+            "shared_rewards / (size(rewards) + size(theirs) - shared_rewards) AS similarity",
         )
         .where(F.col("similarity") >= MIN_SIMILARITY)
     )
-    best = greatest_row(matches, ["user_id"], ["similarity", "shared_rewards", "lookalike_user_id"])
-    return best.select("user_id", "lookalike_user_id", "shared_rewards", "similarity")
+    order = ["similarity", "shared_rewards", "lookalike_user_id"]
+    return greatest_row(twins.unionByName(alike), ["user_id"], order).select(twins.columns)

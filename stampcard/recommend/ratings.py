@@ -1,16 +1,16 @@
 """Predicting ratings: the mean, a bias per reward and per user, and latent factors for the rest."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampcard.concurrency import run_concurrently
 from stampcard.operators.ranking import greatest_row
 from stampcard.sources.scratch import materialize
-from stampcard.sources.warehouse import Warehouse, empty_frame, small_frame
+from stampcard.sources.warehouse import Warehouse, small_frame
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
@@ -21,38 +21,50 @@ FACTORS = 8
 ITERATIONS = 5
 REGULARIZATION = 0.12
 
-# ALS keeps a block in memory and all ratings of an item in one block. A reward with more ratings
-# than a block should hold is trained as several items, each with a part of its raters.
-RATINGS_PER_BLOCK = 100_000
-MAX_BLOCKS = 2_000
-
-FACTOR_SCHEMA = "id int, features array<float>"
-
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per user and reward: the latest, then the highest rating."""
     return greatest_row(ratings, ["user_id", "reward_id"], ["rated_at", "rating"])
 
 
-def _numbered(rows: DataFrame, keys: list[str], partitions: int, name: str) -> DataFrame:
-    """Give rows the small distinct integers that ALS needs, without sorting them globally."""
-    row_in_partition = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-    number = f"int(({row_in_partition}) * {partitions} + spark_partition_id()) AS {name}"
-    return materialize(
-        rows.repartition(partitions, *keys).sortWithinPartitions(*keys).selectExpr("*", number)
-    )
+def _best_factors(fixed: Column, target: Column) -> Column:
+    """An aggregate: the factors whose products with ``fixed`` come closest to ``target``.
+
+    The normal equations are plain sums, so tasks add up their own rows of a popular reward.
+    """
+    rows, columns = np.triu_indices(FACTORS)
+
+    @F.arrow_udf("array<double>")
+    def solve(sums: pa.Array, counts: pa.Array) -> pa.Array:
+        sums = sums.flatten().to_numpy().reshape(len(counts), -1)
+        gram = np.empty((len(counts), FACTORS, FACTORS))
+        gram[:, rows, columns] = gram[:, columns, rows] = sums[:, FACTORS:]
+        gram += REGULARIZATION * counts.to_numpy()[:, None, None] * np.eye(FACTORS)
+        factors = np.linalg.solve(gram, sums[:, :FACTORS, None]).ravel()
+        return pa.FixedSizeListArray.from_arrays(factors, FACTORS).cast(pa.list_(pa.float64()))
+
+    moments = [F.sum(fixed[i] * target) for i in range(FACTORS)]
+    moments += [F.sum(fixed[int(i)] * fixed[int(j)]) for i, j in zip(rows, columns, strict=True)]
+    return solve(F.array(*moments), F.count("*"))
+
 
+def _factorize(residuals: DataFrame, rewards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alternating least squares: the ``factors`` of each user and of each reward."""
+    best = _best_factors(F.col("factors"), F.col("rating")).alias("factors")
+    at_random = [F.xxhash64("reward_id", F.lit(place)) / 2.0**64 for place in range(FACTORS)]
+    rewards = rewards.select("reward_id", F.array(*at_random).alias("factors"))
+    for _ in range(ITERATIONS):
+        users = materialize(residuals.join(rewards, "reward_id").groupBy("user_id").agg(best))
+        rewards = materialize(residuals.join(users, "user_id").groupBy("reward_id").agg(best))
+    return users, rewards
 
-def _factorize(residuals: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
-    model = ALS(
-        rank=FACTORS,
-        maxIter=ITERATIONS,
-        regParam=REGULARIZATION,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=1,
-    ).fit(residuals)
-    return model.userFactors, model.itemFactors
+
+def _without_bias(ratings: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The damped mean rating per ``key`` as its ``bias``, and the ratings less that."""
+    bias = F.sum("rating") / (F.count("*") + BIAS_DAMPING)
+    biases = materialize(ratings.groupBy(key).agg(bias.alias("bias")))
+    rest = ratings.join(biases, key).withColumn("rating", F.col("rating") - F.col("bias"))
+    return biases, rest.drop("bias")
 
 
 @dataclass(frozen=True)
@@ -69,38 +81,13 @@ class RatingModel:
         spark = store.spark
         count, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
         mean = mean if count else (LOWEST_RATING + HIGHEST_RATING) / 2
-        blocks = min(max(math.ceil(count / RATINGS_PER_BLOCK), 1), MAX_BLOCKS)
-        bias = F.sum("rating") / (F.count("*") + BIAS_DAMPING)
-
         ratings = ratings.select("user_id", "reward_id", (F.col("rating") - mean).alias("rating"))
-        parts = (
-            ratings.groupBy("reward_id")
-            .agg(bias.alias("reward_bias"), F.ceil(F.count("*") / RATINGS_PER_BLOCK).alias("parts"))
-            .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        )
-        items = _numbered(parts, ["reward_id", "part"], blocks, "item")
-        ratings = ratings.join(items.where("part = 0"), "reward_id").selectExpr(
-            "user_id",
-            "reward_id",
-            "pmod(xxhash64(user_id), parts) AS part",
-            "rating - reward_bias AS rating",
-        )
-        raters = ratings.groupBy("user_id").agg(bias.alias("user_bias"))
-        raters = _numbered(raters, ["user_id"], blocks, "user")
-        residuals = (
-            ratings.join(items, ["reward_id", "part"])
-            .join(raters, "user_id")
-            .select(raters["user"], "item", (F.col("rating") - F.col("user_bias")).alias("rating"))
-        )
-
-        no_factors = empty_frame(spark, FACTOR_SCHEMA)
-        of_users, of_items = _factorize(residuals, blocks) if count else (no_factors, no_factors)
-        users = raters.join(of_users.toDF("user", "user_factors"), "user").drop("user")
-        averaged = F.array(*[F.expr(f"avg(features[{place}])") for place in range(FACTORS)])
-        rewards = (
-            items.join(of_items.toDF("item", "features"), "item")
-            .groupBy("reward_id", "reward_bias")
-            .agg(averaged.alias("reward_factors"))
+        reward_biases, ratings = _without_bias(ratings, "reward_id")
+        user_biases, ratings = _without_bias(ratings, "user_id")
+        users, rewards = _factorize(materialize(ratings), reward_biases)
+        users = user_biases.join(users, "user_id").toDF("user_id", "user_bias", "user_factors")
+        rewards = reward_biases.join(rewards, "reward_id").toDF(
+            "reward_id", "reward_bias", "reward_factors"
         )
         saves = {
             "users": lambda: store.replace("users", users),

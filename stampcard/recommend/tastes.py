@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampcard.concurrency import run_concurrently
+from stampcard.functions.requests import viewed_campaign
 from stampcard.functions.times import DAY, seconds_between, utc_literal
 from stampcard.operators.ranking import greatest_row, rank_all, top_k
 from stampcard.operators.skew import spread
@@ -145,6 +146,36 @@ class TasteModel:
         score = F.expr("own_weight * share + general_weight * general_share")
         return _best_new(offers, score, self.holdings, "user_id", "reward_id", k)
 
+    def recommend_to_newcomers(self, requests: DataFrame, mapping: DataFrame, k: int) -> DataFrame:
+        """The ``k`` likeliest first rewards of each user who has ``requests`` but holds nothing.
+
+        Every campaign that a user viewed speaks for its main category as one held reward would.
+        """
+        user = Window.partitionBy("user_id")
+        evidence = F.sum("viewed").over(user) + PRIOR_REWARDS
+        newcomers = (
+            requests.select("user_id", viewed_campaign().alias("campaign_id"))
+            .distinct()
+            .join(self.users, "user_id", "left_anti")
+            .join(self._main_shelves(mapped_pairs(mapping)), "campaign_id", "left")
+            .transform(_with_general_shelf)
+            .where("shelf IS NOT NULL")
+            .groupBy("user_id", "shelf")
+            .agg(F.count_if(F.col("shelf") != GENERAL).alias("viewed"), F.lit(0).alias("held"))
+            .withColumn("own_weight", F.col("viewed") / evidence)
+            .withColumn("general_weight", PRIOR_REWARDS / evidence)
+        )
+        return TasteModel(self.holdings.limit(0), newcomers, self.rewards).recommend(k)
+
+    def _main_shelves(self, pairs: DataFrame) -> DataFrame:
+        """Each campaign's most held category, with the shares of its rewards in that category."""
+        stock = (
+            pairs.join(self.rewards.where(F.col("shelf") != GENERAL), "reward_id")
+            .groupBy("campaign_id", "shelf")
+            .agg(F.sum("share").alias("share"), F.sum("general_share").alias("general_share"))
+        )
+        return top_k(stock, 1, ["campaign_id"], [F.desc("general_share"), "shelf"])
+
     def audiences(self, mapping: DataFrame, size: int) -> DataFrame:
         """For each campaign with a held reward, the likeliest takers among those who hold none.
 
@@ -159,16 +190,11 @@ class TasteModel:
         )
         queues = rank_all(appetites, ["shelf"], [F.desc("appetite"), "user_id"])
 
-        stock = (
-            pairs.join(self.rewards.where(F.col("shelf") != GENERAL), "reward_id")
-            .groupBy("campaign_id", "shelf")
-            .agg(F.sum("share").alias("share"), F.sum("general_share").alias("general_share"))
-        )
         depths = customers.groupBy("campaign_id").agg(
             (F.count_distinct("user_id") + size).alias("depth")
         )
         wishes = materialize(
-            top_k(stock, 1, ["campaign_id"], [F.desc("general_share"), "shelf"])
+            self._main_shelves(pairs)
             .join(depths, "campaign_id")
             .selectExpr(
                 "campaign_id",

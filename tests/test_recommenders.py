@@ -2,23 +2,34 @@
 
 import math
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from stampcard.plans.duckdb_sql import sessions_of
-from stampcard.recommend import jobs, ratings
-from stampcard.recommend.duckdb_sql import POPULAR_REWARDS_BACKTEST
+from stampcard.recommend import jobs
+from stampcard.recommend.duckdb_sql import POPULAR_REWARDS_BACKTEST, RELATED_REWARDS_WALK
+from stampcard.recommend.holdings import holdings
 from stampcard.recommend.lookalikes import lookalike_users
 from stampcard.recommend.registry import ModelRegistry
 from stampcard.recommend.segments import assign_segments
-from stampcard.recommend.tastes import TasteModel
+from stampcard.recommend.taste_versions import TasteVersions
+from stampcard.recommend.walk import walk_scores
 from stampcard.sources.warehouse import Warehouse
 from tests.brute_force import grouped
-from tests.support import assert_rows, failing, frame, rows_of, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    failing,
+    frame,
+    rows_of,
+    sample_warehouse,
+    sql_rows,
+)
 
 HOLDINGS = """
 SELECT DISTINCT user_id, reward_id FROM voucher WHERE user_id IS NOT NULL AND reward_id IS NOT NULL
@@ -91,7 +102,7 @@ def test_every_user_gets_ten_rewards_they_do_not_hold(spark, data_dir):
 
 def test_saved_model_gives_the_best_scores_of_the_whole_catalog(spark, awkward, tmp_path):
     stored = jobs.recommend_rewards(spark, awkward, top=3, output_dir=str(tmp_path))
-    model = TasteModel.load(Warehouse(spark, str(tmp_path / "taste_model")))
+    model = TasteVersions(spark, str(tmp_path / "taste_model")).model()
     held, _ = held_and_later(awkward)
     scores = defaultdict(lambda: defaultdict(float))
     for row in model.users.join(model.rewards, "shelf").collect():
@@ -108,6 +119,58 @@ def test_saved_model_gives_the_best_scores_of_the_whole_catalog(spark, awkward,
     assert_rows(one_list, [row for row in expected if row[0] == "ann"])
 
 
+def test_a_stopped_run_leaves_the_previous_lists_in_use(spark, awkward, tmp_path, monkeypatch):
+    def retrain(cutoff):
+        return jobs.taste_model_retrain(spark, awkward, str(tmp_path), cutoff)
+
+    def stop_halfway(versions, store, lists):
+        store.append("lists", lists.limit(5))
+        raise InterruptedError
+
+    first = rows_of(retrain("2019-08-01").drop("version"))
+    user = first[0][0]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TasteVersions, "store_lists", stop_halfway)
+        retrain(jobs.CUTOFF)
+    served = jobs.recommendations_for_user(spark, str(tmp_path), user)
+    assert_rows(served, [row for row in first if row[0] == user])
+    second = [(*row, 2) for row in rows_of(jobs.recommend_rewards(spark, awkward))]
+    for _ in range(2):
+        assert_rows(retrain(jobs.CUTOFF), second)
+
+
+def newcomer_lists(spark, data_dir):
+    """The lists of the users without a voucher, having checked that each of them has a full one."""
+    held, _ = held_and_later(data_dir)
+    browsing = f"SELECT DISTINCT user_id FROM http_log WHERE event_time < '{jobs.CUTOFF}'"
+    newcomers = {user for (user,) in sql_rows(data_dir, browsing)} - {None, *held}
+    lists = ranked_lists(jobs.first_reward_recommendations(spark, data_dir))
+    assert_full_lists(lists, dict.fromkeys(newcomers, set().union(*held.values())), 10)
+    return lists
+
+
+@pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
+def test_every_newcomer_gets_ten_rewards(spark, data_dir):
+    newcomer_lists(spark, data_dir)
+
+
+def test_browsing_foresees_more_first_rewards_than_popularity(spark):
+    data_dir = sample_warehouse("sf0.1")
+    lists, (held, later) = newcomer_lists(spark, data_dir), held_and_later(data_dir)
+    holders = Counter(reward for rewards in held.values() for reward in rewards)
+    popular = set(sorted(sorted(holders), key=holders.get, reverse=True)[:10])
+    tested = lists.keys() & later.keys()
+    hit = sum(bool(later[user] & set(lists[user])) for user in tested)
+    assert len(tested) >= 200 and hit >= 1.1 * sum(bool(later[user] & popular) for user in tested)
+
+
+def test_a_walk_is_the_same_without_broadcasting_its_scores(spark, awkward):
+    warehouse = Warehouse(spark, awkward)
+    starts = warehouse.read("campaign_reward_mapping").where("campaign_id = 1")
+    scores = walk_scores(holdings(warehouse.read("voucher")), starts, 0.3, 15, max_broadcast_rewards=0)
+    assert_matches_sql(scores, awkward, RELATED_REWARDS_WALK)
+
+
 def test_later_vouchers_do_not_reach_the_taste_model(spark, awkward, tmp_path):
     earlier = Warehouse(spark, awkward).read("voucher").where("date(issued_at) < '2019-08-26'")
     Warehouse(spark, str(tmp_path)).append("voucher", earlier)
@@ -131,10 +194,12 @@ def test_audiences_hold_only_users_new_to_the_campaign(spark, data_dir):
     assert_full_lists(audiences, audience_candidates(data_dir), 4)
 
 
-def test_audiences_take_up_far_more_rewards_than_random_users(spark, sample):
-    audiences = ranked_lists(jobs.campaign_target_audience(spark, sample, size=10))
+@pytest.mark.parametrize(("name", "size"), [("sf0.01", 10), ("sf0.1", 100)])
+def test_audiences_take_up_far_more_rewards_than_random_users(spark, name, size):
+    sample = sample_warehouse(name)
+    audiences = ranked_lists(jobs.campaign_target_audience(spark, sample, size=size))
     candidates, (_, later) = audience_candidates(sample), held_and_later(sample)
-    assert_full_lists(audiences, candidates, 10)
+    assert_full_lists(audiences, candidates, size)
     rewards_of = grouped(sql_rows(sample, MAPPED_PAIRS))
     hits = by_chance = 0
     for campaign, users in candidates.items():
@@ -151,10 +216,7 @@ def test_every_later_rating_gets_a_prediction_in_range(spark, data_dir):
     assert all(1 <= row.predicted <= 5 for row in predictions.collect())
 
 
-@pytest.mark.parametrize("block_size", [ratings.RATINGS_PER_BLOCK, 100], ids=["whole", "split"])
-def test_predictions_beat_the_mean_rating(spark, sample, monkeypatch, block_size):
-    monkeypatch.setattr(ratings, "RATINGS_PER_BLOCK", block_size)
-    monkeypatch.setattr(ratings, "MAX_BLOCKS", 4)
+def test_predictions_beat_the_mean_rating(spark, sample):
     rows = jobs.rating_predictions(spark, sample).collect()
     [(mean,)] = sql_rows(sample, f"{KEPT_RATINGS} SELECT avg(rating) FROM kept WHERE trains")
     model_error = statistics.fmean((row.rating - row.predicted) ** 2 for row in rows) ** 0.5
@@ -162,6 +224,13 @@ def test_predictions_beat_the_mean_rating(spark, sample, monkeypatch, block_size
     assert model_error <= 0.85 * mean_error
 
 
+def test_the_last_version_beats_its_baseline_with_one_vector_per_reward(spark, sample, tmp_path):
+    (last,) = jobs.recommender_retrain_and_publish(spark, sample, ["2019-09-01"], str(tmp_path)).collect()
+    assert last.train_rows >= 5000 and last.model_rmse <= 0.95 * last.baseline_rmse
+    rewards = ModelRegistry(spark, str(tmp_path / "recommender")).current_model().rewards
+    assert rewards.count() == rewards.select("reward_id").distinct().count()
+
+
 def test_register_describes_each_version(spark, awkward):
     cutoffs = ["2019-01-01", "2019-08-01"]
     figures = """
@@ -222,6 +291,45 @@ def test_lookalikes_are_exact_pairs_and_few_are_missed(spark, data_dir):
     assert len(found) == len({row[0] for row in found}) >= 0.9 * len({row[0] for row in alike})
 
 
+def users_with_a_partner(baskets):
+    """Brute force, as products of the rows of a matrix of users by rewards."""
+    users, rewards = list(baskets), sorted(set().union(*baskets.values()))
+    matrix = np.zeros((len(users), len(rewards)), np.float32)
+    for row, user in zip(matrix, users, strict=True):
+        row[np.searchsorted(rewards, list(baskets[user]))] = 1
+    sizes = matrix.sum(axis=1)
+    partners = [
+        (3 * part @ matrix.T >= part.sum(axis=1, keepdims=True) + sizes).sum(axis=1) - 1
+        for part in np.array_split(matrix, 20)
+    ]
+    return {user for user, count in zip(users, np.concatenate(partners), strict=True) if count}
+
+
+def assert_few_lookalikes_are_missed(spark, baskets):
+    """Nine in ten are found among all users who have a partner, and among the larger baskets."""
+    pairs = [(user, reward) for user, rewards in baskets.items() for reward in rewards]
+    found = lookalike_users(frame(spark, pairs, "user_id string, reward_id bigint"), min_rewards=3)
+    matched, wanted = {row.user_id for row in found.collect()}, users_with_a_partner(baskets)
+    assert matched <= wanted
+    for users in (wanted, {user for user in wanted if len(baskets[user]) > 7}):
+        assert len(users & matched) >= 0.9 * len(users) > 0
+
+
+@pytest.mark.parametrize(("catalog", "shared"), [(30, 12), (30, 8), (80, 8), (300, 8)])
+def test_large_baskets_find_each_other_in_a_crowd_of_small_ones(spark, catalog, shared):
+    random = Random(catalog)
+    baskets = {f"small {n}": set(random.sample(range(catalog), 4)) for n in range(10_000)}
+    for n in range(1500):
+        rewards = random.sample(range(catalog), 24 - shared)
+        baskets[f"one {n}"], baskets[f"other {n}"] = set(rewards[:12]), set(rewards[-12:])
+    assert_few_lookalikes_are_missed(spark, baskets)
+
+
+def test_large_baskets_of_the_larger_sample_find_their_partners(spark):
+    baskets = grouped(sql_rows(sample_warehouse("sf0.1"), HOLDINGS))
+    assert_few_lookalikes_are_missed(spark, {u: own for u, own in baskets.items() if len(own) >= 3})
+
+
 def test_a_crowd_with_the_same_rewards_is_matched_without_pairing_it(spark):
     crowd = spark.range(5000).selectExpr("string(id)", "explode(sequence(1L, 9L))")
     loner = frame(spark, [("loner", n) for n in (1, 20, 21)], "user_id string, reward_id bigint")
