@@ -8,7 +8,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,15 @@ def sql(spark: SparkSession, data_dir: str, query: str, values: Sequence[str] =
     return spark.sql(query, args=_assignments(values))
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines."""
+    return {
+        name: job
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def all_jobs() -> dict[str, Job]:
     """The jobs on folders of files, then the public functions of each ``jobs`` module."""
     jobs: list[Job] = [
@@ -57,11 +66,7 @@ def all_jobs() -> dict[str, Job]:
         sql,
     ]
     for module in (ingest_jobs, quality_jobs, report_jobs, streaming_jobs, recommend_jobs):
-        jobs += [
-            job
-            for name, job in vars(module).items()
-            if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
-        ]
+        jobs += jobs_of(module).values()
     return {job.__name__: job for job in jobs}
 
 
@@ -95,10 +100,10 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     common.add_argument("--conf", metavar="KEY=VALUE", nargs="+", default=(), help="Spark settings")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stampcard", description="Run a stampcard job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -108,8 +113,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stampcard").setLevel(logging.INFO)
     spark = build_session(_assignments(options.conf))
