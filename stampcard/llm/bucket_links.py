@@ -1,9 +1,12 @@
-"""Connecting the similar members of buckets without listing each bucket's pairs.
+"""Connecting the similar sets within buckets without listing each bucket's pairs.
 
 Only connectivity is wanted, so two members that are connected already need no comparison. First
 each member is compared with one pivot of its bucket, which settles a group of near copies of any
 size in linear work. Then members outside their bucket's largest component become pivots, in growing
 numbers, until no bucket holds two components that have not been compared. No link is lost.
+
+Near misses are turned away inside the join by their bitmaps (Sandes, Teodoro and Melo, 2020). Each
+element of a set flips one bit of its bitmap, so two bitmaps differ in no more places than the sets.
 """
 
 from collections.abc import Callable
@@ -15,12 +18,23 @@ from stampcard.llm.union_find import find_roots
 from stampcard.llm.workspace import Workspace
 
 PIVOT_GROWTH = 64
+BITMAP_WORDS = 32
+
+
+def _bitmaps_allow(percent: int) -> Column:
+    flipped = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_WORDS))
+    unshared = f"greatest({flipped}, abs(a.size - b.size))"
+    return F.expr(f"{100 + percent} * {unshared} <= {100 - percent} * (a.size + b.size)")
 
 
-def _candidates(met: DataFrame, may_link: Column) -> DataFrame:
-    ends = F.col("pivot.node"), F.col("member.node")
-    pairs = met.where(may_link).select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
-    return pairs.distinct()
+def _with_profile(rows: DataFrame, node: str, profiles: DataFrame, name: str) -> DataFrame:
+    named = profiles.select(F.col("node").alias("profiled"), F.struct("*").alias(name))
+    return rows.join(named, F.col(node) == F.col("profiled")).drop("profiled")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    ends = "pivot.node", "member.node"
+    return met.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
 
 
 def _unsettled(labelled: DataFrame) -> DataFrame:
@@ -33,20 +47,31 @@ def _unsettled(labelled: DataFrame) -> DataFrame:
 
 def connect_bucket_mates(
     members: DataFrame,
+    profiles: DataFrame,
+    percent: int,
     verify: Callable[[DataFrame], DataFrame],
-    may_link: Column,
     work: Workspace,
+    may_link: str = "true",
 ) -> DataFrame:
     """The ``node`` and ``root`` that ``find_roots`` would give for all true links within buckets.
 
-    ``members`` is a stored table of ``bucket`` and ``member``, a struct with a field ``node``. The
-    least member is a bucket's first pivot. ``may_link`` is a cheap condition on the structs
-    ``pivot`` and ``member``. ``verify`` keeps the true links among nodes ``one`` and ``other``.
+    Both tables are stored. ``members`` has ``bucket`` and ``member``, a struct with a field ``node``;
+    the least member is a bucket's first pivot. ``profiles`` has each ``node`` with the ``size`` and
+    the ``bitmap`` of its set. A link needs a Jaccard similarity of ``percent``.
+
+    ``verify`` gets nodes ``one`` and ``other`` with their profiles as structs ``a`` and ``b``, and
+    keeps the true links. ``may_link`` is a cheap condition on the structs ``pivot`` and ``member``.
     """
+    sketches, close = profiles.select("node", "size", "bitmap"), _bitmaps_allow(percent)
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        both = _with_profile(_with_profile(pairs, "other", profiles, "b"), "one", profiles, "a")
+        return work.table(verify(both.where(close)).select("one", "other"))
+
     pivots = work.table(members.groupBy("bucket").agg(F.min("member").alias("pivot")))
     waiting = work.table(members.join(pivots, "bucket").where("member.node <> pivot.node"))
-    compared = work.table(_candidates(waiting, may_link))
-    roots = find_roots(work.table(verify(compared)), work)
+    compared = work.table(_pairs(waiting.where(may_link)))
+    roots = find_roots(links_among(compared), work)
     wanted = 1
     while not waiting.isEmpty():
         wanted *= PIVOT_GROWTH
@@ -60,17 +85,13 @@ def connect_bucket_mates(
             )
         )
         pivots = members.where("is_pivot").selectExpr("bucket", "member AS pivot", "root AS own")
-        met = pivots.join(members, "bucket").where("root <> own")
-        fresh = work.table(_candidates(met, may_link).join(compared, ["one", "other"], "anti"))
-        links = fresh if fresh.isEmpty() else work.table(verify(fresh))
-        if not links.isEmpty():
+        met = _with_profile(pivots, "pivot.node", sketches, "a").join(
+            _with_profile(members, "member.node", sketches, "b"), "bucket"
+        )
+        pairs = _pairs(met.where(f"root <> own AND ({may_link})").where(close))
+        fresh = work.table(pairs.join(compared, ["one", "other"], "anti"))
+        if not fresh.isEmpty() and not (links := links_among(fresh)).isEmpty():
             roots = find_roots(roots.union(links), work)
         compared = compared.union(fresh)
         waiting = members.where(~F.col("is_pivot") & (F.col("outsiders") > wanted))
     return roots
-
-
-def with_both_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add to each pair the rows of ``nodes`` for ``one`` and ``other``, as structs ``a`` and ``b``."""
-    rows = nodes.select("node", F.struct("*"))
-    return pairs.join(rows.toDF("other", "b"), "other").join(rows.toDF("one", "a"), "one")

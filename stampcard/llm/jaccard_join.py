@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stampcard.llm.bucket_links import connect_bucket_mates, with_both_ends
+from stampcard.llm.bucket_links import BITMAP_WORDS, connect_bucket_mates
 from stampcard.llm.buffers import bounded_batches, list_column, offsets_of
 from stampcard.llm.corpus import texts, without
 from stampcard.llm.shingles import (
@@ -23,6 +23,7 @@ from stampcard.llm.shingles import (
     commonness_levels,
     exact_shingles,
     hashed_shingles,
+    parity_bitmap,
     prefix,
 )
 from stampcard.llm.workspace import Workspace, stored
@@ -42,10 +43,31 @@ class Similarity:
     counter_bits: int = 22
 
 
-def _described(
-    docs: DataFrame, similarity: Similarity, levels: Broadcast, orders: int, with_text: bool
-) -> DataFrame:
-    """Each set's ``size``, a ``digest`` of all of it, and its ``prefixes`` under the first orders."""
+def _rows_of(arrays: list[np.ndarray]) -> pa.Array:
+    return list_column(np.concatenate(arrays), offsets_of([len(array) for array in arrays]))
+
+
+def _sets(docs: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
+    """Each set's ``size``, a ``digest`` of all of it, and its ``prefix`` under the first order."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, BATCH_BYTES):
+            sets = hashed_shingles(batch["text"], similarity.shingle_words)
+            prefixes = [prefix(shingles, levels.value, 0, similarity.percent) for shingles in sets]
+            yield pa.record_batch(
+                {
+                    "node": batch["doc_id"],
+                    "size": [len(shingles) for shingles in sets],
+                    "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
+                    "prefix": _rows_of(prefixes),
+                }
+            )
+
+    return docs.mapInArrow(describe, "node long, size long, digest binary, prefix array<long>")
+
+
+def _profiles(docs: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
+    """What it takes to judge a pair: the ``prefixes`` under all orders, and the text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
@@ -53,20 +75,20 @@ def _described(
             prefixes = [
                 prefix(shingles, levels.value, order, similarity.percent)
                 for shingles in sets
-                for order in range(orders)
+                for order in range(similarity.orders)
             ]
-            each = list_column(np.concatenate(prefixes), offsets_of([len(p) for p in prefixes]))
+            by_set = similarity.orders * np.arange(len(sets) + 1)
             yield pa.record_batch(
                 {
                     "node": batch["doc_id"],
                     "size": [len(shingles) for shingles in sets],
-                    "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                    "prefixes": list_column(each, orders * np.arange(len(sets) + 1)),
-                    "text": batch["text"] if with_text else pa.nulls(len(sets), pa.string()),
+                    "bitmap": _rows_of([parity_bitmap(shingles, BITMAP_WORDS) for shingles in sets]),
+                    "prefixes": list_column(_rows_of(prefixes), by_set),
+                    "text": batch["text"],
                 }
             )
 
-    schema = "node long, size long, digest binary, prefixes array<array<long>>, text string"
+    schema = "node long, size long, bitmap array<long>, prefixes array<array<long>>, text string"
     return docs.mapInArrow(describe, schema)
 
 
@@ -86,7 +108,7 @@ def _postings(distinct: DataFrame, percent: int, work: Workspace) -> DataFrame:
     )
 
 
-def _linked(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     percent, width = similarity.percent, similarity.shingle_words
 
     def similar(one: bytes, other: bytes) -> bool:
@@ -100,15 +122,14 @@ def _linked(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) -> Da
             yield batch.select(["one", "other"]).filter(pa.array(passed, pa.bool_()))
 
     # Up to the end of the prefix that ends first, two sets share just what their prefixes share.
-    def overlaps(a, b):
+    def overlaps(a: Column, b: Column) -> Column:
         beyond = F.greatest(F.col("a.size") - F.size(a), F.col("b.size") - F.size(b))
         at_most = F.size(F.array_intersect(a, b)) + beyond
         return (100 + percent) * at_most >= percent * (F.col("a.size") + F.col("b.size"))
 
     under_every_order = F.array_min(F.zip_with("a.prefixes", "b.prefixes", overlaps))
     return (
-        with_both_ends(pairs, profiles)
-        .where(under_every_order)
+        pairs.where(under_every_order)
         .selectExpr("one", "other", "binary(a.text) AS a", "binary(b.text) AS b")
         .mapInArrow(verify, "one long, other long")
     )
@@ -126,17 +147,19 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         commonness_levels(docs, similarity.shingle_words, similarity.counter_bits)
     )
     with Workspace(spark) as work:
-        sets = work.table(_described(docs, similarity, levels, orders=1, with_text=False))
+        sets = work.table(_sets(docs, similarity, levels))
         firsts = work.table(sets.where("size > 0").groupBy("digest").agg(F.min("node").alias("node")))
-        distinct = sets.join(firsts, "node", "semi").withColumn("prefix", F.col("prefixes")[0])
+        distinct = sets.join(firsts, "node", "semi")
         members = work.table(_postings(distinct, similarity.percent, work))
         met = docs.join(members.selectExpr("member.node AS doc_id").distinct(), "doc_id", "semi")
-        profiles = work.table(_described(met, similarity, levels, similarity.orders, with_text=True))
+        profiles = work.table(_profiles(met, similarity, levels))
         roots = connect_bucket_mates(
             members,
-            lambda pairs: _linked(pairs, profiles, similarity),
-            F.expr("pivot.size <= member.reach AND member.size <= pivot.reach"),
+            profiles,
+            similarity.percent,
+            lambda pairs: _linked(pairs, similarity),
             work,
+            may_link="pivot.size <= member.reach AND member.size <= pivot.reach",
         )
         groups = firsts.join(roots, "node", "left").withColumnRenamed("node", "first")
         return stored(

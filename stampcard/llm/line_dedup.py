@@ -6,16 +6,19 @@ pass. A line is known throughout by its ``node``: its document and its number th
 """
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stampcard.llm.bucket_links import connect_bucket_mates, with_both_ends
+from stampcard.llm.bucket_links import BITMAP_WORDS, connect_bucket_mates
 from stampcard.llm.corpus import WORD, rewrite, texts
 from stampcard.llm.expressions import let, lines_of, without_lines
 from stampcard.llm.workspace import Workspace, stored
 
+PLACE = ("doc_id", "line_no")
+
 # Lines are cut in UTF-32, where finding the n-th character takes no scan.
 CHAR_BYTES = 4
 
@@ -84,24 +87,35 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return signed.select(F.struct("doc_id", "line_no").alias("node"), "buckets")
 
 
-def _alike(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    def shingles(chars: Column) -> Column:
-        # Set operations hash strings, but would compare binary values each with each.
-        return F.transform(
-            similarity.shingle_starts(chars),
-            lambda start: similarity.shingle(chars, start).cast("string"),
-        )
+def _shingles(line: str, similarity: LineSimilarity, form: Callable[[Column], Column]) -> Column:
+    def cut(chars: Column) -> Column:
+        starts = similarity.shingle_starts(chars)
+        return F.transform(starts, lambda start: form(similarity.shingle(chars, start)))
+
+    return let(F.encode(line, "UTF-32"), cut)
 
-    def shingle_set(line: str) -> Column:
-        return F.array_distinct(let(F.encode(line, "UTF-32"), shingles))
 
-    def passes(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        both = F.size(sets[0]).cast("long") + F.size(sets[1])
-        return (100 + similarity.percent) * shared >= similarity.percent * both
+def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line with the ``size`` and the ``bitmap`` of its set of shingles."""
+    words = [F.bit_or(F.expr(f"IF(word = {word}, bits, 0)")) for word in range(BITMAP_WORDS)]
+    hashes = F.array_distinct(_shingles("line", similarity, F.xxhash64))
+    return (
+        lines.repartition(*PLACE)
+        .select(*PLACE, F.explode_outer(hashes).alias("hash"))
+        .groupBy(*PLACE, F.pmod(F.shiftright("hash", 6), BITMAP_WORDS).alias("word"))
+        .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"))
+        .groupBy(*PLACE)
+        .agg(F.sum("n").alias("size"), F.array(*words).alias("bitmap"))
+        .join(lines, list(PLACE))
+        .select(F.struct(*PLACE).alias("node"), "line", "size", "bitmap")
+    )
+
 
-    alike = let(F.array(shingle_set("a.line"), shingle_set("b.line")), passes)
-    return with_both_ends(pairs, lines).where(alike).select("one", "other")
+def _alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    # Set operations hash strings, but would compare binary values each with each.
+    sets = (_shingles(f"{end}.line", similarity, lambda part: part.cast("string")) for end in "ab")
+    shared, percent = F.size(F.array_intersect(*sets)).cast("long"), similarity.percent
+    return pairs.where((100 + percent) * shared >= percent * (F.col("a.size") + F.col("b.size")))
 
 
 def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -127,10 +141,10 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
             .join(distinct, "node")
             .select("bucket", F.struct((-F.col("n")).alias("rarity"), "node").alias("member"))
         )
-        lines = _lines_at(docs, members.select("member.node"))
-        lines = work.table(lines.select(F.struct("doc_id", "line_no").alias("node"), "line"))
+        lines = work.table(_lines_at(docs, members.select("member.node")))
+        profiles = work.table(_profiles(lines, similarity))
         roots = connect_bucket_mates(
-            members, lambda pairs: _alike(pairs, lines, similarity), F.lit(True), work
+            members, profiles, similarity.percent, lambda pairs: _alike(pairs, similarity), work
         )
         kept = distinct.join(roots, "node", "left").select(
             "digest", F.coalesce("root", "node").alias("kept")

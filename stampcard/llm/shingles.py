@@ -93,3 +93,9 @@ def prefix(shingles: np.ndarray, levels: np.ndarray, order: int, percent: int) -
     if order % 2 == 0:
         ranks |= levels[shingles & (len(levels) - 1)].astype(np.uint64) << (63 - LEVEL_BITS)
     return np.sort(ranks)[: len(shingles) * (100 - percent) // 100 + 1].astype(np.int64)
+
+
+def parity_bitmap(shingles: np.ndarray, words: int) -> np.ndarray:
+    """So many 64-bit words, in which each shingle has flipped one bit."""
+    flips = np.bincount((shingles % (64 * words)).astype(np.intp), minlength=64 * words)
+    return np.packbits(flips & 1).view(np.int64)

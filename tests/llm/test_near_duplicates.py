@@ -36,7 +36,9 @@ def one_bucket(spark, size: int, is_link: str) -> tuple[dict, int]:
 
     with Workspace(spark) as work:
         members = spark.range(size).selectExpr("0 AS bucket", "named_struct('node', id) AS member")
-        roots = bucket_links.connect_bucket_mates(work.table(members), verify, F.lit(True), work)
+        same_bitmap = F.array_repeat(F.lit(0), bucket_links.BITMAP_WORDS).alias("bitmap")
+        profiles = members.select("member.node", F.lit(9).alias("size"), same_bitmap)
+        roots = bucket_links.connect_bucket_mates(work.table(members), profiles, 80, verify, work)
         return dict(roots.collect()), sum(verified)
 
 
