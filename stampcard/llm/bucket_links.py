@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampcard.llm.union_find import find_roots
-from stampcard.llm.workspace import Workspace
+from stampcard.llm.workspace import Workspace, with_summary
 
 PIVOT_GROWTH = 64
 BITMAP_WORDS = 32
@@ -68,8 +68,8 @@ def connect_bucket_mates(
         both = _with_profile(_with_profile(pairs, "other", profiles, "b"), "one", profiles, "a")
         return work.table(verify(both.where(close)).select("one", "other"))
 
-    pivots = work.table(members.groupBy("bucket").agg(F.min("member").alias("pivot")))
-    waiting = work.table(members.join(pivots, "bucket").where("member.node <> pivot.node"))
+    pivots = members.groupBy("bucket").agg(F.min("member").alias("pivot"))
+    waiting = work.table(with_summary(members, pivots, "bucket").where("member.node <> pivot.node"))
     compared = work.table(_pairs(waiting.where(may_link)))
     roots = find_roots(links_among(compared), work)
     wanted = 1
@@ -80,7 +80,7 @@ def connect_bucket_mates(
         labelled = work.table(labelled.select("bucket", "member", root))
         drawn = F.pmod(F.xxhash64("member.node", F.lit(wanted)), "outsiders") < wanted
         members = work.table(
-            labelled.join(work.table(_unsettled(labelled)), "bucket").withColumn(
+            with_summary(labelled, _unsettled(labelled), "bucket").withColumn(
                 "is_pivot", (F.col("root") != F.col("main")) & drawn
             )
         )

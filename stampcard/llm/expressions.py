@@ -31,4 +31,4 @@ def without_lines(text: Column, line_numbers: Column) -> Column:
         kept = F.array_except(indices(F.size(lines)), line_numbers)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    return let(lines_of(text), remaining)
+    return F.when(F.size(line_numbers) == 0, text).otherwise(let(lines_of(text), remaining))

@@ -13,14 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stampcard.llm.bucket_links import BITMAP_WORDS, connect_bucket_mates
-from stampcard.llm.corpus import WORD, rewrite, texts
-from stampcard.llm.expressions import let, lines_of, without_lines
+from stampcard.llm.corpus import rewrite, texts
+from stampcard.llm.expressions import indices, let, lines_of, without_lines
 from stampcard.llm.workspace import Workspace, stored
 
 PLACE = ("doc_id", "line_no")
+DIGEST = ("high", "low")
+SPACES = " \t\v\f\r"
+BLOCK_SHINGLES = 32
 
-# Lines are cut in UTF-32, where finding the n-th character takes no scan.
-CHAR_BYTES = 4
+# Lines are cut in encodings of a fixed width, where finding the n-th character takes no scan. The
+# exact comparison uses UTF-32. Signatures use UTF-16, in which only rare characters count twice.
+CHAR_BYTES, UNIT_BYTES = 4, 2
 
 
 @dataclass(frozen=True)
@@ -36,19 +40,20 @@ class LineSimilarity:
     bands: int = 10
     rows: int = 4
 
-    def shingle_starts(self, chars: Column) -> Column:
-        last = F.greatest(F.length(chars) - CHAR_BYTES * self.shingle_chars, F.lit(0))
-        return F.sequence(F.lit(1), last + 1, F.lit(CHAR_BYTES))
 
-    def shingle(self, chars: Column, start: Column) -> Column:
-        return F.substring(chars, start, CHAR_BYTES * self.shingle_chars)
+def _node() -> Column:
+    return F.struct(*PLACE).alias("node")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(WORD)).select(
-        F.struct("doc_id", "line_no").alias("node"), F.unhex(F.md5("line")).alias("digest")
-    )
+def _lines(docs: DataFrame, numbers: Callable[[Column], Column]) -> DataFrame:
+    """Those lines with a word that ``numbers`` picks from all line numbers of their document."""
+
+    def picked(lines: Column) -> Column:
+        chosen = numbers(indices(F.size(lines)))
+        return F.transform(chosen, lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
+
+    found = docs.select("doc_id", F.inline(let(lines_of(F.col("text")), picked)))
+    return found.where(F.btrim("line", F.lit(SPACES)) != "")
 
 
 def _by_document(nodes: DataFrame) -> DataFrame:
@@ -56,41 +61,62 @@ def _by_document(nodes: DataFrame) -> DataFrame:
     return nodes.groupBy("node.doc_id").agg(numbers)
 
 
-def _lines_at(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    def picked(lines: Column) -> Column:
-        return F.transform(
-            "line_numbers", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line"))
-        )
-
-    wanted = docs.join(_by_document(nodes), "doc_id")
-    return wanted.select("doc_id", F.inline(let(lines_of(F.col("text")), picked)))
+def _exact_copies(docs: DataFrame, work: Workspace) -> DataFrame:
+    """The ``node`` of each line that equals an earlier one, with the ``first`` of those."""
+    halves = [F.xxhash64(F.lit(half), "line").alias(half) for half in DIGEST]
+    lines = work.table(_lines(docs, lambda numbers: numbers).select(*PLACE, *halves))
+    repeated = lines.groupBy(*DIGEST).agg(F.min(_node()).alias("first"), F.count("*").alias("n"))
+    copies = lines.join(work.table(repeated.where("n > 1")).hint("shuffle_hash"), list(DIGEST))
+    return work.table(copies.select(_node(), "first").where("node <> first"))
 
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's ``buckets``, one per band.
 
-    Shingles are exploded and folded again within one generated loop, and are never shuffled.
+    Shingles are exploded and folded again within one generated loop, and are never shuffled. They
+    go in blocks, which spares most updates of the signature. The last block repeats a shingle.
     """
-    chars = F.col("chars")
-    hashes = (
-        lines.withColumn("chars", F.encode("line", "UTF-32"))
-        .withColumn("start", F.explode_outer(similarity.shingle_starts(chars)))
-        .withColumn("hash", F.xxhash64(similarity.shingle(chars, F.col("start"))))
+    step, width = UNIT_BYTES, UNIT_BYTES * similarity.shingle_chars
+    units, last = F.col("units"), F.col("last")
+    starts = (F.least(F.col("start") + step * n, last) for n in range(BLOCK_SHINGLES))
+    hashes = {f"hash_{n}": F.xxhash64(F.substring(units, at, width)) for n, at in enumerate(starts)}
+    blocks = (
+        lines.withColumn("units", F.encode("line", "UTF-16LE"))
+        .withColumn("last", F.greatest(F.length(units) - width, F.lit(0)) + 1)
+        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), last, F.lit(step * len(hashes)))))
+        .withColumns(hashes)
     )
     draw = random.Random(0)
-    minima = [
-        [F.min(F.col("hash").bitwiseXOR(draw.getrandbits(64) - 2**63)) for _ in range(similarity.rows)]
-        for _ in range(similarity.bands)
-    ]
-    buckets = F.array(*(F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(minima)))
-    signed = hashes.groupBy("doc_id", "line_no").agg(buckets.alias("buckets"))
-    return signed.select(F.struct("doc_id", "line_no").alias("node"), "buckets")
+
+    def minimum() -> Column:
+        mask = draw.getrandbits(64) - 2**63
+        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))")
+
+    bands = ([minimum() for _ in range(similarity.rows)] for _ in range(similarity.bands))
+    buckets = F.array(*(F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(bands)))
+    return blocks.groupBy(*PLACE).agg(buckets.alias("buckets"))
+
+
+def _bucket_mates(signed: DataFrame, copies: DataFrame, work: Workspace) -> DataFrame:
+    """The members of buckets with several lines.
+
+    The most copied line comes first, as the others are likely to be variations of it.
+    """
+    banded = signed.select(*PLACE, F.explode("buckets").alias("bucket"))
+    shared = work.table(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
+    popularity = copies.groupBy(F.col("first").alias("node")).count()
+    member = F.struct((-F.zeroifnull("count")).alias("rarity"), "node").alias("member")
+    mates = banded.join(shared.hint("shuffle_hash"), "bucket").select("bucket", _node())
+    return work.table(mates.join(popularity, "node", "left").select("bucket", member))
 
 
 def _shingles(line: str, similarity: LineSimilarity, form: Callable[[Column], Column]) -> Column:
+    width = CHAR_BYTES * similarity.shingle_chars
+
     def cut(chars: Column) -> Column:
-        starts = similarity.shingle_starts(chars)
-        return F.transform(starts, lambda start: form(similarity.shingle(chars, start)))
+        last = F.greatest(F.length(chars) - width, F.lit(0)) + 1
+        starts = F.sequence(F.lit(1), last, F.lit(CHAR_BYTES))
+        return F.transform(starts, lambda start: form(F.substring(chars, start, width)))
 
     return let(F.encode(line, "UTF-32"), cut)
 
@@ -128,31 +154,22 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     """
     docs = texts(docs)
     with Workspace(docs.sparkSession) as work:
-        occurrences = work.table(_occurrences(docs))
-        distinct = work.table(
-            occurrences.groupBy("digest").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+        copies = _exact_copies(docs, work)
+        distinct = _lines(
+            docs.join(_by_document(copies), "doc_id", "left"),
+            lambda numbers: F.coalesce(F.array_except(numbers, "line_numbers"), numbers),
         )
-        signed = work.table(_band_keys(_lines_at(docs, distinct), similarity))
-        banded = signed.select("node", F.explode("buckets").alias("bucket"))
-        shared = work.table(banded.groupBy("bucket").count().where("count > 1"))
-        # The most copied line of a bucket is likely the one that the others are variations of.
-        members = work.table(
-            banded.join(shared.hint("shuffle_hash"), "bucket")
-            .join(distinct, "node")
-            .select("bucket", F.struct((-F.col("n")).alias("rarity"), "node").alias("member"))
-        )
-        lines = work.table(_lines_at(docs, members.select("member.node")))
+        members = _bucket_mates(work.table(_band_keys(distinct, similarity)), copies, work)
+        involved = docs.join(_by_document(members.select("member.node")), "doc_id")
+        lines = work.table(_lines(involved, lambda _: F.col("line_numbers")))
         profiles = work.table(_profiles(lines, similarity))
         roots = connect_bucket_mates(
             members, profiles, similarity.percent, lambda pairs: _alike(pairs, similarity), work
         )
-        kept = distinct.join(roots, "node", "left").select(
-            "digest", F.coalesce("root", "node").alias("kept")
-        )
+        of_copies = copies.join(roots.toDF("first", "root"), "first", "left")
+        kept = roots.union(of_copies.select("node", F.coalesce("root", "first")))
         return stored(
-            occurrences.join(kept, "digest")
-            .where("node <> kept")
-            .selectExpr("node.*", "kept.doc_id AS kept_doc_id", "kept.line_no AS kept_line_no")
+            kept.selectExpr("node.*", "root.doc_id AS kept_doc_id", "root.line_no AS kept_line_no")
         )
 
 

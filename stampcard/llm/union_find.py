@@ -8,26 +8,28 @@ which unites their trees. The number of passes is thus polylogarithmic, and link
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stampcard.llm.workspace import Workspace
+from stampcard.llm.workspace import Workspace, with_summary
 
 
 def _downhill(one: Column, other: Column) -> list[Column]:
     return [F.greatest(one, other).alias("node"), F.least(one, other).alias("target")]
 
 
+def _is_flat(links: DataFrame) -> bool:
+    """Whether every node is a root, or else has no links but those to one root."""
+    ends = links.select("target", F.explode(F.array("target", "node")).alias("end"))
+    torn = ends.groupBy("end").agg(F.expr("min(target) <> max(target) AS is_torn"))
+    return torn.where("is_torn").isEmpty()
+
+
 def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
     """Each ``node`` that two-column links connect with a lesser one, and the least as ``root``."""
     links = links.select(*_downhill(links[0], links[1])).where("node <> target")
-    while True:
-        parents = work.table(links.groupBy("node").agg(F.min("target").alias("parent")))
-        to_parent = F.col("target") == F.col("parent")
-        start = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
-        moved = (~to_parent | F.isnotnull("above")).alias("moved")
-        links = work.table(
-            links.join(parents, "node")
-            .join(parents.toDF("target", "above"), "target", "left")
-            .select(*_downhill(start, F.coalesce("above", "target")), moved)
-            .where("node <> target")
-        )
-        if links.where("moved").isEmpty():
-            return parents.toDF("node", "root")
+    while not _is_flat(links):
+        parents = links.groupBy("node").agg(F.min("target").alias("parent"))
+        with_parent = with_summary(links, parents, "node")
+        with_both = with_summary(with_parent, parents.toDF("target", "above"), "target", "left")
+        start = F.expr("IF(target = parent, node, parent)")
+        moved = with_both.select(*_downhill(start, F.coalesce("above", "target")))
+        links = work.table(moved.where("node <> target"))
+    return links.toDF("node", "root").distinct()

@@ -1,8 +1,10 @@
 """Intermediate tables in shared storage, which survive lost executors and are freed early."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stampcard.session import temporary_settings
+from stampcard.sources.filesystem import Location
 from stampcard.sources.scratch import materialize, scratch_folder
 
 WHILE_WRITING = {
@@ -19,6 +21,16 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by ``key`` in such a way that Spark can split a hot key.
+
+    It does so only if both sides come straight from a shuffle. A null-safe comparison has other
+    join keys than the aggregate, which is therefore shuffled anew.
+    """
+    same = F.col(key).eqNullSafe(F.col("summarised"))
+    return rows.join(summary.withColumnRenamed(key, "summarised"), same, how).drop("summarised")
+
+
 class Workspace:
     """A new scratch folder for the tables of one ``with`` block, removed when the block ends."""
 
@@ -31,8 +43,7 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        Location(self._spark, self._folder).remove()
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back.
