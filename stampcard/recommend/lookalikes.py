@@ -16,12 +16,12 @@ from stampcard.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.5
 
-ORDERS = 80
+ORDERS = 64
 SIGNATURE_LENGTH = 8
-NEIGHBOURS = 2
+NEIGHBOURS = 5
 
-# In turn, an order's classes span so many doublings of size. Their edges shift from order to order.
-CLASS_WIDTHS = (2.0, 3.0, 2.0, 0.5)
+# A class spans so many doublings of size. Its edges shift from order to order.
+CLASS_WIDTH = 2.5
 
 SORT_KEY = ("order", "size_class", "signature", "user_id")
 
@@ -29,8 +29,7 @@ SORT_KEY = ("order", "size_class", "signature", "user_id")
 def _in_every_order(baskets: DataFrame) -> DataFrame:
     """Each basket once per order, with its place there. Folding its rewards needs no shuffle."""
     hashes = (F.hash(F.xxhash64("reward", "order", F.lit(row))) for row in range(SIGNATURE_LENGTH))
-    width = F.lit(list(CLASS_WIDTHS))[F.col("order") % len(CLASS_WIDTHS)]
-    size_class = F.floor(F.log2(F.count("*")) / width + F.col("order") / ORDERS)
+    size_class = F.floor(F.log2(F.count("*")) / CLASS_WIDTH + F.col("order") / ORDERS)
     return (
         spread(baskets, "user_id")
         .withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
