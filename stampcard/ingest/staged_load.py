@@ -83,11 +83,11 @@ def load_table(
         if staging:
             faults = staging.admit(table, counted)
         else:
-            warehouse.append(table.name, accepted(counted, table))
-            faults = rejected(parsed)
-        lines_read, lines_rejected = lines.get["read"], lines.get["rejected"]
-        if lines_rejected:
+            warehouse.append(table.name, accepted(parsed, table))
+            faults = rejected(counted)
+        if not staging or lines.get["rejected"]:
             warehouse.append(quarantine_name(table), faults)
+        lines_read, lines_rejected = lines.get["read"], lines.get["rejected"]
     if staging:
         warehouse.append(table.name, staging.read(table))
     logger.info("%s: read %d lines, rejected %d", table.name, lines_read, lines_rejected)

@@ -12,7 +12,7 @@ from stampcard.ingest.end_to_end import analyse_csv_exports, analyse_raw_log
 from stampcard.ingest.jobs import remote_warehouse_copy
 from stampcard.ingest.log_conversion import convert_log_to_avro
 from stampcard.ingest.resumable import LedgeredLog, load_new_log_files
-from stampcard.ingest.staged_load import Load, staged_load
+from stampcard.ingest.staged_load import Load, load_table, staged_load
 from stampcard.ingest.staging import StagingArea
 from stampcard.sources.schemas import HTTP_LOG, LOADED_TABLES, TRANSACTION
 from stampcard.sources.warehouse import Warehouse
@@ -71,6 +71,13 @@ def test_staged_load_appends_and_reports_on_each_table(spark, log_dir, transacti
     assert {file.suffix for file in visible_files(f"{data_dir}/staging")} == {".avro", ".csv"}
 
 
+def test_a_delivery_without_a_valid_record_is_counted_and_quarantined(spark, tmp_path):
+    folder = write_lines(tmp_path / "in" / "a.csv", "header", "broken")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert load_table(warehouse, Load(folder, TRANSACTION.name, "csv")) == (1, 1)
+    assert warehouse.read(TRANSACTION.name).isEmpty()
+
+
 def test_a_failed_load_is_named_and_spares_the_other_tables(spark, log_dir, tmp_path):
     loads = [Load(str(tmp_path / "absent"), "campaign", "csv"), Load(log_dir, "http_log", "text")]
     with pytest.raises(StepsFailed, match="campaign failed") as raised:
