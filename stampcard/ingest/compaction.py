@@ -1,5 +1,7 @@
 """Merging the small files that many loads leave in a log stored by date."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from stampcard.sources.warehouse import small_frame
 SMALL_FILE_BYTES = 32 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 
-# Merged rows compress differently, so a rewrite is measured and, if it missed, corrected.
+# Merged rows compress differently, so a rewrite aims below the limit, and is redone if it missed.
+TARGET_FILL = 0.75
 MAX_REWRITES = 6
 
 REPORT_SCHEMA = (
@@ -60,9 +63,10 @@ def compact_log(
     rewritten: set[str] = set()
     for _ in range(MAX_REWRITES):
         due = {
-            date: -(-size * 4 // (3 * max_bytes))
+            date: math.ceil(size / (TARGET_FILL * max_bytes))
             for date, (files, size, largest) in after.items()
-            if (files > 1 and size < files * small_bytes) or (date in rewritten and largest > max_bytes)
+            if (files > 1 and size < files * small_bytes)
+            or (date in rewritten and largest > max_bytes)
         }
         if not due:
             break

@@ -23,6 +23,7 @@ def latest_event_within(
     now, block = F.col(time), [*keys, "_block"]
     event_time, latest = F.when(is_event, now), F.coalesce("_in_block", "_carried")
     rows = rows.withColumn("_block", period_number(now, HOUR))
+    so_far = Window.partitionBy(block).orderBy(time)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(block)
@@ -32,7 +33,7 @@ def latest_event_within(
         .select(*block, "_carried")
     )
     return (
-        rows.withColumn("_in_block", F.max(event_time).over(Window.partitionBy(block).orderBy(time)))
+        rows.withColumn("_in_block", F.max(event_time).over(so_far))
         .where(~is_event)
         .join(carried.hint("merge"), block, "left")
         .withColumn("latest_event", F.when(latest >= now - seconds(lookback_seconds), latest))

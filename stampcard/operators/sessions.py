@@ -60,7 +60,9 @@ class TimeFrame:
     start: str | datetime
     end: str | datetime
 
-    def requests_needed(self, read_range: Callable[[Column, Column], DataFrame], gap: Gap) -> DataFrame:
+    def requests_needed(
+        self, read_range: Callable[[Column, Column], DataFrame], gap: Gap
+    ) -> DataFrame:
         """The requests that decide these sessions, from a reader of inclusive ranges of time.
 
         They begin one gap before the frame. After it, only the users who were active at its end
@@ -76,7 +78,7 @@ class TimeFrame:
             horizon = end + seconds(days * DAY)
             runs_on = (F.col("session_start") < end) & (F.col("session_end") + pause > horizon)
             if sessions(followed(end - pause, horizon), gap).where(runs_on).isEmpty():
-                return read_range(start - pause, end).unionByName(followed(just_after(end), horizon))
+                return read_range(start - pause, end).union(followed(just_after(end), horizon))
 
     def holds_session(self) -> Column:
         begins = F.col("session_start")

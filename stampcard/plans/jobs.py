@@ -80,7 +80,8 @@ def engagement_hotspots(
 
     Each call replaces the contents of the ``engagement_hotspots`` table.
     """
-    slots = hotspots.engagement_hotspots(_activity_between(spark, data_dir, start, end), campaign_id)
+    activity = _activity_between(spark, data_dir, start, end)
+    slots = hotspots.engagement_hotspots(activity, campaign_id)
     stored = Warehouse.for_output(spark, output_dir).replace("engagement_hotspots", slots)
     return hotspots.busiest_first(stored, top)
 

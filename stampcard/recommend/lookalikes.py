@@ -2,9 +2,9 @@
 
 Users with the same basket are each other's lookalikes. The distinct baskets are then sorted in many
 ways, each by a class of sizes and then by a MinHash signature (an LSH forest: Bawa et al., 2005).
-A basket is compared only with its neighbours, which share the longest start of its signature. So the
-work is linear however crowded the popular rewards are. A partner can be missed by chance, but every
-returned pair is exact.
+A basket is compared only with its neighbours, which share the longest start of its signature. So
+the work is linear however crowded the popular rewards are. A partner can be missed by chance, but
+every returned pair is exact.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 class Table:
     """A table's columns with their SQL types, in order, and those that must have a value.
 
-    A table that grows with time is stored in a folder per UTC date of the column it is ``dated_by``.
+    A growing table is stored in a folder per UTC date of the column that it is ``dated_by``.
     """
 
     name: str

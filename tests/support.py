@@ -29,7 +29,7 @@ ORIGIN = datetime(2019, 8, 5, 10)
 def sample_warehouse(name: str) -> str:
     """One of the sample warehouses, such as ``sf0.01``."""
     if "TEST_DATA_DIR" not in os.environ:
-        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample warehouse {name}")
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample {name}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

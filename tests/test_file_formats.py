@@ -130,7 +130,8 @@ def test_avro_fields_are_matched_by_name(spark, tmp_path):
 
 def test_avro_times_are_converted_to_whole_utc_seconds_or_rejected(spark, tmp_path):
     good = ["2019-08-05T18:00:00+08:00", "2019-08-05 10:00:00.9"]
-    bad = ["2019", "2019-08-05", "2019-08-05T10:00:00", "2019-02-30 10:00:00", " 2019-08-05 10:00:00"]
+    bad = ["2019", "2019-08-05", "2019-08-05T10:00:00"]
+    bad += ["2019-02-30 10:00:00", " 2019-08-05 10:00:00"]
     records = frame(spark, [(time,) for time in good + bad], "timestamp string")
     records.write.format(avro.AVRO).save(str(tmp_path / "avro"))
     parsed = avro.parse_log_avro(spark, str(tmp_path / "avro"))

@@ -70,8 +70,9 @@ def test_filters_reach_the_scan(spark, awkward, plan_of, job, pushed):
 
 
 def test_ranges_open_only_their_own_dates(spark, awkward, plan_of, tmp_path):
+    divided = Warehouse(spark, str(tmp_path))
     for table in LOADED_TABLES:
-        Warehouse(spark, str(tmp_path)).append(table.name, Warehouse(spark, awkward).read(table.name))
+        divided.append(table.name, Warehouse(spark, awkward).read(table.name))
     for job, table in (
         (reports.engagement_hotspots_local_range, "reward_transaction"),
         (reports.session_report_time_frame, "http_log"),

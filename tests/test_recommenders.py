@@ -167,7 +167,8 @@ def test_browsing_foresees_more_first_rewards_than_popularity(spark):
 def test_a_walk_is_the_same_without_broadcasting_its_scores(spark, awkward):
     warehouse = Warehouse(spark, awkward)
     starts = warehouse.read("campaign_reward_mapping").where("campaign_id = 1")
-    scores = walk_scores(holdings(warehouse.read("voucher")), starts, 0.3, 15, max_broadcast_rewards=0)
+    held = holdings(warehouse.read("voucher"))
+    scores = walk_scores(held, starts, 0.3, 15, max_broadcast_rewards=0)
     assert_matches_sql(scores, awkward, RELATED_REWARDS_WALK)
 
 
@@ -225,7 +226,8 @@ def test_predictions_beat_the_mean_rating(spark, sample):
 
 
 def test_the_last_version_beats_its_baseline_with_one_vector_per_reward(spark, sample, tmp_path):
-    (last,) = jobs.recommender_retrain_and_publish(spark, sample, ["2019-09-01"], str(tmp_path)).collect()
+    register = jobs.recommender_retrain_and_publish(spark, sample, ["2019-09-01"], str(tmp_path))
+    (last,) = register.collect()
     assert last.train_rows >= 5000 and last.model_rmse <= 0.95 * last.baseline_rmse
     rewards = ModelRegistry(spark, str(tmp_path / "recommender")).current_model().rewards
     assert rewards.count() == rewards.select("reward_id").distinct().count()

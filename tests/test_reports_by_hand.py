@@ -140,7 +140,8 @@ def test_batched_calls_count_only_the_covered_part_of_an_hour(spark, tmp_path):
     )
     day, nothing = date(2019, 8, 5), (0, 0, None, None, 0)
     expected = [(0, 5, 3, day, 18, 2), (1, 4, 3, day, 19, 2), (2, 1, 1, day, 18, 1)]
-    assert_rows(jobs.hotspot_calls_batch(spark, data_dir), [*expected, (3, *nothing), (4, *nothing)])
+    expected += [(3, *nothing), (4, *nothing)]
+    assert_rows(jobs.hotspot_calls_batch(spark, data_dir), expected)
 
 
 def test_credit_is_split_among_the_viewed_campaigns_that_contain_a_reward(spark, tmp_path):

@@ -132,7 +132,8 @@ def test_compaction_rewrites_only_crowded_dates_and_keeps_every_row(spark, tmp_p
     untouched = log.table.folders["2019-08-04"]
 
     sunday, monday = sorted(compact_log(log, 8000, 24_000).collect())
-    assert (sunday.row_count, sunday.users, sunday.files_after, sunday.rewritten) == (2, 0, 1, False)
+    assert (sunday.row_count, sunday.users, sunday.files_after) == (2, 0, 1)
+    assert not sunday.rewritten
     assert (monday.row_count, monday.files_before, monday.rewritten) == (6000, 30, True)
     assert 1 < monday.files_after <= monday.bytes_after / 8000
     assert log.table.folders["2019-08-04"] == untouched
