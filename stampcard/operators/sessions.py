@@ -78,7 +78,8 @@ class TimeFrame:
             horizon = end + seconds(days * DAY)
             runs_on = (F.col("session_start") < end) & (F.col("session_end") + pause > horizon)
             if sessions(followed(end - pause, horizon), gap).where(runs_on).isEmpty():
-                return read_range(start - pause, end).union(followed(just_after(end), horizon))
+                overrun = followed(just_after(end), horizon)
+                return read_range(start - pause, end).unionByName(overrun)
 
     def holds_session(self) -> Column:
         begins = F.col("session_start")
