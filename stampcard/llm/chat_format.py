@@ -105,7 +105,8 @@ def format_conversations(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES // 4):
             ids, mask = codec().assemble(batch["turns"], template.trained_role)
-            yield batch.drop_columns("turns").append_column("ids", ids).append_column("loss_mask", mask)
+            rest = batch.drop_columns("turns")
+            yield rest.append_column("ids", ids).append_column("loss_mask", mask)
 
     def spelled(turn: Column) -> Column:
         opening, middle, closing = map(F.lit, template.markers)
@@ -130,7 +131,7 @@ def format_conversations(
 
 
 def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
-    """For each formatted row, the ``turns`` that its ids spell and the ``loss_text`` under its mask."""
+    """For each row, the ``turns`` that its ids spell and the ``loss_text`` under its mask."""
     codec = once_per_worker(formatted.sparkSession, tokenizer_path, ChatCodec)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,12 +141,14 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
                 found = codec().segments(row.values.to_numpy())
                 spoken = zip(found[1::3], found[2::3], strict=True)
                 turns.append([{"role": role, "text": text} for role, text in spoken])
-                loss_texts.append("".join(codec().segments(row.values.filter(mask.values).to_numpy())))
-            rest = batch.drop_columns(["ids", "loss_mask"])
-            yield rest.append_column("turns", pa.array(turns)).append_column("loss_text", loss_texts)
+                masked = row.values.filter(mask.values).to_numpy()
+                loss_texts.append("".join(codec().segments(masked)))
+            rest = batch.drop_columns(["ids", "loss_mask"]).append_column("turns", pa.array(turns))
+            yield rest.append_column("loss_text", loss_texts)
 
     n_chars = F.length("text").alias("formatted_chars")
-    return formatted.select("conv_id", "first_turn", "part", n_chars, "ids", "loss_mask").mapInArrow(
+    parts = formatted.select("conv_id", "first_turn", "part", n_chars, "ids", "loss_mask")
+    return parts.mapInArrow(
         parse,
         f"{PART_KEY}, formatted_chars int, turns array<struct<role: string, text: string>>, "
         "loss_text string",

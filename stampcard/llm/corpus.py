@@ -3,7 +3,7 @@
 - A table of documents has the columns ``doc_id`` and ``text``. Further columns may have any name,
   including those that an operator uses itself. Filters hand them on unchanged.
 - A row without a ``doc_id`` cannot be referred to, and is left out.
-- Rows with the same ``doc_id`` are one document. If they differ, the one with the least text counts.
+- Rows with the same ``doc_id`` are one document. If they differ, that with the least text counts.
 - A null text is an empty text.
 - An empty table gives an empty result with the usual columns.
 """

@@ -82,7 +82,7 @@ def _profiles(docs: DataFrame, similarity: Similarity, levels: Broadcast) -> Dat
                 {
                     "node": batch["doc_id"],
                     "size": [len(shingles) for shingles in sets],
-                    "bitmap": _rows_of([parity_bitmap(shingles, BITMAP_WORDS) for shingles in sets]),
+                    "bitmap": _rows_of([parity_bitmap(each, BITMAP_WORDS) for each in sets]),
                     "prefixes": list_column(_rows_of(prefixes), by_set),
                     "text": batch["text"],
                 }
@@ -148,7 +148,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     )
     with Workspace(spark) as work:
         sets = work.table(_sets(docs, similarity, levels))
-        firsts = work.table(sets.where("size > 0").groupBy("digest").agg(F.min("node").alias("node")))
+        by_set = sets.where("size > 0").groupBy("digest")
+        firsts = work.table(by_set.agg(F.min("node").alias("node")))
         distinct = sets.join(firsts, "node", "semi")
         members = work.table(_postings(distinct, similarity.percent, work))
         met = docs.join(members.selectExpr("member.node AS doc_id").distinct(), "doc_id", "semi")

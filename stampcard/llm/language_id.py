@@ -78,7 +78,8 @@ def fit_languages(labelled: DataFrame, max_languages: int = 256) -> LanguageMode
                 totals[lang.as_py()] += np.bincount(cells, minlength=1 << CELL_BITS)
         for lang, counts in totals.items():
             seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "cell": seen, "n": counts[seen]})
+            label = pa.repeat(lang, len(seen))
+            yield pa.record_batch({"lang": label, "cell": seen, "n": counts[seen]})
 
     counted = (
         known.select("lang", _padded_text().alias("text"))
@@ -181,7 +182,9 @@ def identify_languages(
     return texts(docs).withColumn("text", _padded_text()).mapInArrow(identify, IDENTIFIED)
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
+def keep_known_languages(
+    docs: DataFrame, model: LanguageModel, min_share: float = 0.5
+) -> DataFrame:
     """The documents of which learned languages together explain at least ``min_share``.
 
     A model without languages can judge nothing, and rejects only the texts without a letter.

@@ -49,7 +49,8 @@ def sort_strings(
         goes_on = (equal > 1) & (pivots & 0xFF == GOES_ON)
         is_open = np.concatenate((less > 1, goes_on, more > 1))
 
-        picks, stays, done = np.concatenate(sides), np.repeat(is_open, sizes), ~is_open & (sizes > 0)
+        picks, stays = np.concatenate(sides), np.repeat(is_open, sizes)
+        done = ~is_open & (sizes > 0)
         order[ranges(bases[done], sizes[done])] = items[picks[~stays]]
         differs[bases[done]] = True
 

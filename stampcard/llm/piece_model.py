@@ -124,7 +124,8 @@ class PieceModel:
         Only paths that a piece could still continue survive, so all end within the last ``window``
         characters. Each time the window has moved on, what they agree on is committed.
         """
-        scores, unfinished, stable, is_bpe = self._scores, self._unfinished, self._stable, self._is_bpe
+        scores, unfinished = self._scores, self._unfinished
+        is_bpe, stable = self._is_bpe, self._stable
         best = [0.0, "", None, 0]
         surviving = [("", best)]
         for end, character in enumerate(characters, 1):
@@ -150,7 +151,7 @@ class PieceModel:
         yield from _commit(best)
 
     def encode(self, characters: Iterable[str]) -> list[int]:
-        """The ids of a normalized text. An unknown character is its bytes, if the model has them."""
+        """The ids of a normalized text. An unknown character is its bytes, if those have ids."""
         ids = []
         for piece in self.segment(characters):
             if piece in self.ids:

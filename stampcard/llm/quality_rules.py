@@ -53,11 +53,11 @@ def _covered_words(starts: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Windows are sorted only if hashes repeat."""
+    """How many words lie in a repeated window. Windows are sorted only if their hashes repeat."""
     starts = indices(F.size(words) - (WINDOW_WORDS - 1))
 
     def window_hashes(hashes: Column) -> Column:
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start + 1, WINDOW_WORDS)))
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at + 1, WINDOW_WORDS)))
 
     def window(start: Column) -> Column:
         joined = F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS))

@@ -33,16 +33,17 @@ def _splitters(docs: DataFrame, width: int, bucket_suffixes: int) -> DataFrame:
         for batch in batches:
             runs = Runs.of_texts(np.arange(len(batch)), batch["text"], width)
             runs.doc_id[:], runs.start[:] = batch["doc_id"], batch["start"]
-            yield pa.record_batch({"key": binary_column(runs.sort_keys(), np.arange(len(batch) + 1))})
+            one_each = np.arange(len(batch) + 1)
+            yield pa.record_batch({"key": binary_column(runs.sort_keys(), one_each)})
 
     stride = max(1, bucket_suffixes // SAMPLES_PER_BUCKET)
     first, last = F.pmod(F.hash("doc_id"), stride), F.octet_length("text") - width
 
     def drawn(content: Column) -> Column:
-        return F.transform(
-            F.sequence(first, last, F.lit(stride)),
-            lambda at: F.struct(at.alias("start"), F.substring(content, at + 1, width).alias("text")),
-        )
+        def suffix(at: Column) -> Column:
+            return F.struct(at.alias("start"), F.substring(content, at + 1, width).alias("text"))
+
+        return F.transform(F.sequence(first, last, F.lit(stride)), suffix)
 
     suffixes = F.inline(F.when(first <= last, let(F.col("text").cast("binary"), drawn)))
     with Workspace(docs.sparkSession) as work:
@@ -83,7 +84,9 @@ def _routed(runs: Runs, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 def _merged(spans: Column) -> Column:
     """Maximal spans from sorted ones, whose ends ascend like their starts."""
-    opening = F.filter(spans, lambda span, n: (n == 0) | (F.get(spans, n - 1)["end"] < span["start"]))
+    opening = F.filter(
+        spans, lambda span, n: F.coalesce(F.get(spans, n - 1)["end"] < span["start"], F.lit(True))
+    )
     closing = F.filter(
         spans, lambda span, n: F.coalesce(span["end"] < F.get(spans, n + 1)["start"], F.lit(True))
     )
@@ -171,6 +174,7 @@ def remove_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
         return F.btrim(F.make_valid_utf8(part), F.lit("\N{REPLACEMENT CHARACTER}"))
 
     def remaining(edit: Column) -> Column:
-        return F.concat_ws("", F.transform(_between(F.col("text"), edit["spans"]), whole_characters))
+        parts = _between(F.col("text"), edit["spans"])
+        return F.concat_ws("", F.transform(parts, whole_characters))
 
     return rewrite(docs, repeated_spans(docs, width), remaining)

@@ -1,9 +1,9 @@
 """The suffixes that one task holds: finding, routing, shipping and sorting them.
 
-Only the first ``width`` bytes of a suffix matter. Among them, the stretch with the least hash is its
-anchor, so equal suffixes have equal anchors. Suffixes are ordered by anchor, bytes, document and
-position. Neighbours in a text mostly share their anchor, and so travel together as one run: a few
-bytes per suffix instead of ``width``.
+Only the first ``width`` bytes of a suffix matter. Among them, the stretch with the least hash is
+its anchor, so equal suffixes have equal anchors. Suffixes are ordered by anchor, bytes, document
+and position. Neighbours in a text mostly share their anchor, and so travel together as one run: a
+few bytes per suffix instead of ``width``.
 """
 
 from collections.abc import Iterable, Iterator
@@ -129,7 +129,8 @@ class Runs:
         """The bytes covered, as rows of document, start and end. Adjoining runs give one row."""
         runs = self.in_corpus_order()
         opens = np.ones(len(runs.at) + 1, bool)
-        opens[1:-1] = (runs.doc_id[1:] != runs.doc_id[:-1]) | (np.diff(runs.start) > runs.count[:-1])
+        opens[1:-1] = runs.doc_id[1:] != runs.doc_id[:-1]
+        opens[1:-1] |= np.diff(runs.start) > runs.count[:-1]
         first, last = runs[opens[:-1]], runs[opens[1:]]
         return np.column_stack((first.doc_id, first.start, last.start + last.length))
 
@@ -157,14 +158,15 @@ class Runs:
         return _as_keys(self._anchor_rows(), leading, places.astype(">u8").view(np.uint8))
 
     def blocks(self, buckets: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """Each bucket with its runs as one compressed block."""
+        """Each bucket with its runs as one compressed block. Numbers go byte plane by plane."""
         order = np.argsort(buckets, kind="stable")
         numbers, firsts = np.unique(buckets[order], return_index=True)
         compressor = zstandard.ZstdCompressor(level=3)
         for bucket, chosen in zip(numbers.tolist(), np.split(order, firsts)[1:], strict=True):
             runs = self[chosen]
             table = np.column_stack((runs.doc_id, runs.start, runs.count, runs.anchor))
-            head = len(chosen).to_bytes(8, "little") + table.astype("<i8").view(np.uint8).T.tobytes()
+            planes = table.astype("<i8").view(np.uint8).T
+            head = len(chosen).to_bytes(8, "little") + planes.tobytes()
             body = (
                 self.data[ranges(runs.at[part], runs.length[part])].tobytes()
                 for part in portions(runs.length, 1 << 20)

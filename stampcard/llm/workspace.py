@@ -48,7 +48,7 @@ class Workspace:
     def table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back.
 
-        Joins then know their size, and a join of two such tables is one whose hot keys Spark splits.
+        Joins then know their size, and Spark splits the hot keys in a join of two such tables.
         """
         self._tables += 1
         path = f"{self._folder}/{self._tables}"

@@ -9,7 +9,9 @@ from stampcard.llm.jobs import BYTE_TOKENIZER, PIECE_MODEL, WORD_TOKENIZER
 from stampcard.llm.tokenizing import tokenizer_file
 from tests.support import frame
 
-BYTE_FILE, WORD_FILE, PIECE_FILE = map(tokenizer_file, (BYTE_TOKENIZER, WORD_TOKENIZER, PIECE_MODEL))
+BYTE_FILE = tokenizer_file(BYTE_TOKENIZER)
+WORD_FILE = tokenizer_file(WORD_TOKENIZER)
+PIECE_FILE = tokenizer_file(PIECE_MODEL)
 
 SYLLABLES = {
     "en": "th he an in er on re ed nd ou ing tion wh sh ly".split(),
@@ -19,12 +21,15 @@ SYLLABLES = {
 ODD_CHARACTERS = [*"  \n\t\r\x0b\x1c\x00\x7f.,'1abÉéΣİ中😀́\x85\xa0 ▁　", "'s", "the"]
 
 # Columns that operators also use for their own purposes.
-CLASHING = "host ids count node line words size spans root start offset sequence_id line_numbers row"
+CLASHING = (
+    "host ids count node line words size spans root start offset sequence_id line_numbers row"
+)
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
 def prose(draw: random.Random, words: int, lang: str = "en") -> str:
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(words))
+    spelled = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(draw: random.Random, text: str, edits: int) -> str:
@@ -39,7 +44,8 @@ def odd_texts() -> dict[int, str | None]:
     """Texts by id: missing, blank, tiny, very long, repetitive, copied, edited and strange."""
     draw = random.Random(1)
     page, passage = "\n".join(prose(draw, 40) for _ in range(5)), prose(draw, 60, "fr")
-    texts = [None, "", " \n\t", "a", "A", "one two three", "One  TWO\nthree", "a" * 700, "ab " * 300]
+    texts = [None, "", " \n\t", "a", "A", "one two three", "One  TWO\nthree"]
+    texts += ["a" * 700, "ab " * 300]
     texts += [page, page, page.upper(), f"{page}\n\n{page}", prose(draw, 12_000)]
     texts += [edited(draw, page, edits) for edits in (1, 2, 3, 4, 6, 30)]
     texts += [f"{prose(draw, 30)} {passage} {prose(draw, 30)}" for _ in range(4)]

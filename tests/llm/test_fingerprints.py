@@ -46,13 +46,15 @@ def test_edits_are_located_and_leave_other_sections_alone(spark):
             [(1, "\n".join(new)), (2, "same"), (4, "new")],
         )
     )
-    assert sorted(locate_edits(before, after).select("doc_id", "change", "paragraph").collect()) == [
+    edits = locate_edits(before, after).select("doc_id", "change", "paragraph")
+    assert sorted(edits.collect()) == [
         (1, "added", 20),
         (1, "added", 151),
         (1, "removed", 150),
         (3, "removed", 0),
         (4, "added", 0),
     ]
-    was, now = (set(v.where("doc_id = 1").select("tree.sections.digest").first()[0]) for v in (before, after))
+    trees = (version.where("doc_id = 1").first().tree for version in (before, after))
+    was, now = ({section.digest for section in tree.sections} for tree in trees)
     assert len(was) > 15
     assert len(was - now) <= 3

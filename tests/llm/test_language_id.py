@@ -62,7 +62,8 @@ def test_unknown_scripts_and_letterless_texts_are_rejected(spark, model):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
-    truth = dict(spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "lang").collect())
+    docs = spark.read.parquet(f"{sample}/documents.parquet")
+    truth = dict(docs.select("doc_id", "lang").collect())
     held_out = [row for row in jobs.language_mixtures(spark, sample).collect() if row.held_out]
     assert {row.doc_id for row in held_out} == {n for n in truth if zlib.crc32(b"%d" % n) % 4 == 2}
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) > 0.96 * len(held_out)

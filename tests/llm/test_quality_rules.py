@@ -19,7 +19,7 @@ def test_sample_matches_brute_force_and_keeps_clean_documents(spark, sample):
     docs = spark.read.parquet(f"{sample}/documents.parquet")
     judged = sorted(judge_documents(docs).collect())
     texts = sorted(docs.select("doc_id", "text").collect())
-    assert [row[:7] for row in judged] == [(doc_id, *quality_measures(text)) for doc_id, text in texts]
+    assert [row[:7] for row in judged] == [(n, *quality_measures(text)) for n, text in texts]
     assert sum(row.kept for row in judged) > 0.98 * sum(not row.base_failed for row in judged)
 
 
@@ -34,7 +34,8 @@ def test_lines_above_a_hosts_limit_go_and_deplete_their_documents(spark):
         (4, f"{footer} 1\n{prose(draw, 200)}\n{footer} 2", "quiet"),
         *((n, f"{stories[n]}\nhome", None) for n in (5, 6, 7)),
     ]
-    judged = sorted(judge_documents(frame(spark, rows, PAGES), limits=Limits(max_line_docs=2)).collect())
+    pages = frame(spark, rows, PAGES)
+    judged = sorted(judge_documents(pages, limits=Limits(max_line_docs=2)).collect())
     assert [row.removed_lines for row in judged] == [[1], [0], [1], [], [], [1], [1], [1]]
     assert [row.doc_id for row in judged if not row.kept] == [2]
     assert not judged[2].base_failed

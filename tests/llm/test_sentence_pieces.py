@@ -42,7 +42,7 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 
 def test_a_unigram_model_gets_its_best_path():
     draw = random.Random(16)
-    pieces = [LIBRARY.id_to_piece(number) for number in range(260, 3000)] + list("▁abcdefghilnorstu")
+    pieces = [*map(LIBRARY.id_to_piece, range(260, 3000)), *"▁abcdefghilnorstu"]
     content = unigram_model({piece: -draw.uniform(2, 12) for piece in pieces})
     model, library = PieceModel(content), SentencePieceProcessor(model_proto=content)
     for text in (prose(draw, 10, lang) for lang in list(SYLLABLES) * 100):

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stampcard.llm.buffers import flat_bytes
 from stampcard.llm.multikey_sort import SLACK, sort_strings
@@ -18,8 +19,7 @@ STRINGS = st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"abcdefg"]), max_size
 
 
 def report(docs, *options) -> list[tuple]:
-    found = repeat_report(docs, *options)
-    return sorted(found.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept").collect())
+    return sorted(repeat_report(docs, *options).withColumn("spans", F.size("spans")).collect())
 
 
 @given(st.lists(STRINGS, max_size=40))
@@ -59,4 +59,5 @@ def test_removal_leaves_whole_characters_and_drops_emptied_documents(spark):
     # é and ĩ end in the same byte, and é and è start with the same byte.
     texts = {1: f"é{passage}é", 2: f"one ĩ{passage}è two", 3: f"{passage}\n", 4: None}
     left = remove_repeats(documents_of(spark, texts.items())).select("doc_id", "text", "n_chars")
-    assert sorted(left.collect()) == [(1, texts[1], len(texts[1])), (2, "one  two", 8), (4, None, 0)]
+    untouched = 1, texts[1], len(texts[1])
+    assert sorted(left.collect()) == [untouched, (2, "one  two", 8), (4, None, 0)]

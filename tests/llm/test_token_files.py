@@ -30,19 +30,22 @@ def test_wordwise_ids_equal_the_librarys(path, monkeypatch):
     for _ in range(5):
         texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(2000)]
         ids, offsets = encoder.encode(pa.array(texts), end_id=2)
-        expected = [row.ids + [2] for row in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        encodings = tokenizer.encode_batch(texts, add_special_tokens=False)
+        expected = [row.ids + [2] for row in encodings]
         assert [row.tolist() for row in np.split(ids, offsets[1:-1])] == expected
 
 
 def test_width_is_the_least_that_holds_the_vocabulary():
-    assert [bits_for(size) for size in (1, 2, 3, 32000, 50257, 65536, 65537)] == [1, 1, 2, 15, 16, 16, 17]
+    widths = {1: 1, 2: 1, 3: 2, 32000: 15, 50257: 16, 65536: 16, 65537: 17}
+    assert {size: bits_for(size) for size in widths} == widths
 
 
 @pytest.mark.parametrize("bits", range(1, 33))
 def test_every_width_packs_lowest_bit_first_and_unpacks(bits):
     ids = np.append(np.random.default_rng(bits).integers(2**bits, size=20), 2**bits - 1)
     packed = pack(ids.astype("<u4"), bits)
-    assert int.from_bytes(packed, "little") == sum(int(id_) << bits * n for n, id_ in enumerate(ids))
+    as_number = sum(int(id_) << bits * n for n, id_ in enumerate(ids))
+    assert int.from_bytes(packed, "little") == as_number
     assert len(packed) == 3 * bits
     assert unpack(packed, bits)[:21].tolist() == ids.tolist()
 
