@@ -55,9 +55,9 @@ def connect_bucket_mates(
 ) -> DataFrame:
     """The ``node`` and ``root`` that ``find_roots`` would give for all true links within buckets.
 
-    Both tables are stored. ``members`` has ``bucket`` and ``member``, a struct with a field ``node``;
-    the least member is a bucket's first pivot. ``profiles`` has each ``node`` with the ``size`` and
-    the ``bitmap`` of its set. A link needs a Jaccard similarity of ``percent``.
+    Both tables are stored. ``members`` has ``bucket`` and ``member``, a struct with a ``node``. The
+    least member is a bucket's first pivot. ``profiles`` has each ``node`` with the ``size`` and the
+    ``bitmap`` of its set. A link needs a Jaccard similarity of ``percent``.
 
     ``verify`` gets nodes ``one`` and ``other`` with their profiles as structs ``a`` and ``b``, and
     keeps the true links. ``may_link`` is a cheap condition on the structs ``pivot`` and ``member``.

@@ -2,10 +2,12 @@
 
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from stampcard.llm import bucket_links
+from stampcard.llm import bucket_links, jobs
+from stampcard.llm.duckdb_sql import JACCARD_GROUPS
 from stampcard.llm.jaccard_join import Similarity, similar_groups
 from stampcard.llm.line_dedup import duplicate_lines, line_report, remove_duplicate_lines
 from stampcard.llm.union_find import find_roots
@@ -63,6 +65,13 @@ def test_groups_of_odd_documents_match_brute_force(odd_docs, odd):
     assert_groups(odd_docs, odd, 4, 85)
 
 
+def test_groups_of_the_sample_match_their_sql(spark, sample):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
+        expected = connection.sql(JACCARD_GROUPS).fetchall()
+    assert sorted(jobs.jaccard_groups(spark, sample).collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
 def test_groups_near_the_threshold_match_brute_force(spark, width, percent):
     draw, texts = random.Random(width), []
@@ -72,7 +81,7 @@ def test_groups_near_the_threshold_match_brute_force(spark, width, percent):
             family.append(edited(draw, draw.choice(family), draw.randrange(4)))
         texts += family
     words = [f"w{n}" for n in range(99 + width)]
-    texts += [" ".join(words), " ".join(words[100 - percent :]), " ".join(words[: percent + width - 2])]
+    texts += map(" ".join, (words, words[100 - percent :], words[: percent + width - 2]))
     draw.shuffle(texts)
     assert_groups(documents_of(spark, enumerate(texts)), dict(enumerate(texts)), width, percent)
 
@@ -82,7 +91,7 @@ def test_lines_of_odd_documents_match_brute_force(odd_docs, odd):
     expected = []
     for doc_id, text in odd.items():
         lines = text.split("\n")
-        removed = [n for n in range(len(lines)) if first.get((doc_id, n), (doc_id, n)) != (doc_id, n)]
+        removed = [line[1] for line, kept in first.items() if line[0] == doc_id and line != kept]
         left = "\n".join(line for n, line in enumerate(lines) if n not in removed)
         expected.append((doc_id, len(lines), len(removed), removed, left))
     assert sorted(line_report(odd_docs).collect()) == expected
