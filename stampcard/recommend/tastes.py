@@ -18,7 +18,7 @@ from stampcard.concurrency import run_concurrently
 from stampcard.functions.requests import viewed_campaign
 from stampcard.functions.times import DAY, seconds_between, utc_literal
 from stampcard.operators.ranking import greatest_row, rank_all, top_k
-from stampcard.operators.skew import spread
+from stampcard.operators.skew import shuffle_width, spread
 from stampcard.plans.requests import mapped_pairs
 from stampcard.plans.vouchers import distinct_vouchers
 from stampcard.recommend.holdings import HOLDING, dated_vouchers
@@ -81,10 +81,16 @@ def _user_shelves(holdings: DataFrame, rewards: DataFrame) -> DataFrame:
 
 
 def _shelf_fronts(wishes: DataFrame, shelves: DataFrame, page_size: int) -> DataFrame:
-    """Join each wish to the first ``depth`` entries of its shelf, as an equi-join on pages."""
+    """Join each wish to the first ``depth`` entries of its shelf, as an equi-join on pages.
+
+    Every wish needs the first page, so that one has a copy for each task.
+    """
+    copies = F.when(F.col("page") == 0, shuffle_width(wishes)).otherwise(1)
     pages = wishes.selectExpr("*", f"explode(sequence(0, (depth - 1) DIV {page_size})) AS page")
+    pages = pages.withColumn("copy", F.pmod(F.hash(wishes[0]), copies))
     entries = shelves.selectExpr("*", f"(rank - 1) DIV {page_size} AS page")
-    return pages.join(entries, ["shelf", "page"]).where("rank <= depth")
+    entries = entries.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return pages.join(entries, ["shelf", "page", "copy"]).where("rank <= depth")
 
 
 def _best_new(
