@@ -64,14 +64,14 @@ def connect_bucket_mates(
     """
     sketches, close = profiles.select("node", "size", "bitmap"), _bitmaps_allow(percent)
 
-    def links_among(pairs: DataFrame) -> DataFrame:
-        both = _with_profile(_with_profile(pairs, "other", profiles, "b"), "one", profiles, "a")
+    def links_among(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        both = _with_profile(_with_profile(pairs, "other", known, "b"), "one", known, "a")
         return work.table(verify(both.where(close)).select("one", "other"))
 
     pivots = members.groupBy("bucket").agg(F.min("member").alias("pivot"))
     waiting = work.table(with_summary(members, pivots, "bucket").where("member.node <> pivot.node"))
     compared = work.table(_pairs(waiting.where(may_link)))
-    roots = find_roots(links_among(compared), work)
+    roots = find_roots(links_among(compared, profiles), work)
     wanted = 1
     while not waiting.isEmpty():
         wanted *= PIVOT_GROWTH
@@ -90,7 +90,9 @@ def connect_bucket_mates(
         )
         pairs = _pairs(met.where(f"root <> own AND ({may_link})").where(close))
         fresh = work.table(pairs.join(compared, ["one", "other"], "anti"))
-        if not fresh.isEmpty() and not (links := links_among(fresh)).isEmpty():
+        ends = fresh.select(F.explode(F.array("one", "other")).alias("node"))
+        concerned = profiles.join(ends, "node", "semi")
+        if not fresh.isEmpty() and not (links := links_among(fresh, concerned)).isEmpty():
             roots = find_roots(roots.union(links), work)
         compared = compared.union(fresh)
         waiting = members.where(~F.col("is_pivot") & (F.col("outsiders") > wanted))

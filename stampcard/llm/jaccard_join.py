@@ -42,6 +42,10 @@ class Similarity:
     orders: int = 3
     counter_bits: int = 22
 
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.percent <= 100 or self.orders < 2:
+            raise ValueError("a similarity needs a word per shingle, 1 to 100% and two orders")
+
 
 def _rows_of(arrays: list[np.ndarray]) -> pa.Array:
     return list_column(np.concatenate(arrays), offsets_of([len(array) for array in arrays]))
@@ -67,17 +71,21 @@ def _sets(docs: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFra
 
 
 def _profiles(docs: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
-    """What it takes to judge a pair: the ``prefixes`` under all orders, and the text."""
+    """What it takes to judge a pair: the text, and the ``prefixes`` under the further orders.
+
+    These keep 32 bits of each shingle. A collision can only let a pair through to the exact check.
+    """
+    orders = range(1, similarity.orders)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
             sets = hashed_shingles(batch["text"], similarity.shingle_words)
             prefixes = [
-                prefix(shingles, levels.value, order, similarity.percent)
+                prefix(shingles, levels.value, order, similarity.percent).astype(np.int32)
                 for shingles in sets
-                for order in range(similarity.orders)
+                for order in orders
             ]
-            by_set = similarity.orders * np.arange(len(sets) + 1)
+            by_set = len(orders) * np.arange(len(sets) + 1)
             yield pa.record_batch(
                 {
                     "node": batch["doc_id"],
@@ -88,7 +96,7 @@ def _profiles(docs: DataFrame, similarity: Similarity, levels: Broadcast) -> Dat
                 }
             )
 
-    schema = "node long, size long, bitmap array<long>, prefixes array<array<long>>, text string"
+    schema = "node long, size long, bitmap array<long>, prefixes array<array<int>>, text string"
     return docs.mapInArrow(describe, schema)
 
 
@@ -121,10 +129,10 @@ def _linked(pairs: DataFrame, similarity: Similarity) -> DataFrame:
             passed = [similar(a.as_py(), b.as_py()) for a, b in both]
             yield batch.select(["one", "other"]).filter(pa.array(passed, pa.bool_()))
 
-    # Up to the end of the prefix that ends first, two sets share just what their prefixes share.
+    # What only the prefix that ends first has, the other set lacks altogether.
     def overlaps(a: Column, b: Column) -> Column:
-        beyond = F.greatest(F.col("a.size") - F.size(a), F.col("b.size") - F.size(b))
-        at_most = F.size(F.array_intersect(a, b)) + beyond
+        only_a, only_b = F.size(F.array_except(a, b)), F.size(F.array_except(b, a))
+        at_most = F.greatest(F.col("a.size") - only_a, F.col("b.size") - only_b)
         return (100 + percent) * at_most >= percent * (F.col("a.size") + F.col("b.size"))
 
     under_every_order = F.array_min(F.zip_with("a.prefixes", "b.prefixes", overlaps))
