@@ -160,7 +160,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
         firsts = work.table(by_set.agg(F.min("node").alias("node")))
         distinct = sets.join(firsts, "node", "semi")
         members = work.table(_postings(distinct, similarity.percent, work))
-        met = docs.join(members.selectExpr("member.node AS doc_id").distinct(), "doc_id", "semi")
+        # These ids grow with the corpus, so they are not broadcast at any size.
+        involved = members.selectExpr("member.node AS doc_id").distinct().hint("merge")
+        met = docs.join(involved, "doc_id", "semi")
         profiles = work.table(_profiles(met, similarity, levels))
         roots = connect_bucket_mates(
             members,
