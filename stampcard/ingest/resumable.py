@@ -1,6 +1,7 @@
 """Loading log files exactly once, however often the load is stopped and started."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from stampcard.sources.versioned import VersionedTable
 from stampcard.sources.warehouse import empty_frame
 
 MAX_FILES_PER_LOAD = 10_000
+NAMES_PER_LOOKUP = 100_000
 
 LEDGER_SCHEMA = (
     "file_name string, lines_read bigint, rows_loaded bigint, lines_rejected bigint, "
@@ -42,13 +44,12 @@ class LedgeredLog:
         """The bad lines of all recorded files."""
         return self._recorded_lines().where(IS_QUARANTINED).select("file_name", "line", "reason")
 
-    def pending_files(self, inbox: str) -> list[str]:
-        """The inbox's files that the ledger does not list, in order of name."""
-        names = Location(self.spark, inbox).names()
-        if not names or not self.ledger.version:
-            return names
-        pending = self._file_names(names).join(self.ledger.read(), "file_name", "left_anti")
-        return sorted(row.file_name for row in pending.collect())
+    def pending_files(self, inbox: str) -> Iterator[str]:
+        """All files of the inbox that the ledger does not list, looked up a page at a time."""
+        entries = Location(self.spark, inbox).entries()
+        while page := list(islice(entries, NAMES_PER_LOOKUP)):
+            pending = self._file_names(page).join(self.ledger.read(), "file_name", "left_anti")
+            yield from sorted(row.file_name for row in pending.collect())
 
     def write_rows(self, inbox: str, names: Sequence[str]) -> None:
         """The first half of a load: store the good and the bad lines of the named files."""
@@ -98,8 +99,7 @@ def load_new_log_files(
     """Load the inbox's log files that are not yet in the ledger, and return the ledger."""
     log = LedgeredLog(spark, table_dir)
     pending = log.pending_files(inbox)
-    for first in range(0, len(pending), files_per_load):
-        names = pending[first : first + files_per_load]
+    while names := list(islice(pending, files_per_load)):
         log.write_rows(inbox, names)
         log.record(names)
     return log.ledger.read()

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from itertools import islice
 
 from pyspark.sql import SparkSession
@@ -32,12 +33,22 @@ class Location:
         """How many slashes the full address has, as Spark reports it for the files it reads."""
         return self._storage.makeQualified(self._path).toString().rstrip("/").count("/")
 
-    def names(self, limit: int | None = None) -> list[str]:
-        """The folder's entries in order, without those Spark hides. Empty if there is no folder."""
+    def entries(self) -> Iterator[str]:
+        """The folder's entries in any order, without those Spark hides. A missing folder has none.
+
+        HDFS and object stores are asked for one page of them at a time.
+        """
         if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._storage.listStatus(self._path))
-        return sorted(islice((name for name in names if not name.startswith((".", "_"))), limit))
+            return
+        listing = self._storage.listStatusIterator(self._path)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith((".", "_")):
+                yield name
+
+    def names(self, limit: int | None = None) -> list[str]:
+        """All ``entries`` in order, or any ``limit`` of them."""
+        return sorted(islice(self.entries(), limit))
 
     def size(self) -> int:
         """The bytes of the file, or of all files under the folder."""

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from stampcard.concurrency import StepsFailed
-from stampcard.ingest import remote_copy
+from stampcard.ingest import remote_copy, resumable
 from stampcard.ingest.end_to_end import analyse_csv_exports, analyse_raw_log
 from stampcard.ingest.jobs import remote_warehouse_copy
 from stampcard.ingest.log_conversion import convert_log_to_avro
@@ -127,6 +127,17 @@ def test_a_stopped_file_load_restarts_without_duplicates(spark, log_dir, tmp_pat
     assert_rows(log.quarantine(), [("a.log", "garbage", "missing_field")])
 
 
+def test_an_inbox_is_worked_through_in_pages(spark, log_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(resumable, "NAMES_PER_LOOKUP", 2)
+    table_dir = str(tmp_path / "log")
+    load_new_log_files(spark, log_dir, table_dir)
+    for name in ("0.log", "d.log"):
+        write_lines(Path(log_dir) / name, VIEW_LINE)
+    assert sorted(LedgeredLog(spark, table_dir).pending_files(log_dir)) == ["0.log", "d.log"]
+    ledger = load_new_log_files(spark, log_dir, table_dir, files_per_load=1)
+    assert_rows(ledger.selectExpr("count(*)", "sum(rows_loaded)"), [(5, 5)])
+
+
 def test_remote_copy_stages_whole_tables_and_loads_each(spark, awkward, tmp_path, monkeypatch):
     statements = []
     monkeypatch.setattr(remote_copy, "remote_transaction", lambda: nullcontext(statements.append))

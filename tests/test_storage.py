@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stampcard.concurrency import StepsFailed, run_concurrently
 from stampcard.session import temporary_settings
+from stampcard.sources.releases import Release, Releases
 from stampcard.sources.schemas import CAMPAIGN, HTTP_LOG
 from stampcard.sources.scratch import materialize
 from stampcard.sources.versioned import MAX_FOLDERS, Layout, RevisedTable, VersionedTable
@@ -55,6 +56,13 @@ def test_a_writer_that_missed_an_update_is_refused(spark, open_table):
         second.append(frame(spark, [(4, 4)], SCHEMA))
 
 
+def test_the_latest_release_is_found_beyond_expired_ones(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    for before in (0, 1, 29):
+        latest = releases.publish({"before": before}, after=Release(before))
+    assert releases.current() == latest
+
+
 def test_a_table_refuses_another_layout(spark, open_table):
     with pytest.raises(ValueError, match="stored in days, not in weeks"):
         VersionedTable(spark, open_table().root, SCHEMA, Layout("weeks", F.expr("day DIV 7")))
