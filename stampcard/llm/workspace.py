@@ -12,6 +12,8 @@ WHILE_WRITING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once a table is written, nothing reads the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM only interprets longer methods. Beyond this size Spark generates several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
