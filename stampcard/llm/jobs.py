@@ -13,6 +13,9 @@ from stampcard.llm import (
     suffix_dedup,
     token_files,
 )
+from stampcard.llm.line_sketches_numpy import IN_NUMPY
+from stampcard.llm.line_sketches_sql import IN_SQL
+from stampcard.llm.lines import LineSimilarity
 from stampcard.llm.tokenizing import tokenizer_file
 from stampcard.sources.warehouse import Warehouse
 
@@ -91,9 +94,15 @@ def language_mixtures(
     )
 
 
-def fuzzy_line_dedup(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
-    """Give every document without the lines that nearly repeat an earlier line of the corpus."""
-    return line_dedup.line_report(_documents(spark, data_dir), line_dedup.LineSimilarity(percent))
+def fuzzy_line_dedup(
+    spark: SparkSession, data_dir: str, percent: int = 80, sql_only: bool = False
+) -> DataFrame:
+    """Give every document without the lines that nearly repeat an earlier line of the corpus.
+
+    With ``sql_only``, no Python runs on the executors, at the price of more CPU time.
+    """
+    sketching = IN_SQL if sql_only else IN_NUMPY
+    return line_dedup.line_report(_documents(spark, data_dir), LineSimilarity(percent), sketching)
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:

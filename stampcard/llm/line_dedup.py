@@ -1,61 +1,31 @@
-"""Removing lines that nearly repeat an earlier line of the corpus, in Spark's own functions.
+"""Removing lines that nearly repeat an earlier line of the corpus.
 
 Equal lines are merged first. Each distinct line then gets a MinHash signature over its character
 shingles. Lines that agree in a band of it are compared exactly, and union-find groups those that
 pass. A line is known throughout by its ``node``: its document and its number there.
-"""
 
-import random
-from collections.abc import Callable
-from dataclasses import dataclass
+With the default ``sketching``, everything runs in Spark's own functions. ``IN_NUMPY`` needs less
+CPU, but Python on the executors. Its hash functions differ, so the few pairs at the threshold that
+banding misses are not the same ones.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stampcard.llm.bucket_links import BITMAP_WORDS, connect_bucket_mates
+from stampcard.llm.bucket_links import connect_bucket_mates
 from stampcard.llm.corpus import rewrite, texts
-from stampcard.llm.expressions import indices, let, lines_of, without_lines
+from stampcard.llm.expressions import lines_of, without_lines
+from stampcard.llm.line_sketches_sql import IN_SQL
+from stampcard.llm.lines import PLACE, LineSimilarity, Sketching, pick_lines
 from stampcard.llm.workspace import Workspace, stored
 
-PLACE = ("doc_id", "line_no")
 DIGEST = ("high", "low")
-SPACES = " \t\v\f\r"
-BLOCK_SHINGLES = 32
-
-# Lines are cut in encodings of a fixed width, where finding the n-th character takes no scan. The
-# exact comparison uses UTF-32. Signatures use UTF-16, in which only rare characters count twice.
-CHAR_BYTES, UNIT_BYTES = 4, 2
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Lines are alike if they share ``percent`` of all their distinct ``shingle_chars``-grams.
-
-    Alike lines with a similarity s meet with probability 1 - (1 - s ** rows) ** bands. By default
-    that is 99.5% at the threshold, and 99.998% at 0.9.
-    """
-
-    percent: int = 80
-    shingle_chars: int = 7
-    bands: int = 10
-    rows: int = 4
 
 
 def _node() -> Column:
     return F.struct(*PLACE).alias("node")
 
 
-def _lines(docs: DataFrame, numbers: Callable[[Column], Column]) -> DataFrame:
-    """Those lines with a word that ``numbers`` picks from all line numbers of their document."""
-
-    def picked(lines: Column) -> Column:
-        chosen = numbers(indices(F.size(lines)))
-        return F.transform(chosen, lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
-
-    found = docs.select("doc_id", F.inline(let(lines_of(F.col("text")), picked)))
-    return found.where(F.btrim("line", F.lit(SPACES)) != "")
-
-
 def _by_document(nodes: DataFrame) -> DataFrame:
     numbers = F.sort_array(F.collect_set("node.line_no")).alias("line_numbers")
     return nodes.groupBy("node.doc_id").agg(numbers)
@@ -64,87 +34,27 @@ def _by_document(nodes: DataFrame) -> DataFrame:
 def _exact_copies(docs: DataFrame, work: Workspace) -> DataFrame:
     """The ``node`` of each line that equals an earlier one, with the ``first`` of those."""
     halves = [F.xxhash64(F.lit(half), "line").alias(half) for half in DIGEST]
-    lines = work.table(_lines(docs, lambda numbers: numbers).select(*PLACE, *halves))
+    lines = work.table(pick_lines(docs, lambda numbers: numbers).select(*PLACE, *halves))
     repeated = lines.groupBy(*DIGEST).agg(F.min(_node()).alias("first"), F.count("*").alias("n"))
     copies = lines.join(work.table(repeated.where("n > 1")).hint("shuffle_hash"), list(DIGEST))
     return work.table(copies.select(_node(), "first").where("node <> first"))
 
 
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's ``buckets``, one per band.
-
-    Shingles are exploded and folded again within one generated loop, and are never shuffled. They
-    go in blocks, which spares most updates of the signature. The last block repeats a shingle.
-    """
-    step, width = UNIT_BYTES, UNIT_BYTES * similarity.shingle_chars
-    units, last = F.col("units"), F.col("last")
-    starts = (F.least(F.col("start") + step * n, last) for n in range(BLOCK_SHINGLES))
-    hashes = {f"hash_{n}": F.xxhash64(F.substring(units, at, width)) for n, at in enumerate(starts)}
-    blocks = (
-        lines.withColumn("units", F.encode("line", "UTF-16LE"))
-        .withColumn("last", F.greatest(F.length(units) - width, F.lit(0)) + 1)
-        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), last, F.lit(step * len(hashes)))))
-        .withColumns(hashes)
-    )
-    draw = random.Random(0)
-
-    def minimum() -> Column:
-        mask = draw.getrandbits(64) - 2**63
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))")
-
-    bands = ([minimum() for _ in range(similarity.rows)] for _ in range(similarity.bands))
-    buckets = F.array(*(F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(bands)))
-    return blocks.groupBy(*PLACE).agg(buckets.alias("buckets"))
-
-
-def _bucket_mates(signed: DataFrame, copies: DataFrame, work: Workspace) -> DataFrame:
-    """The members of buckets with several lines.
+def _bucket_mates(signed: DataFrame, shared: DataFrame, copies: DataFrame) -> DataFrame:
+    """The members of the ``shared`` buckets.
 
     The most copied line comes first, as the others are likely to be variations of it.
     """
     banded = signed.select(*PLACE, F.explode("buckets").alias("bucket"))
-    shared = work.table(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
     popularity = copies.groupBy(F.col("first").alias("node")).count()
     member = F.struct((-F.zeroifnull("count")).alias("rarity"), "node").alias("member")
     mates = banded.join(shared.hint("shuffle_hash"), "bucket").select("bucket", _node())
-    return work.table(mates.join(popularity, "node", "left").select("bucket", member))
-
-
-def _shingles(line: str, similarity: LineSimilarity, form: Callable[[Column], Column]) -> Column:
-    width = CHAR_BYTES * similarity.shingle_chars
-
-    def cut(chars: Column) -> Column:
-        last = F.greatest(F.length(chars) - width, F.lit(0)) + 1
-        starts = F.sequence(F.lit(1), last, F.lit(CHAR_BYTES))
-        return F.transform(starts, lambda start: form(F.substring(chars, start, width)))
-
-    return let(F.encode(line, "UTF-32"), cut)
-
+    return mates.join(popularity, "node", "left").select("bucket", member)
 
-def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line with the ``size`` and the ``bitmap`` of its set of shingles."""
-    words = [F.bit_or(F.expr(f"IF(word = {word}, bits, 0)")) for word in range(BITMAP_WORDS)]
-    hashes = F.array_distinct(_shingles("line", similarity, F.xxhash64))
-    return (
-        lines.repartition(*PLACE)
-        .select(*PLACE, F.explode_outer(hashes).alias("hash"))
-        .groupBy(*PLACE, F.pmod(F.shiftright("hash", 6), BITMAP_WORDS).alias("word"))
-        .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"))
-        .groupBy(*PLACE)
-        .agg(F.sum("n").alias("size"), F.array(*words).alias("bitmap"))
-        .join(lines, list(PLACE))
-        .select(F.struct(*PLACE).alias("node"), "line", "size", "bitmap")
-    )
-
-
-def _alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    # Set operations hash strings, but would compare binary values each with each.
-    sets = (_shingles(f"{end}.line", similarity, lambda part: part.cast("string")) for end in "ab")
-    shared, percent = F.size(F.array_intersect(*sets)).cast("long"), similarity.percent
-    return pairs.where((100 + percent) * shared >= percent * (F.col("a.size") + F.col("b.size")))
 
-
-def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def duplicate_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), sketching: Sketching = IN_SQL
+) -> DataFrame:
     """Every line that is connected with an earlier one by a chain of alike lines.
 
     A row has the line's ``doc_id`` and ``line_no`` (from 0), and the ``kept_doc_id`` and
@@ -155,16 +65,18 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
     docs = texts(docs)
     with Workspace(docs.sparkSession) as work:
         copies = _exact_copies(docs, work)
-        distinct = _lines(
-            docs.join(_by_document(copies), "doc_id", "left"),
-            lambda numbers: F.coalesce(F.array_except(numbers, "line_numbers"), numbers),
-        )
-        members = _bucket_mates(work.table(_band_keys(distinct, similarity)), copies, work)
+        marked = docs.join(_by_document(copies), "doc_id", "left")
+        signed = work.table(sketching.band_keys(marked, similarity))
+        shared = work.table(sketching.shared_buckets(signed))
+        members = work.table(_bucket_mates(signed, shared, copies))
         involved = docs.join(_by_document(members.select("member.node")), "doc_id")
-        lines = work.table(_lines(involved, lambda _: F.col("line_numbers")))
-        profiles = work.table(_profiles(lines, similarity))
+        lines = work.table(pick_lines(involved, lambda _: F.col("line_numbers")))
         roots = connect_bucket_mates(
-            members, profiles, similarity.percent, lambda pairs: _alike(pairs, similarity), work
+            members,
+            work.table(sketching.profiles(lines, similarity)),
+            similarity.percent,
+            lambda pairs: sketching.alike(pairs, similarity),
+            work,
         )
         of_copies = copies.join(roots.toDF("first", "root"), "first", "left")
         kept = roots.union(of_copies.select("node", F.coalesce("root", "first")))
@@ -174,10 +86,10 @@ def duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), sketching: Sketching = IN_SQL
 ) -> DataFrame:
     """The documents without their ``duplicate_lines``. One that loses all its words goes."""
-    duplicates = duplicate_lines(docs, similarity).select(F.struct("*").alias("node"))
+    duplicates = duplicate_lines(docs, similarity, sketching).select(F.struct("*").alias("node"))
     return rewrite(
         docs,
         _by_document(duplicates),
@@ -185,9 +97,11 @@ def remove_duplicate_lines(
     )
 
 
-def line_report(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def line_report(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), sketching: Sketching = IN_SQL
+) -> DataFrame:
     """Every document's ``n_lines``, its ``removed_lines`` and the ``text`` that is left."""
-    duplicates = duplicate_lines(docs, similarity).select(F.struct("*").alias("node"))
+    duplicates = duplicate_lines(docs, similarity, sketching).select(F.struct("*").alias("node"))
     removed = F.coalesce("line_numbers", F.array().cast("array<int>"))
     return (
         texts(docs)

@@ -45,10 +45,10 @@ def hashed_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
     n_words = np.diff(offsets)
     starts = offsets[:-1] + width * np.arange(len(texts))
     stops = starts + np.maximum(n_words - width + 1, n_words > 0)
-    return [_distinct(shingles[start:stop]) for start, stop in zip(starts, stops, strict=True)]
+    return [sorted_distinct(shingles[low:high]) for low, high in zip(starts, stops, strict=True)]
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     return np.concatenate((values[:1], values[1:][values[1:] != values[:-1]]))
 

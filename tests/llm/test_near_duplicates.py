@@ -1,6 +1,7 @@
 """Union-find, linking within buckets, and the two operators built on them."""
 
 import random
+from collections import Counter
 
 import duckdb
 import pytest
@@ -10,12 +11,16 @@ from stampcard.llm import bucket_links, jobs
 from stampcard.llm.duckdb_sql import JACCARD_GROUPS
 from stampcard.llm.jaccard_join import Similarity, similar_groups
 from stampcard.llm.line_dedup import duplicate_lines, line_report, remove_duplicate_lines
+from stampcard.llm.line_sketches_numpy import IN_NUMPY
+from stampcard.llm.line_sketches_sql import IN_SQL
 from stampcard.llm.union_find import find_roots
 from stampcard.llm.workspace import Workspace
 from tests.llm import brute_force
 from tests.llm.corpora import documents_of, edited, prose
 from tests.support import frame
 
+either_sketching = pytest.mark.parametrize("sketching", [IN_SQL, IN_NUMPY], ids=["sql", "numpy"])
+
 
 def test_roots_of_chains_stars_and_tangles(spark):
     draw = random.Random(6)
@@ -86,7 +91,8 @@ def test_groups_near_the_threshold_match_brute_force(spark, width, percent):
     assert_groups(documents_of(spark, enumerate(texts)), dict(enumerate(texts)), width, percent)
 
 
-def test_lines_of_odd_documents_match_brute_force(odd_docs, odd):
+@either_sketching
+def test_lines_of_odd_documents_match_brute_force(odd_docs, odd, sketching):
     first = brute_force.first_alike_lines(odd, 7, 80)
     expected = []
     for doc_id, text in odd.items():
@@ -94,16 +100,28 @@ def test_lines_of_odd_documents_match_brute_force(odd_docs, odd):
         removed = [line[1] for line, kept in first.items() if line[0] == doc_id and line != kept]
         left = "\n".join(line for n, line in enumerate(lines) if n not in removed)
         expected.append((doc_id, len(lines), len(removed), removed, left))
-    assert sorted(line_report(odd_docs).collect()) == expected
+    assert sorted(line_report(odd_docs, sketching=sketching).collect()) == expected
+
+
+@either_sketching
+def test_buckets_are_shared_within_a_task_and_across_tasks(spark, sketching):
+    own, across, within, hot = "xxhash64(id)", "xxhash64(id % 600, 1)", "id DIV 2", -(2**63) + 1
+    buckets = F.expr(f"array({own}, {across}, {within}, {hot})").alias("buckets")
+    signed = spark.range(1000, numPartitions=3).select(buckets)
+    sizes = Counter(bucket for row in signed.collect() for bucket in row.buckets)
+    found = [row.bucket for row in sketching.shared_buckets(signed).collect()]
+    assert sorted(found) == sorted(bucket for bucket, size in sizes.items() if size > 1)
 
 
-def test_banding_finds_lines_at_the_threshold_and_verification_admits_no_others(spark):
+@either_sketching
+def test_banding_finds_lines_at_the_threshold_and_verification_admits_no_others(spark, sketching):
     draw = random.Random(8)
     originals = [prose(draw, draw.randrange(14, 60)) for _ in range(600)]
     texts = {n: f"{line}\n{edited(draw, line, 2)}" for n, line in enumerate(originals)}
     first = brute_force.first_alike_lines(texts, 7, 80)
     expected = {(*line, *kept) for line, kept in first.items() if line != kept}
-    found = set(map(tuple, duplicate_lines(documents_of(spark, texts.items())).collect()))
+    docs = documents_of(spark, texts.items())
+    found = set(map(tuple, duplicate_lines(docs, sketching=sketching).collect()))
     assert 200 < len(expected) < 500
     assert found <= expected
     assert len(found) >= 0.99 * len(expected)
