@@ -4,6 +4,12 @@
 
 Each stage takes the documents that the stage before it kept. Its result is written as Parquet and
 read again, so a lost executor costs at most a part of one stage.
+
+Every stage reads its input by the rules of ``stampcard.llm.corpus``. A row without an id is left
+out, repeated ids count once, and an empty table gives an empty result. The four filters hand on all
+columns, whatever their names. Null and empty texts go in the first stage; later filters would keep
+them, and packing would give them just the end id. Texts of any length are read whole, and among
+equal candidates the least id stays.
 """
 
 import argparse
