@@ -70,6 +70,12 @@ def _sets(docs: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFra
     return docs.mapInArrow(describe, "node long, size long, digest binary, prefix array<long>")
 
 
+def _first_of_each(sets: DataFrame) -> DataFrame:
+    """One row for each different set that has shingles, under the least of its nodes."""
+    described = (F.any_value(name).alias(name) for name in ("size", "prefix"))
+    return sets.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"), *described)
+
+
 def _profiles(docs: DataFrame, similarity: Similarity, levels: Broadcast) -> DataFrame:
     """What it takes to judge a pair: the text, and the ``prefixes`` under the further orders.
 
@@ -105,14 +111,21 @@ def _postings(distinct: DataFrame, percent: int, work: Workspace) -> DataFrame:
 
     If the first shingle that two sets share is at ``place``, all before it are unshared. That
     limits the size of a partner to ``reach``, and a set that reaches nobody in a bucket leaves it.
+    Most buckets hold two sets that meet by chance. There, sums tell each set just who the other is.
     """
-    reach = F.expr(f"(size - place) * {100 + percent} DIV {percent} - size").alias("reach")
-    postings = distinct.select("node", "size", F.posexplode("prefix").alias("place", "bucket"))
-    buckets = postings.groupBy("bucket").agg(F.count("*").alias("n"), F.min("size").alias("least"))
+    postings = distinct.select(
+        "node", "size", F.posexplode("prefix").alias("place", "bucket")
+    ).withColumn("reach", F.expr(f"(size - place) * {100 + percent} DIV {percent} - size"))
+    buckets = postings.groupBy("bucket").agg(
+        F.count("*").alias("n"),
+        F.min("size").alias("least"),
+        F.sum("size").alias("sizes"),
+        F.sum("reach").alias("reaches"),
+    )
     return (
         postings.join(work.table(buckets.where("n > 1")).hint("shuffle_hash"), "bucket")
-        .where(reach >= F.col("least"))
-        .select("bucket", F.struct("place", "node", "size", reach).alias("member"))
+        .where("IF(n = 2, reach >= sizes - size AND size <= reaches - reach, reach >= least)")
+        .select("bucket", F.struct("place", "node", "size", "reach").alias("member"))
     )
 
 
@@ -156,9 +169,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     )
     with Workspace(spark) as work:
         sets = work.table(_sets(docs, similarity, levels))
-        by_set = sets.where("size > 0").groupBy("digest")
-        firsts = work.table(by_set.agg(F.min("node").alias("node")))
-        distinct = sets.join(firsts, "node", "semi")
+        distinct = work.table(_first_of_each(sets))
         members = work.table(_postings(distinct, similarity.percent, work))
         # These ids grow with the corpus, so they are not broadcast at any size.
         involved = members.selectExpr("member.node AS doc_id").distinct().hint("merge")
@@ -172,6 +183,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
             work,
             may_link="pivot.size <= member.reach AND member.size <= pivot.reach",
         )
+        firsts = distinct.select("digest", "node")
         groups = firsts.join(roots, "node", "left").withColumnRenamed("node", "first")
         return stored(
             sets.join(groups, "digest", "left").selectExpr(
