@@ -29,3 +29,49 @@ SELECT doc_id,
            AS same_set_as
 FROM documents d
 """
+
+QUALITY_VERDICTS = r"""
+WITH pages AS (
+    SELECT doc_id, source, coalesce(text, '') AS content,
+           regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words,
+           string_split(content, chr(10)) AS all_lines,
+           count(*) OVER (PARTITION BY source) AS host_docs
+    FROM documents
+), lines AS (
+    SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
+           regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS form
+    FROM (SELECT doc_id, source, host_docs, unnest(all_lines) AS line,
+                 unnest(range(len(all_lines)))::INTEGER AS line_no
+          FROM pages)
+    WHERE len(words) > 0
+), by_lines AS (
+    SELECT doc_id, count(*) - count(DISTINCT line) AS copies,
+           list(line_no ORDER BY line_no) FILTER (is_boilerplate) AS removed,
+           sum(len(words)) FILTER (is_boilerplate) AS removed_words
+    FROM (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, form)
+                        > greatest(5, 0.001 * host_docs) AS is_boilerplate
+          FROM lines)
+    GROUP BY doc_id
+), repeated_windows AS (
+    SELECT doc_id, start
+    FROM (SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+                 unnest([words[n : n + 7] FOR n IN range(1, len(words) - 6)]) AS run
+          FROM pages)
+    QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1
+), by_windows AS (
+    SELECT doc_id, count(DISTINCT place) AS covered
+    FROM (SELECT doc_id, unnest(range(start, start + 8)) AS place FROM repeated_windows)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+       length(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+       len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols,
+       coalesce(copies, 0) AS n_dup_lines,
+       coalesce(covered, 0) AS n_repeat_words,
+       n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
+       NOT base_failed AND words_left >= greatest(20, 0.25 * n_words) AS kept,
+       words_left AS n_kept_words,
+       coalesce(removed, []) AS removed_lines
+FROM (SELECT *, (len(words) - coalesce(removed_words, 0))::BIGINT AS words_left
+      FROM pages LEFT JOIN by_lines USING (doc_id) LEFT JOIN by_windows USING (doc_id))
+"""

@@ -2,6 +2,10 @@
 
 import random
 
+import duckdb
+
+from stampcard.llm import jobs
+from stampcard.llm.duckdb_sql import QUALITY_VERDICTS
 from stampcard.llm.quality_rules import Limits, judge_documents
 from tests.llm.brute_force import quality_measures
 from tests.llm.corpora import prose
@@ -23,6 +27,16 @@ def test_sample_matches_brute_force_and_keeps_clean_documents(spark, sample):
     assert sum(row.kept for row in judged) > 0.98 * sum(not row.base_failed for row in judged)
 
 
+def test_verdicts_on_the_sample_match_their_sql(spark, sample):
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{sample}/documents.parquet'")
+        expected = connection.sql(QUALITY_VERDICTS)
+        columns, rows = expected.columns, expected.fetchall()
+    found = jobs.quality_verdicts(spark, sample)
+    assert (found.columns, sorted(found.collect())) == (columns, sorted(rows))
+    assert any(removed_lines for *_, removed_lines in rows)
+
+
 def test_lines_above_a_hosts_limit_go_and_deplete_their_documents(spark):
     draw = random.Random(10)
     footer, stories = prose(draw, 30), [prose(draw, 25) for _ in range(9)]
