@@ -1,5 +1,7 @@
 """Arrow columns as flat numpy buffers, for the work inside one task."""
 
+import ctypes
+import platform
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -49,8 +51,19 @@ def text_portions(strings: pa.Array, max_bytes: int) -> Iterator[slice]:
     return portions(np.diff(flat_bytes(strings)[1]), max_bytes)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Allocators would keep it while the worker is idle."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches with at most so many bytes of ``text`` or with a single row."""
+    """The same rows, in batches with at most so many bytes of ``text`` or with a single row.
+
+    After the last one, the worker shrinks, which leaves the executor's memory to the next stage.
+    """
     for batch in batches:
         for rows in text_portions(batch["text"], max_bytes):
             yield batch[rows]
+    release_memory()
