@@ -34,13 +34,12 @@ QUALITY_VERDICTS = r"""
 WITH pages AS (
     SELECT doc_id, source, coalesce(text, '') AS content,
            regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words,
-           string_split(content, chr(10)) AS all_lines,
-           count(*) OVER (PARTITION BY source) AS host_docs
+           string_split(content, chr(10)) AS all_lines
     FROM documents
 ), lines AS (
     SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
            regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS form
-    FROM (SELECT doc_id, source, host_docs, unnest(all_lines) AS line,
+    FROM (SELECT doc_id, source, unnest(all_lines) AS line,
                  unnest(range(len(all_lines)))::INTEGER AS line_no
           FROM pages)
     WHERE len(words) > 0
@@ -48,8 +47,7 @@ WITH pages AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS copies,
            list(line_no ORDER BY line_no) FILTER (is_boilerplate) AS removed,
            sum(len(words)) FILTER (is_boilerplate) AS removed_words
-    FROM (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, form)
-                        > greatest(5, 0.001 * host_docs) AS is_boilerplate
+    FROM (SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, form) > 5 AS is_boilerplate
           FROM lines)
     GROUP BY doc_id
 ), repeated_windows AS (

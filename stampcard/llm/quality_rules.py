@@ -19,15 +19,16 @@ class Limits:
     """What a document and its lines must keep to.
 
     A document needs ``min_words``, at most ``max_repeat_percent`` of them in repeated windows. A
-    line is boilerplate if more than ``max_line_docs`` documents of its host have it, and also more
-    than ``max_line_share`` of them. A document is depleted if it has fewer than ``min_words``, or
-    less than ``min_kept_share`` of its words, outside boilerplate.
+    line is boilerplate if more than ``max_line_docs`` documents of its host have it, whatever the
+    host's size. A caller who sets ``max_line_share`` also spares the lines within that share of a
+    host's documents. A document is depleted if it has fewer than ``min_words``, or less than
+    ``min_kept_share`` of its words, outside boilerplate.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_line_docs: int = 5
-    max_line_share: float = 0.001
+    max_line_share: float = 0.0
     min_kept_share: float = 0.25
 
 
@@ -102,11 +103,12 @@ def _boilerplate(pages: DataFrame, limits: Limits) -> DataFrame:
         lines = work.table(_hashed_lines(pages))
         counts = lines.groupBy("host", "line_hash").agg(F.count_distinct("doc_id").alias("n_docs"))
         common = work.table(counts.where(F.col("n_docs") > limits.max_line_docs))
-        frequent = common.join(work.table(pages.groupBy("host").count()), "host").where(
-            F.col("n_docs") > limits.max_line_share * F.col("count")
-        )
+        if limits.max_line_share:
+            sized = common.join(work.table(pages.groupBy("host").count()), "host")
+            is_frequent = F.col("n_docs") > limits.max_line_share * F.col("count")
+            common = work.table(sized.where(is_frequent))
         return stored(
-            lines.join(work.table(frequent), ["host", "line_hash"], "left_semi")
+            lines.join(common, ["host", "line_hash"], "left_semi")
             .groupBy("doc_id")
             .agg(
                 F.sort_array(F.collect_list("line_no")).alias("removed_lines"),

@@ -3,6 +3,7 @@
 import random
 
 import duckdb
+import pytest
 
 from stampcard.llm import jobs
 from stampcard.llm.duckdb_sql import QUALITY_VERDICTS
@@ -60,3 +61,20 @@ def test_the_limit_grows_with_the_host(spark):
     rows = [(n, "common" if n < 30 else "rare" if n < 40 else "", "site") for n in range(100)]
     judged = judge_documents(frame(spark, rows, PAGES), limits=Limits(max_line_share=0.1))
     assert sorted(row.doc_id for row in judged.collect() if row.removed_lines) == list(range(30))
+
+
+@pytest.mark.parametrize("unrelated", [0, 50_000])
+def test_unrelated_documents_of_a_host_change_no_verdict(spark, tmp_path, unrelated):
+    footer = prose(random.Random(15), 30)
+    planted = frame(spark, [(n, footer, "site") for n in range(20)], PAGES)
+    others = spark.range(20, 20 + unrelated).selectExpr(
+        "id", "translate(string(id), '0123456789', 'abcdefghij')", "'site'"
+    )
+    planted.union(others).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, False, [0]) for n in range(20)]
+    stripped = jobs.quality_verdicts(spark, str(tmp_path)).where("size(removed_lines) > 0")
+    assert sorted(stripped.select("doc_id", "kept", "removed_lines").collect()) == expected
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+        stripped = connection.sql(QUALITY_VERDICTS).filter("len(removed_lines) > 0")
+        assert sorted(stripped.select("doc_id, kept, removed_lines").fetchall()) == expected
