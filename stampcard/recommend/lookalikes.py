@@ -2,16 +2,19 @@
 
 Users with the same basket are each other's lookalikes. The distinct baskets are then sorted in many
 ways, each by a class of sizes and then by a MinHash signature (an LSH forest: Bawa et al., 2005).
-A basket is compared only with its neighbours, which share the longest start of its signature. So
-the work is linear however crowded the popular rewards are. A partner can be missed by chance, but
-every returned pair is exact.
+A basket is first compared with its neighbours, which share the longest start of its signature. That
+takes linear work, but misses more partners the more baskets there are.
+
+Every basket that is still unmatched is therefore searched for among all baskets, with an exact
+prefix filter (Xiao et al., 2008). So each user who has a partner gets one, and every pair is exact.
+The price is quadratic work where many unmatched baskets hold nothing but popular rewards.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stampcard.operators.ranking import greatest_row
-from stampcard.operators.skew import shuffle_width, spread
+from stampcard.operators.ranking import greatest_row, rank_all
+from stampcard.operators.skew import HEAVY_KEY_ROWS, shuffle_width, spread
 from stampcard.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.5
@@ -25,6 +28,9 @@ CLASS_WIDTH = 2.5
 
 SORT_KEY = ("order", "size_class", "signature", "user_id")
 
+# A basket's bitmap has so many words of 64 bits. It only rules out pairs that cannot be alike.
+BITMAP_WORDS = 2
+
 
 def _in_every_order(baskets: DataFrame) -> DataFrame:
     """Each basket once per order, with its place there. Folding its rewards needs no shuffle."""
@@ -54,8 +60,86 @@ def _neighbours(baskets: DataFrame) -> DataFrame:
     )
 
 
+def _prefixes(baskets: DataFrame) -> DataFrame:
+    """Each basket once for each of its rarest rewards, of which any partner must hold one.
+
+    ``rank`` numbers the rewards from the rarest. ``rest`` counts the basket's from that one on.
+    """
+    held = baskets.select("user_id", "unmatched", F.explode("rewards").alias("reward"))
+    ranks = rank_all(held.groupBy("reward").count(), [], ["count", "reward"])
+    words = (
+        F.expr(f"bit_xor(IF(rank DIV 64 % {BITMAP_WORDS} = {n}, shiftleft(1L, rank % 64), 0))")
+        for n in range(BITMAP_WORDS)
+    )
+    return (
+        held.join(ranks, "reward")
+        .groupBy("user_id", "unmatched")
+        .agg(
+            F.sort_array(F.collect_list("rank")).alias("ranks"),
+            *(word.alias(f"bits{n}") for n, word in enumerate(words)),
+        )
+        .selectExpr("*", "size(ranks) AS size", "posexplode(ranks) AS (place, rank)")
+        .withColumn("rest", F.col("size") - F.col("place"))
+        .where(F.col("rest") >= MIN_SIMILARITY * F.col("size"))
+        .drop("ranks", "place")
+    )
+
+
+def _possible_partners(baskets: DataFrame) -> DataFrame:
+    """Every pair that has an ``unmatched`` basket and may be alike.
+
+    Two baskets meet at the rarest reward that they share. The holders of a popular reward are cut
+    into blocks, so that many tasks compare them.
+    """
+
+    def suffices(shared: Column, sizes: Column) -> Column:
+        return shared >= MIN_SIMILARITY * (sizes - shared)
+
+    prefixes = materialize(_prefixes(baskets))
+    smaller = prefixes.where(suffices(F.col("rest"), 2 * F.col("size")))
+    smaller = smaller.toDF(*(c if c == "rank" else f"their_{c}" for c in smaller.columns))
+    bucket = ["rank", "their_unmatched"]
+    blocks = materialize(
+        smaller.groupBy(bucket).agg(F.ceil(F.count("*") / HEAVY_KEY_ROWS).alias("blocks"))
+    )
+    smaller = smaller.join(blocks, bucket).withColumn(
+        "block", F.pmod(F.xxhash64("their_user_id"), F.col("blocks"))
+    )
+    larger = (
+        prefixes.join(blocks, "rank")
+        .where("unmatched OR their_unmatched")
+        .withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    )
+    keys, sizes = [*bucket, "block"], F.col("size") + F.col("their_size")
+    unshared = sum(F.expr(f"bit_count(bits{n} ^ their_bits{n})") for n in range(BITMAP_WORDS))
+    return (
+        spread(larger, *keys)
+        .join(spread(smaller, *keys).hint("merge"), keys)
+        .where(suffices(sizes - unshared, 2 * sizes))
+        .where(suffices(F.least("rest", "their_rest"), sizes))
+        .where("(their_size, their_user_id) < (size, user_id)")
+        .selectExpr("user_id", "their_user_id AS other")
+        .distinct()
+    )
+
+
+def _alike(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The pairs that reach the least similarity, once for each of their two users."""
+    return (
+        pairs.join(baskets, "user_id")
+        .join(baskets.toDF("other", "theirs"), "other")
+        .selectExpr("*", "bigint(size(array_intersect(rewards, theirs))) AS shared_rewards")
+        .selectExpr(
+            "stack(2, user_id, other, other, user_id) AS (user_id, lookalike_user_id)",
+            "shared_rewards",
+            "shared_rewards / (size(rewards) + size(theirs) - shared_rewards) AS similarity",
+        )
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+    )
+
+
 def lookalike_users(holdings: DataFrame, min_rewards: int) -> DataFrame:
-    """At most one lookalike per user, among the users who hold at least ``min_rewards``."""
+    """One lookalike for each user who has any, among those who hold at least ``min_rewards``."""
     baskets = materialize(
         holdings.groupBy("user_id")
         .agg(F.sort_array(F.collect_list("reward_id")).alias("rewards"))
@@ -73,17 +157,9 @@ def lookalike_users(holdings: DataFrame, min_rewards: int) -> DataFrame:
         "1D AS similarity",
     )
     distinct = owners.selectExpr("first AS user_id", "rewards")
-    alike = (
-        _neighbours(distinct)
-        .join(distinct, "user_id")
-        .join(distinct.toDF("other", "theirs"), "other")
-        .selectExpr("*", "bigint(size(array_intersect(rewards, theirs))) AS shared_rewards")
-        .selectExpr(
-            "stack(2, user_id, other, other, user_id) AS (user_id, lookalike_user_id)",
-            "shared_rewards",
-            "shared_rewards / (size(rewards) + size(theirs) - shared_rewards) AS similarity",
-        )
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-    )
+    near = materialize(twins.unionByName(_alike(_neighbours(distinct), distinct)))
+    matched = near.select("user_id", F.lit(False).alias("unmatched")).distinct()
+    marked = distinct.join(matched, "user_id", "left").fillna({"unmatched": True})
+    far = _alike(_possible_partners(marked), distinct)
     order = ["similarity", "shared_rewards", "lookalike_user_id"]
-    return greatest_row(twins.unionByName(alike), ["user_id"], order).select(twins.columns)
+    return greatest_row(near.unionByName(far), ["user_id"], order).select(twins.columns)

@@ -332,6 +332,38 @@ def test_large_baskets_of_the_larger_sample_find_their_partners(spark):
     assert_few_lookalikes_are_missed(spark, {u: own for u, own in baskets.items() if len(own) >= 3})
 
 
+def assert_no_lookalike_is_missed(spark, baskets):
+    pairs = [(user, reward) for user, rewards in baskets.items() for reward in rewards]
+    held = frame(spark, pairs, "user_id string, reward_id bigint")
+    found = lookalike_users(held, min_rewards=3).collect()
+    assert len(users_with_a_partner(baskets) ^ {row.user_id for row in found}) == 0
+    for user, partner, shared, similarity in found:
+        own, theirs = baskets[user], baskets[partner]
+        assert user != partner and shared == len(own & theirs)
+        assert similarity == shared / len(own | theirs) >= 0.5
+
+
+def test_no_partner_is_lost_in_a_crowd_of_equally_large_baskets(spark):
+    random = Random(1)
+    baskets = {f"crowd {n}": set(random.sample(range(100), 30)) for n in range(8000)}
+    for n in range(1000):
+        rewards = random.sample(range(100), 40)
+        baskets[f"one {n}"], baskets[f"other {n}"] = set(rewards[:30]), set(rewards[-30:])
+    assert_no_lookalike_is_missed(spark, baskets)
+
+
+def test_partners_of_any_size_are_found_without_being_neighbours(spark, monkeypatch):
+    monkeypatch.setattr("stampcard.recommend.lookalikes.ORDERS", 1)
+    monkeypatch.setattr("stampcard.recommend.lookalikes.HEAVY_KEY_ROWS", 20)
+    random, baskets = Random(2), {}
+    for n in range(600):
+        shared = random.randint(3, 40)
+        rewards = random.sample(range(-150, 150), 2 * shared + n % 2)
+        cut = random.randint(0, shared)
+        baskets[f"one {n}"], baskets[f"other {n}"] = set(rewards[: cut + shared]), {*rewards[cut:]}
+    assert_no_lookalike_is_missed(spark, baskets)
+
+
 def test_a_crowd_with_the_same_rewards_is_matched_without_pairing_it(spark):
     crowd = spark.range(5000).selectExpr("string(id)", "explode(sequence(1L, 9L))")
     loner = frame(spark, [("loner", n) for n in (1, 20, 21)], "user_id string, reward_id bigint")
