@@ -106,12 +106,21 @@ def _fit_shares(likelihoods: np.ndarray, stretches: np.ndarray) -> tuple[np.ndar
     return shares, np.add.reduceat(np.log(joint.sum(axis=0)), firsts)
 
 
+def _ceiling(likelihoods: np.ndarray, stretches: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """For each document, a log-likelihood that no mixture exceeds, by Jensen's inequality."""
+    firsts = offsets_of(stretches)[:-1]
+    mixed = (likelihoods * np.repeat(shares, stretches, axis=1)).sum(axis=0)
+    gain = np.add.reduceat(likelihoods / mixed, firsts, axis=1).max(axis=0) / stretches
+    return np.add.reduceat(np.log(mixed), firsts) + stretches * np.log(gain)
+
+
 def infer_mixtures(
-    model: LanguageModel, cells: np.ndarray, offsets: np.ndarray, max_mixed: int, penalty: float
+    model: LanguageModel, cells: np.ndarray, offsets: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For documents with trigrams, their leading components and the shares of the admitted ones.
+    """For documents with trigrams, all components and the shares of the admitted ones.
 
-    Both have a row per document, best first. The uniform component comes after the languages.
+    Both have a row per document, best first. The uniform component comes after the languages. A
+    document's mixture grows for as long as a larger one could still make up for its penalty.
     """
     stretches = -(-np.diff(offsets) // STRETCH_TRIGRAMS)
     within = STRETCH_TRIGRAMS * ranges(np.zeros_like(stretches), stretches)
@@ -121,30 +130,34 @@ def infer_mixtures(
     evidence = np.vstack([*sums, np.zeros(len(starts))]) / 3
     likelihoods = np.exp(np.maximum(evidence - evidence.max(axis=0), -MAX_EVIDENCE))
 
-    ranking = np.argsort(-_fit_shares(likelihoods, stretches)[0], axis=0, kind="stable")
-    ranking = ranking[: max_mixed + 1]
+    shares, _ = _fit_shares(likelihoods, stretches)
+    ceiling = _ceiling(likelihoods, stretches, shares)
+    ranking = np.argsort(-shares, axis=0, kind="stable")
     likelihoods = np.take_along_axis(likelihoods, np.repeat(ranking, stretches, axis=1), axis=0)
     cost = penalty * np.log1p(np.diff(offsets))
     chosen, best = np.zeros(ranking.shape), np.full(len(stretches), -np.inf)
     for size in range(1, len(ranking) + 1):
-        shares, log_likelihood = _fit_shares(likelihoods[:size], stretches)
-        better = log_likelihood - size * cost > best
-        best[better] = (log_likelihood - size * cost)[better]
-        chosen[:size, better] = shares[:, better]
+        growing = ceiling - size * cost > best
+        if not growing.any():
+            break
+        leading = likelihoods[:size].compress(np.repeat(growing, stretches), axis=1)
+        shares, log_likelihood = _fit_shares(leading, stretches[growing])
+        penalised = log_likelihood - size * cost[growing]
+        better = penalised > best[growing]
+        improved = np.flatnonzero(growing)[better]
+        best[improved], chosen[:size, improved] = penalised[better], shares[:, better]
     order = np.argsort(-chosen, axis=0, kind="stable")
     return np.take_along_axis(ranking, order, 0).T, np.take_along_axis(chosen, order, 0).T
 
 
-def _identified(
-    batch: pa.RecordBatch, model: LanguageModel, max_mixed: int, penalty: float
-) -> pa.RecordBatch:
+def _identified(batch: pa.RecordBatch, model: LanguageModel, penalty: float) -> pa.RecordBatch:
     names, uniform = pa.array([*model.languages, UNDETERMINED]), len(model.languages)
     cells, offsets = _trigram_cells(batch["text"])
     judged = np.diff(offsets) > 0
-    components = np.full((len(batch), min(max_mixed, uniform) + 1), uniform)
+    components = np.full((len(batch), uniform + 1), uniform)
     shares = np.zeros(components.shape)
     if judged.any():
-        mixtures = infer_mixtures(model, cells, np.unique(offsets), max_mixed, penalty)
+        mixtures = infer_mixtures(model, cells, np.unique(offsets), penalty)
         components[judged], shares[judged] = mixtures
     shares = np.where(components == uniform, 0, np.minimum(shares, 1))
     leading = np.arange(len(batch)), (components != uniform).argmax(axis=1)
@@ -162,12 +175,10 @@ def _identified(
     )
 
 
-def identify_languages(
-    docs: DataFrame, model: LanguageModel, max_mixed: int = 3, penalty: float = 3.0
-) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3.0) -> DataFrame:
     """Each document's ``languages`` with their shares, and the largest as ``lang_pred``, ``score``.
 
-    A mixture has at most ``max_mixed`` components beside its leading one, and each must gain
+    A mixture can have any number of components beside its leading one, but each must gain
     ``penalty`` times the logarithm of the text's length. Ties go to the first language by name. A
     null text, one without a letter, and any text under a model without languages are ``und`` with
     score 0. Null and repeated ids, extra columns and empty tables are treated as ``corpus``
@@ -177,7 +188,7 @@ def identify_languages(
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
-            yield _identified(batch, LanguageModel(*shared.value), max_mixed, penalty)
+            yield _identified(batch, LanguageModel(*shared.value), penalty)
 
     return texts(docs).withColumn("text", _padded_text()).mapInArrow(identify, IDENTIFIED)
 

@@ -37,6 +37,25 @@ def test_shares_of_mixed_documents_are_recovered(spark, model):
         assert (row.lang_pred, row.score) == tuple(row.languages[0])
 
 
+@pytest.mark.parametrize(("known", "unknown"), [(7, 0), (4, 1)])
+def test_a_mixture_has_as_many_languages_as_its_text(spark, known, unknown):
+    # The languages are made up for the test, each from letters of its own.
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu"][:known]
+    draw = random.Random(15)
+
+    def text(letters):
+        return " ".join("".join(draw.choices(letters, k=6)) for _ in range(200))
+
+    labelled = [(n, text(letters), letters) for n, letters in enumerate(alphabets)]
+    model = fit_languages(frame(spark, labelled, LABELLED))
+    mixtures = [alphabets[:1], alphabets + ["vwxyz"] * unknown, alphabets[:2]]
+    docs = documents_of(spark, [(n, " ".join(map(text, m))) for n, m in enumerate(mixtures)])
+    found = sorted(identify_languages(docs, model).collect())
+    for row, mixture in zip(found, mixtures, strict=True):
+        shares = {lang: 1 / len(mixture) for lang in mixture if lang in alphabets}
+        assert dict(row.languages) == pytest.approx(shares, abs=0.01)
+
+
 def test_a_high_penalty_admits_one_language(spark, model):
     draw = random.Random(13)
     docs = documents_of(spark, [(1, f"{prose(draw, 300)} {prose(draw, 30, 'fr')}")])
