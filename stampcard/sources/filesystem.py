@@ -23,7 +23,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -85,7 +86,7 @@ class Location:
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named folder in this one. It alone is removed when Spark exits."""
-        folder = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
+        folder = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
         self._storage.mkdirs(folder)
         self._storage.deleteOnExit(folder)
         return folder.toString()

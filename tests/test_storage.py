@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stampcard.concurrency import StepsFailed, run_concurrently
 from stampcard.session import temporary_settings
+from stampcard.sources.filesystem import Location
 from stampcard.sources.releases import Release, Releases
 from stampcard.sources.schemas import CAMPAIGN, HTTP_LOG
 from stampcard.sources.scratch import materialize
@@ -138,6 +139,13 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, tmp_path
     assert files and all(str(tmp_path) in file for file in files)
 
 
+@pytest.mark.parametrize("scheme", ["", "file://"])
+@pytest.mark.parametrize("ending", ["", "/", "/avro/..", "/avro//..", "/."])
+def test_a_temporary_folder_lies_in_its_parent_however_spelled(spark, tmp_path, scheme, ending):
+    folder = Location(spark, f"{scheme}{tmp_path}{ending}").new_temporary_folder("work")
+    assert list(tmp_path.iterdir()) == [Path(folder.removeprefix("file:"))]
+
+
 def test_concurrent_steps_all_end_and_failures_keep_their_names(spark):
     with pytest.raises(StepsFailed, match="second failed") as raised:
         run_concurrently(spark, {"first": lambda: 1, "second": lambda: 1 / 0, "third": lambda: 3})
