@@ -176,3 +176,9 @@ def test_a_failed_remote_copy_names_its_table(spark):
 
     with pytest.raises(StepsFailed, match="reward_campaign failed: connection lost"):
         remote_copy.copy_tables(StagingArea(spark, "staging"), refuse_rewards)
+
+
+def test_log_analysis_converts_within_its_output_folder(spark, log_dir, tmp_path):
+    mapping = write_lines(tmp_path / "mapping" / "pairs.csv", "campaign_id,reward_id", "2,51")
+    analyse_raw_log(spark, log_dir, mapping, str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/staging/converting-*"))) == 1
