@@ -182,3 +182,9 @@ def test_log_analysis_converts_within_its_output_folder(spark, log_dir, tmp_path
     mapping = write_lines(tmp_path / "mapping" / "pairs.csv", "campaign_id,reward_id", "2,51")
     analyse_raw_log(spark, log_dir, mapping, str(tmp_path / "out"))
     assert len(list(tmp_path.glob("out/staging/converting-*"))) == 1
+
+
+def test_staged_load_converts_within_its_staging_area(spark, log_dir, tmp_path):
+    report = staged_load(spark, [Load(log_dir, "http_log", "text")], f"file://{tmp_path}/out")
+    assert_rows(report, [("http_log", 0, 4, 1, 3, at(120))])
+    assert len(list(tmp_path.glob("out/staging/converting-*"))) == 1
