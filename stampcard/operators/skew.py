@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 HEAVY_KEY_ROWS = 10_000
 MAX_HEAVY_KEYS = 10_000
 SAMPLED_ROWS_PER_HEAVY_KEY = 50
+ROWS_PER_TASK = 250_000
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HEAVY_KEY_ROWS) -> list[Row]:
@@ -27,6 +28,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(row_count: int, at_least: int) -> int:
+    """How many tasks to give rows that are held in memory, so that no task grows with the input."""
+    return max(at_least, -(-row_count // ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows by ``keys`` ahead of a step that multiplies them.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stampcard.concurrency import run_concurrently
 from stampcard.operators.ranking import greatest_row
-from stampcard.sources.scratch import materialize
+from stampcard.operators.skew import tasks_for
+from stampcard.sources.scratch import materialize, measured
 from stampcard.sources.warehouse import Warehouse, small_frame
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
@@ -48,14 +49,21 @@ def _best_factors(fixed: Column, target: Column) -> Column:
     return solve(F.array(*moments), F.count("*"))
 
 
-def _factorize(residuals: DataFrame, rewards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Alternating least squares: the ``factors`` of each user and of each reward."""
+def _factorize(residuals: DataFrame, rewards: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Alternating least squares: the ``factors`` of each user and of each reward.
+
+    A set of normal equations is many times the size of a rating. The ratings are therefore dealt
+    out by user once and stay there, and a user's equations never leave the task that sums them.
+    """
     best = _best_factors(F.col("factors"), F.col("rating")).alias("factors")
     at_random = [F.xxhash64("reward_id", F.lit(place)) / 2.0**64 for place in range(FACTORS)]
     rewards = rewards.select("reward_id", F.array(*at_random).alias("factors"))
-    for _ in range(ITERATIONS):
-        users = materialize(residuals.join(rewards, "reward_id").groupBy("user_id").agg(best))
-        rewards = materialize(residuals.join(users, "user_id").groupBy("reward_id").agg(best))
+    with measured(residuals.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as dealt:
+        for _ in range(ITERATIONS):
+            # Spark skips this repartitioning unless the rewards are too many to broadcast.
+            rated = dealt.join(rewards, "reward_id").repartition(tasks, "user_id")
+            users = materialize(rated.groupBy("user_id").agg(best))
+            rewards = materialize(dealt.join(users, "user_id").groupBy("reward_id").agg(best))
     return users, rewards
 
 
@@ -84,7 +92,8 @@ class RatingModel:
         ratings = ratings.select("user_id", "reward_id", (F.col("rating") - mean).alias("rating"))
         reward_biases, ratings = _without_bias(ratings, "reward_id")
         user_biases, ratings = _without_bias(ratings, "user_id")
-        users, rewards = _factorize(materialize(ratings), reward_biases)
+        tasks = tasks_for(count, at_least=spark.sparkContext.defaultParallelism)
+        users, rewards = _factorize(ratings, reward_biases, tasks)
         users = user_biases.join(users, "user_id").toDF("user_id", "user_bias", "user_factors")
         rewards = reward_biases.join(rewards, "reward_id").toDF(
             "reward_id", "reward_bias", "reward_factors"

@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -90,6 +90,19 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.where("raise_error('stopped for the test') IS NULL")
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` leaves in a local session."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> set[str]:
+        folders = map(Path, disk.localDirsString())
+        return {file.name for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    earlier = files()
+    action()
+    return sum(disk.getFile(name).length() for name in files() - earlier)
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as tuples in a fixed order, whatever nulls they hold. Floats decide last."""
 

@@ -15,10 +15,13 @@ from stampcard.recommend import jobs
 from stampcard.recommend.duckdb_sql import POPULAR_REWARDS_BACKTEST, RELATED_REWARDS_WALK
 from stampcard.recommend.holdings import holdings
 from stampcard.recommend.lookalikes import lookalike_users
+from stampcard.recommend.ratings import RatingModel
 from stampcard.recommend.registry import ModelRegistry
 from stampcard.recommend.segments import assign_segments
 from stampcard.recommend.taste_versions import TasteVersions
 from stampcard.recommend.walk import walk_scores
+from stampcard.session import temporary_settings
+from stampcard.sources.scratch import materialize
 from stampcard.sources.warehouse import Warehouse
 from tests.brute_force import grouped
 from tests.support import (
@@ -28,6 +31,7 @@ from tests.support import (
     frame,
     rows_of,
     sample_warehouse,
+    shuffled_bytes,
     sql_rows,
 )
 
@@ -233,6 +237,15 @@ def test_the_last_version_beats_its_baseline_with_one_vector_per_reward(spark, s
     assert rewards.count() == rewards.select("reward_id").distinct().count()
 
 
+def test_training_does_not_shuffle_the_ratings_in_every_pass(spark, tmp_path):
+    columns = "string(id % 3000) AS user_id", "id DIV 3000 AS reward_id"
+    rated = materialize(spark.range(60_000).selectExpr(*columns, "pmod(hash(id), 5) + 1 AS rating"))
+    store = Warehouse(spark, str(tmp_path))
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        assert shuffled_bytes(spark, lambda: RatingModel.train(rated, store)) < 100 * 60_000
+    assert RatingModel.load(store).users.count() == 3000
+
+
 def test_register_describes_each_version(spark, awkward):
     cutoffs = ["2019-01-01", "2019-08-01"]
     figures = """
