@@ -8,13 +8,15 @@ takes linear work, but misses more partners the more baskets there are.
 Every basket that is still unmatched is therefore searched for among all baskets, with an exact
 prefix filter (Xiao et al., 2008). So each user who has a partner gets one, and every pair is exact.
 The price is quadratic work where many unmatched baskets hold nothing but popular rewards.
+
+Both searches multiply the baskets, so they count their rows and take more tasks as these grow.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stampcard.operators.ranking import greatest_row, rank_all
-from stampcard.operators.skew import HEAVY_KEY_ROWS, shuffle_width, spread
+from stampcard.operators.skew import HEAVY_KEY_ROWS, shuffle_width, tasks_for
 from stampcard.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.5
@@ -32,30 +34,65 @@ SORT_KEY = ("order", "size_class", "signature", "user_id")
 BITMAP_WORDS = 2
 
 
-def _in_every_order(baskets: DataFrame) -> DataFrame:
+def _bitmap(number: str) -> list[Column]:
+    """Aggregates: the words of a bitmap in which each row flips the bit for its ``number``."""
+    word, bit = f"{number} DIV 64 % {BITMAP_WORDS}", f"shiftleft(1L, {number} % 64)"
+    return [F.expr(f"bit_xor(IF({word} = {n}, {bit}, 0)) AS bits{n}") for n in range(BITMAP_WORDS)]
+
+
+def _suffices(shared: Column, sizes: Column) -> Column:
+    return shared >= MIN_SIMILARITY * (sizes - shared)
+
+
+def _bitmaps_allow() -> Column:
+    """True for all alike baskets, as two bitmaps differ in no more places than their baskets."""
+    sizes = F.col("size") + F.col("their_size")
+    unshared = sum(F.expr(f"bit_count(bits{n} ^ their_bits{n})") for n in range(BITMAP_WORDS))
+    return _suffices(sizes - unshared, 2 * sizes)
+
+
+def _in_every_order(baskets: DataFrame, tasks: int) -> DataFrame:
     """Each basket once per order, with its place there. Folding its rewards needs no shuffle."""
     hashes = (F.hash(F.xxhash64("reward", "order", F.lit(row))) for row in range(SIGNATURE_LENGTH))
     size_class = F.floor(F.log2(F.count("*")) / CLASS_WIDTH + F.col("order") / ORDERS)
     return (
-        spread(baskets, "user_id")
+        baskets.repartition(tasks, "user_id")
         .withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))))
         .select("user_id", "order", F.explode("rewards").alias("reward"))
         .groupBy("user_id", "order")
-        .agg(size_class.alias("size_class"), F.array(*map(F.min, hashes)).alias("signature"))
+        .agg(
+            size_class.alias("size_class"),
+            F.array(*map(F.min, hashes)).alias("signature"),
+            F.count("*").alias("size"),
+            *_bitmap("shiftrightunsigned(xxhash64(reward), 1)"),
+        )
     )
 
 
 def _neighbours(baskets: DataFrame) -> DataFrame:
-    """Pairs that are close in some order. Range partitioning cuts a large bucket into pieces."""
-    in_piece = Window.partitionBy("piece", "order", F.col("signature")[0]).orderBy(*SORT_KEY)
-    following = [F.lead("user_id", step + 1).over(in_piece) for step in range(NEIGHBOURS)]
+    """Pairs that are close in some order and may be alike.
+
+    Range partitioning cuts a large bucket into pieces.
+    """
+    tasks = tasks_for(baskets.count() * ORDERS, at_least=shuffle_width(baskets))
+    bucket = ["piece", "order", "least_hash"]
+    sketch = ["user_id", "size", *(f"bits{n}" for n in range(BITMAP_WORDS))]
+    in_piece = Window.partitionBy(bucket).orderBy(*SORT_KEY)
+    following = [F.lead("theirs", step + 1).over(in_piece) for step in range(NEIGHBOURS)]
     return (
-        _in_every_order(baskets)
-        .repartitionByRange(shuffle_width(baskets), *SORT_KEY)
-        .withColumn("piece", F.spark_partition_id())
-        .select("user_id", F.array_compact(F.array(*following)).alias("others"))
-        .select("user_id", F.explode("others").alias("other"))
-        .selectExpr("least(user_id, other) AS user_id", "greatest(user_id, other) AS other")
+        _in_every_order(baskets, tasks)
+        .repartitionByRange(tasks, *SORT_KEY)
+        .withColumns({"piece": F.spark_partition_id(), "least_hash": F.col("signature")[0]})
+        .repartition(tasks, *bucket)
+        .withColumn("theirs", F.struct(*(F.col(name).alias(f"their_{name}") for name in sketch)))
+        .select(*sketch, F.array(*following).alias("others"))
+        .select(*sketch, F.inline("others"))
+        .where(_bitmaps_allow())
+        .select(
+            F.least("user_id", "their_user_id").alias("user_id"),
+            F.greatest("user_id", "their_user_id").alias("other"),
+        )
+        .repartition(tasks, "user_id")
         .distinct()
     )
 
@@ -67,17 +104,10 @@ def _prefixes(baskets: DataFrame) -> DataFrame:
     """
     held = baskets.select("user_id", "unmatched", F.explode("rewards").alias("reward"))
     ranks = rank_all(held.groupBy("reward").count(), [], ["count", "reward"])
-    words = (
-        F.expr(f"bit_xor(IF(rank DIV 64 % {BITMAP_WORDS} = {n}, shiftleft(1L, rank % 64), 0))")
-        for n in range(BITMAP_WORDS)
-    )
     return (
         held.join(ranks, "reward")
         .groupBy("user_id", "unmatched")
-        .agg(
-            F.sort_array(F.collect_list("rank")).alias("ranks"),
-            *(word.alias(f"bits{n}") for n, word in enumerate(words)),
-        )
+        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"), *_bitmap("rank"))
         .selectExpr("*", "size(ranks) AS size", "posexplode(ranks) AS (place, rank)")
         .withColumn("rest", F.col("size") - F.col("place"))
         .where(F.col("rest") >= MIN_SIMILARITY * F.col("size"))
@@ -91,12 +121,8 @@ def _possible_partners(baskets: DataFrame) -> DataFrame:
     Two baskets meet at the rarest reward that they share. The holders of a popular reward are cut
     into blocks, so that many tasks compare them.
     """
-
-    def suffices(shared: Column, sizes: Column) -> Column:
-        return shared >= MIN_SIMILARITY * (sizes - shared)
-
     prefixes = materialize(_prefixes(baskets))
-    smaller = prefixes.where(suffices(F.col("rest"), 2 * F.col("size")))
+    smaller = prefixes.where(_suffices(F.col("rest"), 2 * F.col("size")))
     smaller = smaller.toDF(*(c if c == "rank" else f"their_{c}" for c in smaller.columns))
     bucket = ["rank", "their_unmatched"]
     blocks = materialize(
@@ -111,12 +137,12 @@ def _possible_partners(baskets: DataFrame) -> DataFrame:
         .withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
     )
     keys, sizes = [*bucket, "block"], F.col("size") + F.col("their_size")
-    unshared = sum(F.expr(f"bit_count(bits{n} ^ their_bits{n})") for n in range(BITMAP_WORDS))
+    tasks = tasks_for(larger.count(), at_least=shuffle_width(baskets))
     return (
-        spread(larger, *keys)
-        .join(spread(smaller, *keys).hint("merge"), keys)
-        .where(suffices(sizes - unshared, 2 * sizes))
-        .where(suffices(F.least("rest", "their_rest"), sizes))
+        larger.repartition(tasks, *keys)
+        .join(smaller.repartition(tasks, *keys).hint("merge"), keys)
+        .where(_bitmaps_allow())
+        .where(_suffices(F.least("rest", "their_rest"), sizes))
         .where("(their_size, their_user_id) < (size, user_id)")
         .selectExpr("user_id", "their_user_id AS other")
         .distinct()

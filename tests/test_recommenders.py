@@ -14,7 +14,7 @@ from stampcard.plans.duckdb_sql import sessions_of
 from stampcard.recommend import jobs
 from stampcard.recommend.duckdb_sql import POPULAR_REWARDS_BACKTEST, RELATED_REWARDS_WALK
 from stampcard.recommend.holdings import holdings
-from stampcard.recommend.lookalikes import lookalike_users
+from stampcard.recommend.lookalikes import ORDERS, _neighbours, lookalike_users
 from stampcard.recommend.ratings import RatingModel
 from stampcard.recommend.registry import ModelRegistry
 from stampcard.recommend.segments import assign_segments
@@ -377,6 +377,16 @@ def test_partners_of_any_size_are_found_without_being_neighbours(spark, monkeypa
     assert_no_lookalike_is_missed(spark, baskets)
 
 
+def test_neighbours_take_more_tasks_as_they_grow_and_leave_out_unlike_pairs(spark, monkeypatch):
+    monkeypatch.setattr("stampcard.operators.skew.ROWS_PER_TASK", 25 * ORDERS)
+    baskets = [(f"user {n:03}", [0, *range(10 * n + 1, 10 * n + 10)]) for n in range(499)]
+    baskets.append(("partner", list(range(9))))
+    pairs = _neighbours(spark.createDataFrame(baskets, "user_id string, rewards array<bigint>"))
+    candidates = rows_of(pairs)
+    assert ("partner", "user 000") in candidates and len(candidates) < 10
+    assert pairs.rdd.getNumPartitions() == 20
+
+
 def test_a_crowd_with_the_same_rewards_is_matched_without_pairing_it(spark):
     crowd = spark.range(5000).selectExpr("string(id)", "explode(sequence(1L, 9L))")
     loner = frame(spark, [("loner", n) for n in (1, 20, 21)], "user_id string, reward_id bigint")
