@@ -78,7 +78,7 @@ def _job_parameters(job: Job) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         return
     element = next((option for option in get_args(kind) if option is not NoneType), kind)
     required = parameter.default is parameter.empty

@@ -95,11 +95,11 @@ def language_mixtures(
 
 
 def fuzzy_line_dedup(
-    spark: SparkSession, data_dir: str, percent: int = 80, sql_only: bool = False
+    spark: SparkSession, data_dir: str, percent: int = 80, sql_only: bool = True
 ) -> DataFrame:
     """Give every document without the lines that nearly repeat an earlier line of the corpus.
 
-    With ``sql_only``, no Python runs on the executors, at the price of more CPU time.
+    No Python runs on the executors. Turning ``sql_only`` off uses numpy there, for less CPU time.
     """
     sketching = IN_SQL if sql_only else IN_NUMPY
     return line_dedup.line_report(_documents(spark, data_dir), LineSimilarity(percent), sketching)

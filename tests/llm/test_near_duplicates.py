@@ -127,6 +127,24 @@ def test_banding_finds_lines_at_the_threshold_and_verification_admits_no_others(
     assert len(found) >= 0.99 * len(expected)
 
 
+def test_the_line_job_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch, capsys):
+    line = prose(random.Random(9), 40)
+    docs = documents_of(spark, [(1, line), (2, f"{line}!\nthe end")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    store = Workspace.table
+
+    def explain_and_store(work, rows):
+        rows.explain()
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "table", explain_and_store)
+    report = jobs.fuzzy_line_dedup(spark, str(tmp_path))
+    report.explain()
+    plans = capsys.readouterr().out
+    assert [step for step in ("InArrow", "InPandas", "EvalPython") if step in plans] == []
+    assert sorted(report.select("doc_id", "text").collect()) == [(1, line), (2, "the end")]
+
+
 def test_removal_keeps_blank_lines_and_drops_emptied_documents(spark):
     texts = {1: "menu\n\nfirst story", 2: "menu\n\nsecond tale\nmenu", 3: "first story\n", 4: None}
     left = remove_duplicate_lines(documents_of(spark, texts.items()))
