@@ -16,6 +16,10 @@ BLOCK_SHINGLES = 32
 # exact comparison uses UTF-32. Signatures use UTF-16, in which only rare characters count twice.
 CHAR_BYTES, UNIT_BYTES = 4, 2
 
+# Up to this length, searching one line for pieces of another is cheaper than building their sets.
+SEARCHED_CHARS = 2048
+PIECE_SHINGLES = 16
+
 
 def _band_keys(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's ``buckets``, one per band.
@@ -64,12 +68,16 @@ def _shingles(line: str, similarity: LineSimilarity, form: Callable[[Column], Co
 
 
 def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line with the ``size`` and the ``bitmap`` of its set of shingles."""
+    """Each line with the ``size`` and the ``bitmap`` of its set of shingles.
+
+    The hashes get a column first, because a lambda inside ``explode`` rules out a generated loop.
+    """
     words = [F.bit_or(F.expr(f"IF(word = {word}, bits, 0)")) for word in range(BITMAP_WORDS)]
     hashes = F.array_distinct(_shingles("line", similarity, F.xxhash64))
     return (
         lines.repartition(*PLACE)
-        .select(*PLACE, F.explode_outer(hashes).alias("hash"))
+        .select(*PLACE, hashes.alias("hashes"))
+        .select(*PLACE, F.explode_outer("hashes").alias("hash"))
         .groupBy(*PLACE, F.pmod(F.shiftright("hash", 6), BITMAP_WORDS).alias("word"))
         .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"))
         .groupBy(*PLACE)
@@ -79,10 +87,37 @@ def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _missing_shingles(line: Column, other: Column, width: int) -> Column:
+    """How many distinct shingles of ``line`` are not in ``other``.
+
+    Near copies share long pieces, and a piece that is found settles all its shingles at once.
+    """
+
+    def missing(text: Column, step: int) -> Column:
+        starts = F.sequence(F.lit(1), F.length(text) - width + 1, F.lit(step))
+        parts = F.transform(starts, lambda start: F.substring(text, start, width + step - 1))
+        return F.filter(parts, lambda part: ~other.contains(part))
+
+    by_piece = F.transform(missing(line, PIECE_SHINGLES), lambda piece: missing(piece, 1))
+    return F.size(F.array_distinct(F.flatten(by_piece)))
+
+
+def _shared_shingles(similarity: LineSimilarity) -> Column:
+    """The exact number of distinct shingles that the profiles ``a`` and ``b`` both have."""
+    line, other, width = F.col("a.line"), F.col("b.line"), similarity.shingle_chars
+
+    def searchable(text: Column) -> Column:
+        return F.length(text).between(width, SEARCHED_CHARS) & F.is_valid_utf8(text)
+
+    found = F.col("a.size") - _missing_shingles(line, other, width)
     # Set operations hash strings, but would compare binary values each with each.
     sets = (_shingles(f"{end}.line", similarity, lambda part: part.cast("string")) for end in "ab")
-    shared, percent = F.size(F.array_intersect(*sets)).cast("long"), similarity.percent
+    intersected = F.size(F.array_intersect(*sets)).cast("long")
+    return F.when(searchable(line) & searchable(other), found).otherwise(intersected)
+
+
+def _alike(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    shared, percent = _shared_shingles(similarity), similarity.percent
     return pairs.where((100 + percent) * shared >= percent * (F.col("a.size") + F.col("b.size")))
 
 

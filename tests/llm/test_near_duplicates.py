@@ -1,6 +1,7 @@
 """Union-find, linking within buckets, and the two operators built on them."""
 
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -12,7 +13,8 @@ from stampcard.llm.duckdb_sql import JACCARD_GROUPS
 from stampcard.llm.jaccard_join import Similarity, similar_groups
 from stampcard.llm.line_dedup import duplicate_lines, line_report, remove_duplicate_lines
 from stampcard.llm.line_sketches_numpy import IN_NUMPY
-from stampcard.llm.line_sketches_sql import IN_SQL
+from stampcard.llm.line_sketches_sql import IN_SQL, SEARCHED_CHARS, _shared_shingles
+from stampcard.llm.lines import LineSimilarity
 from stampcard.llm.union_find import find_roots
 from stampcard.llm.workspace import Workspace
 from tests.llm import brute_force
@@ -127,6 +129,40 @@ def test_banding_finds_lines_at_the_threshold_and_verification_admits_no_others(
     assert len(found) >= 0.99 * len(expected)
 
 
+def line_profiles(spark, lines: list[bytes], similarity: LineSimilarity):
+    rows = frame(spark, enumerate(map(bytes.hex, lines)), "doc_id bigint, digits string")
+    numbered = rows.selectExpr("doc_id", "0 AS line_no", "string(unhex(digits)) AS line")
+    return IN_SQL.profiles(numbered, similarity)
+
+
+def test_profiles_fold_their_shingles_in_generated_code(spark, capsys):
+    profiles = line_profiles(spark, [b"abcdefgabcdefg"], LineSimilarity())
+    assert [row.size for row in profiles.collect()] == [7]
+    profiles.explain()
+    assert re.search(r"\*\(\d+\) Generate explode", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("width", [1, 7])
+def test_shared_shingles_are_counted_exactly_at_every_length(spark, width):
+    draw, similarity = random.Random(10), LineSimilarity(shingle_chars=width)
+    text = prose(draw, 900)
+    lengths = [1, 6, 7, 8, 22, 23, 24, 300, SEARCHED_CHARS, SEARCHED_CHARS + 1]
+    texts = [source[:n] for source in (text, edited(draw, text, 60)) for n in lengths]
+    texts += ["ab" * 40, text[:50] * 3, text[150:300] + text[:150], "\ufeffé😀字" * 9, "é😀字" * 9]
+    # The broken UTF-8 is made up for the test.
+    lines = [*map(str.encode, texts), b"broken \xff text", "broken \ufffd text".encode()]
+    decoded = [line.decode(errors="replace") for line in lines]
+    sets = [{own[n : n + width] for n in range(max(len(own) - width, 0) + 1)} for own in decoded]
+    with Workspace(spark) as work:
+        profiles = work.table(line_profiles(spark, lines, similarity))
+        a, b = (profiles.select(F.struct("*").alias(end)) for end in "ab")
+        pairs = a.crossJoin(b)
+        found = pairs.select("a.node.doc_id", "b.node.doc_id", _shared_shingles(similarity))
+        assert sorted(found.collect()) == [
+            (m, n, len(one & other)) for m, one in enumerate(sets) for n, other in enumerate(sets)
+        ]
+
+
 def test_the_line_job_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch, capsys):
     line = prose(random.Random(9), 40)
     docs = documents_of(spark, [(1, line), (2, f"{line}!\nthe end")])
