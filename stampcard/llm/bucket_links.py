@@ -22,9 +22,13 @@ BITMAP_WORDS = 32
 
 
 def _bitmaps_allow(percent: int) -> Column:
+    """The sizes come first, so that no bitmap is read for a pair that they rule out."""
+
+    def allows(unshared: str) -> Column:
+        return F.expr(f"{100 + percent} * ({unshared}) <= {100 - percent} * (a.size + b.size)")
+
     flipped = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(BITMAP_WORDS))
-    unshared = f"greatest({flipped}, abs(a.size - b.size))"
-    return F.expr(f"{100 + percent} * {unshared} <= {100 - percent} * (a.size + b.size)")
+    return allows("abs(a.size - b.size)") & allows(flipped)
 
 
 def _with_profile(rows: DataFrame, node: str, profiles: DataFrame, name: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """MinHash signatures and exact comparisons of lines, in Spark's own functions."""
 
 import random
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,10 @@ from stampcard.llm.expressions import let
 from stampcard.llm.lines import PLACE, LineSimilarity, Sketching, pick_lines
 
 BLOCK_SHINGLES = 32
+HASHES = [f"hash_{n}" for n in range(BLOCK_SHINGLES)]
+
+# A bitmap is gathered in parts of so many words. Each part costs a row, each word in it an update.
+PART_WORDS = 4
 
 # Lines are cut in encodings of a fixed width, where finding the n-th character takes no scan. The
 # exact comparison uses UTF-32. Signatures use UTF-16, in which only rare characters count twice.
@@ -21,30 +24,36 @@ SEARCHED_CHARS = 2048
 PIECE_SHINGLES = 16
 
 
+def _hashed_blocks(lines: DataFrame, shingle_chars: int, encoding: str, step: int) -> DataFrame:
+    """The ``HASHES`` of each line's shingles, a block to a row. Its last one repeats a shingle."""
+    width = step * shingle_chars
+    hashes = (
+        f"xxhash64(substring(units, least(start + {step * n}, last), {width})) AS {name}"
+        for n, name in enumerate(HASHES)
+    )
+    return (
+        lines.select(*PLACE, F.encode("line", encoding).alias("units"))
+        .selectExpr("*", f"greatest(length(units) - {width}, 0) + 1 AS last")
+        .selectExpr("*", f"explode_outer(sequence(1, last, {step * BLOCK_SHINGLES})) AS start")
+        .selectExpr(*PLACE, *hashes)
+    )
+
+
 def _band_keys(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's ``buckets``, one per band.
 
     Shingles are exploded and folded again within one generated loop, and are never shuffled. They
-    go in blocks, which spares most updates of the signature. The last block repeats a shingle.
+    go in blocks, which spares most updates of the signature.
     """
     lines = pick_lines(
         docs, lambda numbers: F.coalesce(F.array_except(numbers, "line_numbers"), numbers)
     )
-    step, width = UNIT_BYTES, UNIT_BYTES * similarity.shingle_chars
-    units, last = F.col("units"), F.col("last")
-    starts = (F.least(F.col("start") + step * n, last) for n in range(BLOCK_SHINGLES))
-    hashes = {f"hash_{n}": F.xxhash64(F.substring(units, at, width)) for n, at in enumerate(starts)}
-    blocks = (
-        lines.withColumn("units", F.encode("line", "UTF-16LE"))
-        .withColumn("last", F.greatest(F.length(units) - width, F.lit(0)) + 1)
-        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), last, F.lit(step * len(hashes)))))
-        .withColumns(hashes)
-    )
+    blocks = _hashed_blocks(lines, similarity.shingle_chars, "UTF-16LE", UNIT_BYTES)
     draw = random.Random(0)
 
     def minimum() -> Column:
         mask = draw.getrandbits(64) - 2**63
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))")
+        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in HASHES)}))")
 
     bands = ([minimum() for _ in range(similarity.rows)] for _ in range(similarity.bands))
     buckets = F.array(*(F.xxhash64(F.lit(band), *rows) for band, rows in enumerate(bands)))
@@ -56,13 +65,14 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return sizes.where("count > 1").select("bucket")
 
 
-def _shingles(line: str, similarity: LineSimilarity, form: Callable[[Column], Column]) -> Column:
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
+    """They are strings, because set operations would compare binary values each with each."""
     width = CHAR_BYTES * similarity.shingle_chars
 
     def cut(chars: Column) -> Column:
         last = F.greatest(F.length(chars) - width, F.lit(0)) + 1
         starts = F.sequence(F.lit(1), last, F.lit(CHAR_BYTES))
-        return F.transform(starts, lambda start: form(F.substring(chars, start, width)))
+        return F.transform(starts, lambda start: F.substring(chars, start, width).cast("string"))
 
     return let(F.encode(line, "UTF-32"), cut)
 
@@ -70,19 +80,31 @@ def _shingles(line: str, similarity: LineSimilarity, form: Callable[[Column], Co
 def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line with the ``size`` and the ``bitmap`` of its set of shingles.
 
-    The hashes get a column first, because a lambda inside ``explode`` rules out a generated loop.
+    No lambda touches a shingle, as Spark would interpret it instead of generating a loop.
     """
-    words = [F.bit_or(F.expr(f"IF(word = {word}, bits, 0)")) for word in range(BITMAP_WORDS)]
-    hashes = F.array_distinct(_shingles("line", similarity, F.xxhash64))
+    spread = lines.repartition(*PLACE)
+    blocks = _hashed_blocks(spread, similarity.shingle_chars, "UTF-32", CHAR_BYTES)
+    hashes = F.array_distinct(F.flatten(F.collect_list("block"))).alias("hashes")
+    flips = (
+        F.expr(f"bit_xor(IF(word % {PART_WORDS} = {n}, bit, 0)) AS bits_{n}")
+        for n in range(PART_WORDS)
+    )
+    words = (
+        F.expr(f"bit_or(IF(part = {word // PART_WORDS}, bits_{word % PART_WORDS}, 0))")
+        for word in range(BITMAP_WORDS)
+    )
     return (
-        lines.repartition(*PLACE)
-        .select(*PLACE, hashes.alias("hashes"))
+        blocks.select(*PLACE, F.array(*HASHES).alias("block"))
+        .groupBy(*PLACE)
+        .agg(hashes)
         .select(*PLACE, F.explode_outer("hashes").alias("hash"))
-        .groupBy(*PLACE, F.pmod(F.shiftright("hash", 6), BITMAP_WORDS).alias("word"))
-        .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"))
+        .withColumn("word", F.shiftrightunsigned("hash", 6) % BITMAP_WORDS)
+        .withColumn("bit", F.expr("shiftleft(1L, int(hash & 63))"))
+        .groupBy(*PLACE, F.expr(f"word DIV {PART_WORDS} AS part"))
+        .agg(F.count("*").alias("n"), *flips)
         .groupBy(*PLACE)
         .agg(F.sum("n").alias("size"), F.array(*words).alias("bitmap"))
-        .join(lines, list(PLACE))
+        .join(spread, list(PLACE))
         .select(F.struct(*PLACE).alias("node"), "line", "size", "bitmap")
     )
 
@@ -110,8 +132,7 @@ def _shared_shingles(similarity: LineSimilarity) -> Column:
         return F.length(text).between(width, SEARCHED_CHARS) & F.is_valid_utf8(text)
 
     found = F.col("a.size") - _missing_shingles(line, other, width)
-    # Set operations hash strings, but would compare binary values each with each.
-    sets = (_shingles(f"{end}.line", similarity, lambda part: part.cast("string")) for end in "ab")
+    sets = (_shingles(f"{end}.line", similarity) for end in "ab")
     intersected = F.size(F.array_intersect(*sets)).cast("long")
     return F.when(searchable(line) & searchable(other), found).otherwise(intersected)
 

@@ -50,4 +50,5 @@ def pick_lines(docs: DataFrame, numbers: Callable[[Column], Column]) -> DataFram
         return F.transform(chosen, lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
 
     found = docs.select("doc_id", F.inline(let(lines_of(F.col("text")), picked)))
-    return found.where(F.btrim("line", F.lit(SPACES)) != "")
+    # Trimming the right end as well would index every character of the line.
+    return found.where(F.ltrim("line", F.lit(SPACES)) != "")

@@ -61,6 +61,16 @@ def test_links_that_miss_the_pivots_are_found(spark, monkeypatch):
     assert roots == {node: node - 1 for node in range(2, 41, 2)}
 
 
+def test_pairs_of_unlike_sizes_are_turned_away_without_reading_their_bitmaps(spark):
+    # Reading a word of an empty bitmap is an error.
+    rows = frame(spark, [(1, 79), (2, 100)], "node bigint, size bigint")
+    with Workspace(spark) as work:
+        profiles = work.table(rows.withColumn("bitmap", F.array().cast("array<bigint>")))
+        members = work.table(rows.selectExpr("0 AS bucket", "struct(node) AS member"))
+        roots = bucket_links.connect_bucket_mates(members, profiles, 80, lambda pairs: pairs, work)
+        assert roots.collect() == []
+
+
 def assert_groups(docs, texts: dict[int, str], width: int, percent: int) -> None:
     sets = {doc_id: brute_force.word_shingles(text, width) for doc_id, text in texts.items()}
     roots = brute_force.jaccard_components(sets, percent)
@@ -142,6 +152,24 @@ def test_profiles_fold_their_shingles_in_generated_code(spark, capsys):
     assert re.search(r"\*\(\d+\) Generate explode", capsys.readouterr().out)
 
 
+def test_profiles_flip_a_bit_per_distinct_shingle_without_interpreted_lambdas(spark, capsys):
+    text = prose(random.Random(11), 900)
+    texts = [*(text[:n] for n in (1, 7, 37, 38, 39, 70, 71, 3000)), text[:50] * 3, "é😀字" * 30]
+    sets = [{own[n : n + 7] for n in range(max(len(own) - 6, 1))} for own in texts]
+    shingles = [(n, shingle) for n, own in enumerate(sets) for shingle in own]
+    listed = frame(spark, shingles, "n bigint, shingle string")
+    expected = [0] * len(texts)
+    for n, code in listed.select("n", F.xxhash64(F.encode("shingle", "UTF-32"))).collect():
+        expected[n] ^= 1 << code % (64 * bucket_links.BITMAP_WORDS)
+    profiles = line_profiles(spark, list(map(str.encode, texts)), LineSimilarity())
+    found = sorted(profiles.collect())
+    bitmaps = [sum(word % 2**64 << 64 * n for n, word in enumerate(row.bitmap)) for row in found]
+    assert [row.size for row in found] == list(map(len, sets))
+    assert bitmaps == expected
+    profiles.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("width", [1, 7])
 def test_shared_shingles_are_counted_exactly_at_every_length(spark, width):
     draw, similarity = random.Random(10), LineSimilarity(shingle_chars=width)
