@@ -72,10 +72,12 @@ def connect_bucket_mates(
         both = _with_profile(_with_profile(pairs, "other", known, "b"), "one", known, "a")
         return work.table(verify(both.where(close)).select("one", "other"))
 
-    pivots = members.groupBy("bucket").agg(F.min("member").alias("pivot"))
+    pivots = members.groupBy("bucket").agg(F.min("member").alias("pivot"), F.count("*").alias("n"))
     waiting = work.table(with_summary(members, pivots, "bucket").where("member.node <> pivot.node"))
     compared = work.table(_pairs(waiting.where(may_link)))
     roots = find_roots(links_among(compared, profiles), work)
+    # That comparison has settled every bucket of two.
+    waiting = waiting.where("n > 2")
     wanted = 1
     while not waiting.isEmpty():
         wanted *= PIVOT_GROWTH

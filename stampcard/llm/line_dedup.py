@@ -16,7 +16,7 @@ from stampcard.llm.bucket_links import connect_bucket_mates
 from stampcard.llm.corpus import rewrite, texts
 from stampcard.llm.expressions import lines_of, without_lines
 from stampcard.llm.line_sketches_sql import IN_SQL
-from stampcard.llm.lines import PLACE, LineSimilarity, Sketching, pick_lines
+from stampcard.llm.lines import PLACE, LineSimilarity, Sketching, all_lines, pick_lines
 from stampcard.llm.workspace import Workspace, stored
 
 DIGEST = ("high", "low")
@@ -34,7 +34,7 @@ def _by_document(nodes: DataFrame) -> DataFrame:
 def _exact_copies(docs: DataFrame, work: Workspace) -> DataFrame:
     """The ``node`` of each line that equals an earlier one, with the ``first`` of those."""
     halves = [F.xxhash64(F.lit(half), "line").alias(half) for half in DIGEST]
-    lines = work.table(pick_lines(docs, lambda numbers: numbers).select(*PLACE, *halves))
+    lines = work.table(all_lines(docs).select(*PLACE, *halves))
     repeated = lines.groupBy(*DIGEST).agg(F.min(_node()).alias("first"), F.count("*").alias("n"))
     copies = lines.join(work.table(repeated.where("n > 1")).hint("shuffle_hash"), list(DIGEST))
     return work.table(copies.select(_node(), "first").where("node <> first"))
@@ -46,10 +46,10 @@ def _bucket_mates(signed: DataFrame, shared: DataFrame, copies: DataFrame) -> Da
     The most copied line comes first, as the others are likely to be variations of it.
     """
     banded = signed.select(*PLACE, F.explode("buckets").alias("bucket"))
-    popularity = copies.groupBy(F.col("first").alias("node")).count()
-    member = F.struct((-F.zeroifnull("count")).alias("rarity"), "node").alias("member")
-    mates = banded.join(shared.hint("shuffle_hash"), "bucket").select("bucket", _node())
-    return mates.join(popularity, "node", "left").select("bucket", member)
+    popularity = copies.select("first.*").groupBy(*PLACE).count()
+    member = F.struct((-F.zeroifnull("count")).alias("rarity"), _node()).alias("member")
+    mates = banded.join(shared.hint("shuffle_hash"), "bucket")
+    return mates.join(popularity, list(PLACE), "left").select("bucket", member)
 
 
 def duplicate_lines(
@@ -65,7 +65,8 @@ def duplicate_lines(
     docs = texts(docs)
     with Workspace(docs.sparkSession) as work:
         copies = _exact_copies(docs, work)
-        marked = docs.join(_by_document(copies), "doc_id", "left")
+        # The texts are not sorted, and arrive by document, so that no signature is shuffled.
+        marked = docs.join(_by_document(copies).hint("shuffle_hash"), "doc_id", "left")
         signed = work.table(sketching.band_keys(marked, similarity))
         shared = work.table(sketching.shared_buckets(signed))
         members = work.table(_bucket_mates(signed, shared, copies))

@@ -12,8 +12,8 @@ from stampcard.llm.lines import PLACE, LineSimilarity, Sketching, pick_lines
 BLOCK_SHINGLES = 32
 HASHES = [f"hash_{n}" for n in range(BLOCK_SHINGLES)]
 
-# A bitmap is gathered in parts of so many words. Each part costs a row, each word in it an update.
-PART_WORDS = 4
+# So many shingles are combined before the words of a bitmap are updated.
+FOLDED_SHINGLES = 8
 
 # Lines are cut in encodings of a fixed width, where finding the n-th character takes no scan. The
 # exact comparison uses UTF-32. Signatures use UTF-16, in which only rare characters count twice.
@@ -77,33 +77,49 @@ def _shingles(line: str, similarity: LineSimilarity) -> Column:
     return let(F.encode(line, "UTF-32"), cut)
 
 
+def _flips(lines: DataFrame) -> DataFrame:
+    """Where each of a line's ``hashes`` flips a bit, ``FOLDED_SHINGLES`` to a row.
+
+    A ``word`` is given as a single set bit. It is 0 past the last hash.
+    """
+    folded = range(FOLDED_SHINGLES)
+    hashes = (f"get(hashes, start + {n}) AS hash_{n}" for n in folded)
+    places = (f"coalesce(int(hash_{n} & {64 * BITMAP_WORDS - 1}), 0) AS place_{n}" for n in folded)
+    counts = (f"IF(hash_{n} IS NULL, 0L, 1L) AS count_{n}" for n in folded)
+    words = (f"shiftleft(count_{n}, shiftright(place_{n}, 6)) AS word_{n}" for n in folded)
+    bits = (f"place_{n} & 63 AS bit_{n}" for n in folded)
+    size = f"{' + '.join(f'count_{n}' for n in folded)} AS size"
+    starts = f"explode_outer(sequence(0, size(hashes) - 1, {FOLDED_SHINGLES})) AS start"
+    return (
+        lines.selectExpr("*", starts)
+        .selectExpr(*PLACE, *hashes)
+        .selectExpr(*PLACE, *places, *counts)
+        .selectExpr(*PLACE, size, *words, *bits)
+    )
+
+
 def _profiles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line with the ``size`` and the ``bitmap`` of its set of shingles.
 
-    No lambda touches a shingle, as Spark would interpret it instead of generating a loop.
+    No lambda touches a shingle, as Spark would interpret it instead of generating a loop. Shifts
+    choose a shingle's word, as the processor cannot predict a branch on a hash.
     """
+
+    def word(number: int) -> Column:
+        flips = (
+            f"shiftleft(shiftright(word_{n}, {number}) & 1L, bit_{n})"
+            for n in range(FOLDED_SHINGLES)
+        )
+        return F.expr(f"bit_xor({' ^ '.join(flips)})")
+
     spread = lines.repartition(*PLACE)
     blocks = _hashed_blocks(spread, similarity.shingle_chars, "UTF-32", CHAR_BYTES)
     hashes = F.array_distinct(F.flatten(F.collect_list("block"))).alias("hashes")
-    flips = (
-        F.expr(f"bit_xor(IF(word % {PART_WORDS} = {n}, bit, 0)) AS bits_{n}")
-        for n in range(PART_WORDS)
-    )
-    words = (
-        F.expr(f"bit_or(IF(part = {word // PART_WORDS}, bits_{word % PART_WORDS}, 0))")
-        for word in range(BITMAP_WORDS)
-    )
+    hashed = blocks.select(*PLACE, F.array(*HASHES).alias("block")).groupBy(*PLACE).agg(hashes)
     return (
-        blocks.select(*PLACE, F.array(*HASHES).alias("block"))
-        .groupBy(*PLACE)
-        .agg(hashes)
-        .select(*PLACE, F.explode_outer("hashes").alias("hash"))
-        .withColumn("word", F.shiftrightunsigned("hash", 6) % BITMAP_WORDS)
-        .withColumn("bit", F.expr("shiftleft(1L, int(hash & 63))"))
-        .groupBy(*PLACE, F.expr(f"word DIV {PART_WORDS} AS part"))
-        .agg(F.count("*").alias("n"), *flips)
+        _flips(hashed)
         .groupBy(*PLACE)
-        .agg(F.sum("n").alias("size"), F.array(*words).alias("bitmap"))
+        .agg(F.sum("size").alias("size"), F.array(*map(word, range(BITMAP_WORDS))).alias("bitmap"))
         .join(spread, list(PLACE))
         .select(F.struct(*PLACE).alias("node"), "line", "size", "bitmap")
     )

@@ -42,6 +42,17 @@ class Sketching:
     alike: Callable[[DataFrame, LineSimilarity], DataFrame]
 
 
+def _with_a_word(lines: DataFrame) -> DataFrame:
+    # Trimming the right end as well would index every character of the line.
+    return lines.where(F.ltrim("line", F.lit(SPACES)) != "")
+
+
+def all_lines(docs: DataFrame) -> DataFrame:
+    """Every line with a word."""
+    numbered = F.posexplode(lines_of(F.col("text"))).alias("line_no", "line")
+    return _with_a_word(docs.select("doc_id", numbered))
+
+
 def pick_lines(docs: DataFrame, numbers: Callable[[Column], Column]) -> DataFrame:
     """Those lines with a word that ``numbers`` picks from all line numbers of their document."""
 
@@ -49,6 +60,4 @@ def pick_lines(docs: DataFrame, numbers: Callable[[Column], Column]) -> DataFram
         chosen = numbers(indices(F.size(lines)))
         return F.transform(chosen, lambda n: F.struct(n.alias("line_no"), lines[n].alias("line")))
 
-    found = docs.select("doc_id", F.inline(let(lines_of(F.col("text")), picked)))
-    # Trimming the right end as well would index every character of the line.
-    return found.where(F.ltrim("line", F.lit(SPACES)) != "")
+    return _with_a_word(docs.select("doc_id", F.inline(let(lines_of(F.col("text")), picked))))

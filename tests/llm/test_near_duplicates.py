@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 
 import duckdb
 import pytest
@@ -17,6 +18,7 @@ from stampcard.llm.line_sketches_sql import IN_SQL, SEARCHED_CHARS, _shared_shin
 from stampcard.llm.lines import LineSimilarity
 from stampcard.llm.union_find import find_roots
 from stampcard.llm.workspace import Workspace
+from stampcard.session import temporary_settings
 from tests.llm import brute_force
 from tests.llm.corpora import documents_of, edited, prose
 from tests.support import frame
@@ -71,6 +73,25 @@ def test_pairs_of_unlike_sizes_are_turned_away_without_reading_their_bitmaps(spa
         assert roots.collect() == []
 
 
+def test_buckets_of_two_are_settled_by_their_one_comparison(spark, monkeypatch):
+    examined, unsettled = set(), bucket_links._unsettled
+
+    def note_and_examine(labelled):
+        examined.update(row.bucket for row in labelled.collect())
+        return unsettled(labelled)
+
+    monkeypatch.setattr(bucket_links, "_unsettled", note_and_examine)
+    rows = spark.range(9).selectExpr("least(id DIV 2, 3) AS bucket", "id AS node", "9 AS size")
+    profiles = rows.withColumn("bitmap", F.array_repeat(F.lit(0), bucket_links.BITMAP_WORDS))
+    with Workspace(spark) as work:
+        members = work.table(rows.selectExpr("bucket", "struct(node) AS member"))
+        roots = bucket_links.connect_bucket_mates(
+            members, profiles, 80, lambda pairs: pairs.where("one IN (0, 7)"), work
+        )
+        assert dict(roots.collect()) == {1: 0, 8: 7}
+    assert examined == {3}
+
+
 def assert_groups(docs, texts: dict[int, str], width: int, percent: int) -> None:
     sets = {doc_id: brute_force.word_shingles(text, width) for doc_id, text in texts.items()}
     roots = brute_force.jaccard_components(sets, percent)
@@ -209,6 +230,20 @@ def test_the_line_job_runs_no_python_on_the_executors(spark, tmp_path, monkeypat
     assert sorted(report.select("doc_id", "text").collect()) == [(1, line), (2, "the end")]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_signing_sorts_no_texts_and_shuffles_no_signatures(spark, capsys, broadcast_limit):
+    def sign_and_explain(docs, similarity):
+        signed = IN_SQL.band_keys(docs, similarity)
+        signed.explain()
+        return signed
+
+    docs = documents_of(spark, [(1, "menu\nfirst story"), (2, "second tale\nmenu")])
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = duplicate_lines(docs, sketching=replace(IN_SQL, band_keys=sign_and_explain))
+    assert found.collect() == [(2, 1, 1, 0)]
+    assert not re.search(r"Sort |hashpartitioning\([^)]*line_no", capsys.readouterr().out)
+
+
 def test_removal_keeps_blank_lines_and_drops_emptied_documents(spark):
     texts = {1: "menu\n\nfirst story", 2: "menu\n\nsecond tale\nmenu", 3: "first story\n", 4: None}
     left = remove_duplicate_lines(documents_of(spark, texts.items()))
