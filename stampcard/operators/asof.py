stream_reward_attribution: read and match each batch once

Symptom: Every batch was scanned twice, read back from the table it had just been written to, and then matched against its own time slots twice.
Evidence: On 5.05 million requests the query read 24,595,787 rows in 87 stages, wrote 710 MB of shuffle and read 794 MB. The same join and distinct ran as two stages in every batch.
Fix: Credit a batch's views and issues straight from one cached copy, which can spill and is freed after the batch, and look up only earlier batches in the table. A lookback of up to half an hour now needs one pass over its input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1531 -> 1253 s, shuffle 7.57 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.33 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5752 -> 3353 s, shuffle 45.01 -> 22.83 GB, spill 0.00 -> 0.00 GB, read 30.33 -> 20.06 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1439 -> 857 s, shuffle 6.63 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.08 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -18,10 +18,37 @@ def latest_event_within(
     """An as-of join within one table: each row that is no event, with ``latest_event``.
 
     That is the time of the latest event with the same non-null keys, from ``lookback_seconds``
-    before the row up to the row itself, or null. Only an hour's latest event leaves its block.
+    before the row up to the row itself, or null. No more than an hour's rows are sorted together.
     """
+    if 2 * lookback_seconds <= HOUR:
+        found = _latest_by_overlap(rows, keys, time, is_event, lookback_seconds)
+    else:
+        found = _latest_by_carry(rows, keys, time, is_event)
+    is_recent = F.col("_latest") >= F.col(time) - seconds(lookback_seconds)
+    return found.select(*rows.columns, F.when(is_recent, F.col("_latest")).alias("latest_event"))
+
+
+def _latest_by_overlap(
+    rows: DataFrame, keys: Sequence[str], time: str, is_event: Column, lookback_seconds: int
+) -> DataFrame:
+    """For a short lookback, in one pass: an event that reaches the next block goes there too."""
+    now, width = F.col(time), HOUR - lookback_seconds
+    own, reached = period_number(now, width), period_number(now + seconds(lookback_seconds), width)
+    blocks = F.when(is_event & (reached > own), F.array(own, reached)).otherwise(F.array(own))
+    so_far = Window.partitionBy(*keys, "_block").orderBy(time)
+    return (
+        rows.withColumn("_block", F.explode(blocks))
+        .withColumn("_latest", F.max(F.when(is_event, now)).over(so_far))
+        .where(~is_event)
+    )
+
+
+def _latest_by_carry(
+    rows: DataFrame, keys: Sequence[str], time: str, is_event: Column
+) -> DataFrame:
+    """For any lookback: only an hour's latest event leaves its block."""
     now, block = F.col(time), [*keys, "_block"]
-    event_time, latest = F.when(is_event, now), F.coalesce("_in_block", "_carried")
+    event_time = F.when(is_event, now)
     rows = rows.withColumn("_block", period_number(now, HOUR))
     so_far = Window.partitionBy(block).orderBy(time)
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -36,8 +63,7 @@ def latest_event_within(
         rows.withColumn("_in_block", F.max(event_time).over(so_far))
         .where(~is_event)
         .join(carried.hint("merge"), block, "left")
-        .withColumn("latest_event", F.when(latest >= now - seconds(lookback_seconds), latest))
-        .select(*rows.drop("_block").columns, "latest_event")
+        .withColumn("_latest", F.coalesce("_in_block", "_carried"))
     )
 
 

@@ -17,7 +17,7 @@ from stampcard.plans.session_reports import (
     id_runs,
 )
 from stampcard.sources.schemas import HTTP_LOG
-from stampcard.sources.scratch import measured
+from stampcard.sources.scratch import cached, measured
 from stampcard.sources.versioned import Layout, RevisedTable, VersionedTable, distinct_labels
 from stampcard.streaming.live_table import MergedTable
 
@@ -66,7 +66,8 @@ class LiveAttribution(MergedTable):
     """Follows requests and credits each issue to the latest matching view shortly before it.
 
     A view may arrive after its issue. So views and issues are kept, and a user's issues are
-    credited again in those slots of time that one of their new requests can reach.
+    credited again in those slots of time that one of their new requests can reach. A batch's
+    files are read once, and only the requests of earlier batches are looked up in the table.
     """
 
     def __init__(
@@ -91,16 +92,19 @@ class LiveAttribution(MergedTable):
         self.issues = RevisedTable(spark, f"{root}/issues", ATTRIBUTION_SCHEMA, by_issue)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = identified(batch).where(is_view() | is_issue())
-        self.requests.append(arrived, batch_id)
-        slots = arrived.select("user_id", self._slot_of("event_time").alias("slot"))
-        with measured(self._around(slots, (0, 1))) as affected:
-            with measured(self._around(affected, (-1, 0))) as relevant:
-                partitions = self._partitions_of(relevant)
-                nearby = self._within(self.requests.read(partitions), "event_time", relevant)
-                credited = latest_views(nearby, self._mapping, self._lookback_seconds)
-                narrow = partial(self._within, time="issued_at", slots=affected)
-                self.issues.revise(self.issues.pick(partitions, narrow), narrow(credited), batch_id)
+        with (
+            cached(identified(batch).where(is_view() | is_issue())) as arrived,
+            measured(self._around(arrived)) as slots,
+        ):
+            partitions, is_affected = self._partitions_of(slots), F.col("is_affected")
+            stored = self.requests.read(partitions)
+            nearby = self._within(stored, "event_time", slots, wanted=is_affected | is_view())
+            credited = latest_views(
+                arrived.unionByName(nearby), self._mapping, self._lookback_seconds
+            )
+            narrow = partial(self._within, time="issued_at", slots=slots, wanted=is_affected)
+            self.issues.revise(self.issues.pick(partitions, narrow), credited, batch_id)
+            self.requests.append(arrived, batch_id)
 
     def read(self) -> DataFrame:
         return self.issues.current()
@@ -108,14 +112,26 @@ class LiveAttribution(MergedTable):
     def _slot_of(self, time: str) -> Column:
         return period_number(time, self._slot_seconds)
 
-    @staticmethod
-    def _around(slots: DataFrame, steps: tuple[int, int]) -> DataFrame:
-        shifted = F.array(*(F.col("slot") + step for step in steps))
-        return slots.withColumn("slot", F.explode(shifted)).distinct()
+    def _around(self, arrived: DataFrame) -> DataFrame:
+        """Each user's slots at and next to their new requests, up to the last stored period.
+
+        The issues of a slot that ``is_affected`` are credited again. The others only lend views.
+        """
+        may_be_stored = F.lit(False)
+        if periods := self.requests.partitions:
+            end = (max(map(int, periods)) + 1) * self._partition_seconds
+            may_be_stored = F.col("slot") * self._slot_seconds < end
+        return (
+            arrived.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+            .withColumn("slot", self._slot_of("event_time") + F.col("step"))
+            .where(may_be_stored)
+            .groupBy("user_id", "slot")
+            .agg(F.expr("bool_or(step >= 0) AS is_affected"))
+        )
 
-    def _within(self, rows: DataFrame, time: str, slots: DataFrame) -> DataFrame:
+    def _within(self, rows: DataFrame, time: str, slots: DataFrame, wanted: Column) -> DataFrame:
         same = (F.col("user_id") == F.col("user")) & (self._slot_of(time) == F.col("slot"))
-        return rows.join(slots.withColumnRenamed("user_id", "user"), same, "left_semi")
+        return rows.join(slots.withColumnRenamed("user_id", "user"), same & wanted, "left_semi")
 
     def _partitions_of(self, slots: DataFrame) -> set[str]:
         edges = (period_start(F.col("slot") + step, self._slot_seconds) for step in (0, 1))

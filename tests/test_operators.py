@@ -84,7 +84,7 @@ def test_heavy_keys_are_found_from_a_sample(spark):
     assert [row.key for row in heavy_keys(rows, ["key"])] == [-1]
 
 
-@pytest.mark.parametrize("lookback", [0, 600, 7200])
+@pytest.mark.parametrize("lookback", [0, 600, 1800, 1801, 7200])
 def test_latest_event_is_found_across_blocks(spark, lookback):
     random = Random(lookback)
     rows = [

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from stampcard.plans import jobs as reports
+from stampcard.plans.attribution import latest_views
 from stampcard.quality import jobs as quality
 from stampcard.recommend import jobs as recommend
 from stampcard.session import temporary_settings
@@ -12,7 +13,7 @@ from stampcard.sources.csv_records import parsed_exports
 from stampcard.sources.log_lines import good_requests
 from stampcard.sources.schemas import LOADED_TABLES, MAPPING
 from stampcard.sources.text import read_lines
-from stampcard.sources.warehouse import Warehouse
+from stampcard.sources.warehouse import Warehouse, read_tables
 from tests.support import write_lines
 
 NO_SMALL_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -96,6 +97,12 @@ def test_branches_of_a_plan_share_their_scans(spark, awkward, plan_of, job, tabl
         assert plan_of(job(spark, awkward)).count(f"{table}.parquet") == scans
 
 
+def test_a_short_lookback_is_answered_in_one_pass(spark, awkward, plan_of):
+    log, mapping = read_tables(spark, awkward, "http_log", MAPPING.name)
+    plan = plan_of(latest_views(log, mapping, lookback_seconds=300))
+    assert (plan.count("http_log.parquet"), plan.count("Window ")) == (1, 1)
+
+
 def test_sessions_read_only_users_and_times(spark, awkward, plan_of):
     schemas = re.findall("ReadSchema: (.*)", plan_of(reports.user_sessions(spark, awkward)))
     assert schemas == ["struct<event_time:timestamp_ntz,user_id:string>"]

@@ -8,17 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stampcard.plans import duckdb_sql as report_sql
-from stampcard.sources.schemas import HTTP_LOG, TRANSACTION
+from stampcard.sources.schemas import HTTP_LOG, MAPPING, TRANSACTION
 from stampcard.sources.warehouse import Warehouse
 from stampcard.streaming import duckdb_sql, jobs
 from stampcard.streaming.closed_sessions import ClosedSessions
-from stampcard.streaming.live_table import MergedTable
+from stampcard.streaming.live_table import MergedTable, stream_table
 from stampcard.streaming.requests import IngestedLog
+from stampcard.streaming.sessions import LiveAttribution
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_rows,
     at,
+    frame,
     issue,
     other,
     sql_rows,
@@ -138,6 +140,68 @@ def test_a_late_view_claims_an_issue_in_the_next_partition(inbox, run, tmp_path)
     assert_rows(run(job), [("ann", at(100), 51, 2, at(-200))])
 
 
+def rows_read_from(inbox, table) -> int:
+    """Let a table catch up. Spark counts a row again each time that its file is scanned."""
+    query = table.follow(stream_table(table.spark, str(inbox), HTTP_LOG))
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
+@pytest.fixture
+def open_attribution(spark, tmp_path):
+    mapping = frame(spark, [(2, 51), (2, 51), (3, 51), (None, 51), (2, None)], MAPPING)
+    return partial(LiveAttribution, spark, str(tmp_path / "table"), mapping, partition_seconds=3600)
+
+
+def test_attribution_reads_each_delivery_once(inbox, open_attribution):
+    for rows in ([view("ann", 0, 2), view("bob", 0, 3)], [issue("ann", 9, 51)]):
+        deliver(inbox, rows)
+        assert rows_read_from(inbox, open_attribution()) == len(rows)
+    assert_rows(open_attribution().read(), [("ann", at(9), 51, 2, at(0))])
+
+
+def test_an_issue_beyond_the_stored_periods_finds_their_last_view(spark, open_attribution):
+    table = open_attribution()
+    table.update(frame(spark, [view("ann", -0.5, 2)], HTTP_LOG), 0)
+    table.update(frame(spark, [issue("ann", 299.5, 51), issue("ann", 300, 51)], HTTP_LOG), 1)
+    expected = [("ann", at(299.5), 51, 2, at(-0.5)), ("ann", at(300), 51, None, None)]
+    assert_rows(table.read(), expected)
+
+
+def test_an_issue_keeps_its_credit_when_the_next_slot_gets_a_request(spark, open_attribution):
+    table = open_attribution()
+    table.update(frame(spark, [view("ann", 0, 2), issue("ann", 300, 51)], HTTP_LOG), 0)
+    table.update(frame(spark, [view("ann", 601, 3)], HTTP_LOG), 1)
+    assert_rows(table.read(), [("ann", at(300), 51, 2, at(0))])
+
+
+def test_attribution_takes_nulls_copies_and_empty_batches(spark, open_attribution):
+    # Incomplete and malformed requests, made up for the test.
+    odd = [issue(None, 5, 51), (None, "POST", "/rewards/51", ""), (at(5), None, None, "")]
+    odd += [issue("", 5, "gift"), view("", 4, ""), (None, None, None, None)]
+    issues = [issue("", 5, 51), issue("", 5, "051"), issue("", 5, 9)]
+    table = open_attribution()
+    for number, rows in enumerate([[], odd + issues, [], [view("", 1, 2), *odd, *issues] * 2]):
+        table.update(frame(spark, rows, HTTP_LOG), number)
+    assert_rows(table.read(), [("", at(5), 51, 2, at(1)), ("", at(5), 9, None, None)])
+
+
+@pytest.mark.parametrize("unwritten", ["requests", "issues"])
+def test_attribution_resumes_after_a_stop_at_either_table(spark, open_attribution, unwritten):
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    open_attribution().update(frame(spark, [issue("ann", 9, 51)], HTTP_LOG), 0)
+    batch, stopping = frame(spark, [view("ann", 0, 2)], HTTP_LOG), open_attribution()
+    getattr(stopping, unwritten).append = stop
+    with pytest.raises(InterruptedError):
+        stopping.update(batch, 1)
+    table = open_attribution()
+    table.update(batch, 1)
+    table.update(frame(spark, [issue("ann", 20, 51)], HTTP_LOG), 2)
+    assert_rows(table.read(), [("ann", at(time), 51, 2, at(0)) for time in (9, 20)])
+
+
 def test_a_session_is_fed_once_when_the_allowance_has_passed(spark, inbox, run, tmp_path):
     data_dir = write_warehouse(tmp_path / "warehouse", campaign_reward_mapping=[(2, 51)] * 2)
     job = partial(jobs.stream_closed_sessions, data_dir=data_dir, lateness_seconds=1000)
