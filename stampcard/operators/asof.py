last_view_attribution: stop reshuffling the same rows

Symptom: Crediting issues to views shuffled about eleven times the size of the log.
Evidence: On 5.05 million requests (45 MB) it wrote 499 MB of shuffle and read 561 MB. The hourly lookup, the hourly summary and the choice of the winner each shuffled the candidates anew (106, 78 and 37 MB), and all 1.4 million session slots went to a join that needs 0.4 million.
Fix: Partition the candidates once by user and hour and do all three steps there, adding earlier views by a union instead of a join. Send only slots with an issue to the session join, and derive their key afterwards instead of shuffling it. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1305 -> 674 s, shuffle 5.30 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.92 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 3787 -> 2984 s, shuffle 32.58 -> 21.04 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 5.53 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 701 -> 622 s, shuffle 4.64 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.90 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 504 -> 436 MB.

@@ -11,60 +11,78 @@ from pyspark.sql import functions as F
 
 from stampcard.functions.times import HOUR, period_number, seconds
 
+BLOCK = "_block"
+
 
 def latest_event_within(
-    rows: DataFrame, keys: Sequence[str], time: str, is_event: Column, lookback_seconds: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    is_event: Column,
+    lookback_seconds: int,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """An as-of join within one table: each row that is no event, with ``latest_event``.
 
     That is the time of the latest event with the same non-null keys, from ``lookback_seconds``
     before the row up to the row itself, or null. No more than an hour's rows are sorted together.
+
+    If ``together`` names some of the keys, the result also has the column ``BLOCK`` and is
+    partitioned by it and them. A grouping that includes these columns needs no further shuffle.
     """
+    by = together or keys
     if 2 * lookback_seconds <= HOUR:
-        found = _latest_by_overlap(rows, keys, time, is_event, lookback_seconds)
+        timeline = _overlapping_blocks(rows, time, is_event, lookback_seconds, by)
     else:
-        found = _latest_by_carry(rows, keys, time, is_event)
-    is_recent = F.col("_latest") >= F.col(time) - seconds(lookback_seconds)
-    return found.select(*rows.columns, F.when(is_recent, F.col("_latest")).alias("latest_event"))
+        timeline = _blocks_with_carry(rows, keys, time, is_event, lookback_seconds, by)
+    now, latest = F.col(time), F.col("_latest")
+    so_far = Window.partitionBy(*keys, BLOCK).orderBy(time)
+    kept = [*rows.columns, BLOCK] if together else rows.columns
+    return (
+        timeline.withColumn("_latest", F.max(F.when(F.col("_is_event"), now)).over(so_far))
+        .where("NOT _is_event")
+        .withColumn("latest_event", F.when(latest >= now - seconds(lookback_seconds), latest))
+        .select(*kept, "latest_event")
+    )
 
 
-def _latest_by_overlap(
-    rows: DataFrame, keys: Sequence[str], time: str, is_event: Column, lookback_seconds: int
+def _overlapping_blocks(
+    rows: DataFrame, time: str, is_event: Column, lookback_seconds: int, by: Sequence[str]
 ) -> DataFrame:
     """For a short lookback, in one pass: an event that reaches the next block goes there too."""
     now, width = F.col(time), HOUR - lookback_seconds
     own, reached = period_number(now, width), period_number(now + seconds(lookback_seconds), width)
     blocks = F.when(is_event & (reached > own), F.array(own, reached)).otherwise(F.array(own))
-    so_far = Window.partitionBy(*keys, "_block").orderBy(time)
-    return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumn("_latest", F.max(F.when(is_event, now)).over(so_far))
-        .where(~is_event)
-    )
+    dealt = rows.withColumn(BLOCK, F.explode(blocks)).repartition(*by, BLOCK)
+    return dealt.withColumn("_is_event", is_event)
 
 
-def _latest_by_carry(
-    rows: DataFrame, keys: Sequence[str], time: str, is_event: Column
+def _blocks_with_carry(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    is_event: Column,
+    lookback_seconds: int,
+    by: Sequence[str],
 ) -> DataFrame:
-    """For any lookback: only an hour's latest event leaves its block."""
-    now, block = F.col(time), [*keys, "_block"]
-    event_time = F.when(is_event, now)
-    rows = rows.withColumn("_block", period_number(now, HOUR))
-    so_far = Window.partitionBy(block).orderBy(time)
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    """For any lookback: each hour gets a copy of the latest event before it, if that is in reach.
+
+    Only an hour's latest event leaves its block. The copies are partitioned like the rows, so that
+    their union needs no further shuffle.
+    """
+    now, reached = F.col(time), period_number(F.col(time) + seconds(lookback_seconds), HOUR)
+    dealt = rows.withColumn(BLOCK, period_number(now, HOUR)).repartition(*by, BLOCK)
+    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(block)
-        .agg(F.max(event_time).alias("_last"), F.bool_or(~is_event).alias("_needed"))
-        .withColumn("_carried", F.max("_last").over(earlier))
-        .where("_needed AND _carried IS NOT NULL")
-        .select(*block, "_carried")
-    )
-    return (
-        rows.withColumn("_in_block", F.max(event_time).over(so_far))
-        .where(~is_event)
-        .join(carried.hint("merge"), block, "left")
-        .withColumn("_latest", F.coalesce("_in_block", "_carried"))
+        dealt.groupBy(*keys, BLOCK)
+        .agg(F.max(F.when(is_event, now)).alias("_last"), F.bool_or(~is_event).alias("_needed"))
+        .withColumn(time, F.max("_last").over(earlier))
+        .where(F.col("_needed") & (reached >= F.col(BLOCK)))
+        .select(*keys, BLOCK, time)
+        .repartition(*by, BLOCK)
+        .withColumn("_is_event", F.lit(True))
     )
+    return dealt.withColumn("_is_event", is_event).unionByName(carried, allowMissingColumns=True)
 
 
 def max_before(rows: DataFrame, time: str, value: str) -> DataFrame:

@@ -168,19 +168,33 @@ def sessions(requests: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
     )
 
 
-def tag_sessions(rows: DataFrame, requests: DataFrame, gap: Gap = DEFAULT_GAP) -> DataFrame:
+def tag_sessions(
+    rows: DataFrame, requests: DataFrame, gap: Gap = DEFAULT_GAP, among: Column | None = None
+) -> DataFrame:
     """Add their session to ``rows``, which stem from some of the ``requests``.
 
     The new columns are ``session_id``, ``session_start``, ``session_end``, the row's ``slot`` and
     ``time_before_slot``, the user's last request time before that slot. The join is on user and
     slot, so a busy user's rows spread over the whole cluster.
+
+    If all rows stem from requests that meet the condition ``among``, only the slots of such
+    requests go to the join. The sessions are still cut from all requests.
     """
-    slots = assign_sessions(activity_slots(requests, gap=gap), gap).select(
-        *SLOT,
-        F.col("previous_time").alias("time_before_slot"),
-        "session_id",
-        "session_start",
-        F.max("last_time").over(Window.partitionBy(*SESSION)).alias("session_end"),
+    is_wanted = F.lit(True) if among is None else F.bool_or(among)
+    # A span's times tell its slot, which therefore need not be shuffled along with them.
+    spans = activity_slots(requests, is_wanted.alias("is_wanted"), gap=gap).drop("slot")
+    slots = (
+        assign_sessions(spans, gap)
+        .withColumn("session_end", F.max("last_time").over(Window.partitionBy(*SESSION)))
+        .where("is_wanted")
+        .select(
+            slot_start("first_time", gap.slot_seconds).alias("slot"),
+            "user_id",
+            F.col("previous_time").alias("time_before_slot"),
+            "session_id",
+            "session_start",
+            "session_end",
+        )
     )
     # Slots grow with the log, so they are never broadcast on the strength of an estimate.
     return with_slot(rows, gap).join(slots.hint("merge"), list(SLOT))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stampcard.functions.numbers import numeric_id
 from stampcard.functions.requests import is_issue, is_view, issued_reward, viewed_campaign
 from stampcard.functions.times import WEEK, seconds_between
-from stampcard.operators.asof import latest_event_within
+from stampcard.operators.asof import BLOCK, latest_event_within
 from stampcard.operators.median import exact_median
 from stampcard.operators.sessions import (
     DEFAULT_GAP,
@@ -39,13 +39,18 @@ def latest_views(log: DataFrame, mapping: DataFrame, lookback_seconds: int) -> D
         )
     )
     candidates = latest_event_within(
-        touches, ["user_id", "campaign_id"], "event_time", F.isnull("reward_id"), lookback_seconds
+        touches,
+        ["user_id", "campaign_id"],
+        "event_time",
+        F.isnull("reward_id"),
+        lookback_seconds,
+        together=["user_id"],
     )
     winner = """
         max(struct(latest_event, -campaign_id, campaign_id))
             FILTER (WHERE latest_event IS NOT NULL AND campaign_id IS NOT NULL) AS winner"""
     return (
-        candidates.groupBy("user_id", "event_time", "reward_id")
+        candidates.groupBy("user_id", BLOCK, "event_time", "reward_id")
         .agg(F.expr(winner))
         .selectExpr(
             "user_id",
@@ -62,7 +67,8 @@ def last_view_attribution(
 ) -> DataFrame:
     """``latest_views``, with ``same_session`` telling if the view lies in the issue's session."""
     credited = latest_views(log, mapping, lookback_seconds)
-    return tag_sessions(credited.withColumn("event_time", F.col("issued_at")), log, gap).selectExpr(
+    issues = credited.withColumn("event_time", F.col("issued_at"))
+    return tag_sessions(issues, log, gap, among=is_issue()).selectExpr(
         *credited.columns, "viewed_at >= session_start AS same_session"
     )
 

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stampcard.functions.requests import is_issue
 from stampcard.operators.asof import latest_event_within, max_before
 from stampcard.operators.components import connected_components
 from stampcard.operators.cooccurrence import shared_user_counts, top_partners
@@ -25,6 +26,7 @@ from stampcard.operators.sessions import (
     assign_sessions,
     sessionize,
     sessions,
+    tag_sessions,
 )
 from stampcard.operators.skew import heavy_keys
 from stampcard.plans import duckdb_sql
@@ -33,7 +35,7 @@ from stampcard.session import temporary_settings
 from stampcard.sources.schemas import HTTP_LOG
 from stampcard.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_rows, at, frame, other
+from tests.support import assert_matches_sql, assert_rows, at, frame, issue, other
 
 HOLDINGS = "user_id string, item bigint"
 
@@ -64,6 +66,14 @@ def test_a_user_who_never_pauses_shrinks_to_few_rows_a_day(spark):
     assert activity_runs(every_second).count() == 6
 
 
+def test_only_wanted_slots_are_joined_but_all_requests_make_the_session(spark):
+    requests = [other("ann", 0), other("ann", 300), issue("ann", 600, 51), other("ann", 900)]
+    log = frame(spark, requests, HTTP_LOG)
+    tagged = tag_sessions(log, log, among=is_issue())
+    bounds = tagged.select("event_time", "session_start", "session_end")
+    assert_rows(bounds, [(at(600), at(0), at(900))])
+
+
 def test_a_gap_must_be_positive():
     with pytest.raises(ValueError, match="at least one second"):
         Gap(0)

@@ -103,6 +103,14 @@ def test_a_short_lookback_is_answered_in_one_pass(spark, awkward, plan_of):
     assert (plan.count("http_log.parquet"), plan.count("Window ")) == (1, 1)
 
 
+@pytest.mark.parametrize("lookback_seconds", [300, 604_800])
+def test_candidates_and_their_winner_share_one_shuffle(spark, awkward, plan_of, lookback_seconds):
+    log, mapping = read_tables(spark, awkward, "http_log", MAPPING.name)
+    with temporary_settings(spark, NO_SMALL_TABLES):
+        last_stage, *_ = plan_of(latest_views(log, mapping, lookback_seconds)).split("Exchange")
+    assert "Window" in last_stage and "Join" not in last_stage
+
+
 def test_sessions_read_only_users_and_times(spark, awkward, plan_of):
     schemas = re.findall("ReadSchema: (.*)", plan_of(reports.user_sessions(spark, awkward)))
     assert schemas == ["struct<event_time:timestamp_ntz,user_id:string>"]

@@ -154,6 +154,27 @@ def test_credit_is_split_among_the_viewed_campaigns_that_contain_a_reward(spark,
     assert_rows(credits, [(1, 7, 2, 1, 1.5), (2, 7, 1, 0, 0.5)])
 
 
+def test_the_last_view_is_credited_among_nulls_copies_and_odd_ids(spark, tmp_path):
+    week = 7 * 86_400
+    # Repeated, incomplete and malformed requests, made up for the test.
+    log = [
+        *[view("edge", 0, 3), view("edge", 0, 2), issue("edge", week, 51)] * 2,
+        issue("edge", week + 0.001, 51),
+        *(view("", -100, 3), (at(150), None, None, ""), issue("", 400, "051"), view("", 401, 2)),
+        *(view("odd", -7200, "featured"), issue("odd", 0, 9), issue("odd", 1, "gift")),
+        *(view(None, 0, 2), issue(None, 1, 51), (None, "POST", "/rewards/51", "edge")),
+    ]
+    mapping = [(2, 51), (2, 51), (3, 51), (None, 9), (2, None)]
+    data_dir = write_warehouse(tmp_path, http_log=log, campaign_reward_mapping=mapping)
+    expected = [
+        ("edge", at(week), 51, 2, at(0), False),
+        ("edge", at(week + 0.001), 51, None, None, None),
+        ("", at(400), 51, 3, at(-100), True),
+        ("odd", at(0), 9, None, None, None),
+    ]
+    assert_rows(jobs.last_view_attribution(spark, data_dir), expected)
+
+
 def test_longer_gaps_join_sessions_and_with_them_views_and_issues(spark, tmp_path):
     log = [view("ann", 0, 9), issue("ann", 300, 7), view("ann", 1200, 1)]
     data_dir = write_warehouse(tmp_path, http_log=log, campaign_reward_mapping=[(1, 7)])
