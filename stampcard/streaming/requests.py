@@ -33,15 +33,22 @@ class DistinctRequests(MergedTable):
     """Follows requests and stores each once, however long after the first its copies arrive.
 
     Copies share their time, so a batch is compared only with the stored rows of its own times.
+    Collecting those times takes a pass of its own, which costs less than caching the batch would.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_seconds: int = DAY):
         super().__init__(spark, root)
-        by_period = with_timeless(Layout.by_period("event_time", partition_seconds))
-        self.requests = VersionedTable(spark, f"{root}/requests", HTTP_LOG.ddl, by_period)
+        by_period = Layout.by_period("event_time", partition_seconds)
+        self._period = by_period.label
+        self.requests = VersionedTable(
+            spark, f"{root}/requests", HTTP_LOG.ddl, with_timeless(by_period)
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        with measured(batch.select("event_time").distinct()) as times:
+        if not self.requests.partitions:
+            self.requests.append(unseen_rows(batch, self.requests.read()), batch_id)
+            return
+        with measured(self._times_to_check(batch)) as times:
             same_time = F.col("event_time").eqNullSafe(F.col("arrived"))
             stored = self.requests.read(self.requests.partitions_of(times))
             rivals = stored.join(times.toDF("arrived"), same_time, "left_semi")
@@ -53,3 +60,10 @@ class DistinctRequests(MergedTable):
     def timeless(self) -> DataFrame:
         """The requests that were set aside for having no time."""
         return self.requests.read([TIMELESS])
+
+    def _times_to_check(self, batch: DataFrame) -> DataFrame:
+        """The batch's distinct times, null included, up to the end of the last stored period."""
+        may_be_stored = F.isnull("event_time")
+        if periods := self.requests.partitions - {TIMELESS}:
+            may_be_stored |= self._period <= max(map(int, periods))
+        return batch.select("event_time").where(may_be_stored).distinct()

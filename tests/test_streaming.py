@@ -13,7 +13,7 @@ from stampcard.sources.warehouse import Warehouse
 from stampcard.streaming import duckdb_sql, jobs
 from stampcard.streaming.closed_sessions import ClosedSessions
 from stampcard.streaming.live_table import MergedTable, stream_table
-from stampcard.streaming.requests import IngestedLog
+from stampcard.streaming.requests import DistinctRequests, IngestedLog
 from stampcard.streaming.sessions import LiveAttribution
 from tests.support import (
     arrow_table,
@@ -147,6 +147,33 @@ def rows_read_from(inbox, table) -> int:
     return sum(progress.numInputRows for progress in query.recentProgress)
 
 
+def test_dedup_reads_a_delivery_once_while_nothing_is_stored(spark, inbox, tmp_path):
+    table = DistinctRequests(spark, str(tmp_path / "table"))
+    deliver(inbox, [other("ann", 0), other("ann", 0), other("bob", 0)])
+    assert rows_read_from(inbox, table) == 3
+    assert_rows(table.read(), [other("ann", 0), other("bob", 0)])
+
+
+def test_dedup_looks_up_no_time_beyond_the_stored_periods(spark, tmp_path):
+    table = DistinctRequests(spark, str(tmp_path / "table"), partition_seconds=3600)
+    table.update(frame(spark, [other("ann", 0)], HTTP_LOG), 0)
+    batch = frame(spark, [other("ann", time) for time in (-1, 3599.5, 3600, 9000)], HTTP_LOG)
+    assert_rows(table._times_to_check(batch), [(at(-1),), (at(3599.5),)])
+
+
+def test_dedup_finds_copies_without_a_time_and_at_the_end_of_a_period(spark, tmp_path):
+    # Incomplete requests, made up for the test.
+    timeless = [(None, None, None, None), (None, "", "", "")]
+    dated = [other(None, -0.000001), other("", -0.000001)]
+    late, later = other("ann", -7200), other(None, 0)
+    batches = [[], timeless * 2, timeless + dated, [], [*timeless, *dated, late, later, later]]
+    table = DistinctRequests(spark, str(tmp_path / "table"), partition_seconds=3600)
+    for number, rows in enumerate(batches):
+        table.update(frame(spark, rows, HTTP_LOG), number)
+    assert_rows(table.read(), [*dated, late, later])
+    assert_rows(table.timeless(), timeless)
+
+
 @pytest.fixture
 def open_attribution(spark, tmp_path):
     mapping = frame(spark, [(2, 51), (2, 51), (3, 51), (None, 51), (2, None)], MAPPING)
