stream_reward_attribution: keep task memory level

Symptom: With candidates partitioned by user, the stream sorted them, chose the winner and summed its revisions in one task, which needed more memory.
Evidence: On 5.05 million requests that task took 81 MB, where the job's largest had taken 63 MB.
Fix: Partition by user only for long lookbacks, as in last_view_attribution. A short lookback sorts in a stage of its own again. The notes record the figures of both queries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1531 -> 1253 s, shuffle 7.57 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 3.33 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5752 -> 3353 s, shuffle 45.01 -> 22.83 GB, spill 0.00 -> 0.00 GB, read 30.33 -> 20.06 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1439 -> 857 s, shuffle 6.63 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 3.08 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -27,34 +27,35 @@ def latest_event_within(
     That is the time of the latest event with the same non-null keys, from ``lookback_seconds``
     before the row up to the row itself, or null. No more than an hour's rows are sorted together.
 
-    If ``together`` names some of the keys, the result also has the column ``BLOCK`` and is
-    partitioned by it and them. A grouping that includes these columns needs no further shuffle.
+    If ``together`` names some of the keys, the result also has the column ``BLOCK``. After a long
+    lookback it is partitioned by these columns, so a grouping that includes them needs no shuffle.
     """
-    by = together or keys
     if 2 * lookback_seconds <= HOUR:
-        timeline = _overlapping_blocks(rows, time, is_event, lookback_seconds, by)
+        timeline = _overlapping_blocks(rows, time, is_event, lookback_seconds)
     else:
-        timeline = _blocks_with_carry(rows, keys, time, is_event, lookback_seconds, by)
+        timeline = _blocks_with_carry(
+            rows, keys, time, is_event, lookback_seconds, by=together or keys
+        )
+        is_event = F.col("_is_event")
     now, latest = F.col(time), F.col("_latest")
     so_far = Window.partitionBy(*keys, BLOCK).orderBy(time)
     kept = [*rows.columns, BLOCK] if together else rows.columns
     return (
-        timeline.withColumn("_latest", F.max(F.when(F.col("_is_event"), now)).over(so_far))
-        .where("NOT _is_event")
+        timeline.withColumn("_latest", F.max(F.when(is_event, now)).over(so_far))
+        .where(~is_event)
         .withColumn("latest_event", F.when(latest >= now - seconds(lookback_seconds), latest))
         .select(*kept, "latest_event")
     )
 
 
 def _overlapping_blocks(
-    rows: DataFrame, time: str, is_event: Column, lookback_seconds: int, by: Sequence[str]
+    rows: DataFrame, time: str, is_event: Column, lookback_seconds: int
 ) -> DataFrame:
     """For a short lookback, in one pass: an event that reaches the next block goes there too."""
     now, width = F.col(time), HOUR - lookback_seconds
     own, reached = period_number(now, width), period_number(now + seconds(lookback_seconds), width)
     blocks = F.when(is_event & (reached > own), F.array(own, reached)).otherwise(F.array(own))
-    dealt = rows.withColumn(BLOCK, F.explode(blocks)).repartition(*by, BLOCK)
-    return dealt.withColumn("_is_event", is_event)
+    return rows.withColumn(BLOCK, F.explode(blocks))
 
 
 def _blocks_with_carry(
@@ -68,7 +69,7 @@ def _blocks_with_carry(
     """For any lookback: each hour gets a copy of the latest event before it, if that is in reach.
 
     Only an hour's latest event leaves its block. The copies are partitioned like the rows, so that
-    their union needs no further shuffle.
+    their union needs no further shuffle. ``_is_event`` marks them along with the events.
     """
     now, reached = F.col(time), period_number(F.col(time) + seconds(lookback_seconds), HOUR)
     dealt = rows.withColumn(BLOCK, period_number(now, HOUR)).repartition(*by, BLOCK)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from stampcard.functions.times import WEEK
 from stampcard.plans import jobs as reports
 from stampcard.plans.attribution import latest_views
 from stampcard.quality import jobs as quality
@@ -101,13 +102,14 @@ def test_a_short_lookback_is_answered_in_one_pass(spark, awkward, plan_of):
     log, mapping = read_tables(spark, awkward, "http_log", MAPPING.name)
     plan = plan_of(latest_views(log, mapping, lookback_seconds=300))
     assert (plan.count("http_log.parquet"), plan.count("Window ")) == (1, 1)
+    # A stream aggregates the result again, which must not share a task's memory with the sort.
+    assert "Window" not in plan.split("Exchange")[0]
 
 
-@pytest.mark.parametrize("lookback_seconds", [300, 604_800])
-def test_candidates_and_their_winner_share_one_shuffle(spark, awkward, plan_of, lookback_seconds):
+def test_candidates_and_their_winner_share_one_shuffle(spark, awkward, plan_of):
     log, mapping = read_tables(spark, awkward, "http_log", MAPPING.name)
     with temporary_settings(spark, NO_SMALL_TABLES):
-        last_stage, *_ = plan_of(latest_views(log, mapping, lookback_seconds)).split("Exchange")
+        last_stage, *_ = plan_of(latest_views(log, mapping, WEEK)).split("Exchange")
     assert "Window" in last_stage and "Join" not in last_stage
 
 
